@@ -87,7 +87,7 @@ def partition_audit(messages: DataFrame) -> DataFrame:
 
 def _arrival_blocks(messages: DataFrame) -> DataFrame:
     """One summary per partition, key and minute of arrival, so that no task sorts a busy key whole."""
-    block = ["topic_partition", "message_key", "block"]
+    block = ["block", "topic_partition", "message_key"]
     in_order = Window.partitionBy(*block).orderBy(*ARRIVAL_ORDER)
     whole = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)

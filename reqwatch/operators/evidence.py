@@ -1,4 +1,8 @@
-"""What attackers did while their alerts were in force, read from the request archive."""
+"""What attackers did while their alerts were in force, read from the request archive.
+
+Alerts are first folded into disjoint spans, and those are stored. The planner then knows their real size:
+while they are few it broadcasts them and the archive is never shuffled.
+"""
 
 from __future__ import annotations
 
@@ -10,17 +14,19 @@ from reqwatch.functions.clock import MINUTE
 from reqwatch.functions.numbers import or_zero
 from reqwatch.operators.incidents import BOUNDS
 from reqwatch.operators.running import with_preceding
-from reqwatch.operators.spans import alert_depth, alerted_spans, join_within
+from reqwatch.operators.spans import alerted_spans, cut_at_edges, join_within
 from reqwatch.operators.windows import request_sums
+from reqwatch.sources.scratch import materialize
 
 
 def endpoints_under_attack(alerts: DataFrame, logs: DataFrame) -> DataFrame:
     """Per endpoint, the requests made during their client's flood or abuse alerts."""
-    depth = alert_depth(alerts.where(rules.is_volume_attack()))
+    volume_alerts = alerts.where(rules.is_volume_attack())
+    pieces = cut_at_edges(volume_alerts, "window_start", "window_end", hits=F.col("total_requests"))
     per_client = (
-        join_within(logs, "event_timestamp", depth, "span_start", "span_end")
+        join_within(logs, "event_timestamp", materialize(pieces, "alert-spans"), "span_start", "span_end")
         .groupBy("endpoint", "client_ip")
-        .agg(F.sum("alerts").alias("pairs"), F.sum("hits").alias("hits"), F.count("*").alias("requests"))
+        .agg(F.sum("depth").alias("pairs"), F.sum("hits").alias("hits"), F.count("*").alias("requests"))
     )
     return per_client.groupBy("endpoint").agg(
         F.sum("pairs").alias("pair_count"),
@@ -32,7 +38,7 @@ def endpoints_under_attack(alerts: DataFrame, logs: DataFrame) -> DataFrame:
 
 def attack_origins(alerts: DataFrame, logs: DataFrame) -> DataFrame:
     """Attackers and requests per country and attack type. A request counts once for each type in force."""
-    spans = alerted_spans(alerts, "attack_type")
+    spans = materialize(alerted_spans(alerts, "attack_type"), "alert-spans")
     per_client = (
         join_within(logs, "event_timestamp", spans, "window_start", "window_end")
         .groupBy("country", "attack_type", "client_ip")
@@ -45,7 +51,8 @@ def attack_origins(alerts: DataFrame, logs: DataFrame) -> DataFrame:
 
 def attack_tools(alerts: DataFrame, logs: DataFrame) -> DataFrame:
     """The user agents seen during alerts, with the share of all their traffic that falls inside one."""
-    marked = join_within(logs, "event_timestamp", alerted_spans(alerts), "window_start", "window_end", "left")
+    spans = materialize(alerted_spans(alerts), "alert-spans")
+    marked = join_within(logs, "event_timestamp", spans, "window_start", "window_end", "left")
     attacker = F.when(F.col("window_start").isNotNull(), F.col("client_ip")).alias("attacker")
     return (
         marked.groupBy("user_agent", attacker)
@@ -64,7 +71,7 @@ def attack_tools(alerts: DataFrame, logs: DataFrame) -> DataFrame:
 def incident_evidence(alerts: DataFrame, logs: DataFrame) -> DataFrame:
     """The real extent of every incident, with each request counted once; zeros if none is archived."""
     incident = ["client_ip", *BOUNDS]
-    incidents = alerted_spans(alerts).toDF(*incident)
+    incidents = materialize(alerted_spans(alerts).toDF(*incident), "alert-spans")
     per_endpoint = (
         join_within(logs, "event_timestamp", incidents, *BOUNDS).groupBy(*incident, "endpoint").agg(*request_sums())
     )

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from reqwatch.functions import rules
 from reqwatch.functions.clock import utc_hour
+from reqwatch.operators.lookups import calls_of
 from reqwatch.settings import DEFAULTS
 
 
@@ -50,16 +51,15 @@ def hourly_distribution(alerts: DataFrame) -> DataFrame:
 def targeted_endpoints(alerts: DataFrame, logs: DataFrame) -> DataFrame:
     """Endpoints ranked over all pairs of a flood or abuse alert and a request of the same address.
 
-    The pairs are counted, never formed: each side is reduced per address, and the counts multiply.
+    The pairs are counted, never formed: alerts are reduced to one row per address, and the counts multiply.
     """
     attackers = (
         alerts.where(rules.is_volume_attack())
         .groupBy("client_ip")
         .agg(F.count("*").alias("alerts"), F.sum("total_requests").alias("volume"))
     )
-    calls = logs.groupBy("client_ip", "endpoint").agg(F.count("*").alias("calls"))
     return (
-        calls.join(attackers, "client_ip")
+        calls_of(attackers, logs, "endpoint")
         .groupBy("endpoint")
         .agg(
             F.sum(F.col("calls") * F.col("alerts")).alias("attacking_ips"),
@@ -77,12 +77,16 @@ def daily_severity(alerts: DataFrame) -> DataFrame:
     )
 
 
-def geo_threat_matrix(alerts: DataFrame, logs: DataFrame) -> DataFrame:
-    """Distinct attackers per attack type and country that they ever sent a request from."""
-    origins = logs.select("client_ip", "country").distinct()
+def attacker_origins(alerts: DataFrame, logs: DataFrame) -> DataFrame:
+    """One row per attacker, attack type and country that it ever sent a request from."""
     attackers = alerts.select("client_ip", "attack_type").distinct()
+    return calls_of(attackers, logs, "country").drop("calls").distinct()
+
+
+def geo_threat_matrix(alerts: DataFrame, logs: DataFrame) -> DataFrame:
+    """Distinct attackers per country and attack type, the greatest number first."""
     return (
-        origins.join(attackers, "client_ip")
+        attacker_origins(alerts, logs)
         .groupBy("country", "attack_type")
         .agg(F.count("*").alias("unique_attackers"))
         .orderBy(F.desc("unique_attackers"), "country", "attack_type")

@@ -7,11 +7,14 @@ size depends on the settings alone, and scoring broadcasts it to wherever the wi
 from __future__ import annotations
 
 import math
+import operator
 from dataclasses import dataclass
 from fractions import Fraction
+from functools import reduce
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -39,13 +42,18 @@ NODE = schemas.struct_of(
     sample_count=schemas.INT,
 )
 
-# The largest model that is broadcast: about 30 MB, and twenty times what the defaults can grow.
-MAX_NODES = 1_000_000
+# The largest model that is broadcast: some 70 MB once indexed, and five times what the defaults can grow.
+MAX_NODES = 256_000
 
 # The score of every window when there was too little normal traffic to learn from.
 UNINFORMED_SCORE = 0.5
 
 _EULER = 0.5772156649
+_WORD_BITS = 64
+
+# Sizes that keep an index, and the words of the points being scored, in a core's cache.
+_WORDS_PER_INDEX = 64
+_POINTS_PER_CHUNK = 512
 
 
 def train_forest(windows: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
@@ -108,44 +116,67 @@ def expected_depth(size: np.ndarray) -> np.ndarray:
     return np.where(size > 2, 2 * (np.log(n - 1) + _EULER) - 2 * (n - 1) / n, size - 1.0)
 
 
+def _leaves(nodes: pd.DataFrame) -> pd.DataFrame:
+    """Each leaf's ``path_length``, and the range ``(<feature>_low, <feature>_high]`` of values that reach it."""
+    nodes = nodes.sort_values(["tree_id", "node_id"], ignore_index=True)
+    low, high = (np.full((len(nodes), len(FEATURES)), bound) for bound in (-np.inf, np.inf))
+    for _, level in nodes.dropna(subset="feature").groupby("node_depth"):
+        root = level.index - level["node_id"]
+        axis = pd.Index(FEATURES).get_indexer(level["feature"])
+        for side, narrowed in (("left_id", high), ("right_id", low)):
+            child = (root + level[side]).to_numpy(int)
+            low[child], high[child] = low[level.index], high[level.index]
+            narrowed[child, axis] = level["threshold"]
+    nodes["path_length"] = nodes["node_depth"] + expected_depth(nodes["sample_count"].to_numpy())
+    for axis, name in enumerate(FEATURES):
+        nodes[f"{name}_low"], nodes[f"{name}_high"] = low[:, axis], high[:, axis]
+    return nodes[nodes["feature"].isna()]
+
+
 @dataclass(frozen=True)
-class _Trees:
-    """All nodes as flat arrays. A leaf is its own child, so every walk can take ``depth`` steps."""
+class _LeafIndex:
+    """Finds a point's leaf in many trees without walking them, after QuickScorer (Lucchese et al., SIGIR 2015).
 
-    roots: np.ndarray
-    axis: np.ndarray
-    threshold: np.ndarray
-    children: np.ndarray
-    path_length: np.ndarray
-    depth: int
-    typical_length: float
+    Every leaf is one bit of a 64-bit word, and no word mixes trees. For each feature and each interval
+    between its ``cuts``, ``masks`` has the bits of the leaves that admit such a value. The one bit per tree
+    that all five features agree on is the point's leaf.
+    """
+
+    cuts: list[np.ndarray]
+    masks: list[np.ndarray]
+    path_lengths: np.ndarray
 
     @classmethod
-    def of(cls, nodes: pd.DataFrame) -> _Trees:
-        nodes = nodes.sort_values(["tree_id", "node_id"], ignore_index=True)
-        own_root = nodes.index - nodes["node_id"]
-        sides = [own_root + nodes[side].fillna(nodes["node_id"]) for side in ("left_id", "right_id")]
-        remaining = expected_depth(nodes["sample_count"].to_numpy())
-        return cls(
-            roots=np.flatnonzero(nodes["node_id"] == 0),
-            axis=pd.Index(FEATURES).get_indexer(nodes["feature"]).clip(0),
-            threshold=nodes["threshold"].fillna(np.inf).to_numpy(),
-            children=np.column_stack(sides).astype(np.intp).ravel(),
-            path_length=nodes["node_depth"].to_numpy() + remaining,
-            depth=int(nodes["node_depth"].max()),
-            typical_length=float(remaining[0]),
+    def of(cls, leaves: pd.DataFrame) -> _LeafIndex:
+        word, bit = leaves["word"].to_numpy() % _WORDS_PER_INDEX, leaves["bit"].to_numpy()
+        all_cuts, masks = [], []
+        for name in FEATURES:
+            bounds = leaves[[f"{name}_low", f"{name}_high"]].to_numpy()
+            cuts = np.unique(bounds)
+            switches = np.zeros((len(cuts) + 1, word.max() + 1), np.uint64)
+            for bound in bounds.T:
+                np.bitwise_xor.at(switches, (cuts.searchsorted(bound, "right"), word), 1 << bit.astype(np.uint64))
+            all_cuts.append(cuts)
+            masks.append(np.bitwise_xor.accumulate(switches))
+        # The last place of each word stays 0 and stands for "no leaf of this word".
+        path_lengths = np.zeros((word.max() + 1, _WORD_BITS + 1))
+        path_lengths[word, bit] = leaves["path_length"]
+        return cls(all_cuts, masks, path_lengths)
+
+    def total_path_length(self, columns: np.ndarray) -> np.ndarray:
+        admitted = (
+            mask.take(cuts.searchsorted(values), axis=0) for cuts, mask, values in zip(self.cuts, self.masks, columns)
         )
+        bit = np.bitwise_count(reduce(operator.iand, admitted) - 1)
+        word_start = np.arange(len(self.path_lengths)) * (_WORD_BITS + 1)
+        return self.path_lengths.take(word_start + bit).sum(axis=1)
+
 
-    def scores(self, points: np.ndarray) -> np.ndarray:
-        values, row_start = points.ravel(), np.arange(len(points)) * points.shape[1]
-        total = np.zeros(len(points))
-        for root in self.roots:
-            node = np.full(len(points), root)
-            for _ in range(self.depth):
-                goes_right = values.take(row_start + self.axis.take(node)) > self.threshold.take(node)
-                node = self.children.take(2 * node + goes_right)
-            total += self.path_length.take(node)
-        return np.exp2(-total / len(self.roots) / self.typical_length)
+def _leaf_indexes(nodes: pd.DataFrame) -> list[_LeafIndex]:
+    leaves = _leaves(nodes)
+    bit = leaves.groupby("tree_id").cumcount() % _WORD_BITS
+    leaves = leaves.assign(bit=bit, word=(bit == 0).cumsum() - 1)
+    return [_LeafIndex.of(part) for _, part in leaves.groupby(leaves["word"] // _WORDS_PER_INDEX)]
 
 
 def forest_score(nodes: DataFrame) -> Column:
@@ -155,15 +186,17 @@ def forest_score(nodes: DataFrame) -> Column:
         raise ValueError(f"a forest of more than {MAX_NODES} nodes is too large to broadcast")
     if model.empty or model["sample_count"].max() < 2:
         return F.lit(UNINFORMED_SCORE)
-    trees = nodes.sparkSession.sparkContext.broadcast(vars(_Trees.of(model)))
+    usual_total = expected_depth(model.loc[model["node_id"] == 0, "sample_count"].to_numpy()).sum()
+    shared = nodes.sparkSession.sparkContext.broadcast([vars(index) for index in _leaf_indexes(model)])
 
-    def score(points: pd.DataFrame) -> pd.Series:
-        # Overlapping windows often hold the very same requests, so each distinct point is walked once.
-        group = points.groupby(FEATURES, sort=False).ngroup().to_numpy()
-        distinct = points.to_numpy(float)[np.unique(group, return_index=True)[1]]
-        return pd.Series(_Trees(**trees.value).scores(distinct)[group])
+    def score(*metrics: pa.Array) -> pa.Array:
+        columns = np.array([metric.to_numpy() for metric in metrics], float)
+        chunks = np.array_split(columns, 1 + columns.shape[1] // _POINTS_PER_CHUNK, axis=1)
+        indexes = (_LeafIndex(**fields) for fields in shared.value)
+        total = sum(np.concatenate([index.total_path_length(chunk) for chunk in chunks]) for index in indexes)
+        return pa.array(np.exp2(-total / usual_total))
 
-    return F.pandas_udf(score, schemas.DOUBLE)(F.struct(*features()))
+    return F.arrow_udf(score, schemas.DOUBLE)(*features())
 
 
 def with_scores(windows: DataFrame, score: Column, settings: ForestSettings = DEFAULTS.forest) -> DataFrame:

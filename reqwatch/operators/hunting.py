@@ -102,7 +102,7 @@ def slow_exfiltration(logs: DataFrame, settings: Settings = DEFAULTS) -> DataFra
 def slow_brute_force(logs: DataFrame, limits: RuleLimits = DEFAULTS.rules) -> DataFrame:
     """Client days whose failed logins pass the limit within some hour, but never within a minute."""
     failures = logs.where(is_failed_login()).groupBy("client_ip", "event_timestamp").count()
-    in_time = Window.partitionBy("client_ip", "block").orderBy("micros")
+    in_time = Window.partitionBy("block", "client_ip").orderBy("micros")
 
     def trailing(seconds: int) -> Column:
         # Two growing frames cost one pass each, whereas a sliding one is summed anew for every row.

@@ -13,16 +13,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reqwatch.functions.clock import seconds_between, utc_date
-from reqwatch.functions.numbers import or_zero
-from reqwatch.functions.requests import is_failed_login, is_server_error, is_success, request_path
+from reqwatch.functions.numbers import MEBIBYTE, or_zero
+from reqwatch.functions.requests import is_failed_login, is_server_error, is_success
 from reqwatch.operators.baselines import mean_of, scale_to_unit
-from reqwatch.operators.spans import join_within
+from reqwatch.operators.spans import totals_within
 from reqwatch.schemas import FEATURE_STEMS, FEATURES
 from reqwatch.sources.scratch import materialize, materialize_counted
 
 TRAIN, TEST, UNREVIEWED = "train", "test", "unreviewed"
 
-_ROWS_PER_TRAINING_TASK = 500_000
+_ROWS_PER_TRAINING_TASK = 50_000
 _STRETCH = ["client_ip", "started_at", "ended_at"]
 
 
@@ -82,30 +82,28 @@ def classify_scenarios(labels: DataFrame, logs: DataFrame, test_days: int = 2, s
 
 def _with_evidence(labels: DataFrame, logs: DataFrame) -> DataFrame:
     """Add ``features``: the shape of each stretch's traffic, with nothing that names its client or time."""
-    requests = join_within(logs, "event_timestamp", labels.select(*_STRETCH).distinct(), "started_at", "ended_at")
-    traffic = requests.groupBy(*_STRETCH).agg(
+    counts = [
         F.count("*").alias("requests"),
         F.count_if(is_success()).alias("successes"),
         F.count_if(is_failed_login()).alias("failed_logins"),
         F.count_if(is_server_error()).alias("server_errors"),
         F.count_if(F.col("http_method") == "GET").alias("reads"),
-        F.approx_count_distinct(request_path(), 0.1).alias("paths"),
-        F.avg("response_time_ms").alias("mean_latency"),
-        F.min("response_time_ms").alias("least_latency"),
-        F.try_sum("bytes_sent").alias("bytes"),
-        F.max("bytes_sent").alias("largest_transfer"),
-    )
+        F.count_if(F.col("bytes_sent") > MEBIBYTE).alias("large_transfers"),
+        F.sum(_decibels("response_time_ms")).alias("latency_level"),
+        F.sum(_decibels("bytes_sent")).alias("size_level"),
+    ]
+    traffic = totals_within(logs, "event_timestamp", labels, "started_at", "ended_at", counts)
+    requests, *others = traffic.columns[len(_STRETCH) :]
     length = seconds_between("started_at", "ended_at")
-    shares = ["successes", "failed_logins", "server_errors", "reads", "paths", "bytes"]
-    return labels.join(traffic, _STRETCH, "left").select(
-        *labels.columns,
-        _vector(
-            length,
-            *traffic.columns[len(_STRETCH) :],
-            *(F.try_divide(name, "requests") for name in shares),
-            *(F.try_divide(name, length) for name in ("requests", "failed_logins", "bytes")),
-        ),
-    )
+    per_request = (F.try_divide(name, requests) for name in others)
+    per_second = (F.try_divide(name, length) for name in (requests, "failed_logins"))
+    shape = _vector(length, requests, "failed_logins", *per_request, *per_second)
+    return labels.join(traffic, _STRETCH, "left").select(*labels.columns, shape)
+
+
+def _decibels(name: str) -> Column:
+    """A whole number on a logarithmic scale: sums are exact, and one huge request cannot dominate them."""
+    return F.floor(10 * F.log10(F.greatest(name, F.lit(1))))
 
 
 def _vector(*values: Column | str) -> Column:

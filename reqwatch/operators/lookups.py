@@ -5,17 +5,26 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from reqwatch import schemas
+from reqwatch.functions.numbers import MEBIBYTE, or_zero
 from reqwatch.functions.requests import request_path
 
-BROADCAST_ROWS = 100_000
+BROADCAST_BYTES = 32 * MEBIBYTE
+_BYTES_PER_FIELD = 16
 
 # The route of every request whose path the gateway does not serve.
 OTHER_ROUTE = "OTHER"
 
 
 def is_small(rows: DataFrame) -> bool:
-    """Whether a table of short rows is safe to broadcast. Reads no more of it than it takes to tell."""
-    return rows.offset(BROADCAST_ROWS).isEmpty()
+    """Whether a table of numbers and text is safe to broadcast.
+
+    Bytes are measured, not rows, because clients choose how long their paths and addresses are.
+    """
+    texts = (or_zero(F.octet_length(field.name)) for field in rows.schema if field.dataType == schemas.STRING)
+    row_bytes = sum(texts, F.lit(_BYTES_PER_FIELD * len(rows.columns)).cast("long"))
+    (size,) = rows.select(or_zero(F.sum(row_bytes))).first()
+    return size <= BROADCAST_BYTES
 
 
 def broadcast_if_small(rows: DataFrame) -> DataFrame:
@@ -37,3 +46,14 @@ def on_sensitive_routes(events: DataFrame, routes: DataFrame) -> DataFrame:
     """The requests to routes that are marked sensitive, with their ``route``."""
     sensitive = routes.where("is_sensitive").select(F.col("endpoint").alias("route"))
     return events.withColumn("route", request_path()).join(broadcast_if_small(sensitive), "route", "semi")
+
+
+def calls_of(attackers: DataFrame, logs: DataFrame, facet: str) -> DataFrame:
+    """``attackers`` joined to the ``facet`` of their requests; each row stands for ``calls`` requests.
+
+    While the attackers can be broadcast, other clients' requests are dropped at the scan and the archive
+    is not shuffled. Beyond that it is first reduced to one row per client and value, so a flood is one row.
+    """
+    if is_small(attackers):
+        return logs.select("client_ip", facet, F.lit(1).alias("calls")).join(F.broadcast(attackers), "client_ip")
+    return logs.groupBy("client_ip", facet).agg(F.count("*").alias("calls")).join(attackers, "client_ip")

@@ -52,7 +52,7 @@ def with_preceding(
         blocks=blocks[1:],
     )
     return (
-        with_preceding(rows, [*keys, block], order, sums=sums, maxima=maxima, blocks=())
+        with_preceding(rows, [block, *keys], order, sums=sums, maxima=maxima, blocks=())
         .join(before_block.select(*keys, block, *carry.values()), [*keys, block])
         .withColumns(
             {name: F.col(name) + F.col(carry[name]) for name in sums}

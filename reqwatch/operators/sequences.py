@@ -39,8 +39,7 @@ def route_steps(requests: DataFrame, max_gap_seconds: int) -> DataFrame:
     A client's requests are ordered five minutes at a time. The steps between those blocks are found
     among their first and last requests alone, so no task sorts a busy client's whole history.
     """
-    block = ["client_ip", "block"]
-    in_block = Window.partitionBy(*block).orderBy("event_timestamp", "route")
+    in_block = Window.partitionBy("block", "client_ip").orderBy("event_timestamp", "route")
     visits = (
         requests.groupBy("client_ip", "event_timestamp", "route")
         .agg(F.count("*").alias("copies"))
@@ -50,7 +49,8 @@ def route_steps(requests: DataFrame, max_gap_seconds: int) -> DataFrame:
     is_first = F.col("previous").isNull()
     at_edge = is_first | F.col("is_last")
     edge_before = F.lag("visit").over(Window.partitionBy("client_ip").orderBy("event_timestamp", "route"))
-    linked = visits.where(~at_edge).union(visits.where(at_edge).withColumn("previous", F.coalesce("previous", edge_before)))
+    edges = visits.where(at_edge).withColumn("previous", F.coalesce("previous", edge_before))
+    linked = visits.where(~at_edge).union(edges)
 
     def step(origin: str, times: Column) -> Column:
         return F.struct(F.col(origin).alias("previous_route"), times.cast("long").alias("steps"))

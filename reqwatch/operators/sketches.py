@@ -9,7 +9,8 @@ from reqwatch import schemas
 from reqwatch.functions.clock import utc_date
 from reqwatch.functions.numbers import or_zero
 from reqwatch.operators.baselines import row_per_feature
-from reqwatch.operators.lookups import is_small, with_routes
+from reqwatch.operators.forensics import attacker_origins
+from reqwatch.operators.lookups import with_routes
 
 # Distinct-count sketches hold 2^14 entries, for a standard error of 0.8%.
 _SKETCH_BITS = 14
@@ -27,17 +28,11 @@ def _client_hash() -> Column:
 def approx_geo_attackers(alerts: DataFrame, logs: DataFrame) -> DataFrame:
     """Estimated distinct attackers per country and attack type.
 
-    While the attackers can be broadcast, the archive is read without any shuffle but that of the sketches.
-    A theta sketch keeps the lowest hashes, so its estimate does not depend on the order of the rows.
+    Sketches are updated outside generated code, at several times the cost of dropping an attacker's repeats
+    first. A theta sketch keeps the lowest hashes, so its estimate does not depend on the order of the rows.
     """
-    attackers = alerts.select("client_ip", "attack_type").distinct()
-    origins = logs.select("client_ip", "country")
-    if is_small(attackers):
-        sightings = origins.join(F.broadcast(attackers), "client_ip")
-    else:
-        sightings = origins.distinct().join(attackers, "client_ip")
     estimate = F.theta_sketch_estimate(F.theta_sketch_agg(_client_hash(), _SKETCH_BITS))
-    return sightings.groupBy("country", "attack_type").agg(estimate.alias("approx_attackers"))
+    return attacker_origins(alerts, logs).groupBy("country", "attack_type").agg(estimate.alias("approx_attackers"))
 
 
 def client_summaries(logs: DataFrame, routes: DataFrame) -> DataFrame:

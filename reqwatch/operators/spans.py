@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from reqwatch.functions.clock import DAY, shifted, slot
 from reqwatch.operators.running import with_preceding
+from reqwatch.sources.scratch import materialize
 
 _CELL_SECONDS = 300
 _CELLS = 8192
@@ -76,30 +77,50 @@ def alerted_spans(alerts: DataFrame, *keys: str) -> DataFrame:
     return merge_day_by_day(proper_windows(alerts).select(*keys, *bounds).distinct(), keys, *bounds)
 
 
-def alert_depth(alerts: DataFrame) -> DataFrame:
-    """Disjoint spans per client, with the ``alerts`` in force and their summed requests as ``hits``.
+def cut_at_edges(spans: DataFrame, start: str, end: str, **weights: Column) -> DataFrame:
+    """Overlapping spans as disjoint pieces ``[span_start, span_end)`` per client.
 
-    A request then meets one span, not each of the overlapping windows and their versions.
+    Each piece has the number of spans that cover it as ``depth``, and the sum of each of their ``weights``.
+    A request then meets one piece, however many spans lie over it.
     """
-
-    def edge(at: str, sign: int) -> Column:
-        return F.struct(
-            F.col(at).alias("span_end"),
-            F.lit(sign).alias("alert_change"),
-            (F.col("total_requests") * sign).alias("hit_change"),
-        )
-
+    weights = {"depth": F.lit(1), **weights}
+    changes = {name: f"_{name}_change" for name in weights}
     edges = (
-        proper_windows(alerts)
-        .select("client_ip", F.inline(F.array(edge("window_start", 1), edge("window_end", -1))))
+        _both_edges(spans, start, end)
         .groupBy("client_ip", "span_end")
-        .agg(F.sum("alert_change").alias("alert_change"), F.sum("hit_change").alias("hit_change"))
+        .agg(*(F.sum(F.col("_opens") * weights[name]).alias(change) for name, change in changes.items()))
+    )
+    pieces = with_preceding(edges, ["client_ip"], ["span_end"], sums=changes, maxima={"span_start": "span_end"})
+    return pieces.where(F.col("depth") > 0).select("client_ip", "span_start", "span_end", *weights)
+
+
+def totals_within(
+    points: DataFrame, time: str, spans: DataFrame, start: str, end: str, counts: Sequence[Column]
+) -> DataFrame:
+    """Additive, whole-number aggregates of the ``points`` inside each distinct span that holds an instant.
+
+    Points are added up once per piece of ``cut_at_edges``. A span's total is then the client's running total
+    at its end less that at its start, so the cost does not depend on how deeply spans overlap.
+    """
+    span, piece = ["client_ip", start, end], ["client_ip", "span_end"]
+    spans = spans.select(*span).distinct()
+    # Stored, so that the planner knows their size before it decides whether to shuffle the points.
+    pieces = materialize(cut_at_edges(spans, start, end), "pieces")
+    inside = join_within(points, time, pieces, "span_start", "span_end").groupBy(*piece).agg(*counts)
+    so_far = {f"_{name}_so_far": name for name in inside.columns[len(piece) :]}
+    timeline = inside.unionByName(_both_edges(spans, start, end), allowMissingColumns=True)
+    timeline = materialize(timeline.withColumn("_is_edge", F.col("_opens").isNotNull()), "piece-totals")
+    return (
+        with_preceding(timeline, ["client_ip"], ["span_end", "_is_edge"], sums=so_far)
+        .where("_is_edge")
+        .groupBy(*span)
+        .agg(*(F.sum(-F.col("_opens") * F.col(running)).alias(name) for running, name in so_far.items()))
     )
-    spans = with_preceding(
-        edges,
-        ["client_ip"],
-        ["span_end"],
-        sums={"alerts": "alert_change", "hits": "hit_change"},
-        maxima={"span_start": "span_end"},
+
+
+def _both_edges(spans: DataFrame, start: str, end: str) -> DataFrame:
+    """Each span twice: with its start as ``span_end`` and ``_opens`` 1, and with its end and -1."""
+    edges = (
+        F.struct(F.col(at).alias("span_end"), F.lit(opens).alias("_opens")) for at, opens in ((start, 1), (end, -1))
     )
-    return spans.where(F.col("alerts") > 0).select("client_ip", "span_start", "span_end", "alerts", "hits")
+    return spans.where(F.col(start) < F.col(end)).select("*", F.inline(F.array(*edges)))
