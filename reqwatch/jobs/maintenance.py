@@ -19,7 +19,7 @@ from reqwatch.session import run_together
 from reqwatch.settings import DEFAULTS, Settings
 from reqwatch.sources.scratch import materialize
 from reqwatch.sources.tables import Table
-from reqwatch.sources.warehouse import dated_alerts, dated_events, without_message_id
+from reqwatch.sources.warehouse import dated_alerts, dated_events, with_message_id
 
 RECOVERED = "RECOVERED"
 
@@ -82,7 +82,7 @@ def merge_replayed_logs(messages: DataFrame, archive: Table) -> DataFrame:
     stored = archive.read(day for (day,) in before.where("overlaps").select("dt").collect())
     columns = schemas.EVENT.names
     new = materialize(dated_events(replayed.select(*columns).subtract(stored.select(*columns))), "new-requests")
-    archive.append(new)
+    archive.append(new, rebalance=False)
 
     counts = before.drop("overlaps")
     for name, rows in {"replayed_rows": replayed, "inserted_rows": new, "final_rows": archive.read()}.items():
@@ -124,12 +124,11 @@ def replay_dead_letters(dead_letters: DataFrame, recovered: Table, rejected: Tab
     others that of ``rejected``, with a precise reason.
     """
     parsed = materialize(parse_payloads(dead_letters.withColumnRenamed("error_reason", "old_reason")), "replayed")
-    still_dead = parsed.where(~is_valid())
     run_together(
         dead_letters.sparkSession,
         [
             partial(recovered.replace, dated_events(parsed.where(is_valid()))),
-            partial(rejected.replace, still_dead if "message_id" in parsed.columns else without_message_id(still_dead)),
+            partial(rejected.replace, with_message_id(parsed.where(~is_valid()))),
         ],
     )
     shown = ["request_id", "client_ip", "endpoint", "event_timestamp"]

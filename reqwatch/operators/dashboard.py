@@ -25,6 +25,12 @@ def severity_counts(alerts: DataFrame) -> DataFrame:
     return alerts.agg(*severity_counters()).unpivot([], levels, "severity", "alert_count")
 
 
+def traffic_totals(logs: DataFrame, alerts: DataFrame) -> DataFrame:
+    """One row with the numbers of requests, of alerts, and of alerts at each level."""
+    counters = alerts.agg(F.count("*").alias("alerts_triggered"), *severity_counters())
+    return counters.select(logs.select(F.count("*")).scalar().alias("events_streamed"), "*")
+
+
 def request_rate_series(logs: DataFrame, points: int = 12) -> DataFrame:
     """Requests in each of the last ``points`` minutes up to the newest request, quiet minutes included."""
     newest_minutes = (

@@ -6,10 +6,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 
 from reqwatch import schemas
 from reqwatch.jobs.models import ForestStore
-from reqwatch.operators import baselines, clipping, forest, learning, windows
+from reqwatch.operators import baselines, clipping, forest, learning
+from reqwatch.operators.windows import minute_samples
 from reqwatch.plans.detection import window_metrics
+from reqwatch.settings import DEFAULTS, Settings
 from reqwatch.sources.inputs import DataFolder
-from reqwatch.sources.scratch import scratch_folder
+from reqwatch.sources.scratch import materialize, scratch_folder
 
 
 def client_baselines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -17,40 +19,40 @@ def client_baselines(spark: SparkSession, data_dir: str) -> DataFrame:
     return baselines.by_feature(baselines.client_baselines(_samples(spark, data_dir)))
 
 
-def clipped_baselines(spark: SparkSession, data_dir: str) -> DataFrame:
+def clipped_baselines(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Baselines without their three-sigma outliers, so that past attacks cannot hide new ones."""
-    return clipping.clipped_baselines(_samples(spark, data_dir))
+    return clipping.clipped_baselines(_samples(spark, data_dir), settings.baseline)
 
 
-def zscore_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
+def zscore_outliers(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Client minutes more than three standard deviations from that client's previous thirty."""
-    return baselines.trailing_outliers(_samples(spark, data_dir))
+    return baselines.trailing_outliers(_samples(spark, data_dir), settings.baseline)
 
 
-def normalized_features(spark: SparkSession, data_dir: str) -> DataFrame:
+def normalized_features(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The five window metrics scaled to the range 0 to 1."""
-    return baselines.normalized_features(window_metrics(spark, data_dir))
+    return baselines.normalized_features(window_metrics(spark, data_dir, settings))
 
 
-def forest_train(spark: SparkSession, data_dir: str, models_dir: str | None = None) -> DataFrame:
+def forest_train(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The nodes of an isolation forest trained on normal windows, read back from where it was saved."""
-    return ForestStore(spark, models_dir or scratch_folder(spark, "forests")).train(window_metrics(spark, data_dir))
+    models = ForestStore(spark, scratch_folder(spark, "forests"))
+    return models.train(window_metrics(spark, data_dir, settings), settings)
 
 
-def forest_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+def forest_scores(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Every client window with its isolation-forest score and decision."""
-    return forest.with_scores(window_metrics(spark, data_dir).drop("window_end"), _trained_score(spark, data_dir))
+    return forest.with_scores(*_windows_and_score(spark, data_dir, settings), settings.forest).drop("window_end")
 
 
-def forest_rule_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
+def forest_rule_agreement(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The forest against the rules, per attack type, at the fixed limit and the contamination cutoff."""
-    return forest.rule_agreement(window_metrics(spark, data_dir), _trained_score(spark, data_dir))
+    return forest.rule_agreement(*_windows_and_score(spark, data_dir, settings), settings)
 
 
-def hybrid_classification(spark: SparkSession, data_dir: str) -> DataFrame:
+def hybrid_classification(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """One verdict per client window from rules and forest; catches what breaks no single limit."""
-    verdicts = forest.with_verdicts(window_metrics(spark, data_dir), _trained_score(spark, data_dir))
-    return verdicts.drop(*schemas.FEATURES)
+    return forest.with_verdicts(*_windows_and_score(spark, data_dir, settings), settings).drop(*schemas.FEATURES)
 
 
 def client_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -65,8 +67,10 @@ def scenario_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _samples(spark: SparkSession, data_dir: str) -> DataFrame:
-    return windows.minute_samples(DataFolder(spark, data_dir).logs())
+    return minute_samples(DataFolder(spark, data_dir).logs())
 
 
-def _trained_score(spark: SparkSession, data_dir: str) -> Column:
-    return forest.forest_score(forest.train_forest(window_metrics(spark, data_dir)))
+def _windows_and_score(spark: SparkSession, data_dir: str, settings: Settings) -> tuple[DataFrame, Column]:
+    """The windows are stored, so that training and scoring share one pass over the archive."""
+    windows = materialize(window_metrics(spark, data_dir, settings), "windows")
+    return windows, forest.forest_score(forest.train_forest(windows, settings))

@@ -6,32 +6,34 @@ from pyspark.sql import DataFrame, SparkSession
 
 from reqwatch import schemas
 from reqwatch.operators import coverage, detection, profiles, sketches, windows
+from reqwatch.settings import DEFAULTS, Settings
 from reqwatch.sources.inputs import DataFolder
 
 
-def window_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+def window_metrics(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The five traffic metrics per client and sliding window."""
-    return windows.window_metrics(DataFolder(spark, data_dir).logs())
+    return windows.window_metrics(DataFolder(spark, data_dir).logs(), settings.windowing)
 
 
-def classify_windows(spark: SparkSession, data_dir: str) -> DataFrame:
+def classify_windows(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Every client window with its five rule flags, attack type, severity and score."""
-    return detection.classify(detection.with_flags(window_metrics(spark, data_dir))).drop(*schemas.FEATURES)
+    flagged = detection.with_flags(window_metrics(spark, data_dir, settings), settings.rules)
+    return detection.classify(flagged, settings.rules).drop(*schemas.FEATURES)
 
 
-def alert_windows(spark: SparkSession, data_dir: str) -> DataFrame:
+def alert_windows(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The alerts that the archived requests raise, without storing them."""
-    return detection.detect_alerts(DataFolder(spark, data_dir).logs())
+    return detection.detect_alerts(DataFolder(spark, data_dir).logs(), settings)
 
 
-def large_payload_events(spark: SparkSession, data_dir: str) -> DataFrame:
+def large_payload_events(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Single requests that moved more than 10 MiB."""
-    return detection.large_transfers(DataFolder(spark, data_dir).logs())
+    return detection.large_transfers(DataFolder(spark, data_dir).logs(), settings.rules)
 
 
-def rule_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
+def rule_overlap(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Which rules fire together, and so which findings the first match hides."""
-    return detection.flag_combinations(window_metrics(spark, data_dir))
+    return detection.flag_combinations(window_metrics(spark, data_dir, settings), settings.rules)
 
 
 def threshold_profile_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -40,12 +42,12 @@ def threshold_profile_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     return profiles.alerts_per_profile(window_metrics(spark, data_dir), accepted)
 
 
-def threshold_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
+def threshold_calibration(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """High quantiles of the window metrics, for setting rule limits from real traffic."""
-    return sketches.metric_quantiles(window_metrics(spark, data_dir))
+    return sketches.metric_quantiles(window_metrics(spark, data_dir, settings))
 
 
-def detection_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+def detection_coverage(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """How often and how soon the rules notice each labelled scenario, false alarms included."""
     data = DataFolder(spark, data_dir)
-    return coverage.detection_coverage(data.labels(), data.logs())
+    return coverage.detection_coverage(data.labels(), data.logs(), settings)

@@ -15,6 +15,16 @@ def top_attackers(spark: SparkSession, data_dir: str) -> DataFrame:
     return forensics.top_attackers(DataFolder(spark, data_dir).alerts())
 
 
+def attacker_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every pair of address and attack type, ranked by alerted volume."""
+    return forensics.attackers_by_volume(DataFolder(spark, data_dir).alerts())
+
+
+def brute_force_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All password-guessing alerts, newest first, also those raised under an earlier, lower limit."""
+    return forensics.brute_force_detail(DataFolder(spark, data_dir).alerts(), more_than=None)
+
+
 def brute_force_detail(spark: SparkSession, data_dir: str) -> DataFrame:
     """Password-guessing alerts with more than ten failed logins, newest first."""
     return forensics.brute_force_detail(DataFolder(spark, data_dir).alerts())
@@ -68,6 +78,12 @@ def severity_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return dashboard.severity_counts(DataFolder(spark, data_dir).alerts())
 
 
+def traffic_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The dashboard's counters over everything stored: requests, alerts and alerts per severity."""
+    data = DataFolder(spark, data_dir)
+    return dashboard.traffic_totals(data.logs(), data.alerts())
+
+
 def request_rate_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """The last twelve points of the request-rate chart."""
     return dashboard.request_rate_series(DataFolder(spark, data_dir).logs())

@@ -1,19 +1,22 @@
 """The results of ``plans.forensics`` in plain DuckDB SQL, for a connection set to UTC."""
 
-TOP_ATTACKERS = """
+ATTACKER_RANKING = """
 SELECT client_ip, attack_type, count(*) AS attack_instances, sum(total_requests)::BIGINT AS total_volume
 FROM threat_alerts
 GROUP BY ALL
 ORDER BY total_volume DESC, client_ip, attack_type
-LIMIT 5
 """
 
-BRUTE_FORCE_DETAIL = """
+TOP_ATTACKERS = f"{ATTACKER_RANKING} LIMIT 5"
+
+BRUTE_FORCE_HISTORY = """
 SELECT window_start, window_end, client_ip, failed_logins, anomaly_score
 FROM threat_alerts
-WHERE attack_type = 'BRUTE_FORCE' AND failed_logins > 10
+WHERE attack_type = 'BRUTE_FORCE'
 """
 
+BRUTE_FORCE_DETAIL = f"{BRUTE_FORCE_HISTORY} AND failed_logins > 10"
+
 HOURLY_ATTACK_DISTRIBUTION = """
 SELECT hour(window_start)::INT AS attack_hour, attack_type, count(*) AS incident_count FROM threat_alerts GROUP BY ALL
 """
@@ -61,6 +64,22 @@ FROM (SELECT unnest(['CRITICAL', 'HIGH', 'MEDIUM', 'LOW']) AS severity) LEFT JOI
 GROUP BY ALL
 """
 
+
+def counters(events: str, alerts: str) -> str:
+    """A query for the dashboard's counters over two tables or subqueries."""
+    return f"""
+        SELECT (SELECT count(*) FROM {events}) AS events_streamed,
+            count(*) AS alerts_triggered,
+            count(*) FILTER (severity = 'CRITICAL') AS critical_alerts,
+            count(*) FILTER (severity = 'HIGH') AS high_alerts,
+            count(*) FILTER (severity = 'MEDIUM') AS medium_alerts,
+            count(*) FILTER (severity = 'LOW') AS low_alerts
+        FROM {alerts}
+    """
+
+
+TRAFFIC_TOTALS = counters("raw_api_logs", "threat_alerts")
+
 REQUEST_RATE_SERIES = """
 WITH minutes AS (
     SELECT newest - to_minutes(unnest(range(12))) AS minute_start

@@ -6,34 +6,35 @@ from pyspark.sql import DataFrame, SparkSession
 
 from reqwatch.jobs.models import store_client_summaries
 from reqwatch.operators import hunting, sequences, sketches
+from reqwatch.settings import DEFAULTS, Settings
 from reqwatch.sources.inputs import DataFolder
 from reqwatch.sources.scratch import scratch_folder
 
 
-def sensitive_endpoint_abuse(spark: SparkSession, data_dir: str) -> DataFrame:
+def sensitive_endpoint_abuse(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The abuse rule per client and sensitive route."""
     data = DataFolder(spark, data_dir)
-    return hunting.sensitive_route_abuse(data.logs(), data.routes())
+    return hunting.sensitive_route_abuse(data.logs(), data.routes(), settings)
 
 
-def subnet_attacks(spark: SparkSession, data_dir: str) -> DataFrame:
+def subnet_attacks(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Networks whose addresses each stay under the rules but together break them."""
-    return hunting.subnet_attacks(DataFolder(spark, data_dir).logs())
+    return hunting.subnet_attacks(DataFolder(spark, data_dir).logs(), settings)
 
 
-def slow_brute_force(spark: SparkSession, data_dir: str) -> DataFrame:
+def slow_brute_force(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Password guessing that is paced to stay under the per-minute limit."""
-    return hunting.slow_brute_force(DataFolder(spark, data_dir).logs())
+    return hunting.slow_brute_force(DataFolder(spark, data_dir).logs(), settings.rules)
 
 
-def slow_exfiltration(spark: SparkSession, data_dir: str) -> DataFrame:
+def slow_exfiltration(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Clients that pass the payload limit in a day without passing it in any window."""
-    return hunting.slow_exfiltration(DataFolder(spark, data_dir).logs())
+    return hunting.slow_exfiltration(DataFolder(spark, data_dir).logs(), settings)
 
 
-def login_breakthroughs(spark: SparkSession, data_dir: str) -> DataFrame:
+def login_breakthroughs(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Password guessing that succeeded: a run of failed logins that ends in a success."""
-    return hunting.login_breakthroughs(DataFolder(spark, data_dir).logs())
+    return hunting.login_breakthroughs(DataFolder(spark, data_dir).logs(), settings.rules)
 
 
 def endpoint_scanners(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -42,9 +43,9 @@ def endpoint_scanners(spark: SparkSession, data_dir: str) -> DataFrame:
     return hunting.path_scanners(data.logs(), data.routes())
 
 
-def endpoint_error_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
+def endpoint_error_spikes(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The server-error rule per endpoint, to tell an outage from one misbehaving client."""
-    return hunting.endpoint_error_spikes(DataFolder(spark, data_dir).logs())
+    return hunting.endpoint_error_spikes(DataFolder(spark, data_dir).logs(), settings)
 
 
 def endpoint_sequence_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from reqwatch import schemas
 from reqwatch.functions.payloads import request_envelope
 from reqwatch.operators import audits, parsing
+from reqwatch.settings import DEFAULTS, Settings
 from reqwatch.sources.inputs import DataFolder
 from reqwatch.sources.scratch import scratch_folder
 from reqwatch.sources.topics import RAW_LOG_TOPIC, FolderTopic, as_text
@@ -40,6 +41,6 @@ def topic_partition_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return audits.partition_audit(DataFolder(spark, data_dir).messages())
 
 
-def alert_update_replay(spark: SparkSession, data_dir: str) -> DataFrame:
+def alert_update_replay(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The alert updates that a detector with 10-second triggers emitted: what was known when."""
-    return audits.replay_alert_updates(DataFolder(spark, data_dir).messages())
+    return audits.replay_alert_updates(DataFolder(spark, data_dir).messages(), settings)

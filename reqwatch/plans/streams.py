@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from reqwatch.jobs.models import ForestStore, store_baselines
 from reqwatch.operators.windows import window_metrics
+from reqwatch.settings import DEFAULTS, Settings
 from reqwatch.sources.inputs import DataFolder
 from reqwatch.sources.scratch import scratch_folder
 from reqwatch.streaming.alert_feeds import AlertPublisher, EvidenceMatcher, LatestAlerts
@@ -18,19 +19,19 @@ from reqwatch.streaming.requests import KnownAttackerTagger, RequestDeduplicator
 from reqwatch.streaming.scoring import BaselineScorer, HybridDetector
 
 
-def threat_alert_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+def threat_alert_stream(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The main job: from raw messages to classified alerts per client and sliding window."""
-    return _drain_messages(AlertDetector, spark, data_dir)
+    return _drain_messages(AlertDetector, spark, data_dir, settings=settings)
 
 
-def live_topic_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+def live_topic_alerts(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The alert updates and dead letters that the detector publishes, with folders as its topics."""
-    return _drain_messages(TopicDetector, spark, data_dir)
+    return _drain_messages(TopicDetector, spark, data_dir, settings=settings)
 
 
-def stream_to_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_to_warehouse(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Fill archive, alert table, alert topic and dead letters in one job; counts by table and date."""
-    return _drain_messages(WarehouseLoader, spark, data_dir)
+    return _drain_messages(WarehouseLoader, spark, data_dir, settings=settings)
 
 
 def archive_raw_logs(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -38,9 +39,9 @@ def archive_raw_logs(spark: SparkSession, data_dir: str) -> DataFrame:
     return _drain_messages(LogArchiver, spark, data_dir)
 
 
-def archive_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+def archive_alerts(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The alerts of closed windows, read back from the date-partitioned alert table."""
-    return _drain_messages(AlertArchiver, spark, data_dir)
+    return _drain_messages(AlertArchiver, spark, data_dir, settings=settings)
 
 
 def capture_dead_letters(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -48,9 +49,9 @@ def capture_dead_letters(spark: SparkSession, data_dir: str) -> DataFrame:
     return _drain_messages(DeadLetterCollector, spark, data_dir)
 
 
-def dashboard_counters_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+def dashboard_counters_stream(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The running counters of events, alerts and alerts per severity."""
-    return _drain_messages(DashboardCounters, spark, data_dir)
+    return _drain_messages(DashboardCounters, spark, data_dir, settings=settings)
 
 
 def heavy_hitter_stream(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -58,19 +59,19 @@ def heavy_hitter_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     return _drain_messages(HeavyHitters, spark, data_dir)
 
 
-def incident_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+def incident_stream(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """One evolving incident per attack, in place of an alert for every overlapping window."""
-    return _drain_messages(IncidentTracker, spark, data_dir)
+    return _drain_messages(IncidentTracker, spark, data_dir, settings=settings)
 
 
-def distributed_login_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+def distributed_login_stream(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Botnet login attacks, in which many addresses each fail too rarely for the per-client rule."""
-    return _drain_messages(DistributedLoginDetector, spark, data_dir)
+    return _drain_messages(DistributedLoginDetector, spark, data_dir, settings=settings)
 
 
-def dedup_requests_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+def dedup_requests_stream(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The streamed requests without the duplicates that producer retries leave."""
-    return _drain_messages(RequestDeduplicator, spark, data_dir)
+    return _drain_messages(RequestDeduplicator, spark, data_dir, settings=settings)
 
 
 def known_attacker_stream(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -78,17 +79,17 @@ def known_attacker_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     return _drain_messages(KnownAttackerTagger, spark, data_dir, alerts=DataFolder(spark, data_dir).alerts())
 
 
-def baseline_zscore_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+def baseline_zscore_stream(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Each streamed client minute, scored against that client's baseline from the archive."""
     baselines = store_baselines(DataFolder(spark, data_dir).logs(), scratch_folder(spark, "baselines"))
-    return _drain_messages(BaselineScorer, spark, data_dir, baselines=baselines)
+    return _drain_messages(BaselineScorer, spark, data_dir, settings=settings, baselines=baselines)
 
 
-def hybrid_alert_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+def hybrid_alert_stream(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Streamed client windows, judged by the rules and a forest trained beforehand on the archive."""
     models = ForestStore(spark, scratch_folder(spark, "forests"))
-    models.train(window_metrics(DataFolder(spark, data_dir).logs()))
-    return _drain_messages(HybridDetector, spark, data_dir, models=models)
+    models.train(window_metrics(DataFolder(spark, data_dir).logs(), settings.windowing), settings)
+    return _drain_messages(HybridDetector, spark, data_dir, settings=settings, models=models)
 
 
 def publish_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -101,10 +102,10 @@ def latest_alerts_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     return _fresh(LatestAlerts, spark).drain(DataFolder(spark, data_dir).alert_stream())
 
 
-def alert_evidence_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+def alert_evidence_stream(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Each severe alert of the alert stream with the endpoints it touched in the request stream."""
     data = DataFolder(spark, data_dir)
-    return _fresh(EvidenceMatcher, spark).drain(data.alert_stream(), data.log_stream())
+    return _fresh(EvidenceMatcher, spark, settings=settings).drain(data.alert_stream(), data.log_stream())
 
 
 def _fresh(job: type[StreamJob], spark: SparkSession, **inputs: object) -> StreamJob:

@@ -2,6 +2,7 @@
 
 from reqwatch.plans.anomalies_sql import CLIENT_BASELINES, feature_samples
 from reqwatch.plans.detection_sql import METRIC_COLUMNS, classified, in_windows
+from reqwatch.plans.forensics_sql import counters
 from reqwatch.plans.investigation_sql import TOP_SEVERITY, with_incident_start
 from reqwatch.plans.messages_sql import EVENT_COLUMNS, PARSED_MESSAGES, VALID_EVENTS
 from reqwatch.schemas import FEATURE_STEMS
@@ -40,15 +41,7 @@ FROM (
 GROUP BY ALL
 """
 
-DASHBOARD_COUNTERS = f"""
-SELECT (SELECT count(*) FROM {_EVENTS}) AS events_streamed,
-    count(*) AS alerts_triggered,
-    count(*) FILTER (severity = 'CRITICAL') AS critical_alerts,
-    count(*) FILTER (severity = 'HIGH') AS high_alerts,
-    count(*) FILTER (severity = 'MEDIUM') AS medium_alerts,
-    count(*) FILTER (severity = 'LOW') AS low_alerts
-FROM ({STREAMED_ALERTS})
-"""
+DASHBOARD_COUNTERS = counters(_EVENTS, f"({STREAMED_ALERTS})")
 
 STREAMED_INCIDENTS = f"""
 SELECT client_ip, incident_start, max(window_end) AS incident_end,

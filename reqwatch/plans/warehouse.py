@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from reqwatch.jobs import maintenance, reports
 from reqwatch.operators import history
+from reqwatch.settings import DEFAULTS, Settings
 from reqwatch.sources.inputs import DataFolder
 from reqwatch.sources.scratch import scratch_folder
 from reqwatch.sources.warehouse import DATABASE, Warehouse, declared_contents
@@ -31,19 +32,23 @@ def forensic_report_run(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def backfill_alerts(
-    spark: SparkSession, data_dir: str, first_day: date | None = None, last_day: date | None = None
+    spark: SparkSession,
+    data_dir: str,
+    settings: Settings = DEFAULTS,
+    first_day: date | None = None,
+    last_day: date | None = None,
 ) -> DataFrame:
     """The alert table after recomputing a range of dates from the archive, by default all of them."""
     alerts = _working_warehouse(spark).alerts
-    maintenance.backfill_alerts(DataFolder(spark, data_dir).logs(), alerts, first_day, last_day)
+    maintenance.backfill_alerts(DataFolder(spark, data_dir).logs(), alerts, first_day, last_day, settings)
     return alerts.read()
 
 
-def merge_recomputed_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+def merge_recomputed_alerts(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The alert history with recomputed alerts upserted: one row per window and client."""
     data, warehouse = DataFolder(spark, data_dir), _working_warehouse(spark)
     warehouse.load(alerts=data.alerts())
-    return maintenance.merge_recomputed_alerts(data.logs(), warehouse.alerts)
+    return maintenance.merge_recomputed_alerts(data.logs(), warehouse.alerts, settings)
 
 
 def merge_replayed_logs(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -64,10 +69,10 @@ def replay_dead_letters(spark: SparkSession, data_dir: str) -> DataFrame:
     return maintenance.replay_dead_letters(DataFolder(spark, data_dir).dead_letters(), target.logs, target.dead_letters)
 
 
-def reconcile_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+def reconcile_alerts(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Stored against recomputed alerts: which are missed, unsupported or differ."""
     data = DataFolder(spark, data_dir)
-    return history.reconcile(data.alerts(), data.logs())
+    return history.reconcile(data.alerts(), data.logs(), settings)
 
 
 def _working_warehouse(spark: SparkSession) -> Warehouse:

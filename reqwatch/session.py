@@ -18,6 +18,9 @@ _SESSION_SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Split a skewed join even where the next step must then shuffle again.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Each streaming query runs in a session of its own; these two let all of them share compiled code.
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "1000",
     # Recording a Python call site for every column expression triples the time to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
@@ -47,7 +50,7 @@ def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
 
 def run_together(spark: SparkSession, actions: Sequence[Callable[[], object]]) -> None:
     """Submit independent Spark actions at once, so that each fills the cores the others leave idle."""
-    with ThreadPoolExecutor(len(actions)) as pool:
+    with ThreadPoolExecutor(max(1, len(actions))) as pool:
         for pending in [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]:
             pending.result()
 

@@ -44,6 +44,14 @@ class Files:
         if not self._system.rename(self._path(source), self._path(target)):
             raise OSError(f"cannot move {source} to {target}")
 
+    def move_or_merge(self, source: str, target: str) -> None:
+        """``move``, except that a folder which exists already receives the entries of ``source``."""
+        if self.exists(target):
+            for name in self.names(source):
+                self.move(f"{source}/{name}", f"{target}/{name}")
+        else:
+            self.move(source, target)
+
     def remove(self, path: str) -> None:
         self._system.delete(self._path(path), True)
 

@@ -1,4 +1,4 @@
-"""A data folder: one ``<table>.parquet`` file or folder for each input table."""
+"""A data folder: one ``<table>.parquet`` file or folder for each input table, or the root of a warehouse."""
 
 from __future__ import annotations
 
@@ -9,6 +9,8 @@ from pyspark.sql.types import StructType
 
 from reqwatch import schemas
 from reqwatch.sources.files import Files
+from reqwatch.sources.tables import Table
+from reqwatch.sources.warehouse import ALERT_TABLE, DEAD_LETTER_TABLE, LAYOUTS, LOG_TABLE
 
 # Spark does not cut a Parquet file into splits smaller than this.
 _SMALLEST_SPLIT_BYTES = 4 * 2**20
@@ -26,17 +28,18 @@ class DataFolder:
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = str(path).rstrip("/")
+        self._files = Files(spark, self.path)
 
     def logs(self) -> DataFrame:
         """The archive of validated requests."""
-        return self._read("raw_api_logs", schemas.ARCHIVED_EVENT)
+        return self._read(LOG_TABLE, schemas.ARCHIVED_EVENT)
 
     def alerts(self) -> DataFrame:
         """The alert history, in which a window may have several versions."""
-        return self._read("threat_alerts", schemas.ARCHIVED_ALERT)
+        return self._read(ALERT_TABLE, schemas.ARCHIVED_ALERT)
 
     def dead_letters(self) -> DataFrame:
-        return self._read("dead_letter_events", schemas.DEAD_LETTER)
+        return self._read(DEAD_LETTER_TABLE, schemas.DEAD_LETTER)
 
     def labels(self) -> DataFrame:
         """Stretches of one client's traffic, with the scenario an analyst gave them."""
@@ -55,23 +58,33 @@ class DataFolder:
         return self._spread(self._read("log_messages", schemas.MESSAGE))
 
     def message_stream(self) -> DataFrame:
-        return self._spread(stream_parquet(self.spark, self._location("log_messages"), schemas.MESSAGE))
+        return self._spread(self._stream("log_messages", schemas.MESSAGE))
 
     def log_stream(self) -> DataFrame:
-        return stream_parquet(self.spark, self._location("raw_api_logs"), schemas.ARCHIVED_EVENT)
+        return self._stream(LOG_TABLE, schemas.ARCHIVED_EVENT)
 
     def alert_stream(self) -> DataFrame:
-        return stream_parquet(self.spark, self._location("threat_alerts"), schemas.ARCHIVED_ALERT)
+        return self._stream(ALERT_TABLE, schemas.ARCHIVED_ALERT)
 
     def _location(self, table: str) -> str:
         return f"{self.path}/{table}.parquet"
 
+    def _in_warehouse(self, table: str) -> Table | None:
+        folder = f"{self.path}/{table}"
+        return Table(self.spark, folder, LAYOUTS[table]) if table in LAYOUTS and self._files.exists(folder) else None
+
     def _read(self, table: str, schema: StructType) -> DataFrame:
+        if stored := self._in_warehouse(table):
+            return stored.read().select(*schema.names)
         return self.spark.read.schema(schema).parquet(self._location(table))
 
+    def _stream(self, table: str, schema: StructType) -> DataFrame:
+        if stored := self._in_warehouse(table):
+            return stored.stream()
+        return stream_parquet(self.spark, self._location(table), schema)
+
     def _spread(self, messages: DataFrame) -> DataFrame:
         """Parsing costs far more than a shuffle, so messages in too few splits go to every core."""
-        location = self._location("log_messages")
         cores = self.spark.sparkContext.defaultParallelism
-        splits = Files(self.spark, location).size(location) / _SMALLEST_SPLIT_BYTES
+        splits = self._files.size(self._location("log_messages")) / _SMALLEST_SPLIT_BYTES
         return messages.repartition(cores, "message_id") if 2 * splits < cores else messages

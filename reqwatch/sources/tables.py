@@ -14,6 +14,7 @@ This needs atomic renames, as Spark's streaming checkpoints do, and one writer p
 
 from __future__ import annotations
 
+import re
 import uuid
 from collections.abc import Callable, Iterable, Mapping
 from dataclasses import dataclass, field, replace
@@ -26,6 +27,9 @@ from reqwatch.schemas import struct_of
 from reqwatch.sources.files import Files
 from reqwatch.sources.literals import no_rows
 
+# The characters that Spark and Hive percent-encode in the name of a partition folder.
+_ESCAPED = re.compile(r"""[\x01-\x1f"#%'*/:=?\[\\\]^{\x7f]""")
+
 
 @dataclass(frozen=True)
 class Layout:
@@ -41,6 +45,10 @@ class Layout:
     options: Mapping[str, str] = field(default_factory=dict)
     keeps_order: bool = False
 
+    @property
+    def partition_columns(self) -> list[str]:
+        return [self.partition] if self.partition else []
+
 
 class Table:
     """One table. A write that repeats the ``write_id`` of the write before it changes nothing."""
@@ -71,12 +79,21 @@ class Table:
         reader = self.spark.read.format(self.layout.format).schema(self.layout.schema)
         return reader.load(paths, basePath=self.path, **self.layout.options).select(*self.layout.schema.names)
 
-    def append(self, rows: DataFrame, write_id: str | None = None) -> None:
-        self._write(rows, write_id, replaces=lambda written: [])
+    def create(self) -> None:
+        """Make the table's folder, if it is missing."""
+        self._files.make_folder(self.path)
 
-    def replace(
-        self, rows: DataFrame, partitions: Iterable[str] | None = None, write_id: str | None = None
-    ) -> None:
+    def stream(self) -> DataFrame:
+        """The rows that are stored and those that will be appended. A rewritten row comes again."""
+        self.create()
+        reader = self.spark.readStream.format(self.layout.format).schema(self.layout.schema)
+        return reader.load(self.path, **self.layout.options)
+
+    def append(self, rows: DataFrame, write_id: str | None = None, *, rebalance: bool = True) -> None:
+        """Add ``rows``. Bulky ones that span few partitions are better off without the ``rebalance`` shuffle."""
+        self._write(self._arranged(rows, rebalance), write_id, replaces=lambda written: [])
+
+    def replace(self, rows: DataFrame, partitions: Iterable[str] | None = None, write_id: str | None = None) -> None:
         """Replace the whole table, or else ``partitions`` and any others that ``rows`` fall into."""
 
         def replaces(written: list[str]) -> list[str]:
@@ -84,7 +101,7 @@ class Table:
                 return self._entries()
             return self._entries({*partitions, *map(_partition_value, written)})
 
-        self._write(rows, write_id, replaces)
+        self._write(self._arranged(rows), write_id, replaces)
 
     def update(
         self,
@@ -105,11 +122,11 @@ class Table:
 
     def _entries(self, partitions: Iterable[str] | None = None) -> list[str]:
         """Names directly below the table: partition folders, or data files if it has no partitions."""
-        names = self._files.names(self.path)
         if partitions is None:
-            return names
-        wanted = set(partitions)
-        return [name for name in names if _partition_value(name) in wanted]
+            return self._files.names(self.path)
+        # Looked up one by one, so that a stream's trigger never lists the table's whole history.
+        names = {_folder_name(self.layout.partition, value) for value in partitions}
+        return sorted(name for name in names if self._files.exists(f"{self.path}/{name}"))
 
     def _stage(self, state: str, write_id: str) -> str:
         return f"{self.path}/.writes/{state}-{write_id}"
@@ -120,7 +137,7 @@ class Table:
         if self._files.exists(self._stage("done", write_id)):
             return
         draft = self._stage("draft", uuid.uuid4().hex)
-        self._save(rows, draft)
+        rows.write.save(draft, self.layout.format, partitionBy=self.layout.partition_columns, **self.layout.options)
         written = {name: self._files.names(f"{draft}/{name}") for name in self._files.names(draft)}
         for name in replaces(list(written)):
             self._files.make_folder(f"{draft}/_replaces/{name}")
@@ -130,28 +147,25 @@ class Table:
         self._own_entries.update(written)
         self._own_receipt = self._stage("done", write_id)
 
-    def _save(self, rows: DataFrame, folder: str) -> None:
-        layout = self.layout
-        partition = [layout.partition] if layout.partition else []
-        rows = rows.select(*layout.schema.names)
-        if not layout.keeps_order:
-            rows = rows.hint("rebalance", *partition)
-        rows.write.save(folder, format=layout.format, partitionBy=partition, **layout.options)
+    def _arranged(self, rows: DataFrame, rebalance: bool = True) -> DataFrame:
+        rows = rows.select(*self.layout.schema.names)
+        if rebalance and not self.layout.keeps_order:
+            return rows.hint("rebalance", *self.layout.partition_columns)
+        return rows
 
     def _move_in(self, write_id: str) -> None:
-        """Every step first looks at what is left to do, so this can be started over at any point."""
+        """Swap in one entry after the other. What is left to do is read off the folders, so this can restart."""
         files, ready = self._files, self._stage("ready", write_id)
         aside = f"{self.path}/.replaced/{write_id}"
-        for name in sorted(set(files.names(f"{ready}/_replaces")) - set(files.names(aside))):
+        outgoing = set(files.names(f"{ready}/_replaces")) - set(files.names(aside))
+        incoming = set(files.names(ready))
+        if outgoing:
             files.make_folder(aside)
-            files.move(f"{self.path}/{name}", f"{aside}/{name}")
-        present = set(self._entries())
-        for name in files.names(ready):
-            if name in present:
-                for part in files.names(f"{ready}/{name}"):
-                    files.move(f"{ready}/{name}/{part}", f"{self.path}/{name}/{part}")
-            else:
-                files.move(f"{ready}/{name}", f"{self.path}/{name}")
+        for name in sorted(outgoing | incoming):
+            if name in outgoing:
+                files.move(f"{self.path}/{name}", f"{aside}/{name}")
+            if name in incoming:
+                files.move_or_merge(f"{ready}/{name}", f"{self.path}/{name}")
         files.move(ready, self._stage("done", write_id))
 
     def _drop_own_leftovers(self, write_id: str) -> None:
@@ -166,5 +180,9 @@ class Table:
             files.remove(self._own_receipt)
 
 
+def _folder_name(column: str, value: str) -> str:
+    return f"{column}={_ESCAPED.sub(lambda found: f'%{ord(found[0]):02X}', value)}"
+
+
 def _partition_value(folder_name: str) -> str:
     return unquote(folder_name.partition("=")[2])

@@ -10,8 +10,6 @@ from pyspark.sql import functions as F
 
 from reqwatch import schemas
 from reqwatch.functions.payloads import Envelope
-from reqwatch.sources.files import Files
-from reqwatch.sources.inputs import stream_parquet
 from reqwatch.sources.tables import Layout, Table
 
 # The topics of a standard deployment, and how many partitions each has.
@@ -56,11 +54,7 @@ class FolderTopic:
         return self._table.read()
 
     def stream(self) -> DataFrame:
-        spark, path = self._table.spark, self._table.path
-        files = Files(spark, path)
-        if not files.exists(path):
-            files.make_folder(path)
-        return stream_parquet(spark, path, schemas.MESSAGE)
+        return self._table.stream()
 
     def publish(self, rows: DataFrame, envelope: Envelope, write_id: str | None = None) -> None:
         """Many tasks write each partition, one stretch of time each, so a busy key delays nothing."""

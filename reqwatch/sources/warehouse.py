@@ -23,6 +23,7 @@ LOGS = Layout(schemas.ARCHIVED_EVENT, "parquet", "dt", {"compression": "snappy"}
 ALERTS = Layout(schemas.ARCHIVED_ALERT, "orc", "dt")
 # JSON lines are text files that, unlike delimited ones, keep nulls, empty strings and line breaks apart.
 DEAD_LETTERS = Layout(schemas.CAPTURED_DEAD_LETTER, "json", options=JSON_TIME_OPTIONS)
+LAYOUTS = {LOG_TABLE: LOGS, ALERT_TABLE: ALERTS, DEAD_LETTER_TABLE: DEAD_LETTERS}
 
 
 def dated_events(events: DataFrame) -> DataFrame:
@@ -35,8 +36,10 @@ def dated_alerts(alerts: DataFrame) -> DataFrame:
     return alerts.select(*schemas.ALERT.names, day_label("window_start").alias("dt"))
 
 
-def without_message_id(dead_letters: DataFrame) -> DataFrame:
-    """Dead letters whose message is no longer known, in the stored shape."""
+def with_message_id(dead_letters: DataFrame) -> DataFrame:
+    """Dead letters in the stored shape; the id is null for those whose message is no longer known."""
+    if "message_id" in dead_letters.columns:
+        return dead_letters
     return dead_letters.withColumn("message_id", F.lit(None).cast("long"))
 
 
@@ -58,7 +61,7 @@ class Warehouse:
     ) -> None:
         """Make the given rows the whole content of their tables."""
         if dead_letters is not None:
-            dead_letters = without_message_id(dead_letters)
+            dead_letters = with_message_id(dead_letters)
         contents = [(self.logs, logs), (self.alerts, alerts), (self.dead_letters, dead_letters)]
         run_together(self.spark, [partial(table.replace, rows) for table, rows in contents if rows is not None])
 
@@ -76,6 +79,7 @@ class Warehouse:
             self._declare_table(f"{_identifier(database)}.{name}", table)
 
     def _declare_table(self, name: str, table: Table) -> None:
+        table.create()
         layout = table.layout
         # The message id only traces a dead letter back to its topic and is no column of the table.
         columns = [f"{f.name} {f.dataType.simpleString()}" for f in layout.schema if f.name != "message_id"]

@@ -99,10 +99,12 @@ class EvidenceMatcher(StreamJob):
             .dropDuplicates()
             .withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(self._salts - 1))))
         )
+        # The source split tells apart the copies of one request, and is the same when a task is run again.
+        salt = F.pmod(F.hash("request_id", "event_timestamp", F.spark_partition_id()), F.lit(self._salts))
         request_minutes = requests.select(
             "client_ip",
             floor_time("event_timestamp", MINUTE).alias("minute"),
-            F.pmod(F.hash("request_id", "event_timestamp"), F.lit(self._salts)).alias("salt"),
+            salt.alias("salt"),
             "event_timestamp",
             "endpoint",
             F.when(is_failed_login(), 1).otherwise(0).alias("failed_logins"),

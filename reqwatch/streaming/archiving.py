@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,6 +11,7 @@ from reqwatch.functions.clock import day_label
 from reqwatch.functions.payloads import alert_envelope
 from reqwatch.operators.detection import detect_alerts
 from reqwatch.operators.parsing import dead_letters, is_valid, parse_messages, usable, valid_events
+from reqwatch.session import run_together
 from reqwatch.settings import DEFAULTS, Settings
 from reqwatch.sources.topics import ALERT_TOPIC, FolderTopic, Topic
 from reqwatch.sources.warehouse import (
@@ -27,12 +30,16 @@ class _WarehouseJob(StreamJob):
         super().__init__(spark, folder, settings)
         self.warehouse = Warehouse(spark, folder)
 
+    def _archive(self, events: DataFrame, write_id: str) -> None:
+        """Requests are written by the tasks that parsed them; ``compact_logs`` later merges the files."""
+        self.warehouse.logs.append(dated_events(events), write_id, rebalance=False)
+
 
 class LogArchiver(_WarehouseJob):
     """Appends every valid request to the archive, however late it comes."""
 
     def flows(self, messages: DataFrame) -> list[Flow]:
-        return [Flow("logs", dated_events(valid_events(messages)), self.warehouse.logs.append, cached=False)]
+        return [Flow("logs", valid_events(messages), self._archive, cached=False)]
 
     def result(self) -> DataFrame:
         return self.warehouse.logs.read()
@@ -43,7 +50,7 @@ class AlertArchiver(_WarehouseJob):
 
     def flows(self, messages: DataFrame) -> list[Flow]:
         alerts = dated_alerts(detect_alerts(valid_events(messages), self.settings))
-        return [Flow("alerts", alerts, self.warehouse.alerts.append)]
+        return [Flow("alerts", alerts, self.warehouse.alerts.append, emits_on_close=True)]
 
     def result(self) -> DataFrame:
         return self.warehouse.alerts.read()
@@ -72,29 +79,30 @@ class WarehouseLoader(_WarehouseJob):
         # Only dead letters need their text, so the cached batch does not carry it for the others.
         text = F.when(~is_valid(), F.col("raw_payload"))
         parsed = parse_messages(messages).withColumn("raw_payload", text).drop("payload", "message_key")
+        alerts = detect_alerts(valid_events(messages), self.settings)
         return [
+            Flow("alerts", alerts, self._store_alerts, emits_on_close=True),
             Flow("messages", parsed, self._store_messages),
-            Flow("alerts", detect_alerts(valid_events(messages), self.settings), self._store_alerts),
         ]
 
     def _store_messages(self, parsed: DataFrame, write_id: str) -> None:
-        self.warehouse.logs.append(dated_events(usable(parsed)), write_id)
+        self._archive(usable(parsed), write_id)
         unusable = dead_letters(parsed)
         if not unusable.isEmpty():
             self.warehouse.dead_letters.append(unusable, write_id)
 
     def _store_alerts(self, alerts: DataFrame, write_id: str) -> None:
-        self.warehouse.alerts.append(dated_alerts(alerts), write_id)
-        self.alert_topic.publish(alerts, alert_envelope(), write_id)
+        archive = partial(self.warehouse.alerts.append, dated_alerts(alerts), write_id)
+        run_together(self.spark, [archive, partial(self.alert_topic.publish, alerts, alert_envelope(), write_id)])
 
     def result(self) -> DataFrame:
         """Stored rows and distinct clients, per table and date."""
         warehouse = self.warehouse
+        logs, alerts, letters = warehouse.logs.read(), warehouse.alerts.read(), warehouse.dead_letters.read()
         stored = (
-            warehouse.logs.read()
-            .select(F.lit(LOG_TABLE).alias("target_table"), "dt", "client_ip")
-            .union(warehouse.alerts.read().select(F.lit(ALERT_TABLE), "dt", "client_ip"))
-            .union(warehouse.dead_letters.read().select(F.lit(DEAD_LETTER_TABLE), day_label("ingestion_time"), F.lit(None)))
+            logs.select(F.lit(LOG_TABLE).alias("target_table"), "dt", "client_ip")
+            .union(alerts.select(F.lit(ALERT_TABLE), "dt", "client_ip"))
+            .union(letters.select(F.lit(DEAD_LETTER_TABLE), day_label("ingestion_time"), F.lit(None)))
         )
         return stored.groupBy("target_table", "dt").agg(
             F.count("*").alias("row_count"), F.count_distinct("client_ip").alias("client_count")

@@ -16,7 +16,7 @@ from reqwatch.operators.parsing import valid_events
 from reqwatch.operators.spans import merge_touching
 from reqwatch.operators.windows import streaming_sums
 from reqwatch.settings import DEFAULTS, Settings
-from reqwatch.streaming.detector import changed_windows
+from reqwatch.streaming.detector import suspect_windows
 from reqwatch.streaming.job import Flow, StreamJob
 from reqwatch.streaming.live_table import LiveTable
 
@@ -35,6 +35,7 @@ _INCIDENT = schemas.struct_of(
 _FAILURE_KEY = schemas.struct_of(
     window_start=schemas.TIMESTAMP, endpoint=schemas.STRING, client_ip=schemas.STRING, country=schemas.STRING
 )
+_FAILURES = schemas.struct_of(_FAILURE_KEY, failed_logins=schemas.LONG)
 _BOTNET_WINDOW = schemas.struct_of(
     window_start=schemas.TIMESTAMP,
     endpoint=schemas.STRING,
@@ -57,7 +58,7 @@ class IncidentTracker(StreamJob):
         self._incidents = LiveTable(spark, f"{folder}/incidents", _INCIDENT, time="incident_end")
 
     def flows(self, messages: DataFrame) -> list[Flow]:
-        return [changed_windows(messages, self.settings, self._store)]
+        return [suspect_windows(messages, self.settings, self._store)]
 
     def _store(self, windows: DataFrame, write_id: str) -> None:
         hours = self._alerts.upsert(windows, write_id, alerts_among(windows, self.settings.rules))
@@ -100,7 +101,7 @@ class DistributedLoginDetector(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str, settings: Settings = DEFAULTS):
         super().__init__(spark, folder, settings)
-        self._failures = LiveTable(spark, f"{folder}/failures", schemas.struct_of(_FAILURE_KEY, failed_logins=schemas.LONG))
+        self._failures = LiveTable(spark, f"{folder}/failures", _FAILURES)
         self._findings = LiveTable(spark, f"{folder}/findings", _BOTNET_WINDOW)
 
     def flows(self, messages: DataFrame) -> list[Flow]:

@@ -17,7 +17,7 @@ from reqwatch.operators.parsing import valid_events
 from reqwatch.operators.sketches import shrink_counts
 from reqwatch.settings import DEFAULTS, Settings
 from reqwatch.sources.tables import Layout, Table
-from reqwatch.streaming.detector import changed_windows
+from reqwatch.streaming.detector import suspect_windows
 from reqwatch.streaming.job import Flow, StreamJob
 from reqwatch.streaming.live_table import LiveTable
 
@@ -47,7 +47,7 @@ class DashboardCounters(StreamJob):
         events = valid_events(messages).agg(F.count("*").alias("events_streamed"))
         return [
             Flow("events", events, lambda count, write_id: self._event_count.replace(count), mode="complete"),
-            changed_windows(messages, self.settings, self._count_alerts),
+            suspect_windows(messages, self.settings, self._count_alerts),
         ]
 
     def _count_alerts(self, windows: DataFrame, write_id: str) -> None:

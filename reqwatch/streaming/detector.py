@@ -2,26 +2,48 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from reqwatch import schemas
 from reqwatch.functions.payloads import alert_envelope, dead_letter_envelope
+from reqwatch.functions.rules import breaks_a_rule
 from reqwatch.operators.detection import alerts_among, detect_alerts
 from reqwatch.operators.parsing import dead_letters, parse_messages, valid_events
-from reqwatch.operators.windows import window_metrics
+from reqwatch.operators.windows import metrics_from_sums, request_sums, streaming_sums, window_metrics
+from reqwatch.session import run_together
 from reqwatch.settings import DEFAULTS, Settings
 from reqwatch.sources.topics import ALERT_TOPIC, DEAD_LETTER_TOPIC, FolderTopic, Topic, as_text
-from reqwatch.streaming.job import DEFAULT_TRIGGER, Flow, StreamJob, start_query
+from reqwatch.streaming.job import DEFAULT_TRIGGER, Flow, Store, StreamJob, start_query
 from reqwatch.streaming.live_table import LiveTable
 
 
-def changed_windows(messages: DataFrame, settings: Settings, store) -> Flow:
+def changed_windows(messages: DataFrame, settings: Settings, store: Store) -> Flow:
     """A flow that hands ``store`` the totals so far of every client window that a trigger added to."""
     return Flow("windows", window_metrics(valid_events(messages), settings.windowing), store, mode="update")
 
 
+def suspect_windows(messages: DataFrame, settings: Settings, store: Store) -> Flow:
+    """The few of ``changed_windows`` that break a rule, or that may have broken one at an earlier trigger.
+
+    Counts only grow. An alert lapses only if a mean or share falls, which needs a busy window to matter,
+    or if a negative size lowers the bytes.
+    """
+    limits = settings.rules
+    most_bytes = F.sum(F.greatest("bytes_sent", F.lit(0.0))).alias("most_bytes")
+    totals = streaming_sums(valid_events(messages), ["client_ip"], [*request_sums(), most_bytes], settings.windowing)
+    busy = F.col("total_requests") > min(limits.abuse_requests, limits.error_requests)
+    suspects = (
+        totals.select(*schemas.CLIENT_WINDOW.names, *metrics_from_sums(), "most_bytes")
+        .where(breaks_a_rule(limits) | busy | (F.col("most_bytes") > limits.payload_bytes))
+        .drop("most_bytes")
+    )
+    return Flow("suspect-windows", suspects, store, mode="update")
+
+
 class WindowTracker(StreamJob):
     """Keeps a table of the current metrics of every client window."""
 
@@ -50,12 +72,12 @@ class AlertDetector(StreamJob):
         self._alerts = LiveTable(spark, f"{folder}/alerts", schemas.ALERT)
 
     def flows(self, messages: DataFrame) -> list[Flow]:
-        return [changed_windows(messages, self.settings, self._store)]
+        return [suspect_windows(messages, self.settings, self._store)]
 
     def _store(self, windows: DataFrame, write_id: str) -> None:
         alerts = alerts_among(windows, self.settings.rules)
-        self.alert_topic.publish(alerts, alert_envelope(), write_id)
-        self._alerts.upsert(windows, write_id, alerts)
+        publish = partial(self.alert_topic.publish, alerts, alert_envelope(), write_id)
+        run_together(self.spark, [publish, partial(self._alerts.upsert, windows, write_id, alerts)])
 
     def result(self) -> DataFrame:
         return self._alerts.read()
@@ -96,7 +118,11 @@ class TopicDetector(StreamJob):
 
 
 def start_console_alerts(
-    messages: DataFrame, checkpoint: str, settings: Settings = DEFAULTS, trigger: str = DEFAULT_TRIGGER, rows: int = 1000
+    messages: DataFrame,
+    checkpoint: str,
+    settings: Settings = DEFAULTS,
+    trigger: str = DEFAULT_TRIGGER,
+    rows: int = 1000,
 ) -> StreamingQuery:
     """Print up to ``rows`` new and changed alerts per trigger, at full width.
 

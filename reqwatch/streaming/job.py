@@ -16,15 +16,21 @@ DEFAULT_TRIGGER = "10 seconds"
 # In place of an interval: take what has arrived as one backlog, then stop.
 AVAILABLE_NOW = "available-now"
 
-# A client has some 66 live windows, too much state for the heap at scale. A session's own choice wins.
+# Applied to each query as it starts. A session's own choice wins.
 _STATE_SETTINGS = {
+    # A client has some 66 live windows, too much state for the heap at scale.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+    # No flow chains aggregations. Allowing for that makes Spark judge lateness by an outdated watermark.
+    "spark.sql.streaming.statefulOperator.allowMultiple": "false",
 }
 
+# Stores one micro-batch under a write id.
+Store = Callable[[DataFrame, str], object]
+
 
 @dataclass(frozen=True)
 class Flow:
@@ -33,15 +39,27 @@ class Flow:
     ``store`` also gets a write id that is the same when a batch is replayed after a failure. The batch is
     computed in full and cached beforehand, so that its state is saved whatever ``store`` then reads;
     ``cached`` may be turned off for a stateless flow that reads it once.
+
+    ``emits_on_close`` marks rows that appear only once the watermark has passed their window. A run that
+    ends by itself takes one more batch to let them out. Other flows save that batch and release their old
+    state as part of the next run's first.
     """
 
     name: str
     rows: DataFrame
-    store: Callable[[DataFrame, str], object]
+    store: Store
     mode: str = "append"
     cached: bool = True
+    emits_on_close: bool = False
+
+    def start(self, folder: str, trigger: str) -> StreamingQuery:
+        spark = self.rows.sparkSession
+        writer = self.rows.writeStream.outputMode(self.mode).foreachBatch(self._store_batch)
+        idle_batches = self.emits_on_close or trigger != AVAILABLE_NOW
+        with session_settings(spark, {"spark.sql.streaming.noDataMicroBatches.enabled": str(idle_batches)}):
+            return start_query(spark, writer, f"{folder}/checkpoints/{self.name}", trigger)
 
-    def store_batch(self, batch: DataFrame, batch_id: int) -> None:
+    def _store_batch(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         write_id = f"{spark.sparkContext.getLocalProperty('sql.streaming.queryId')}-{batch_id}"
         # Spark turns adaptive execution off for stateful queries, but what follows is plain batch work.
@@ -73,17 +91,18 @@ class StreamJob(ABC):
         """What the job has stored so far."""
 
     def start(self, *sources: DataFrame, trigger: str = DEFAULT_TRIGGER) -> list[StreamingQuery]:
+        """Start all flows or none. ``trigger`` is an interval such as ``"10 seconds"``, or ``AVAILABLE_NOW``."""
         started = []
         try:
             for flow in self.flows(*sources):
-                writer = flow.rows.writeStream.outputMode(flow.mode).foreachBatch(flow.store_batch)
-                started.append(start_query(self.spark, writer, f"{self.folder}/checkpoints/{flow.name}", trigger))
+                started.append(flow.start(self.folder, trigger))
         except BaseException:
             stop_all(started)
             raise
         return started
 
     def run(self, *sources: DataFrame, trigger: str = DEFAULT_TRIGGER) -> None:
+        """Start the job and wait for its end. If one flow fails, the others are stopped and the job fails."""
         await_all(self.start(*sources, trigger=trigger))
 
     def drain(self, *sources: DataFrame) -> DataFrame:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from datetime import UTC, datetime
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,6 +18,7 @@ from reqwatch.operators.detection import normal_among
 from reqwatch.operators.forest import NODE, forest_score, with_verdicts
 from reqwatch.operators.parsing import valid_events
 from reqwatch.operators.windows import minute_samples, window_metrics
+from reqwatch.session import run_together
 from reqwatch.settings import DEFAULTS, Settings
 from reqwatch.sources.tables import Layout, Table
 from reqwatch.sources.topics import ALERT_TOPIC, FolderTopic, Topic
@@ -62,8 +64,9 @@ class HybridDetector(StreamJob):
         return [Flow("windows", verdicts, self._store, mode="update")]
 
     def _store(self, verdicts: DataFrame, write_id: str) -> None:
-        self.alert_topic.publish(verdicts.where(F.col("attack_type") != NO_ATTACK), alert_envelope(), write_id)
-        self._verdicts.upsert(verdicts, write_id)
+        findings = verdicts.where(F.col("attack_type") != NO_ATTACK)
+        publish = partial(self.alert_topic.publish, findings, alert_envelope(), write_id)
+        run_together(self.spark, [publish, partial(self._verdicts.upsert, verdicts, write_id)])
 
     def result(self) -> DataFrame:
         return self._verdicts.read()
