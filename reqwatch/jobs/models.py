@@ -41,9 +41,12 @@ class ForestStore:
 
 def store_baselines(logs: DataFrame, path: str) -> DataFrame:
     """Replace the baselines at ``path`` by those of ``logs``, and return them as stored."""
-    table = Table(logs.sparkSession, path, BASELINES)
-    table.replace(client_baselines(minute_samples(logs)))
-    return table.read()
+    Table(logs.sparkSession, path, BASELINES).replace(client_baselines(minute_samples(logs)))
+    return load_baselines(logs.sparkSession, path)
+
+
+def load_baselines(spark: SparkSession, path: str) -> DataFrame:
+    return Table(spark, path, BASELINES).read()
 
 
 def store_client_summaries(logs: DataFrame, routes: DataFrame, path: str) -> DataFrame:

@@ -119,7 +119,7 @@ class TopicDetector(StreamJob):
 
 def start_console_alerts(
     messages: DataFrame,
-    checkpoint: str,
+    folder: str,
     settings: Settings = DEFAULTS,
     trigger: str = DEFAULT_TRIGGER,
     rows: int = 1000,
@@ -130,4 +130,4 @@ def start_console_alerts(
     """
     alerts = detect_alerts(valid_events(messages), settings)
     writer = alerts.writeStream.format("console").outputMode("update").options(truncate=False, numRows=rows)
-    return start_query(messages.sparkSession, writer, checkpoint, trigger)
+    return start_query(messages.sparkSession, writer, f"{folder}/checkpoints/console", trigger)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import threading
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
@@ -28,6 +29,9 @@ _STATE_SETTINGS = {
     "spark.sql.streaming.statefulOperator.allowMultiple": "false",
 }
 
+# A query copies its session's settings as it starts, so two threads must not start theirs at once.
+_STARTING = threading.Lock()
+
 # Stores one micro-batch under a write id.
 Store = Callable[[DataFrame, str], object]
 
@@ -53,11 +57,9 @@ class Flow:
     emits_on_close: bool = False
 
     def start(self, folder: str, trigger: str) -> StreamingQuery:
-        spark = self.rows.sparkSession
         writer = self.rows.writeStream.outputMode(self.mode).foreachBatch(self._store_batch)
-        idle_batches = self.emits_on_close or trigger != AVAILABLE_NOW
-        with session_settings(spark, {"spark.sql.streaming.noDataMicroBatches.enabled": str(idle_batches)}):
-            return start_query(spark, writer, f"{folder}/checkpoints/{self.name}", trigger)
+        checkpoint = f"{folder}/checkpoints/{self.name}"
+        return start_query(self.rows.sparkSession, writer, checkpoint, trigger, self.emits_on_close)
 
     def _store_batch(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
@@ -111,11 +113,16 @@ class StreamJob(ABC):
         return self.result()
 
 
-def start_query(spark: SparkSession, writer: DataStreamWriter, checkpoint: str, trigger: str) -> StreamingQuery:
-    pace = {"availableNow": True} if trigger == AVAILABLE_NOW else {"processingTime": trigger}
-    unset = {key: value for key, value in _STATE_SETTINGS.items() if spark.conf.get(key, None) is None}
-    with session_settings(spark, unset):
-        return writer.trigger(**pace).option("checkpointLocation", checkpoint).start()
+def start_query(
+    spark: SparkSession, writer: DataStreamWriter, checkpoint: str, trigger: str, emits_on_close: bool = False
+) -> StreamingQuery:
+    ends = trigger == AVAILABLE_NOW
+    pace = {"availableNow": True} if ends else {"processingTime": trigger}
+    idle_batches = {"spark.sql.streaming.noDataMicroBatches.enabled": str(emits_on_close or not ends)}
+    with _STARTING:
+        unset = {key: value for key, value in _STATE_SETTINGS.items() if spark.conf.get(key, None) is None}
+        with session_settings(spark, unset | idle_batches):
+            return writer.trigger(**pace).option("checkpointLocation", checkpoint).start()
 
 
 def await_all(queries: Sequence[StreamingQuery]) -> None:
