@@ -12,7 +12,7 @@ from reqwatch.functions.numbers import Z_DECIMALS, deviation, is_outlier, z_scor
 from reqwatch.operators.baselines import row_per_feature
 from reqwatch.session import ship_with_tasks
 from reqwatch.settings import DEFAULTS, BaselineSettings
-from reqwatch.sources.scratch import materialize, materialize_counted
+from reqwatch.sources.scratch import materialize
 
 ship_with_tasks(__name__)
 
@@ -38,10 +38,8 @@ def clipped_baselines(
     Longer ones stay distributed and take one Spark job per pass. Both ways give the same result.
     """
     samples = materialize(samples, "samples")
-    long_lived, any_long_lived = materialize_counted(
-        samples.groupBy("client_ip").count().where(F.col("count") > array_samples), "long-histories"
-    )
-    if not any_long_lived:
+    long_lived = samples.groupBy("client_ip").count().where(F.col("count") > array_samples)
+    if long_lived.isEmpty():
         return _clip_as_arrays(samples, settings.z_limit)
     return _clip_as_arrays(samples.join(long_lived, "client_ip", "anti"), settings.z_limit).unionByName(
         _clip_as_tables(samples.join(long_lived, "client_ip", "semi"), settings.z_limit)

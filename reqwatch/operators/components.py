@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reqwatch.sources.scratch import materialize_counted
+from reqwatch.sources.scratch import materialize
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -15,12 +15,10 @@ def connected_components(edges: DataFrame) -> DataFrame:
     constant factor whatever its shape, so even a long chain takes a logarithmic number of steps, each
     cheaper than the last.
     """
-    edges, remaining = materialize_counted(edges, "edges")
+    edges = materialize(edges, "edges")
     merges = [_merge_targets(edges, step=0)]
-    while remaining:
-        edges, remaining = materialize_counted(_contracted(edges, merges[-1]), "edges")
-        if remaining:
-            merges.append(_merge_targets(edges, step=len(merges)))
+    while not (edges := materialize(_contracted(edges, merges[-1]), "edges")).isEmpty():
+        merges.append(_merge_targets(edges, step=len(merges)))
 
     # Resolved from the last and smallest step back, so the full set of nodes is joined only once.
     resolved = merges.pop()

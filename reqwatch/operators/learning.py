@@ -7,7 +7,6 @@ from operator import add
 
 from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import StringIndexer
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -18,10 +17,13 @@ from reqwatch.functions.requests import is_failed_login, is_server_error, is_suc
 from reqwatch.operators.baselines import mean_of, scale_to_unit
 from reqwatch.operators.spans import totals_within
 from reqwatch.schemas import FEATURE_STEMS, FEATURES
-from reqwatch.sources.scratch import materialize, materialize_counted
+from reqwatch.sources.scratch import materialize
 
 TRAIN, TEST, UNREVIEWED = "train", "test", "unreviewed"
 
+# Every node of the classifier keeps a count per scenario, and the model is sent to every executor.
+MAX_SCENARIOS = 1000
+
 _ROWS_PER_TRAINING_TASK = 50_000
 _STRETCH = ["client_ip", "started_at", "ended_at"]
 
@@ -35,11 +37,12 @@ def peer_groups(baselines: DataFrame, groups: int = 8, seed: int = 42) -> DataFr
     """Each client's k-means cluster and distance from its centre, on the scaled logarithms of its means."""
     axes = {name: f"{stem}_x" for name, stem in FEATURE_STEMS.items()}
     magnitudes = (F.log1p(F.greatest(mean_of(name), F.lit(0.0))).alias(name) for name in FEATURES)
-    unscaled, count = materialize_counted(baselines.select("client_ip", *magnitudes), "client-points")
+    unscaled = materialize(baselines.select("client_ip", *magnitudes), "client-points")
     points = scale_to_unit(unscaled, axes).select("client_ip", *axes.values())
 
     centres = [[0.0] * len(axes)]
-    if count > 1:
+    count, any_differ = points.select(F.count("*"), F.max(F.greatest(*axes.values())) > 0).first()
+    if any_differ:
         vectors = _in_fixed_order(points, count, "client_ip").select(_vector(*axes.values()))
         model = KMeans(k=groups, seed=seed, tol=1e-3).fit(vectors)
         # Partial sums arrive in any order, so the last digits of a centre are noise.
@@ -69,14 +72,19 @@ def classify_scenarios(labels: DataFrame, logs: DataFrame, test_days: int = 2, s
     described = _with_evidence(labels.withColumn("data_split", split), logs)
     rows = materialize(described.select("label_id", "scenario", "data_split", "features"), "labelled-evidence")
     training = rows.where(F.col("data_split") == TRAIN)
-    count = training.count()
-    if not count:
+    sizes = dict(training.groupBy("scenario").count().limit(MAX_SCENARIOS + 1).collect())
+    if len(sizes) > MAX_SCENARIOS:
+        raise ValueError(f"the labels name more than {MAX_SCENARIOS} scenarios")
+    if not sizes:
         return rows.drop("features").withColumn("predicted_scenario", F.lit(None).cast("string"))
 
-    indexer = StringIndexer(inputCol="scenario", outputCol="label", stringOrderType="alphabetAsc").fit(training)
+    scenarios = F.lit(sorted(sizes))
+    # Declared with three classes at least: a two-class model holds on to its session and may not serialise.
+    classes = {"ml_attr": {"type": "nominal", "num_vals": max(3, len(sizes))}}
+    label = (F.array_position(scenarios, F.col("scenario")) - 1.0).alias("label", metadata=classes)
     forest = RandomForestClassifier(numTrees=40, maxDepth=8, maxBins=64, minInstancesPerNode=2, seed=seed)
-    model = forest.fit(indexer.transform(_in_fixed_order(training, count, "label_id")))
-    predicted = F.get(F.lit(indexer.labels), F.col("prediction").cast("int")).alias("predicted_scenario")
+    model = forest.fit(_in_fixed_order(training, sum(sizes.values()), "label_id").select("features", label))
+    predicted = F.get(scenarios, F.col("prediction").cast("int")).alias("predicted_scenario")
     return model.transform(rows).select("label_id", "scenario", "data_split", predicted)
 
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, VariantType
 
 from reqwatch import schemas
-from reqwatch.functions.payloads import FLAW, JSON_TIME_OPTIONS, decode_json, iso_instant
+from reqwatch.functions.payloads import FLAW, decode_json, iso_instant
 
 # Why a message is unusable, in the order in which the checks are made.
 EMPTY_PAYLOAD = "EMPTY_PAYLOAD"
@@ -89,5 +89,5 @@ def dead_letters(parsed: DataFrame) -> DataFrame:
 
 def parse_alerts(messages: DataFrame) -> DataFrame:
     """The alerts in messages of the alert topic. A message that names no window and client holds none."""
-    alert = F.from_json(F.col("payload").cast("string"), schemas.ALERT, JSON_TIME_OPTIONS)
+    alert = F.from_json(F.col("payload").cast("string"), schemas.ALERT, {"timeZone": "UTC"})
     return messages.select(F.inline(F.array(alert))).dropna(subset=schemas.CLIENT_WINDOW.names)

@@ -97,15 +97,26 @@ def streaming_sums(
 ) -> DataFrame:
     """``sliding_sums`` for a stream. A window's state is released once the lateness allowance is over."""
     window = F.window("event_timestamp", f"{windowing.length} seconds", f"{windowing.slide} seconds")
-    totals = with_lateness(events, "event_timestamp", windowing).groupBy(window, *keys).agg(*sums)
-    bounds = [F.col(f"window.{bound}").alias(f"window_{bound}") for bound in ("start", "end")]
-    return totals.select(*bounds, *totals.columns[1:])
+    windowed = with_lateness(events, "event_timestamp", windowing).withColumn("window", window)
+    bounds = {f"window_{bound}": F.col(f"window.{bound}") for bound in ("start", "end")}
+    # The window's metadata is what ties a key to the watermark.
+    expiry = expiry_time("window.end").alias("expiry", metadata=windowed.schema["window"].metadata)
+    return windowed.select("*", expiry).withColumns(bounds).groupBy("expiry", *bounds, *keys).agg(*sums).drop("expiry")
 
 
 def with_lateness(stream: DataFrame, time: str, windowing: Windowing) -> DataFrame:
     return stream.withWatermark(time, f"{windowing.lateness} seconds")
 
 
+def expiry_time(time: Column | str) -> Column:
+    """``time`` as the watermark should see it.
+
+    A new stream's watermark is the epoch. Rows from a reset clock, dated then or earlier, would be dropped
+    as late even from the very first batch.
+    """
+    return F.greatest(time, F.timestamp_seconds(F.lit(1)))
+
+
 def window_metrics(
     events: DataFrame, windowing: Windowing = DEFAULTS.windowing, keys: Sequence[str] = ("client_ip",)
 ) -> DataFrame:

@@ -61,7 +61,7 @@ WHERE round(abs(z_score), 6) > 3
 
 
 def _scaled(name: str) -> str:
-    value = f"coalesce({name}, 0)"
+    value = f"coalesce({name}, 0)::BIGINT"
     width = f"max({value}) OVER () - min({value}) OVER ()"
     return f"coalesce(({value} - min({value}) OVER ()) / nullif({width}, 0), 0) AS {FEATURE_STEMS[name]}_norm"
 

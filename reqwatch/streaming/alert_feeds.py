@@ -14,7 +14,7 @@ from reqwatch.functions.requests import is_failed_login
 from reqwatch.functions.rules import is_severe
 from reqwatch.operators.history import fullest_versions
 from reqwatch.operators.spans import proper_windows
-from reqwatch.operators.windows import added_up, with_lateness
+from reqwatch.operators.windows import added_up, expiry_time, with_lateness
 from reqwatch.settings import DEFAULTS, Settings
 from reqwatch.sources.topics import ALERT_TOPIC, FolderTopic, Topic, as_text
 from reqwatch.streaming.job import Flow, StreamJob
@@ -94,7 +94,7 @@ class EvidenceMatcher(StreamJob):
         alert_minutes = (
             proper_windows(alerts.where(is_severe()))
             .select(*schemas.CLIENT_WINDOW.names, F.explode(minutes).alias("minute"))
-            .withColumn("minute", slot_start(F.col("minute"), MINUTE))
+            .withColumn("minute", expiry_time(slot_start(F.col("minute"), MINUTE)))
             .transform(with_lateness, "minute", windowing)
             .dropDuplicates()
             .withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(self._salts - 1))))
@@ -103,7 +103,7 @@ class EvidenceMatcher(StreamJob):
         salt = F.pmod(F.hash("request_id", "event_timestamp", F.spark_partition_id()), F.lit(self._salts))
         request_minutes = requests.select(
             "client_ip",
-            floor_time("event_timestamp", MINUTE).alias("minute"),
+            expiry_time(floor_time("event_timestamp", MINUTE)).alias("minute"),
             salt.alias("salt"),
             "event_timestamp",
             "endpoint",

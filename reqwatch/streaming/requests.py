@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from reqwatch import schemas
 from reqwatch.operators.evidence import alert_endings, with_last_alert
 from reqwatch.operators.parsing import valid_events
-from reqwatch.operators.windows import with_lateness
+from reqwatch.operators.windows import expiry_time, with_lateness
 from reqwatch.settings import DEFAULTS, Settings
 from reqwatch.sources.scratch import materialize
 from reqwatch.sources.tables import Layout, Table
@@ -40,9 +40,10 @@ class RequestDeduplicator(StreamJob):
         """
         delivery = F.when(F.col("request_id").isNull(), F.struct("topic_partition", "arrived_at", "message_id"))
         first_seen = (
-            with_lateness(valid_events(messages), "event_timestamp", self.settings.windowing)
-            .withColumn("batch_time", F.current_timestamp())
-            .groupBy(*schemas.EVENT.names, delivery)
+            valid_events(messages)
+            .withColumns({"expiry": expiry_time("event_timestamp"), "batch_time": F.current_timestamp()})
+            .transform(with_lateness, "expiry", self.settings.windowing)
+            .groupBy("expiry", *schemas.EVENT.names, delivery)
             .agg(F.min("batch_time").alias("first_batch_time"))
             .where(F.col("first_batch_time") == F.current_timestamp())
         )

@@ -3,6 +3,8 @@ import os
 import pytest
 
 from reqwatch.session import build_session
+from tests.inbox import Inbox
+from tests.odd_data import odd_tables, write_tables
 
 
 @pytest.fixture(scope="session")
@@ -10,6 +12,7 @@ def spark(tmp_path_factory):
     session = build_session(
         "local[*]",
         {
+            "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
             "spark.driver.memory": "6g",
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
@@ -38,3 +41,18 @@ def sample_dir():
 @pytest.fixture(scope="session")
 def large_dir():
     return _data_folder("sf0.1")
+
+
+@pytest.fixture(scope="session")
+def odd_dir(tmp_path_factory):
+    return write_tables(tmp_path_factory.mktemp("odd"), **odd_tables())
+
+
+@pytest.fixture(scope="session")
+def empty_dir(tmp_path_factory):
+    return write_tables(tmp_path_factory.mktemp("empty"))
+
+
+@pytest.fixture
+def inbox(spark, tmp_path):
+    return Inbox(spark, tmp_path / "inbox")

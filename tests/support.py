@@ -1,14 +1,20 @@
-"""Comparing Spark results with each other and with DuckDB."""
+"""Comparing Spark results with each other and with DuckDB, and making jobs fail midway."""
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from pathlib import Path
+from unittest import mock
 
 import duckdb
 import numpy as np
 import pyarrow as pa
+import pytest
 from pyspark.sql import DataFrame
 
+from reqwatch.sources.files import Files
+
 
 def connect(data_dir: str) -> duckdb.DuckDBPyConnection:
     """An in-process DuckDB in UTC, with a view for each table of a data folder."""
@@ -24,6 +30,11 @@ def run_sql(sql: str, data_dir: str) -> pa.Table:
         return connection.sql(sql).arrow().read_all()
 
 
+def physical_plan(result: DataFrame) -> str:
+    """What ``result.explain("formatted")`` prints."""
+    return result.sparkSession._jvm.PythonSQLUtils.explainString(result._jdf.queryExecution(), "formatted")
+
+
 def assert_matches_sql(result: DataFrame, sql: str, data_dir: str) -> None:
     assert_same_tables(result.toArrow(), run_sql(sql, data_dir))
 
@@ -54,3 +65,23 @@ def _comparable(table: pa.Table) -> pa.Table:
     table = table.cast(pa.schema((field.name, kind(field)) for field in table.schema))
     exact_first = sorted(table.schema, key=lambda field: pa.types.is_floating(field.type))
     return table.sort_by([(field.name, "ascending") for field in exact_first])
+
+
+def data_files(folder: Path) -> list[Path]:
+    """The files below ``folder`` that a reader sees, in the order of their names."""
+    visible = (path for path in folder.rglob("part-*") if "/." not in f"/{path.relative_to(folder)}")
+    return sorted(visible)
+
+
+@contextmanager
+def dying_before_move(is_fatal: Callable[[str], bool]) -> Iterator[None]:
+    """Expect the block to fail, as if its process died before the first rename whose target ``is_fatal``."""
+    move = Files.move
+
+    def move_or_die(files: Files, source: str, target: str) -> None:
+        if is_fatal(target):
+            raise OSError("the process died")
+        move(files, source, target)
+
+    with mock.patch.object(Files, "move", move_or_die), pytest.raises(Exception, match="the process died"):
+        yield
