@@ -90,26 +90,12 @@ class EvidenceMatcher(StreamJob):
     def flows(self, alerts: DataFrame, requests: DataFrame) -> list[Flow]:
         # Times are cut to the minute, which must not eat into the allowance.
         windowing = replace(self.settings.windowing, lateness=self.settings.windowing.lateness + MINUTE)
-        minutes = F.sequence(slot("window_start", MINUTE), slot(shifted("window_end", micros=-1), MINUTE))
         alert_minutes = (
-            proper_windows(alerts.where(is_severe()))
-            .select(*schemas.CLIENT_WINDOW.names, F.explode(minutes).alias("minute"))
-            .withColumn("minute", expiry_time(slot_start(F.col("minute"), MINUTE)))
-            .transform(with_lateness, "minute", windowing)
+            with_lateness(_alert_minutes(alerts), "minute", windowing)
             .dropDuplicates()
             .withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(self._salts - 1))))
         )
-        # The source split tells apart the copies of one request, and is the same when a task is run again.
-        salt = F.pmod(F.hash("request_id", "event_timestamp", F.spark_partition_id()), F.lit(self._salts))
-        request_minutes = requests.select(
-            "client_ip",
-            expiry_time(floor_time("event_timestamp", MINUTE)).alias("minute"),
-            salt.alias("salt"),
-            "event_timestamp",
-            "endpoint",
-            F.when(is_failed_login(), 1).otherwise(0).alias("failed_logins"),
-            F.col("bytes_sent").alias("total_bytes"),
-        ).transform(with_lateness, "minute", windowing)
+        request_minutes = with_lateness(_request_minutes(requests, self._salts), "minute", windowing)
         time = F.col("event_timestamp")
         matches = (
             request_minutes.join(alert_minutes, ["client_ip", "minute", "salt"])
@@ -126,3 +112,26 @@ class EvidenceMatcher(StreamJob):
 
     def result(self) -> DataFrame:
         return self._evidence.read()
+
+
+def _alert_minutes(alerts: DataFrame) -> DataFrame:
+    """The window of each severe alert, once for every ``minute`` that it touches."""
+    minutes = F.sequence(slot("window_start", MINUTE), slot(shifted("window_end", micros=-1), MINUTE))
+    return (
+        proper_windows(alerts.where(is_severe()))
+        .select(*schemas.CLIENT_WINDOW.names, F.explode(minutes).alias("minute"))
+        .withColumn("minute", expiry_time(slot_start(F.col("minute"), MINUTE)))
+    )
+
+
+def _request_minutes(requests: DataFrame, salts: int) -> DataFrame:
+    """The source split salts even the copies of one request, and is the same when a task is run again."""
+    return requests.withColumn("split", F.spark_partition_id()).select(
+        "client_ip",
+        expiry_time(floor_time("event_timestamp", MINUTE)).alias("minute"),
+        F.pmod(F.hash("request_id", "event_timestamp", "split"), F.lit(salts)).alias("salt"),
+        "event_timestamp",
+        "endpoint",
+        F.when(is_failed_login(), 1).otherwise(0).alias("failed_logins"),
+        F.col("bytes_sent").alias("total_bytes"),
+    )
