@@ -15,7 +15,7 @@ from reqwatch.streaming.alert_feeds import AlertPublisher, EvidenceMatcher, Late
 from reqwatch.streaming.archiving import AlertArchiver, DeadLetterCollector, LogArchiver, WarehouseLoader
 from reqwatch.streaming.correlation import DistributedLoginDetector, IncidentTracker
 from reqwatch.streaming.counters import DashboardCounters, HeavyHitters
-from reqwatch.streaming.detector import AlertDetector, TopicDetector, WindowTracker, start_console_alerts
+from reqwatch.streaming.detector import AlertDetector, TopicDetector, WindowTracker, console_alerts
 from reqwatch.streaming.job import await_all
 from reqwatch.streaming.requests import KnownAttackerTagger, RequestDeduplicator
 from reqwatch.streaming.scoring import BaselineScorer, HybridDetector, SelfTrainingDetector
@@ -31,7 +31,7 @@ def alerts(
 
 def console(spark: SparkSession, source: str, folder: str, rows: int, trigger: str, settings: Settings) -> None:
     """Print new and changed alerts at each trigger."""
-    await_all([start_console_alerts(_messages(spark, source), folder, settings, trigger, rows)])
+    await_all([console_alerts(_messages(spark, source), settings, rows).start(folder, trigger)])
 
 
 def topics(

@@ -67,7 +67,9 @@ def repeat_offenders(alerts: DataFrame) -> DataFrame:
     streaks = (
         days.withColumn("run", run)
         .groupBy("client_ip", "run")
-        .agg(F.count("*").alias("days"), F.min("day").alias("start"), F.max("day").alias("end"), all_types.alias("types"))
+        .agg(
+            F.count("*").alias("days"), F.min("day").alias("start"), F.max("day").alias("end"), all_types.alias("types")
+        )
     )
     offenders = streaks.groupBy("client_ip").agg(
         F.sum("days").alias("alert_days"),

@@ -6,14 +6,13 @@ while they are few it broadcasts them and the archive is never shuffled.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from reqwatch.functions import rules
-from reqwatch.functions.clock import MINUTE
+from reqwatch.functions.clock import MINUTE, floor_time
 from reqwatch.functions.numbers import or_zero
 from reqwatch.operators.incidents import BOUNDS
-from reqwatch.operators.running import with_preceding
 from reqwatch.operators.spans import alerted_spans, cut_at_edges, join_within
 from reqwatch.operators.windows import request_sums
 from reqwatch.sources.scratch import materialize
@@ -89,28 +88,39 @@ def incident_evidence(alerts: DataFrame, logs: DataFrame) -> DataFrame:
 
 
 def alert_endings(alerts: DataFrame) -> DataFrame:
-    """One row per client and ``last_alert_end``. Of several types that end together, the smallest stands."""
-    ending = F.col("window_end").alias("last_alert_end")
-    return alerts.groupBy("client_ip", ending).agg(F.min("attack_type").alias("last_attack_type"))
+    """Per client and ``minute``, the few ``endings`` of its alerts in that minute and the last one before it.
+
+    The latest ending comes first. Of several types that end together, the smallest leads.
+    """
+    ending = F.struct(
+        (-F.unix_micros("window_end")).alias("age"),
+        F.col("attack_type").alias("last_attack_type"),
+        F.col("window_end").alias("last_alert_end"),
+    )
+    minutes = alerts.groupBy("client_ip", floor_time("window_end", MINUTE).alias("minute")).agg(
+        F.sort_array(F.collect_set(ending)).alias("endings")
+    )
+    return minutes.withColumn("endings", F.array_append("endings", F.lag(F.get("endings", 0)).over(_client_minutes())))
 
 
 def with_last_alert(events: DataFrame, endings: DataFrame) -> DataFrame:
     """The events that follow one of their client's ``alert_endings``, each with the latest such ending.
 
-    This as-of join sorts both sides into one timeline, endings first at a tie, and so forms no pairs.
+    This as-of join is worked out for client minutes. Each event then looks up its own minute in a plain
+    equi-join, so a flood is never sorted and forms no pairs.
     """
-    suspects = events.join(endings.select("client_ip").distinct(), "client_ip", "semi")
-    relevant = endings.join(events.select("client_ip").distinct(), "client_ip", "semi")
-    timeline = suspects.withColumn("_is_event", F.lit(True)).unionByName(
-        relevant.select(
-            "client_ip",
-            F.col("last_alert_end").alias("event_timestamp"),
-            F.lit(False).alias("_is_event"),
-            F.struct("last_alert_end", "last_attack_type").alias("_ending"),
-        ),
-        allowMissingColumns=True,
+    cell = ["client_ip", "minute"]
+    timed = events.withColumn("minute", floor_time("event_timestamp", MINUTE))
+    active = timed.select(*cell).distinct()
+    candidates = (
+        active.unionByName(endings.join(active, "client_ip", "semi"), allowMissingColumns=True)
+        .withColumn("candidates", F.last("endings", ignorenulls=True).over(_client_minutes()))
+        .where(F.col("endings").isNull() & F.col("candidates").isNotNull())
     )
-    tagged = with_preceding(
-        timeline, ["client_ip"], ["event_timestamp", "_is_event"], maxima={"_last": "_ending"}, blocks=[10 * MINUTE]
-    )
-    return tagged.where(F.col("_is_event") & F.col("_last").isNotNull()).select(*events.columns, "_last.*")
+    latest = F.get(F.filter("candidates", lambda ending: ending["last_alert_end"] <= F.col("event_timestamp")), 0)
+    tagged = timed.join(candidates, cell).select(*events.columns, F.inline(F.array(latest)))
+    return tagged.where(F.col("age").isNotNull()).select(*events.columns, "last_alert_end", "last_attack_type")
+
+
+def _client_minutes() -> WindowSpec:
+    return Window.partitionBy("client_ip").orderBy("minute")

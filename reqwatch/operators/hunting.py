@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reqwatch.functions import rules
-from reqwatch.functions.clock import HOUR, MICROS_PER_SECOND, MINUTE, floor_time, shifted, slot, utc_date
+from reqwatch.functions.clock import DAY, HOUR, MICROS_PER_SECOND, MINUTE, floor_time, shifted, slot, utc_date
 from reqwatch.functions.numbers import or_zero
 from reqwatch.functions.requests import is_failed_login, is_ipv4, is_server_error, is_success, subnet_of
 from reqwatch.operators.detection import normal_among
@@ -100,8 +100,16 @@ def slow_exfiltration(logs: DataFrame, settings: Settings = DEFAULTS) -> DataFra
 
 
 def slow_brute_force(logs: DataFrame, limits: RuleLimits = DEFAULTS.rules) -> DataFrame:
-    """Client days whose failed logins pass the limit within some hour, but never within a minute."""
-    failures = logs.where(is_failed_login()).groupBy("client_ip", "event_timestamp").count()
+    """Client days whose failed logins pass the limit within some hour, but never within a minute.
+
+    A day on which some clock minute passes the limit is out, so floods are left out before anything is sorted.
+    """
+    failures = logs.where(is_failed_login())
+    loud_days = (
+        failures.groupBy("client_ip", slot("event_timestamp", DAY).alias("day"), slot("event_timestamp", MINUTE))
+        .count()
+        .where(F.col("count") > limits.failed_logins)
+    )
     in_time = Window.partitionBy("block", "client_ip").orderBy("micros")
 
     def trailing(seconds: int) -> Column:
@@ -113,7 +121,9 @@ def slow_brute_force(logs: DataFrame, limits: RuleLimits = DEFAULTS.rules) -> Da
         return up_to_now - or_zero(too_old)
 
     return (
-        _in_own_and_next_block(failures, HOUR)
+        _in_own_and_next_block(failures.groupBy("client_ip", "event_timestamp").count(), HOUR)
+        .withColumn("day", F.floor(F.col("block") * HOUR / DAY))
+        .join(loud_days, ["client_ip", "day"], "anti")
         .withColumn("micros", F.unix_micros("event_timestamp"))
         .withColumns({"in_hour": trailing(HOUR), "in_minute": trailing(MINUTE)})
         .where(F.col("block") == slot("event_timestamp", HOUR))

@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from collections.abc import Mapping
+from dataclasses import dataclass, field
 from typing import Protocol
+from urllib.parse import parse_qsl, urlsplit
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,7 +20,6 @@ ALERT_TOPIC = "threat-alerts"
 DEAD_LETTER_TOPIC = "dead-letter-events"
 TOPIC_PARTITIONS = 3
 
-_KAFKA_SCHEME = "kafka://"
 _MESSAGES = Layout(schemas.MESSAGE, partition="topic_partition", keeps_order=True)
 
 
@@ -34,13 +35,14 @@ class Topic(Protocol):
 
 
 def open_topic(spark: SparkSession, address: str) -> Topic:
-    """The topic at ``kafka://host:port[,host:port]/name``, or else in the folder ``address``."""
-    if not address.startswith(_KAFKA_SCHEME):
+    """The topic at ``kafka://host:port[,host:port]/name[?option=value&...]``, or else in the folder ``address``."""
+    parts = urlsplit(address)
+    if parts.scheme != "kafka":
         return FolderTopic(spark, address)
-    brokers, _, name = address.removeprefix(_KAFKA_SCHEME).partition("/")
-    if not brokers or not name:
-        raise ValueError(f"expected {_KAFKA_SCHEME}host:port/topic, got {address}")
-    return KafkaTopic(spark, brokers, name)
+    name = parts.path.removeprefix("/")
+    if not parts.netloc or not name:
+        raise ValueError(f"expected kafka://host:port/topic, got {address}")
+    return KafkaTopic(spark, parts.netloc, name, dict(parse_qsl(parts.query)))
 
 
 class FolderTopic:
@@ -57,12 +59,15 @@ class FolderTopic:
         return self._table.stream()
 
     def publish(self, rows: DataFrame, envelope: Envelope, write_id: str | None = None) -> None:
-        """Many tasks write each partition, one stretch of time each, so a busy key delays nothing."""
-        content = F.hash(*rows.columns)
-        placement = F.when(envelope.key.isNull(), content).otherwise(F.hash(envelope.key))
-        order = [F.col("topic_partition"), envelope.time, content]
+        """Many tasks write each partition, one stretch of time each, so a busy key delays nothing.
+
+        The source split breaks ties, which spreads even a storm of copies of one row.
+        """
+        placement = F.when(envelope.key.isNull(), F.hash(*rows.columns)).otherwise(F.hash(envelope.key))
+        order = [F.col("topic_partition"), envelope.time, F.col("split")]
         messages = (
             rows.withColumn("topic_partition", F.pmod(placement, F.lit(self._partitions)))
+            .withColumn("split", F.spark_partition_id())
             .repartitionByRange(*order)
             .sortWithinPartitions(*order)
             .select(
@@ -78,20 +83,21 @@ class FolderTopic:
 
 @dataclass(frozen=True)
 class KafkaTopic:
-    """A broker topic. Spark must be started with its Kafka connector package."""
+    """A broker topic. Spark must be started with its Kafka connector, whose ``options`` may be overridden."""
 
     spark: SparkSession
     brokers: str
     name: str
-    starting_offsets: str = "latest"
+    options: Mapping[str, str] = field(default_factory=dict)
 
     def reader_options(self) -> dict[str, str]:
         return {
             "kafka.bootstrap.servers": self.brokers,
             "subscribe": self.name,
-            "startingOffsets": self.starting_offsets,
+            "startingOffsets": "latest",
             # Without this, three broker partitions would leave all the parsing to three tasks.
             "minPartitions": str(self.spark.sparkContext.defaultParallelism),
+            **self.options,
         }
 
     def writer_options(self) -> dict[str, str]:
@@ -102,10 +108,11 @@ class KafkaTopic:
             "kafka.retries": "3",
             # A retried request must not overtake a later one.
             "kafka.max.in.flight.requests.per.connection": "1",
+            **self.options,
         }
 
     def read(self) -> DataFrame:
-        options = self.reader_options() | {"startingOffsets": "earliest"}
+        options = self.reader_options() | {"startingOffsets": "earliest", **self.options}
         return from_kafka_records(self.spark.read.load(format="kafka", **options))
 
     def stream(self) -> DataFrame:

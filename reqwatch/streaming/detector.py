@@ -6,7 +6,6 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
 from reqwatch import schemas
 from reqwatch.functions.payloads import alert_envelope, dead_letter_envelope
@@ -17,7 +16,7 @@ from reqwatch.operators.windows import metrics_from_sums, request_sums, streamin
 from reqwatch.session import run_together
 from reqwatch.settings import DEFAULTS, Settings
 from reqwatch.sources.topics import ALERT_TOPIC, DEAD_LETTER_TOPIC, FolderTopic, Topic, as_text
-from reqwatch.streaming.job import DEFAULT_TRIGGER, Flow, Store, StreamJob, start_query
+from reqwatch.streaming.job import Flow, Store, StreamJob
 from reqwatch.streaming.live_table import LiveTable
 
 
@@ -117,17 +116,13 @@ class TopicDetector(StreamJob):
         return as_text(alerts.union(letters)).select("topic", "topic_partition", "message_key", "payload")
 
 
-def start_console_alerts(
-    messages: DataFrame,
-    folder: str,
-    settings: Settings = DEFAULTS,
-    trigger: str = DEFAULT_TRIGGER,
-    rows: int = 1000,
-) -> StreamingQuery:
-    """Print up to ``rows`` new and changed alerts per trigger, at full width.
+def console_alerts(messages: DataFrame, settings: Settings = DEFAULTS, rows: int = 1000) -> Flow:
+    """A flow that prints each trigger's new and changed alerts at full width, the newest ``rows`` of them.
 
-    Spark's console sink gathers each batch in one process, so this is for watching a small feed.
+    Spark's console sink would first gather the whole batch in one process.
     """
-    alerts = detect_alerts(valid_events(messages), settings)
-    writer = alerts.writeStream.format("console").outputMode("update").options(truncate=False, numRows=rows)
-    return start_query(messages.sparkSession, writer, f"{folder}/checkpoints/console", trigger)
+
+    def show(alerts: DataFrame, write_id: str) -> None:
+        alerts.orderBy(F.desc("window_start"), "client_ip").show(rows, truncate=False)
+
+    return Flow("console", detect_alerts(valid_events(messages), settings), show, mode="update")

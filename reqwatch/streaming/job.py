@@ -8,7 +8,7 @@ from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming import StreamingQuery
 
 from reqwatch.session import session_settings
 from reqwatch.settings import DEFAULTS, Settings
@@ -57,9 +57,14 @@ class Flow:
     emits_on_close: bool = False
 
     def start(self, folder: str, trigger: str) -> StreamingQuery:
-        writer = self.rows.writeStream.outputMode(self.mode).foreachBatch(self._store_batch)
-        checkpoint = f"{folder}/checkpoints/{self.name}"
-        return start_query(self.rows.sparkSession, writer, checkpoint, trigger, self.emits_on_close)
+        spark, ends = self.rows.sparkSession, trigger == AVAILABLE_NOW
+        pace = {"availableNow": True} if ends else {"processingTime": trigger}
+        writer = self.rows.writeStream.outputMode(self.mode).foreachBatch(self._store_batch).trigger(**pace)
+        idle_batches = {"spark.sql.streaming.noDataMicroBatches.enabled": str(self.emits_on_close or not ends)}
+        with _STARTING:
+            unset = {key: value for key, value in _STATE_SETTINGS.items() if spark.conf.get(key, None) is None}
+            with session_settings(spark, unset | idle_batches):
+                return writer.start(checkpointLocation=f"{folder}/checkpoints/{self.name}")
 
     def _store_batch(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
@@ -113,18 +118,6 @@ class StreamJob(ABC):
         return self.result()
 
 
-def start_query(
-    spark: SparkSession, writer: DataStreamWriter, checkpoint: str, trigger: str, emits_on_close: bool = False
-) -> StreamingQuery:
-    ends = trigger == AVAILABLE_NOW
-    pace = {"availableNow": True} if ends else {"processingTime": trigger}
-    idle_batches = {"spark.sql.streaming.noDataMicroBatches.enabled": str(emits_on_close or not ends)}
-    with _STARTING:
-        unset = {key: value for key, value in _STATE_SETTINGS.items() if spark.conf.get(key, None) is None}
-        with session_settings(spark, unset | idle_batches):
-            return writer.trigger(**pace).option("checkpointLocation", checkpoint).start()
-
-
 def await_all(queries: Sequence[StreamingQuery]) -> None:
     """Wait until all queries have ended. If one fails, stop the others and raise its error."""
     running = list(queries)

@@ -68,7 +68,7 @@ class KnownAttackerTagger(StreamJob):
         endings = materialize(alert_endings(self._alerts), "alert-endings")
 
         def store(requests: DataFrame, write_id: str) -> None:
-            self._tagged.append(with_last_alert(requests, endings), write_id)
+            self._tagged.append(with_last_alert(requests, endings), write_id, rebalance=False)
 
         return [Flow("requests", valid_events(messages).select(*_REQUEST.names), store)]
 

@@ -41,7 +41,8 @@ def site(spark, tmp_path_factory):
 
 def test_models_and_baselines_are_learned_from_the_chosen_dates(spark, site):
     assert ForestStore(spark, f"{site}/models").latest_version() == 1
-    assert tuples(load_baselines(spark, f"{site}/baselines"), "client_ip", "sample_count") == [("a", 1), (LONG_ADDRESS, 1)]
+    baselines = load_baselines(spark, f"{site}/baselines")
+    assert tuples(baselines, "client_ip", "sample_count") == [("a", 1), (LONG_ADDRESS, 1)]
 
 
 def test_jobs_feed_each_other_through_topics(spark, site, tmp_path):
@@ -57,10 +58,15 @@ def test_jobs_feed_each_other_through_topics(spark, site, tmp_path):
     assert tuples(EvidenceMatcher(spark, f"{tmp_path}/e").result(), "endpoint", "failed_logins") == [("/login", 11)] * 6
 
 
+def test_the_console_shows_alerts_at_full_width(site, tmp_path, capsys):
+    reqwatch(f"stream console --source {site}/requests --folder {tmp_path} --trigger available-now")
+    assert capsys.readouterr().out.count(f"|{LONG_ADDRESS}|11 ") == 6
+
+
 @pytest.mark.parametrize("job", [command.action for command in streams.COMMANDS if command.action != streams.console])
 def test_every_streaming_job_can_be_set_up_and_triggers_every_ten_seconds(site, tmp_path, monkeypatch, job):
     started = []
-    monkeypatch.setattr(StreamJob, "run", lambda self, *sources, trigger: started.append((self.flows(*sources), trigger)))
+    monkeypatch.setattr(StreamJob, "run", lambda self, *feeds, trigger: started.append((self.flows(*feeds), trigger)))
     values = {"source": site / "requests", "alert_source": tmp_path / "feed", "folder": tmp_path}
     values |= {name: site / name for name in ("warehouse", "models", "baselines")}
     options = [f"--{name.replace('_', '-')}={value}" for name, value in values.items() if name in job.__annotations__]

@@ -101,7 +101,8 @@ def test_training_ignores_order_and_partitioning(windows, model):
 def test_scores_equal_a_plain_walk_of_the_trees(spark, windows, tmp_path, shape):
     model = ForestStore(spark, str(tmp_path)).train(windows, Settings(forest=shape))
     nodes, scored = by_id(model), records(forest.with_scores(windows, forest.forest_score(model)))[-300:]
-    assert [row["anomaly_score"] for row in scored] == pytest.approx([walked_score(nodes, r) for r in scored], rel=1e-12)
+    walked = [walked_score(nodes, row) for row in scored]
+    assert [row["anomaly_score"] for row in scored] == pytest.approx(walked, rel=1e-12)
     assert all(row["is_anomaly"] == (row["anomaly_score"] > 0.65) for row in scored)
     assert all(row["legacy_score"] == min(1, round(row["anomaly_score"] + 0.5, 4)) for row in scored)
 

@@ -38,7 +38,8 @@ def test_clusters_explain_most_of_the_spread_and_reruns_agree(spark, request, da
 
 @pytest.mark.parametrize("quiet, busy", [(1, 0), (3, 0), (3, 2)])
 def test_equal_clients_share_a_cluster_at_its_very_centre(spark, quiet, busy):
-    events = [request(0, f"quiet-{n}") for n in range(quiet)] + [r for n in range(busy) for r in burst(9, 0, f"busy-{n}")]
+    events = [request(0, f"quiet-{n}") for n in range(quiet)]
+    events += [row for n in range(busy) for row in burst(9, 0, f"busy-{n}")]
     groups = set(tuples(groups_of(frame(spark, events, schemas.EVENT)), "requests_x", "cluster_id", "centre_distance"))
     assert groups == ({(0, 0, 0), (1, 1, 0)} if busy else {(0, 0, 0)})
 

@@ -85,6 +85,7 @@ def test_a_trillion_pairs_of_one_address_are_counted_without_being_formed(spark)
         F.timestamp_seconds(F.col("id") % 3 + 60).alias("window_end"),
         F.timestamp_seconds(F.col("id") % 50 + 5).alias("event_timestamp"),
     )
-    alerts, logs = million.drop("endpoint", "event_timestamp"), million.select("client_ip", "endpoint", "event_timestamp")
+    alerts = million.drop("endpoint", "event_timestamp")
+    logs = million.select("client_ip", "endpoint", "event_timestamp")
     assert tuples(forensics.targeted_endpoints(alerts, logs)) == [("/list", 10**12, 2 * 10**12)]
     assert tuples(evidence.endpoints_under_attack(alerts, logs)) == [("/list", 10**12, 2 * 10**12, 10**6, 1)]

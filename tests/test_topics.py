@@ -52,6 +52,13 @@ def test_a_keys_messages_are_in_time_order_by_id_and_in_the_files(spark, odd_dir
     assert all(list(column) == sorted(column) for rows in sent.values() for column in zip(*rows))
 
 
+def test_copies_of_one_request_are_written_by_many_tasks(spark, tmp_path):
+    copies = spark.range(0, 8000, numPartitions=8).select(*(F.lit(v).alias(name) for name, v in request().items()))
+    with session_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        FolderTopic(spark, str(tmp_path)).publish(copies, request_envelope())
+    assert max(pq.read_metadata(path).num_rows for path in data_files(tmp_path)) <= 2000
+
+
 def test_published_alerts_parse_back_exactly(spark, odd_dir):
     published, alerts = streams.publish_alerts(spark, odd_dir), DataFolder(spark, odd_dir).alerts()
     assert_same_rows(parse_alerts(published), alerts.drop("dt"))
@@ -77,6 +84,12 @@ def test_a_broker_address_reads_from_the_latest_offsets(spark):
     assert topic.writer_options().items() >= {"topic": "api-raw-logs", "kafka.acks": "1", "kafka.retries": "3"}.items()
 
 
+def test_a_broker_address_passes_options_to_the_connector(spark):
+    topic = open_topic(spark, "kafka://one:9093/api-raw-logs?startingOffsets=earliest&kafka.security.protocol=SSL")
+    assert topic.reader_options()["startingOffsets"] == "earliest"
+    assert topic.writer_options()["kafka.security.protocol"] == "SSL"
+
+
 @pytest.mark.parametrize("address", ["kafka://", "kafka://one:9092", "kafka:///api-raw-logs"])
 def test_an_incomplete_broker_address_is_refused(spark, address):
     with pytest.raises(ValueError, match="expected kafka://"):
