@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from reqwatch.cli.options import Command, UsageError
-from reqwatch.functions.clock import hour_label
 from reqwatch.jobs.models import ForestStore, load_baselines
 from reqwatch.operators.parsing import parse_alerts, valid_events
 from reqwatch.settings import Settings
@@ -25,7 +24,7 @@ def alerts(
     spark: SparkSession, source: str, folder: str, alert_topic: str | None, trigger: str, settings: Settings
 ) -> None:
     """Publish new and changed alerts at each trigger, and keep a table of those that hold."""
-    job = AlertDetector(spark, folder, settings, _topic(spark, alert_topic))
+    job = AlertDetector(spark, folder, settings, alert_topic=_topic(spark, alert_topic))
     job.run(_messages(spark, source), trigger=trigger)
 
 
@@ -44,15 +43,15 @@ def topics(
     settings: Settings,
 ) -> None:
     """Publish alert updates to one topic and unusable messages to another."""
-    job = TopicDetector(spark, folder, settings, _topic(spark, alert_topic), _topic(spark, dead_letter_topic))
-    job.run(_messages(spark, source), trigger=trigger)
+    outputs = {"alert_topic": _topic(spark, alert_topic), "dead_letter_topic": _topic(spark, dead_letter_topic)}
+    TopicDetector(spark, folder, settings, **outputs).run(_messages(spark, source), trigger=trigger)
 
 
 def to_warehouse(
     spark: SparkSession, source: str, warehouse: str, alert_topic: str | None, trigger: str, settings: Settings
 ) -> None:
     """Fill the archive, the alert table, the alert topic and the dead letters in one job."""
-    job = WarehouseLoader(spark, warehouse, settings, _topic(spark, alert_topic))
+    job = WarehouseLoader(spark, warehouse, settings, alert_topic=_topic(spark, alert_topic))
     job.run(_messages(spark, source), trigger=trigger)
 
 
@@ -132,9 +131,18 @@ def hybrid(
     job.run(_messages(spark, source), trigger=trigger)
 
 
-def self_training(spark: SparkSession, source: str, folder: str, models: str, trigger: str, settings: Settings) -> None:
+def self_training(
+    spark: SparkSession,
+    source: str,
+    folder: str,
+    models: str,
+    alert_topic: str | None,
+    trigger: str,
+    settings: Settings,
+) -> None:
     """Judge every client window by the rules and a forest that is retrained while the job runs."""
-    job = SelfTrainingDetector(spark, folder, settings, models=ForestStore(spark, models))
+    store = ForestStore(spark, models)
+    job = SelfTrainingDetector(spark, folder, settings, models=store, alert_topic=_topic(spark, alert_topic))
     job.run(_messages(spark, source), trigger=trigger)
 
 
@@ -147,14 +155,14 @@ def forward_alerts(spark: SparkSession, warehouse: str, folder: str, alert_topic
 def latest_alerts(spark: SparkSession, alert_source: str, folder: str, trigger: str) -> None:
     """Keep the most complete version of each alert on the alert topic."""
     updates = dated_alerts(parse_alerts(_messages(spark, alert_source)))
-    LatestAlerts(spark, folder, period=hour_label).run(updates, trigger=trigger)
+    LatestAlerts(spark, folder).run(updates, trigger=trigger)
 
 
 def evidence(
     spark: SparkSession, source: str, alert_source: str, folder: str, trigger: str, settings: Settings
 ) -> None:
     """Total the endpoints that each severe alert on the alert topic touched."""
-    job = EvidenceMatcher(spark, folder, settings, period=hour_label)
+    job = EvidenceMatcher(spark, folder, settings)
     job.run(parse_alerts(_messages(spark, alert_source)), valid_events(_messages(spark, source)), trigger=trigger)
 
 

@@ -48,9 +48,10 @@ def day_label(time: Column | str) -> Column:
     return utc_date(time).cast("string")
 
 
-def hour_label(time: Column | str) -> Column:
-    """``YYYY-MM-DD-HH``, the name of an hour folder."""
-    return F.concat(day_label(time), F.lit("-"), _two_digits(utc_hour(time)))
+def period_label(time: Column | str, seconds: int) -> Column:
+    """``YYYY-MM-DD-HHMMSS``, the name of the folder for the ``seconds``-long stretch that holds ``time``."""
+    start = floor_time(time, seconds)
+    return F.concat_ws("-", day_label(start), F.replace(clock_label(start), F.lit(":")))
 
 
 def clock_label(time: Column | str) -> Column:

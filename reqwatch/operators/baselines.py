@@ -24,6 +24,7 @@ BASELINE = schemas.struct_of(
 SCORED_SAMPLE = schemas.struct_of(
     window_start=schemas.TIMESTAMP,
     client_ip=schemas.STRING,
+    total_requests=schemas.LONG,
     has_baseline=schemas.BOOLEAN,
     **{f"{stem}_z": schemas.DOUBLE for stem in FEATURE_STEMS.values()},
     is_outlier=schemas.BOOLEAN,

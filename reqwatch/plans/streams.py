@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from reqwatch.functions.clock import DAY
 from reqwatch.jobs.models import ForestStore, store_baselines
 from reqwatch.operators.windows import window_metrics
 from reqwatch.settings import DEFAULTS, Settings
@@ -109,7 +110,7 @@ def alert_evidence_stream(spark: SparkSession, data_dir: str, settings: Settings
 
 
 def _fresh(job: type[StreamJob], spark: SparkSession, **inputs: object) -> StreamJob:
-    return job(spark, scratch_folder(spark, job.__name__), **inputs)
+    return job(spark, scratch_folder(spark, job.__name__), period=DAY, **inputs)
 
 
 def _drain_messages(job: type[StreamJob], spark: SparkSession, data_dir: str, **inputs: object) -> DataFrame:

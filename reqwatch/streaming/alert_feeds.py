@@ -2,42 +2,31 @@
 
 from __future__ import annotations
 
-from dataclasses import replace
+from dataclasses import dataclass, replace
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reqwatch import schemas
-from reqwatch.functions.clock import MINUTE, day_label, floor_time, shifted, slot, slot_start
-from reqwatch.functions.payloads import JSON_TIME_OPTIONS, alert_envelope
+from reqwatch.functions.clock import MINUTE, floor_time, shifted, slot, slot_start
+from reqwatch.functions.payloads import JSON_TIME_OPTIONS
 from reqwatch.functions.requests import is_failed_login
 from reqwatch.functions.rules import is_severe
 from reqwatch.operators.history import fullest_versions
 from reqwatch.operators.spans import proper_windows
 from reqwatch.operators.windows import added_up, expiry_time, with_lateness
-from reqwatch.settings import DEFAULTS, Settings
-from reqwatch.sources.topics import ALERT_TOPIC, FolderTopic, Topic, as_text
-from reqwatch.streaming.job import Flow, StreamJob
-from reqwatch.streaming.live_table import LiveTable, Period
+from reqwatch.sources.topics import as_text
+from reqwatch.streaming.job import AlertingJob, Flow, StreamJob
 
 _EVIDENCE_KEY = schemas.struct_of(schemas.CLIENT_WINDOW, endpoint=schemas.STRING)
 _EVIDENCE_SUMS = schemas.struct_of(request_count=schemas.LONG, failed_logins=schemas.LONG, total_bytes=schemas.LONG)
 
 
-class AlertPublisher(StreamJob):
+class AlertPublisher(AlertingJob):
     """Forwards alerts to a topic as JSON messages keyed by client address."""
 
-    def __init__(
-        self, spark: SparkSession, folder: str, settings: Settings = DEFAULTS, alert_topic: Topic | None = None
-    ):
-        super().__init__(spark, folder, settings)
-        self.alert_topic = alert_topic or FolderTopic(spark, f"{folder}/{ALERT_TOPIC}")
-
     def flows(self, alerts: DataFrame) -> list[Flow]:
-        def send(batch: DataFrame, write_id: str) -> None:
-            self.alert_topic.publish(batch, alert_envelope(), write_id)
-
-        return [Flow("alerts", alerts, send, cached=False)]
+        return [Flow("alerts", alerts, self._publish, single_pass=True)]
 
     def result(self) -> DataFrame:
         """The published messages, with the main fields decoded as a consumer would."""
@@ -49,15 +38,15 @@ class AlertPublisher(StreamJob):
         )
 
 
+@dataclass
 class LatestAlerts(StreamJob):
     """Keeps only the most complete version of each alert, in whatever order its updates arrive."""
 
-    def __init__(self, spark: SparkSession, folder: str, settings: Settings = DEFAULTS, period: Period = day_label):
-        super().__init__(spark, folder, settings)
-        self._alerts = LiveTable(spark, f"{folder}/alerts", schemas.ARCHIVED_ALERT, period=period)
+    def __post_init__(self) -> None:
+        self._alerts = self._live_table("alerts", schemas.ARCHIVED_ALERT)
 
     def flows(self, alerts: DataFrame) -> list[Flow]:
-        return [Flow("alerts", alerts, self._store, cached=False)]
+        return [Flow("alerts", alerts, self._store, single_pass=True)]
 
     def _store(self, updates: DataFrame, write_id: str) -> None:
         periods = self._alerts.periods_of(updates)
@@ -67,6 +56,7 @@ class LatestAlerts(StreamJob):
         return self._alerts.read()
 
 
+@dataclass(kw_only=True)
 class EvidenceMatcher(StreamJob):
     """Joins the alert stream with the request stream, to total the endpoints that severe alerts touched.
 
@@ -74,18 +64,10 @@ class EvidenceMatcher(StreamJob):
     whatever a window's length; the salt spreads the requests of a flooding client over several tasks.
     """
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        folder: str,
-        settings: Settings = DEFAULTS,
-        period: Period = day_label,
-        salts: int = 4,
-    ):
-        super().__init__(spark, folder, settings)
-        self._salts = salts
-        schema = schemas.struct_of(_EVIDENCE_KEY, _EVIDENCE_SUMS)
-        self._evidence = LiveTable(spark, f"{folder}/evidence", schema, period=period)
+    salts: int = 4
+
+    def __post_init__(self) -> None:
+        self._evidence = self._live_table("evidence", schemas.struct_of(_EVIDENCE_KEY, _EVIDENCE_SUMS))
 
     def flows(self, alerts: DataFrame, requests: DataFrame) -> list[Flow]:
         # Times are cut to the minute, which must not eat into the allowance.
@@ -93,9 +75,9 @@ class EvidenceMatcher(StreamJob):
         alert_minutes = (
             with_lateness(_alert_minutes(alerts), "minute", windowing)
             .dropDuplicates()
-            .withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(self._salts - 1))))
+            .withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(self.salts - 1))))
         )
-        request_minutes = with_lateness(_request_minutes(requests, self._salts), "minute", windowing)
+        request_minutes = with_lateness(_request_minutes(requests, self.salts), "minute", windowing)
         time = F.col("event_timestamp")
         matches = (
             request_minutes.join(alert_minutes, ["client_ip", "minute", "salt"])

@@ -2,18 +2,15 @@
 
 from __future__ import annotations
 
-from functools import partial
+from dataclasses import dataclass
+from functools import cached_property, partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reqwatch.functions.clock import day_label
-from reqwatch.functions.payloads import alert_envelope
 from reqwatch.operators.detection import detect_alerts
 from reqwatch.operators.parsing import dead_letters, is_valid, parse_messages, usable, valid_events
-from reqwatch.session import run_together
-from reqwatch.settings import DEFAULTS, Settings
-from reqwatch.sources.topics import ALERT_TOPIC, FolderTopic, Topic
 from reqwatch.sources.warehouse import (
     ALERT_TABLE,
     DEAD_LETTER_TABLE,
@@ -22,13 +19,13 @@ from reqwatch.sources.warehouse import (
     dated_alerts,
     dated_events,
 )
-from reqwatch.streaming.job import Flow, StreamJob
+from reqwatch.streaming.job import AlertingJob, Flow, StreamJob
 
 
 class _WarehouseJob(StreamJob):
-    def __init__(self, spark: SparkSession, folder: str, settings: Settings = DEFAULTS):
-        super().__init__(spark, folder, settings)
-        self.warehouse = Warehouse(spark, folder)
+    @cached_property
+    def warehouse(self) -> Warehouse:
+        return Warehouse(self.spark, self.folder)
 
     def _archive(self, events: DataFrame, write_id: str) -> None:
         """Requests are written by the tasks that parsed them; ``compact_logs`` later merges the files."""
@@ -39,7 +36,7 @@ class LogArchiver(_WarehouseJob):
     """Appends every valid request to the archive, however late it comes."""
 
     def flows(self, messages: DataFrame) -> list[Flow]:
-        return [Flow("logs", valid_events(messages), self._archive, cached=False)]
+        return [Flow("logs", valid_events(messages), self._archive, single_pass=True)]
 
     def result(self) -> DataFrame:
         return self.warehouse.logs.read()
@@ -66,15 +63,10 @@ class DeadLetterCollector(_WarehouseJob):
         return self.warehouse.dead_letters.read()
 
 
-class WarehouseLoader(_WarehouseJob):
+@dataclass
+class WarehouseLoader(_WarehouseJob, AlertingJob):
     """The whole flow in one job: archive, dead letters, final alerts and the alert topic."""
 
-    def __init__(
-        self, spark: SparkSession, folder: str, settings: Settings = DEFAULTS, alert_topic: Topic | None = None
-    ):
-        super().__init__(spark, folder, settings)
-        self.alert_topic = alert_topic or FolderTopic(spark, f"{folder}/{ALERT_TOPIC}")
-
     def flows(self, messages: DataFrame) -> list[Flow]:
         # Only dead letters need their text, so the cached batch does not carry it for the others.
         text = F.when(~is_valid(), F.col("raw_payload"))
@@ -92,8 +84,7 @@ class WarehouseLoader(_WarehouseJob):
             self.warehouse.dead_letters.append(unusable, write_id)
 
     def _store_alerts(self, alerts: DataFrame, write_id: str) -> None:
-        archive = partial(self.warehouse.alerts.append, dated_alerts(alerts), write_id)
-        run_together(self.spark, [archive, partial(self.alert_topic.publish, alerts, alert_envelope(), write_id)])
+        self._publish(alerts, write_id, partial(self.warehouse.alerts.append, dated_alerts(alerts), write_id))
 
     def result(self) -> DataFrame:
         """Stored rows and distinct clients, per table and date."""

@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from dataclasses import dataclass
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from reqwatch import schemas
-from reqwatch.functions.clock import hour_label
+from reqwatch.functions.clock import MINUTE, period_label
 from reqwatch.functions.requests import is_failed_login
 from reqwatch.operators.detection import alerts_among
 from reqwatch.operators.hunting import distributed_logins
@@ -15,10 +17,8 @@ from reqwatch.operators.incidents import BOUNDS, incident_totals
 from reqwatch.operators.parsing import valid_events
 from reqwatch.operators.spans import merge_touching
 from reqwatch.operators.windows import streaming_sums
-from reqwatch.settings import DEFAULTS, Settings
 from reqwatch.streaming.detector import suspect_windows
 from reqwatch.streaming.job import Flow, StreamJob
-from reqwatch.streaming.live_table import LiveTable
 
 _INCIDENT_PART = schemas.struct_of(
     incident_start=schemas.TIMESTAMP,
@@ -28,9 +28,8 @@ _INCIDENT_PART = schemas.struct_of(
     first_attack_type=schemas.STRING,
     top_severity=schemas.STRING,
 )
-_INCIDENT = schemas.struct_of(
-    schemas.struct_of(client_ip=schemas.STRING), _INCIDENT_PART, hourly_parts=ArrayType(_INCIDENT_PART)
-)
+_CLIENT = schemas.struct_of(client_ip=schemas.STRING)
+_INCIDENT = schemas.struct_of(_CLIENT, _INCIDENT_PART, parts=ArrayType(_INCIDENT_PART))
 
 _FAILURE_KEY = schemas.struct_of(
     window_start=schemas.TIMESTAMP, endpoint=schemas.STRING, client_ip=schemas.STRING, country=schemas.STRING
@@ -45,26 +44,26 @@ _BOTNET_WINDOW = schemas.struct_of(
 )
 
 
+@dataclass
 class IncidentTracker(StreamJob):
     """Keeps one evolving row per attack. Incidents grow, join, and split again when an alert lapses.
 
-    An incident stores one summary for each hour that it spans. A trigger rebuilds the summaries of the
-    hours it touched and chains them with the others, so even a week-long attack costs only recent alerts.
+    An incident stores one summary for each period that it spans. A trigger rebuilds the summaries of the
+    periods it touched and chains them with the others, so even a week-long attack costs only recent alerts.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, settings: Settings = DEFAULTS):
-        super().__init__(spark, folder, settings)
-        self._alerts = LiveTable(spark, f"{folder}/alerts", schemas.ALERT)
-        self._incidents = LiveTable(spark, f"{folder}/incidents", _INCIDENT, time="incident_end")
+    def __post_init__(self) -> None:
+        self._alerts = self._live_table("alerts", schemas.ALERT)
+        self._incidents = self._live_table("incidents", _INCIDENT, time="incident_end")
 
     def flows(self, messages: DataFrame) -> list[Flow]:
         return [suspect_windows(messages, self.settings, self._store)]
 
     def _store(self, windows: DataFrame, write_id: str) -> None:
-        hours = self._alerts.upsert(windows, write_id, alerts_among(windows, self.settings.rules))
-        single_alerts = self._alerts.read(hours).select(
+        periods = self._alerts.upsert(windows, write_id, alerts_among(windows, self.settings.rules))
+        single_alerts = self._alerts.read(periods).select(
             "client_ip",
-            hour_label("window_start").alias("hour"),
+            self._alerts.period.alias("period"),
             F.col("window_start").alias("incident_start"),
             F.col("window_end").alias("incident_end"),
             F.lit(1).alias("window_count"),
@@ -72,37 +71,40 @@ class IncidentTracker(StreamJob):
             F.col("attack_type").alias("first_attack_type"),
             F.col("severity").alias("top_severity"),
         )
-        rebuilt = merge_touching(single_alerts, ["client_ip", "hour"], *BOUNDS, _totals()).drop("hour")
+        rebuilt = merge_touching(single_alerts, ["client_ip", "period"], *BOUNDS, _totals()).drop("period")
 
         def chained(stored: DataFrame) -> DataFrame:
-            untouched = stored.select("client_ip", F.inline("hourly_parts")).where(
-                ~hour_label("incident_start").isin(hours)
+            untouched = stored.select("client_ip", F.inline("parts")).where(
+                ~period_label("incident_start", self.period).isin(periods)
             )
-            parts = F.collect_list(F.struct(*_INCIDENT_PART.names)).alias("hourly_parts")
+            parts = F.collect_list(F.struct(*_INCIDENT_PART.names)).alias("parts")
             return merge_touching(untouched.unionByName(rebuilt), ["client_ip"], *BOUNDS, [*_totals(), parts])
 
-        # An incident that ended before the earliest touched hour can neither change nor be joined.
-        self._incidents.update([hour for hour in self._incidents.periods() if hour >= hours[0]], chained, write_id)
+        # An incident that ended before the earliest touched period can neither change nor be joined.
+        reachable = [period for period in self._incidents.periods() if period >= periods[0]]
+        self._incidents.update(reachable, chained, write_id)
 
     def result(self) -> DataFrame:
-        return self._incidents.read().drop("hourly_parts")
+        return self._incidents.read().drop("parts")
 
 
 def _totals() -> list[Column]:
     return [*incident_totals(), F.min_by("first_attack_type", "incident_start").alias("first_attack_type")]
 
 
+@dataclass
 class DistributedLoginDetector(StreamJob):
     """Finds endpoints on which many addresses each fail too few logins for the per-client rule.
 
     A quiet client can turn loud later in its window, so findings are derived anew from the stored failure
-    counts for the hours that a trigger touches.
+    counts for the periods that a trigger touches.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, settings: Settings = DEFAULTS):
-        super().__init__(spark, folder, settings)
-        self._failures = LiveTable(spark, f"{folder}/failures", _FAILURES)
-        self._findings = LiveTable(spark, f"{folder}/findings", _BOTNET_WINDOW)
+    period: int = MINUTE
+
+    def __post_init__(self) -> None:
+        self._failures = self._live_table("failures", _FAILURES)
+        self._findings = self._live_table("findings", _BOTNET_WINDOW)
 
     def flows(self, messages: DataFrame) -> list[Flow]:
         failures = streaming_sums(
@@ -114,9 +116,9 @@ class DistributedLoginDetector(StreamJob):
         return [Flow("failures", failures.drop("window_end"), self._store, mode="update")]
 
     def _store(self, failures: DataFrame, write_id: str) -> None:
-        hours = self._failures.upsert(failures, write_id, key=_FAILURE_KEY.names)
-        findings = distributed_logins(self._failures.read(hours), self.settings.rules)
-        self._findings.update(hours, lambda outdated: findings, write_id)
+        periods = self._failures.upsert(failures, write_id, key=_FAILURE_KEY.names)
+        findings = distributed_logins(self._failures.read(periods), self.settings.rules)
+        self._findings.update(periods, lambda outdated: findings, write_id)
 
     def result(self) -> DataFrame:
         return self._findings.read()

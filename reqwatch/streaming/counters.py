@@ -3,44 +3,43 @@
 from __future__ import annotations
 
 import math
+from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from reqwatch import schemas
-from reqwatch.functions.clock import HOUR, day_label, floor_time
+from reqwatch.functions.clock import HOUR, floor_time
 from reqwatch.functions.numbers import or_zero
 from reqwatch.functions.rules import SEVERITIES
 from reqwatch.operators.dashboard import counter_name, severity_counters
 from reqwatch.operators.detection import alerts_among
 from reqwatch.operators.parsing import valid_events
 from reqwatch.operators.sketches import shrink_counts
-from reqwatch.settings import DEFAULTS, Settings
 from reqwatch.sources.tables import Layout, Table
 from reqwatch.streaming.detector import suspect_windows
 from reqwatch.streaming.job import Flow, StreamJob
-from reqwatch.streaming.live_table import LiveTable
 
 _ALERT_COUNTERS = ["alerts_triggered", *map(counter_name, SEVERITIES)]
 _EVENT_COUNT = Layout(schemas.struct_of(events_streamed=schemas.LONG))
-_HOURLY_ALERT_COUNTS = Layout(schemas.struct_of(hour=schemas.STRING, **dict.fromkeys(_ALERT_COUNTERS, schemas.LONG)))
+_ALERT_COUNTS = Layout(schemas.struct_of(period=schemas.STRING, **dict.fromkeys(_ALERT_COUNTERS, schemas.LONG)))
 
 # The row without a client holds the hour's exact total.
 _HOUR_SUMMARY = schemas.struct_of(hour_start=schemas.TIMESTAMP, client_ip=schemas.STRING, requests=schemas.LONG)
 
 
+@dataclass
 class DashboardCounters(StreamJob):
     """Counts events, alerts and alerts per severity.
 
-    An alert can change its severity or lapse, so counters cannot just be raised. The hours that a trigger
+    An alert can change its severity or lapse, so counters cannot just be raised. The periods that a trigger
     touches are counted again from the alerts that currently hold.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, settings: Settings = DEFAULTS):
-        super().__init__(spark, folder, settings)
-        self._alerts = LiveTable(spark, f"{folder}/alerts", schemas.ALERT)
-        self._event_count = Table(spark, f"{folder}/event-count", _EVENT_COUNT)
-        self._alert_counts = Table(spark, f"{folder}/alert-counts", _HOURLY_ALERT_COUNTS)
+    def __post_init__(self) -> None:
+        self._alerts = self._live_table("alerts", schemas.ALERT)
+        self._event_count = Table(self.spark, f"{self.folder}/event-count", _EVENT_COUNT)
+        self._alert_counts = Table(self.spark, f"{self.folder}/alert-counts", _ALERT_COUNTS)
 
     def flows(self, messages: DataFrame) -> list[Flow]:
         # Counted apart from the windows, because events that come too late for those are events too.
@@ -51,19 +50,20 @@ class DashboardCounters(StreamJob):
         ]
 
     def _count_alerts(self, windows: DataFrame, write_id: str) -> None:
-        hours = self._alerts.upsert(windows, write_id, alerts_among(windows, self.settings.rules))
+        periods = self._alerts.upsert(windows, write_id, alerts_among(windows, self.settings.rules))
         recounted = (
-            self._alerts.read(hours)
-            .groupBy(self._alerts.period.alias("hour"))
+            self._alerts.read(periods)
+            .groupBy(self._alerts.period.alias("period"))
             .agg(F.count("*").alias("alerts_triggered"), *severity_counters())
         )
-        self._alert_counts.update(lambda stored: stored.where(~F.col("hour").isin(hours)).unionByName(recounted))
+        self._alert_counts.update(lambda stored: stored.where(~F.col("period").isin(periods)).unionByName(recounted))
 
     def result(self) -> DataFrame:
         counts = self._event_count.read().unionByName(self._alert_counts.read(), allowMissingColumns=True)
         return counts.agg(*(or_zero(F.sum(name)).alias(name) for name in ["events_streamed", *_ALERT_COUNTERS]))
 
 
+@dataclass(kw_only=True)
 class HeavyHitters(StreamJob):
     """Tracks the addresses that send more than ``share`` of an hour's requests.
 
@@ -71,11 +71,11 @@ class HeavyHitters(StreamJob):
     quarter of the share, so no address above the share is missed and none below three quarters of it shown.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, settings: Settings = DEFAULTS, share: float = 0.01):
-        super().__init__(spark, folder, settings)
-        self._share = share
-        self.capacity = math.ceil(4 / share)
-        self.summaries = LiveTable(spark, f"{folder}/summaries", _HOUR_SUMMARY, "hour_start", day_label)
+    share: float = 0.01
+
+    def __post_init__(self) -> None:
+        self.capacity = math.ceil(4 / self.share)
+        self.summaries = self._live_table("summaries", _HOUR_SUMMARY, "hour_start")
 
     def flows(self, messages: DataFrame) -> list[Flow]:
         hour = floor_time("event_timestamp", HOUR).alias("hour_start")
@@ -97,7 +97,7 @@ class HeavyHitters(StreamJob):
 
     def result(self) -> DataFrame:
         total = F.max(F.when(F.col("client_ip").isNull(), F.col("requests"))).over(Window.partitionBy("hour_start"))
-        least_share = self._share - 1 / self.capacity
+        least_share = self.share - 1 / self.capacity
         return (
             self.summaries.read()
             .select("hour_start", "client_ip", F.col("requests").alias("approx_requests"), total.alias("hour_requests"))

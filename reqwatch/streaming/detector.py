@@ -2,22 +2,22 @@
 
 from __future__ import annotations
 
+from dataclasses import dataclass
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reqwatch import schemas
-from reqwatch.functions.payloads import alert_envelope, dead_letter_envelope
+from reqwatch.functions.clock import MINUTE
+from reqwatch.functions.payloads import dead_letter_envelope
 from reqwatch.functions.rules import breaks_a_rule
 from reqwatch.operators.detection import alerts_among, detect_alerts
 from reqwatch.operators.parsing import dead_letters, parse_messages, valid_events
 from reqwatch.operators.windows import metrics_from_sums, request_sums, streaming_sums, window_metrics
-from reqwatch.session import run_together
 from reqwatch.settings import DEFAULTS, Settings
 from reqwatch.sources.topics import ALERT_TOPIC, DEAD_LETTER_TOPIC, FolderTopic, Topic, as_text
-from reqwatch.streaming.job import Flow, Store, StreamJob
-from reqwatch.streaming.live_table import LiveTable
+from reqwatch.streaming.job import AlertingJob, Flow, Store, StreamJob
 
 
 def changed_windows(messages: DataFrame, settings: Settings, store: Store) -> Flow:
@@ -43,12 +43,14 @@ def suspect_windows(messages: DataFrame, settings: Settings, store: Store) -> Fl
     return Flow("suspect-windows", suspects, store, mode="update")
 
 
+@dataclass
 class WindowTracker(StreamJob):
     """Keeps a table of the current metrics of every client window."""
 
-    def __init__(self, spark: SparkSession, folder: str, settings: Settings = DEFAULTS):
-        super().__init__(spark, folder, settings)
-        self._windows = LiveTable(spark, f"{folder}/windows", schemas.WINDOW_METRICS)
+    period: int = MINUTE
+
+    def __post_init__(self) -> None:
+        self._windows = self._live_table("windows", schemas.WINDOW_METRICS)
 
     def flows(self, messages: DataFrame) -> list[Flow]:
         return [changed_windows(messages, self.settings, self._windows.upsert)]
@@ -57,58 +59,47 @@ class WindowTracker(StreamJob):
         return self._windows.read()
 
 
-class AlertDetector(StreamJob):
+@dataclass
+class AlertDetector(AlertingJob):
     """Publishes new and changed alerts at each trigger, and keeps a table of those that currently hold.
 
     Mean latency and error rate can fall as a window fills. An alert that stops holding leaves the table.
     """
 
-    def __init__(
-        self, spark: SparkSession, folder: str, settings: Settings = DEFAULTS, alert_topic: Topic | None = None
-    ):
-        super().__init__(spark, folder, settings)
-        self.alert_topic = alert_topic or FolderTopic(spark, f"{folder}/{ALERT_TOPIC}")
-        self._alerts = LiveTable(spark, f"{folder}/alerts", schemas.ALERT)
+    def __post_init__(self) -> None:
+        super().__post_init__()
+        self._alerts = self._live_table("alerts", schemas.ALERT)
 
     def flows(self, messages: DataFrame) -> list[Flow]:
         return [suspect_windows(messages, self.settings, self._store)]
 
     def _store(self, windows: DataFrame, write_id: str) -> None:
         alerts = alerts_among(windows, self.settings.rules)
-        publish = partial(self.alert_topic.publish, alerts, alert_envelope(), write_id)
-        run_together(self.spark, [publish, partial(self._alerts.upsert, windows, write_id, alerts)])
+        self._publish(alerts, write_id, partial(self._alerts.upsert, windows, write_id, alerts))
 
     def result(self) -> DataFrame:
         return self._alerts.read()
 
 
-class TopicDetector(StreamJob):
+@dataclass(kw_only=True)
+class TopicDetector(AlertingJob):
     """The detector between topics: alert updates go to one, dead letters to another, and no table is kept."""
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        folder: str,
-        settings: Settings = DEFAULTS,
-        alert_topic: Topic | None = None,
-        dead_letter_topic: Topic | None = None,
-    ):
-        super().__init__(spark, folder, settings)
-        self.alert_topic = alert_topic or FolderTopic(spark, f"{folder}/{ALERT_TOPIC}")
-        self.dead_letter_topic = dead_letter_topic or FolderTopic(spark, f"{folder}/{DEAD_LETTER_TOPIC}")
-
-    def flows(self, messages: DataFrame) -> list[Flow]:
-        def send_alerts(alerts: DataFrame, write_id: str) -> None:
-            self.alert_topic.publish(alerts, alert_envelope(), write_id)
+    dead_letter_topic: Topic | None = None
 
-        def send_dead_letters(letters: DataFrame, write_id: str) -> None:
-            self.dead_letter_topic.publish(letters, dead_letter_envelope(), write_id)
+    def __post_init__(self) -> None:
+        super().__post_init__()
+        self.dead_letter_topic = self.dead_letter_topic or FolderTopic(self.spark, f"{self.folder}/{DEAD_LETTER_TOPIC}")
 
+    def flows(self, messages: DataFrame) -> list[Flow]:
         return [
-            Flow("alerts", detect_alerts(valid_events(messages), self.settings), send_alerts, mode="update"),
-            Flow("dead-letters", dead_letters(parse_messages(messages)), send_dead_letters),
+            Flow("alert-updates", detect_alerts(valid_events(messages), self.settings), self._publish, mode="update"),
+            Flow("dead-letters", dead_letters(parse_messages(messages)), self._publish_dead_letters),
         ]
 
+    def _publish_dead_letters(self, letters: DataFrame, write_id: str) -> None:
+        self.dead_letter_topic.publish(letters, dead_letter_envelope(), write_id)
+
     def result(self) -> DataFrame:
         """The messages of both topics."""
         alerts = self.alert_topic.read().withColumn("topic", F.lit(ALERT_TOPIC))

@@ -6,12 +6,18 @@ import threading
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
-from reqwatch.session import session_settings
+from reqwatch.functions.clock import HOUR
+from reqwatch.functions.payloads import alert_envelope
+from reqwatch.session import cached, run_together, session_settings
 from reqwatch.settings import DEFAULTS, Settings
+from reqwatch.sources.topics import ALERT_TOPIC, FolderTopic, Topic
+from reqwatch.streaming.live_table import LiveTable
 
 DEFAULT_TRIGGER = "10 seconds"
 # In place of an interval: take what has arrived as one backlog, then stop.
@@ -42,7 +48,7 @@ class Flow:
 
     ``store`` also gets a write id that is the same when a batch is replayed after a failure. The batch is
     computed in full and cached beforehand, so that its state is saved whatever ``store`` then reads;
-    ``cached`` may be turned off for a stateless flow that reads it once.
+    ``single_pass`` skips that for a stateless flow whose batch is cheap to read or read only once.
 
     ``emits_on_close`` marks rows that appear only once the watermark has passed their window. A run that
     ends by itself takes one more batch to let them out. Other flows save that batch and release their old
@@ -53,7 +59,7 @@ class Flow:
     rows: DataFrame
     store: Store
     mode: str = "append"
-    cached: bool = True
+    single_pass: bool = False
     emits_on_close: bool = False
 
     def start(self, folder: str, trigger: str) -> StreamingQuery:
@@ -71,23 +77,26 @@ class Flow:
         write_id = f"{spark.sparkContext.getLocalProperty('sql.streaming.queryId')}-{batch_id}"
         # Spark turns adaptive execution off for stateful queries, but what follows is plain batch work.
         with session_settings(spark, {"spark.sql.adaptive.enabled": "true"}):
-            if not self.cached:
+            if self.single_pass:
                 self.store(batch, write_id)
                 return
-            try:
-                if batch.persist().count():
+            with cached(batch):
+                if batch.count():
                     self.store(batch, write_id)
-            finally:
-                batch.unpersist()
 
 
+@dataclass
 class StreamJob(ABC):
-    """A job that keeps its progress and output in ``folder``. Started on the same folder, it resumes."""
+    """A job that keeps its progress and output in ``folder``. Started on the same folder, it resumes.
 
-    def __init__(self, spark: SparkSession, folder: str, settings: Settings = DEFAULTS):
-        self.spark = spark
-        self.folder = folder
-        self.settings = settings
+    Tables that are rewritten in place are cut into stretches of ``period`` seconds: short ones suit frequent
+    triggers, long ones a large backlog. The period must stay the same for the life of the folder.
+    """
+
+    spark: SparkSession
+    folder: str
+    settings: Settings = DEFAULTS
+    period: int = HOUR
 
     @abstractmethod
     def flows(self, *sources: DataFrame) -> list[Flow]:
@@ -117,6 +126,23 @@ class StreamJob(ABC):
         self.run(*sources, trigger=AVAILABLE_NOW)
         return self.result()
 
+    def _live_table(self, name: str, schema: StructType, time: str = "window_start") -> LiveTable:
+        return LiveTable(self.spark, f"{self.folder}/{name}", schema, self.period, time)
+
+
+@dataclass(kw_only=True)
+class AlertingJob(StreamJob):
+    """A job that publishes alerts, by default to a topic inside its folder."""
+
+    alert_topic: Topic | None = None
+
+    def __post_init__(self) -> None:
+        self.alert_topic = self.alert_topic or FolderTopic(self.spark, f"{self.folder}/{ALERT_TOPIC}")
+
+    def _publish(self, alerts: DataFrame, write_id: str, *meanwhile: Callable[[], object]) -> None:
+        """Send ``alerts`` while the trigger's other writes run, so that neither waits for the other."""
+        run_together(self.spark, [partial(self.alert_topic.publish, alerts, alert_envelope(), write_id), *meanwhile])
+
 
 def await_all(queries: Sequence[StreamingQuery]) -> None:
     """Wait until all queries have ended. If one fails, stop the others and raise its error."""

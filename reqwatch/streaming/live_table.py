@@ -4,33 +4,24 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from reqwatch import schemas
-from reqwatch.functions.clock import hour_label
+from reqwatch.functions.clock import day_label, period_label
+from reqwatch.operators.history import fullest_versions
 from reqwatch.sources.tables import Layout, Table
 
-Period = Callable[[str], Column]
-
 
 class LiveTable:
-    """Rows in one folder per ``period`` of their ``time`` column.
+    """Rows in one folder per ``period`` seconds of their ``time`` column.
 
-    A trigger rewrites only the periods that it touches, as a rule the current one, so its cost does not
-    grow with the table's history.
+    A trigger rewrites only the periods that it touches, so its cost does not grow with the table's history.
     """
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        path: str,
-        schema: StructType,
-        time: str = "window_start",
-        period: Period = hour_label,
-    ):
+    def __init__(self, spark: SparkSession, path: str, schema: StructType, period: int, time: str = "window_start"):
         self._table = Table(spark, path, Layout(schemas.struct_of(schema, period=schemas.STRING), partition="period"))
-        self.period = period(time)
+        self.period = period_label(time, period)
 
     def periods(self) -> list[str]:
         """All stored periods, in time order, for a writer that is about to ``update`` some."""
@@ -68,3 +59,21 @@ class LiveTable:
 
 def _without(stored: DataFrame, changed: DataFrame, key: Sequence[str]) -> DataFrame:
     return stored.join(changed, [stored[name].eqNullSafe(changed[name]) for name in key], "anti")
+
+
+class UpdateLog:
+    """Every version of every client window, for outputs too bulky to rewrite at each trigger.
+
+    A trigger only appends, and readers pick each window's latest version by its ``total_requests``.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, schema: StructType):
+        self._table = Table(spark, path, Layout(schemas.struct_of(schema, dt=schemas.STRING), partition="dt"))
+
+    def append(self, windows: DataFrame, write_id: str) -> None:
+        self._table.append(windows.withColumn("dt", day_label("window_start")), write_id, rebalance=False)
+
+    def latest(self, first_day: str = "") -> DataFrame:
+        """One row per window and client, from the date folder ``first_day`` on."""
+        versions = self._table.read()
+        return fullest_versions(versions.where(versions["dt"] >= first_day).drop("dt"))

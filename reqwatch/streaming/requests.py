@@ -2,14 +2,16 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from dataclasses import dataclass
+from functools import partial
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reqwatch import schemas
 from reqwatch.operators.evidence import alert_endings, with_last_alert
 from reqwatch.operators.parsing import valid_events
 from reqwatch.operators.windows import expiry_time, with_lateness
-from reqwatch.settings import DEFAULTS, Settings
 from reqwatch.sources.scratch import materialize
 from reqwatch.sources.tables import Layout, Table
 from reqwatch.sources.warehouse import LOGS, dated_events
@@ -21,6 +23,7 @@ _REQUEST = schemas.struct_of(
 _TAGGED = Layout(schemas.struct_of(_REQUEST, last_alert_end=schemas.TIMESTAMP, last_attack_type=schemas.STRING))
 
 
+@dataclass
 class RequestDeduplicator(StreamJob):
     """Writes each request once, as soon as it is seen, however often a retrying producer delivers it.
 
@@ -28,9 +31,8 @@ class RequestDeduplicator(StreamJob):
     lateness allowance, and anything older than that is dropped.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, settings: Settings = DEFAULTS):
-        super().__init__(spark, folder, settings)
-        self._events = Table(spark, f"{folder}/events", LOGS)
+    def __post_init__(self) -> None:
+        self._events = Table(self.spark, f"{self.folder}/events", LOGS)
 
     def flows(self, messages: DataFrame) -> list[Flow]:
         """Unlike ``dropDuplicates``, an aggregation combines a retry storm's copies before the shuffle.
@@ -47,25 +49,27 @@ class RequestDeduplicator(StreamJob):
             .agg(F.min("batch_time").alias("first_batch_time"))
             .where(F.col("first_batch_time") == F.current_timestamp())
         )
-        return [Flow("requests", dated_events(first_seen), self._events.append, mode="update")]
+        store = partial(self._events.append, rebalance=False)
+        return [Flow("requests", dated_events(first_seen), store, mode="update")]
 
     def result(self) -> DataFrame:
         return self._events.read().drop("dt")
 
 
+@dataclass(kw_only=True)
 class KnownAttackerTagger(StreamJob):
     """Writes the requests of addresses that had an alert before, each with the most recent such alert.
 
     ``alerts`` is read when the job starts.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, settings: Settings = DEFAULTS, *, alerts: DataFrame):
-        super().__init__(spark, folder, settings)
-        self._alerts = alerts
-        self._tagged = Table(spark, f"{folder}/tagged", _TAGGED)
+    alerts: DataFrame
+
+    def __post_init__(self) -> None:
+        self._tagged = Table(self.spark, f"{self.folder}/tagged", _TAGGED)
 
     def flows(self, messages: DataFrame) -> list[Flow]:
-        endings = materialize(alert_endings(self._alerts), "alert-endings")
+        endings = materialize(alert_endings(self.alerts), "alert-endings")
 
         def store(requests: DataFrame, write_id: str) -> None:
             self._tagged.append(with_last_alert(requests, endings), write_id, rebalance=False)

@@ -2,15 +2,15 @@
 
 from __future__ import annotations
 
+from dataclasses import dataclass
 from datetime import UTC, datetime
 from functools import partial
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reqwatch import schemas
 from reqwatch.functions.clock import HOUR
-from reqwatch.functions.payloads import alert_envelope
 from reqwatch.functions.rules import NO_ATTACK
 from reqwatch.jobs.models import ForestStore
 from reqwatch.operators.baselines import SCORED_SAMPLE, score_samples
@@ -18,13 +18,11 @@ from reqwatch.operators.detection import normal_among
 from reqwatch.operators.forest import NODE, forest_score, with_verdicts
 from reqwatch.operators.parsing import valid_events
 from reqwatch.operators.windows import minute_samples, window_metrics
-from reqwatch.session import run_together
-from reqwatch.settings import DEFAULTS, Settings
+from reqwatch.session import cached
 from reqwatch.sources.tables import Layout, Table
-from reqwatch.sources.topics import ALERT_TOPIC, FolderTopic, Topic
 from reqwatch.streaming.detector import changed_windows
-from reqwatch.streaming.job import Flow, StreamJob
-from reqwatch.streaming.live_table import LiveTable
+from reqwatch.streaming.job import AlertingJob, Flow, StreamJob
+from reqwatch.streaming.live_table import UpdateLog
 
 VERDICT = schemas.struct_of(
     schemas.WINDOW_METRICS,
@@ -33,46 +31,39 @@ VERDICT = schemas.struct_of(
     severity=schemas.STRING,
     anomaly_score=schemas.DOUBLE,
 )
+VERSIONED_VERDICT = schemas.struct_of(VERDICT, model_version=schemas.LONG)
 
 
-class HybridDetector(StreamJob):
+@dataclass(kw_only=True)
+class HybridDetector(AlertingJob):
     """Judges every client window by the rules and a saved forest, and publishes the findings.
 
     On its first start the job keeps a copy of the latest of ``models``. It resumes with that copy, so one
     table never mixes the scores of different forests.
     """
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        folder: str,
-        settings: Settings = DEFAULTS,
-        *,
-        models: ForestStore,
-        alert_topic: Topic | None = None,
-    ):
-        super().__init__(spark, folder, settings)
-        self.alert_topic = alert_topic or FolderTopic(spark, f"{folder}/{ALERT_TOPIC}")
-        self._models = models
-        self._verdicts = LiveTable(spark, f"{folder}/verdicts", VERDICT)
+    models: ForestStore
+
+    def __post_init__(self) -> None:
+        super().__post_init__()
+        self._verdicts = UpdateLog(self.spark, f"{self.folder}/verdicts", VERDICT)
 
     def flows(self, messages: DataFrame) -> list[Flow]:
         model = Table(self.spark, f"{self.folder}/model", Layout(NODE))
-        model.replace(self._models.load(), write_id="first-start")
+        model.replace(self.models.load(), write_id="first-start")
         windows = window_metrics(valid_events(messages), self.settings.windowing)
         verdicts = with_verdicts(windows, forest_score(model.read()), self.settings)
         return [Flow("windows", verdicts, self._store, mode="update")]
 
     def _store(self, verdicts: DataFrame, write_id: str) -> None:
-        findings = verdicts.where(F.col("attack_type") != NO_ATTACK)
-        publish = partial(self.alert_topic.publish, findings, alert_envelope(), write_id)
-        run_together(self.spark, [publish, partial(self._verdicts.upsert, verdicts, write_id)])
+        self._publish(_findings(verdicts), write_id, partial(self._verdicts.append, verdicts, write_id))
 
     def result(self) -> DataFrame:
-        return self._verdicts.read()
+        return self._verdicts.latest()
 
 
-class SelfTrainingDetector(StreamJob):
+@dataclass(kw_only=True)
+class SelfTrainingDetector(AlertingJob):
     """A hybrid detector that follows drifting traffic by retraining its forest while it runs.
 
     Scoring happens after the stateful aggregation, so each trigger can take the latest of ``models`` and
@@ -80,64 +71,62 @@ class SelfTrainingDetector(StreamJob):
     the normal windows that closed in that time. The new version's number is the epoch second they end at.
     """
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        folder: str,
-        settings: Settings = DEFAULTS,
-        *,
-        models: ForestStore,
-        refresh_seconds: int = 6 * HOUR,
-    ):
-        super().__init__(spark, folder, settings)
-        self._models = models
-        self._refresh_seconds = refresh_seconds
-        self._verdicts = LiveTable(spark, f"{folder}/verdicts", schemas.struct_of(VERDICT, model_version=schemas.LONG))
+    models: ForestStore
+    refresh_seconds: int = 6 * HOUR
+
+    def __post_init__(self) -> None:
+        super().__post_init__()
+        self._verdicts = UpdateLog(self.spark, f"{self.folder}/verdicts", VERSIONED_VERDICT)
         self._loaded: dict[int, Column] = {}
 
     def flows(self, messages: DataFrame) -> list[Flow]:
         return [changed_windows(messages, self.settings, self._store)]
 
     def _store(self, windows: DataFrame, write_id: str) -> None:
-        version = self._models.latest_version()
+        version = self.models.latest_version()
         if version not in self._loaded:
-            self._loaded = {version: forest_score(self._models.load(version))}
-        verdicts = with_verdicts(windows, self._loaded[version], self.settings)
-        self._verdicts.upsert(windows, write_id, verdicts.withColumn("model_version", F.lit(version).cast("long")))
+            self._loaded = {version: forest_score(self.models.load(version))}
+        scored = with_verdicts(windows, self._loaded[version], self.settings)
+        with cached(scored.withColumn("model_version", F.lit(version).cast("long"))) as verdicts:
+            self._publish(_findings(verdicts), write_id, partial(self._verdicts.append, verdicts, write_id))
 
         (newest,) = windows.select(F.unix_seconds(F.max("window_start"))).first()
-        closed_until = (newest - self.settings.windowing.lateness) // self._refresh_seconds * self._refresh_seconds
+        closed_until = (newest - self.settings.windowing.lateness) // self.refresh_seconds * self.refresh_seconds
         if closed_until > version:
             self._retrain(closed_until)
 
     def _retrain(self, until: int) -> None:
         """Too little normal traffic to fill a tree's sample leaves the current forest in place."""
-        since = until - self._refresh_seconds
-        first_hour = f"{datetime.fromtimestamp(since, UTC):%Y-%m-%d-%H}"
-        recent = self._verdicts.read([hour for hour in self._verdicts.periods() if hour >= first_hour]).where(
-            (F.unix_seconds("window_start") >= since) & (F.unix_seconds("window_end") <= until)
-        )
-        if normal_among(recent, self.settings.rules).count() >= self.settings.forest.sample_size:
-            self._models.train(recent, self.settings, version=until)
+        start, end = (datetime.fromtimestamp(second, UTC) for second in (until - self.refresh_seconds, until))
+        recent = self._verdicts.latest(start.date().isoformat()).select(*schemas.WINDOW_METRICS.names)
+        closed = recent.where((F.col("window_start") >= start) & (F.col("window_end") <= end))
+        with cached(normal_among(closed, self.settings.rules)) as normal:
+            if normal.count() >= self.settings.forest.sample_size:
+                self.models.train(normal, self.settings, version=until)
 
     def result(self) -> DataFrame:
-        return self._verdicts.read()
+        return self._verdicts.latest()
+
 
+def _findings(verdicts: DataFrame) -> DataFrame:
+    return verdicts.where(F.col("attack_type") != NO_ATTACK)
 
+
+@dataclass(kw_only=True)
 class BaselineScorer(StreamJob):
     """Scores each client minute against stored ``baselines``, which the stream never changes."""
 
-    def __init__(self, spark: SparkSession, folder: str, settings: Settings = DEFAULTS, *, baselines: DataFrame):
-        super().__init__(spark, folder, settings)
-        self._baselines = baselines
-        self._scores = LiveTable(spark, f"{folder}/scores", SCORED_SAMPLE)
+    baselines: DataFrame
+
+    def __post_init__(self) -> None:
+        self._scores = UpdateLog(self.spark, f"{self.folder}/scores", SCORED_SAMPLE)
 
     def flows(self, messages: DataFrame) -> list[Flow]:
         samples = minute_samples(valid_events(messages), self.settings.windowing.lateness)
         return [Flow("minutes", samples, self._store, mode="update")]
 
     def _store(self, samples: DataFrame, write_id: str) -> None:
-        self._scores.upsert(samples, write_id, score_samples(samples, self._baselines, self.settings.baseline))
+        self._scores.append(score_samples(samples, self.baselines, self.settings.baseline), write_id)
 
     def result(self) -> DataFrame:
-        return self._scores.read()
+        return self._scores.latest().drop("total_requests")

@@ -47,7 +47,8 @@ def test_labels_are_in_utc_whatever_the_sessions_zone(spark):
     instants = [(at(-1e-6),), (at(0),)]
     with session_settings(spark, {"spark.sql.session.timeZone": "America/St_Johns"}):
         assert evaluate(spark, clock.day_label, *instants) == ["2025-01-09", "2025-01-10"]
-        assert evaluate(spark, clock.hour_label, *instants) == ["2025-01-09-23", "2025-01-10-00"]
+        periods = evaluate(spark, lambda time: clock.period_label(time, 600), *instants)
+        assert periods == ["2025-01-09-235000", "2025-01-10-000000"]
         assert evaluate(spark, clock.clock_label, *instants) == ["23:59:59", "00:00:00"]
 
 
