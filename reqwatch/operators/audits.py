@@ -9,11 +9,11 @@ from pyspark.sql import functions as F
 
 from reqwatch import schemas
 from reqwatch.functions import rules
-from reqwatch.functions.clock import DAY, HOUR, MICROS_PER_SECOND, MINUTE, floor_time, shifted, slot, slot_start
+from reqwatch.functions.clock import DAY, HOUR, MICROS_PER_SECOND, floor_time, shifted, slot, slot_start
 from reqwatch.functions.numbers import or_zero
 from reqwatch.operators.detection import classify
 from reqwatch.operators.parsing import is_valid, parse_messages, valid_events
-from reqwatch.operators.running import with_preceding
+from reqwatch.operators.running import EVEN_BLOCKS, in_even_blocks, with_preceding
 from reqwatch.operators.windows import SUMS, added_up, metrics_from_sums, request_sums, slice_number, windows_of_slice
 from reqwatch.settings import DEFAULTS, Settings
 from reqwatch.sources.scratch import materialize
@@ -44,7 +44,8 @@ def ingest_quality(messages: DataFrame) -> DataFrame:
 def lateness(messages: DataFrame, allowances: Sequence[int] = CANDIDATE_ALLOWANCES) -> DataFrame:
     """For each allowance in seconds, the events and clients that trail the newest event seen by more."""
     events = materialize(valid_events(messages).select(*ARRIVAL_ORDER, "client_ip", "event_timestamp"), "arrivals")
-    timed = with_preceding(events, [], ARRIVAL_ORDER, maxima={"newest": "event_timestamp"}, blocks=[10, DAY])
+    blocks = in_even_blocks(events, ARRIVAL_ORDER)
+    timed = with_preceding(blocks, [], ARRIVAL_ORDER, EVEN_BLOCKS, maxima={"newest": "event_timestamp"})
     delay = F.unix_micros("newest") - F.unix_micros("event_timestamp")
     per_client = timed.groupBy("client_ip").agg(
         F.count("*").alias("events"),
@@ -86,24 +87,27 @@ def partition_audit(messages: DataFrame) -> DataFrame:
 
 
 def _arrival_blocks(messages: DataFrame) -> DataFrame:
-    """One summary per partition, key and minute of arrival, so that no task sorts a busy key whole."""
-    block = ["block", "topic_partition", "message_key"]
+    """Summaries per partition, key and ``block`` of the arrival order, so that no task sorts a busy key whole.
+
+    Blocks are Spark's own sort ranges, which are even also where many messages arrive at one instant.
+    Messages without a key or a usable time are summarised apart, with null times.
+    """
+    time = F.when(is_valid() & F.col("message_key").isNotNull(), F.col("event_timestamp")).alias("time")
+    arrivals = parse_messages(messages).select("topic_partition", "message_key", *ARRIVAL_ORDER, time)
+    block = ["block", "topic_partition", "message_key", "is_timed"]
     in_order = Window.partitionBy(*block).orderBy(*ARRIVAL_ORDER)
-    whole = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
-    time = F.when(is_valid() & F.col("message_key").isNotNull(), F.col("event_timestamp"))
     return (
-        parse_messages(messages)
-        .withColumns({"block": slot("arrived_at", MINUTE), "time": time})
-        .withColumns(
-            {
-                "time_before": F.last("time", ignorenulls=True).over(earlier),
-                "first_time": F.first("time", ignorenulls=True).over(whole),
-                "last_time": F.last("time", ignorenulls=True).over(whole),
-            }
+        materialize(arrivals, "arrivals")
+        .repartitionByRange(*ARRIVAL_ORDER)
+        .withColumns({"block": F.spark_partition_id(), "is_timed": F.col("time").isNotNull()})
+        .withColumns({"before": F.lag("time").over(in_order), "after": F.lead("time").over(in_order)})
+        .groupBy(*block)
+        .agg(
+            F.count("*").alias("messages"),
+            F.count_if(F.col("time") < F.col("before")).alias("steps_back"),
+            F.max(F.when(F.col("before").isNull(), F.col("time"))).alias("first_time"),
+            F.max(F.when(F.col("after").isNull(), F.col("time"))).alias("last_time"),
         )
-        .groupBy(*block, "first_time", "last_time")
-        .agg(F.count("*").alias("messages"), F.count_if(F.col("time") < F.col("time_before")).alias("steps_back"))
     )
 
 
@@ -121,8 +125,8 @@ def replay_alert_updates(messages: DataFrame, settings: Settings = DEFAULTS, tri
         .agg(*request_sums(), F.max("event_timestamp").alias("newest")),
         "batch-slices",
     )
-    batches = slices.groupBy("batch_start").agg(F.max("newest").alias("newest"))
-    watermarks = with_preceding(batches, [], ["batch_start"], maxima={"seen": "newest"}, blocks=[DAY]).select(
+    batches = slices.groupBy("batch_start", slot("batch_start", DAY).alias("day")).agg(F.max("newest").alias("newest"))
+    watermarks = with_preceding(batches, [], ["batch_start"], ["day"], maxima={"seen": "newest"}).select(
         "batch_start", shifted("seen", -windowing.lateness).alias("watermark")
     )
     window_end = slot_start(F.col("window") + windowing.overlap, windowing.slide)

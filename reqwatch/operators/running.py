@@ -7,26 +7,44 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from reqwatch.functions.clock import HOUR, floor_time
 from reqwatch.functions.numbers import or_zero
+from reqwatch.sources.scratch import materialize
+
+# The columns that ``in_even_blocks`` adds, from fine to coarse.
+EVEN_BLOCKS = ["block", "sort_range"]
+
+# What Spark's window operator holds in a plain array before it turns to its external sorter.
+_BLOCK_ROWS = 4096
+
+
+def in_even_blocks(rows: DataFrame, order: Sequence[str]) -> DataFrame:
+    """Cut the sort ``order`` into numbered blocks of a few thousand rows, however the values crowd.
+
+    The rows are read twice, the first time for a sample. They are then stored, so that all readers, and all
+    attempts of a task, see the same cut.
+    """
+    in_order = rows.repartitionByRange(*order).sortWithinPartitions(*order)
+    block = F.floor(F.monotonically_increasing_id() / _BLOCK_ROWS)
+    return materialize(in_order.withColumns(dict(zip(EVEN_BLOCKS, [block, F.spark_partition_id()]))), "blocks")
 
 
 def with_preceding(
     rows: DataFrame,
     keys: Sequence[str],
     order: Sequence[str],
+    blocks: Sequence[str],
     *,
     sums: Mapping[str, str] | None = None,
     maxima: Mapping[str, str] | None = None,
-    blocks: Sequence[int] = (HOUR,),
 ) -> DataFrame:
     """Add sums and maxima over all earlier rows with the same ``keys``, the row itself excluded.
 
-    ``sums`` and ``maxima`` map each new column to the one it is taken from; without earlier rows a sum
-    is 0 and a maximum null. ``order`` begins with a timestamp. Neither it nor the keys may be null.
+    ``sums`` and ``maxima`` map each new column to the one it is taken from; without earlier rows a sum is 0
+    and a maximum null. ``blocks`` are columns that cut the ``order`` into ever longer stretches, such as
+    hour and day. Neither they nor the keys may be null.
 
-    A window function sees one block of ``blocks[0]`` seconds at a time. What came before the block is
-    worked out from one summary row per block, by the same method with the remaining, longer ``blocks``.
+    A window function sees one of the shortest blocks at a time. What came before that block is worked out
+    from one summary row per block, by the same method with the longer ones.
     """
     sums, maxima = sums or {}, maxima or {}
     if not blocks:
@@ -36,27 +54,26 @@ def with_preceding(
             | {name: F.max(source).over(earlier) for name, source in maxima.items()}
         )
 
-    block = f"_block_{blocks[0]}"
-    rows = rows.withColumn(block, floor_time(order[0], blocks[0]))
-    summaries = rows.groupBy(*keys, block).agg(
+    block, *longer = blocks
+    summaries = rows.groupBy(*keys, *blocks).agg(
         *(F.sum(source).alias(name) for name, source in sums.items()),
         *(F.max(source).alias(name) for name, source in maxima.items()),
     )
-    carry = {name: f"{block}_{name}" for name in (*sums, *maxima)}
+    carry = {name: f"_{name}_before_{block}" for name in (*sums, *maxima)}
     before_block = with_preceding(
         summaries,
         keys,
         [block],
+        longer,
         sums={carry[name]: name for name in sums},
         maxima={carry[name]: name for name in maxima},
-        blocks=blocks[1:],
     )
     return (
-        with_preceding(rows, [block, *keys], order, sums=sums, maxima=maxima, blocks=())
-        .join(before_block.select(*keys, block, *carry.values()), [*keys, block])
+        with_preceding(rows, [block, *keys], order, [], sums=sums, maxima=maxima)
+        .join(before_block.select(block, *keys, *carry.values()), [block, *keys])
         .withColumns(
             {name: F.col(name) + F.col(carry[name]) for name in sums}
             | {name: F.greatest(name, carry[name]) for name in maxima}
         )
-        .drop(block, *carry.values())
+        .drop(*carry.values())
     )

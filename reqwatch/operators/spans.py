@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from reqwatch.functions.clock import DAY, shifted, slot
+from reqwatch.functions.clock import DAY, HOUR, shifted, slot
 from reqwatch.operators.running import with_preceding
 from reqwatch.sources.scratch import materialize
 
@@ -89,8 +89,10 @@ def cut_at_edges(spans: DataFrame, start: str, end: str, **weights: Column) -> D
         _both_edges(spans, start, end)
         .groupBy("client_ip", "span_end")
         .agg(*(F.sum(F.col("_opens") * weights[name]).alias(change) for name, change in changes.items()))
+        .withColumn("_hour", slot("span_end", HOUR))
     )
-    pieces = with_preceding(edges, ["client_ip"], ["span_end"], sums=changes, maxima={"span_start": "span_end"})
+    last_edge = {"span_start": "span_end"}
+    pieces = with_preceding(edges, ["client_ip"], ["span_end"], ["_hour"], sums=changes, maxima=last_edge)
     return pieces.where(F.col("depth") > 0).select("client_ip", "span_start", "span_end", *weights)
 
 
@@ -109,9 +111,10 @@ def totals_within(
     inside = join_within(points, time, pieces, "span_start", "span_end").groupBy(*piece).agg(*counts)
     so_far = {f"_{name}_so_far": name for name in inside.columns[len(piece) :]}
     timeline = inside.unionByName(_both_edges(spans, start, end), allowMissingColumns=True)
-    timeline = materialize(timeline.withColumn("_is_edge", F.col("_opens").isNotNull()), "piece-totals")
+    marks = {"_is_edge": F.col("_opens").isNotNull(), "_hour": slot("span_end", HOUR)}
+    timeline = materialize(timeline.withColumns(marks), "piece-totals")
     return (
-        with_preceding(timeline, ["client_ip"], ["span_end", "_is_edge"], sums=so_far)
+        with_preceding(timeline, ["client_ip"], ["span_end", "_is_edge"], ["_hour"], sums=so_far)
         .where("_is_edge")
         .groupBy(*span)
         .agg(*(F.sum(-F.col("_opens") * F.col(running)).alias(name) for running, name in so_far.items()))

@@ -97,8 +97,12 @@ SQL = {
     warehouse.reconcile_alerts: warehouse_sql.RECONCILED_ALERTS,
 }
 
-# The odd rows also meet an unusual session: a zone far from UTC, and joins that shuffle as large ones do.
-ODD_SESSION = {"spark.sql.session.timeZone": "Asia/Kathmandu", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+# The odd rows also meet an unusual session: a zone far from UTC, and work that is split up as large work is.
+ODD_SESSION = {
+    "spark.sql.session.timeZone": "Asia/Kathmandu",
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+}
 
 # Steps that pair everything with everything, or that call Python once per row.
 UNSCALABLE_STEPS = ["CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython"]

@@ -35,7 +35,7 @@ def test_window_metrics_read_five_columns(warehouse):
     assert columns == ["client_ip", "status_code", "response_time_ms", "bytes_sent", "event_timestamp"]
 
 
-def test_a_range_of_windows_prunes_date_folders_and_row_groups(warehouse):
+def test_a_range_of_windows_prunes_date_folders_and_filters_in_the_scan(warehouse):
     one_day = window_metrics_between(warehouse.logs.read(), at(0), at(DAY))
     assert re.findall(r"[<>]= [\d-]+", scan_detail(one_day, "PartitionFilters")) == [">= 2025-01-10", "<= 2025-01-11"]
     assert "LessThan(event_timestamp" in scan_detail(one_day, "PushedFilters")
