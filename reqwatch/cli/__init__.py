@@ -8,13 +8,21 @@ from collections.abc import Sequence
 
 import reqwatch
 from reqwatch.cli import analysis, streams, upkeep
-from reqwatch.cli.options import UsageError
+from reqwatch.cli.options import UsageError, key_and_value
 from reqwatch.session import build_session
 
 
 def build_parser() -> ArgumentParser:
     parser = ArgumentParser(prog="reqwatch", description=reqwatch.__doc__)
     parser.add_argument("--version", action="version", version=reqwatch.__version__)
+    parser.add_argument(
+        "--conf",
+        action="append",
+        default=[],
+        type=key_and_value,
+        metavar="KEY=VALUE",
+        help="a Spark setting; unlike those of spark-submit, it overrides reqwatch's own",
+    )
     commands = parser.add_subparsers(metavar="COMMAND", required=True)
     stream = commands.add_parser("stream", help="Run or resume a streaming job.")
     jobs = stream.add_subparsers(metavar="JOB", required=True)
@@ -30,8 +38,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
     logging.getLogger(reqwatch.__name__).setLevel(logging.INFO)
     parser = build_parser()
     options = vars(parser.parse_args(arguments))
-    action = options.pop("action")
+    action, spark_settings = options.pop("action"), dict(options.pop("conf"))
     try:
-        action(build_session(), **options)
+        action(build_session(settings=spark_settings), **options)
     except UsageError as problem:
         parser.error(str(problem))

@@ -19,6 +19,13 @@ class UsageError(ValueError):
     """Options that are well formed but do not fit the command."""
 
 
+def key_and_value(text: str) -> tuple[str, str]:
+    key, equals, value = text.partition("=")
+    if not equals:
+        raise ArgumentTypeError(f"expected KEY=VALUE, got {text}")
+    return key, value
+
+
 def _settings_file(path: str) -> Settings:
     try:
         return parse_settings(Path(path).read_text(encoding="utf-8"))
@@ -73,8 +80,7 @@ class Command:
             formatter_class=RawDescriptionHelpFormatter,
         )
         parser.set_defaults(action=self.action)
-        _session, *names = inspect.signature(self.action).parameters
-        for name in names:
+        for name in list(inspect.signature(self.action).parameters)[1:]:
             if name in _POSITIONAL:
                 parser.add_argument(name, **_POSITIONAL[name])
             else:

@@ -62,6 +62,7 @@ class EvidenceMatcher(StreamJob):
 
     The join key is client, minute and one of ``salts``. The minute lets Spark release both sides' state
     whatever a window's length; the salt spreads the requests of a flooding client over several tasks.
+    Neither stream can outrun the other: state is released as the slower of the two moves on.
     """
 
     salts: int = 4

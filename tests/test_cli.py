@@ -110,6 +110,7 @@ def test_sql_names_the_warehouses_tables(spark, site, capsys):
 @pytest.mark.parametrize(
     "line, complaint",
     [
+        ("--conf oops query top_attackers --data {0}", "expected KEY=VALUE"),
         ("query no_such_query --data {0}", "invalid choice"),
         ("query top_attackers --data {0} --day 2025-01-10", "does not depend on --day"),
         ("query alert_windows --data {0} --settings {0}/missing.json", "No such file"),

@@ -2,16 +2,19 @@
 
 import pytest
 
+from reqwatch import schemas
 from reqwatch.functions.clock import HOUR
+from reqwatch.functions.payloads import request_envelope
 from reqwatch.operators.audits import replay_alert_updates
 from reqwatch.operators.detection import detect_alerts
 from reqwatch.operators.parsing import parse_alerts, valid_events
-from reqwatch.sources.topics import FolderTopic
+from reqwatch.sources.topics import FolderTopic, as_text
 from reqwatch.streaming.archiving import WarehouseLoader
 from reqwatch.streaming.counters import DashboardCounters
-from reqwatch.streaming.detector import AlertDetector, WindowTracker
+from reqwatch.streaming.detector import AlertDetector, TopicDetector, WindowTracker
+from reqwatch.streaming.job import stop_all
 from tests.inbox import await_batches
-from tests.rows import at, burst, failures, message, request, tuples
+from tests.rows import at, burst, failures, frame, message, request, tuples
 from tests.support import assert_same_rows, dying_before_move
 
 
@@ -41,6 +44,18 @@ def test_a_running_detector_alerts_before_windows_close_and_then_releases_them(s
         query.stop()
 
 
+def test_a_detector_started_on_an_empty_topic_answers_what_is_published_later(spark, topic, tmp_path):
+    source = FolderTopic(spark, str(tmp_path / "requests"))
+    queries = TopicDetector(spark, str(tmp_path / "job"), alert_topic=topic).start(source.stream(), trigger="1 second")
+    try:
+        source.publish(frame(spark, failures(11), schemas.EVENT), request_envelope())
+        for query in queries:
+            await_batches(query, 1)
+    finally:
+        stop_all(queries)
+    assert tuples(as_text(topic.read()), "message_key") == [("a",)] * 6
+
+
 def test_alerts_change_and_lapse_as_their_windows_fill(inbox, topic):
     run = inbox.runs_of(AlertDetector, alert_topic=topic)
     first = run(
