@@ -76,9 +76,14 @@ def replay_dead_letters(spark: SparkSession, warehouse: str, output: str) -> Non
 
 
 def publish(spark: SparkSession, warehouse: str, topic: str, first_day: date | None, last_day: date | None) -> None:
-    """Send a range of archived dates to a topic, as the gateway would."""
-    logs = _logs_between(Warehouse(spark, warehouse), first_day, last_day)
-    open_topic(spark, topic).publish(logs, request_envelope())
+    """Send a range of archived dates to a topic, as the gateway would.
+
+    Dates go one after the other, so a broken run can be taken up at the date after the last one logged.
+    """
+    tables, target = Warehouse(spark, warehouse), open_topic(spark, topic)
+    for day in _archived_dates(tables, first_day, last_day):
+        target.publish(tables.logs.read([day]), request_envelope())
+        log.info("published %s", day)
 
 
 def train_forest(

@@ -93,7 +93,14 @@ class Table:
         """Add ``rows``. Bulky ones that span few partitions are better off without the ``rebalance`` shuffle."""
         self._write(self._arranged(rows, rebalance), write_id, replaces=lambda written: [])
 
-    def replace(self, rows: DataFrame, partitions: Iterable[str] | None = None, write_id: str | None = None) -> None:
+    def replace(
+        self,
+        rows: DataFrame,
+        partitions: Iterable[str] | None = None,
+        write_id: str | None = None,
+        *,
+        rebalance: bool = True,
+    ) -> None:
         """Replace the whole table, or else ``partitions`` and any others that ``rows`` fall into."""
 
         def replaces(written: list[str]) -> list[str]:
@@ -101,7 +108,7 @@ class Table:
                 return self._entries()
             return self._entries({*partitions, *map(_partition_value, written)})
 
-        self._write(self._arranged(rows), write_id, replaces)
+        self._write(self._arranged(rows, rebalance), write_id, replaces)
 
     def update(
         self,
@@ -147,7 +154,7 @@ class Table:
         self._own_entries.update(written)
         self._own_receipt = self._stage("done", write_id)
 
-    def _arranged(self, rows: DataFrame, rebalance: bool = True) -> DataFrame:
+    def _arranged(self, rows: DataFrame, rebalance: bool) -> DataFrame:
         rows = rows.select(*self.layout.schema.names)
         if rebalance and not self.layout.keeps_order:
             return rows.hint("rebalance", *self.layout.partition_columns)

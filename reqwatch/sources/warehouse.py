@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -25,6 +23,9 @@ ALERTS = Layout(schemas.ARCHIVED_ALERT, "orc", "dt")
 DEAD_LETTERS = Layout(schemas.CAPTURED_DEAD_LETTER, "json", options=JSON_TIME_OPTIONS)
 LAYOUTS = {LOG_TABLE: LOGS, ALERT_TABLE: ALERTS, DEAD_LETTER_TABLE: DEAD_LETTERS}
 
+# Archive files with fewer requests than this, about 5 MB, are worth a shuffle to avoid.
+_SMALL_FILE_ROWS = 100_000
+
 
 def dated_events(events: DataFrame) -> DataFrame:
     """Requests with the date folder that they are archived in."""
@@ -43,6 +44,16 @@ def with_message_id(dead_letters: DataFrame) -> DataFrame:
     return dead_letters.withColumn("message_id", F.lit(None).cast("long"))
 
 
+def _dates_are_scattered(logs: DataFrame) -> bool:
+    """Whether writing each task's requests where they are would leave a date in many small files.
+
+    Reading the date column to find out is cheap next to shuffling a whole archive for nothing.
+    """
+    files = logs.select(F.spark_partition_id().alias("task"), "dt").groupBy("task", "dt").count()
+    tolerable = 2 * F.count_distinct("dt") + F.sum("count") / _SMALL_FILE_ROWS
+    return bool(files.select(F.count("*") > tolerable).first()[0])
+
+
 class Warehouse:
     """The three tables, each in a folder of its name below ``root``."""
 
@@ -60,10 +71,14 @@ class Warehouse:
         dead_letters: DataFrame | None = None,
     ) -> None:
         """Make the given rows the whole content of their tables."""
+        loads = []
+        if logs is not None:
+            loads.append(lambda: self.logs.replace(logs, rebalance=_dates_are_scattered(logs)))
+        if alerts is not None:
+            loads.append(lambda: self.alerts.replace(alerts))
         if dead_letters is not None:
-            dead_letters = with_message_id(dead_letters)
-        contents = [(self.logs, logs), (self.alerts, alerts), (self.dead_letters, dead_letters)]
-        run_together(self.spark, [partial(table.replace, rows) for table, rows in contents if rows is not None])
+            loads.append(lambda: self.dead_letters.replace(with_message_id(dead_letters)))
+        run_together(self.spark, loads)
 
     def declare(self, database: str = DATABASE) -> None:
         """Create the database and its external tables where missing, and register their date folders.

@@ -14,7 +14,7 @@ from pyspark.sql.types import StructType
 
 from reqwatch.functions.clock import HOUR
 from reqwatch.functions.payloads import alert_envelope
-from reqwatch.session import cached, run_together, session_settings
+from reqwatch.session import cached, is_local, run_together, session_settings
 from reqwatch.settings import DEFAULTS, Settings
 from reqwatch.sources.topics import ALERT_TOPIC, FolderTopic, Topic
 from reqwatch.streaming.live_table import LiveTable
@@ -23,7 +23,6 @@ DEFAULT_TRIGGER = "10 seconds"
 # In place of an interval: take what has arrived as one backlog, then stop.
 AVAILABLE_NOW = "available-now"
 
-# Applied to each query as it starts. A session's own choice wins.
 _STATE_SETTINGS = {
     # A client has some 66 live windows, too much state for the heap at scale.
     "spark.sql.streaming.stateStore.providerClass": (
@@ -42,6 +41,15 @@ _STARTING = threading.Lock()
 Store = Callable[[DataFrame, str], object]
 
 
+def _state_settings(spark: SparkSession) -> dict[str, str]:
+    """What a query starts with, wherever its session has made no choice of its own."""
+    wanted = dict(_STATE_SETTINGS)
+    if is_local(spark):
+        # A stream cannot adapt this number, and Spark's default would open 200 state stores on one machine.
+        wanted["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
+    return {key: value for key, value in wanted.items() if spark.conf.get(key, None) is None}
+
+
 @dataclass(frozen=True)
 class Flow:
     """One streaming query: its rows, and the function that stores each micro-batch of them.
@@ -67,10 +75,8 @@ class Flow:
         pace = {"availableNow": True} if ends else {"processingTime": trigger}
         writer = self.rows.writeStream.outputMode(self.mode).foreachBatch(self._store_batch).trigger(**pace)
         idle_batches = {"spark.sql.streaming.noDataMicroBatches.enabled": str(self.emits_on_close or not ends)}
-        with _STARTING:
-            unset = {key: value for key, value in _STATE_SETTINGS.items() if spark.conf.get(key, None) is None}
-            with session_settings(spark, unset | idle_batches):
-                return writer.start(checkpointLocation=f"{folder}/checkpoints/{self.name}")
+        with _STARTING, session_settings(spark, _state_settings(spark) | idle_batches):
+            return writer.start(checkpointLocation=f"{folder}/checkpoints/{self.name}")
 
     def _store_batch(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession

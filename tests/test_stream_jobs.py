@@ -1,16 +1,18 @@
-"""The other streaming jobs, fed in instalments with a full stop between them."""
+"""The other streaming jobs, fed in instalments, most of them with a full stop in between."""
 
 from random import Random
 
 import pytest
 
 from reqwatch import schemas
-from reqwatch.functions.clock import HOUR
+from reqwatch.functions.clock import DAY, HOUR
 from reqwatch.jobs.models import ForestStore, store_baselines
 from reqwatch.operators.forest import forest_score, with_verdicts
 from reqwatch.operators.parsing import parse_alerts, valid_events
 from reqwatch.operators.windows import window_metrics
-from reqwatch.settings import ForestSettings, Settings
+from reqwatch.plans import streams_sql
+from reqwatch.settings import ForestSettings, Settings, Windowing
+from reqwatch.sources.inputs import DataFolder
 from reqwatch.sources.topics import FolderTopic
 from reqwatch.streaming.alert_feeds import EvidenceMatcher, LatestAlerts
 from reqwatch.streaming.correlation import DistributedLoginDetector, IncidentTracker
@@ -18,8 +20,26 @@ from reqwatch.streaming.counters import HeavyHitters
 from reqwatch.streaming.requests import KnownAttackerTagger, RequestDeduplicator
 from reqwatch.streaming.scoring import BaselineScorer, HybridDetector, SelfTrainingDetector
 from tests.inbox import Inbox, await_batches
-from tests.rows import alert, burst, failures, frame, request, tuples
-from tests.support import assert_same_rows, dying_before_move
+from tests.rows import alert, burst, failures, frame, records, request, tuples
+from tests.support import assert_matches_sql, assert_same_rows, dying_before_move
+
+
+@pytest.mark.parametrize(
+    "job, sql",
+    [
+        (IncidentTracker, streams_sql.STREAMED_INCIDENTS),
+        (DistributedLoginDetector, streams_sql.DISTRIBUTED_LOGINS),
+        (RequestDeduplicator, streams_sql.DEDUPLICATED_REQUESTS),
+    ],
+    ids=["incidents", "botnet logins", "duplicates"],
+)
+def test_order_and_batch_boundaries_change_nothing_while_no_event_is_late(inbox, odd_dir, tmp_path, job, sql):
+    messages = records(DataFolder(inbox.spark, odd_dir).messages())
+    for instalment in range(3):
+        inbox.put(messages[instalment::3])
+    patient = Settings(Windowing(lateness=60 * 365 * DAY))
+    result = job(inbox.spark, str(tmp_path / "job"), patient).drain(inbox.stream(maxFilesPerTrigger="1"))
+    assert_matches_sql(result, sql, odd_dir)
 
 
 def test_incidents_join_across_an_hour_and_split_when_the_link_lapses(inbox):

@@ -39,6 +39,13 @@ def test_declared_tables_return_every_row_unchanged_after_two_runs(spark, wareho
         assert {path.match(f"dt=*/*{ending}") for path in data_files(tmp_path / table)} == {True}
 
 
+@pytest.mark.parametrize("tasks, files", [(2, 6), (8, 3)])
+def test_loading_gathers_dates_only_if_they_are_scattered(spark, warehouse, tmp_path, tasks, files):
+    logs = frame(spark, (request(number % 3 * DAY) for number in range(300)), schemas.ARCHIVED_EVENT)
+    warehouse.load(logs.repartition(tasks, "request_id"))
+    assert len(data_files(tmp_path)) == files
+
+
 def test_declaring_again_registers_new_dates_and_forgets_replaced_ones(spark, warehouse):
     warehouse.declare("growing")
     assert declared_contents(spark, "growing").count() == 0
