@@ -85,6 +85,17 @@ def test_a_trigger_that_dies_is_stored_and_published_once_after_the_restart(inbo
     assert_same_rows(parse_alerts(topic.read()), expected)
 
 
+def test_a_batch_whose_cache_is_lost_is_computed_again_without_counting_twice(inbox, topic):
+    class LosesItsExecutors(AlertDetector):
+        def _store(self, windows, write_id):
+            super()._store(windows.unpersist(blocking=True), write_id)
+
+    run = inbox.runs_of(LosesItsExecutors, alert_topic=topic)
+    run(failures(11))
+    assert tuples(run(failures(2)), "failed_logins") == [(13,)] * 6
+    assert tuples(parse_alerts(topic.read()), "failed_logins") == [(11,)] * 6 + [(13,)] * 6
+
+
 def test_the_batch_replay_gives_the_updates_that_the_detector_publishes(spark, inbox, topic, tmp_path):
     triggers = [failures(11, 5) + [request(630, "clock")], failures(2, 5) + failures(11, -500), burst(100, 25)]
     for number, events in enumerate(triggers):
