@@ -104,7 +104,7 @@ def compact_logs(logs: DataFrame, archive: Table) -> DataFrame:
     """
     before = materialize(logs.groupBy("dt").agg(F.count("*").alias("rows_before")), "archive-dates")
     identified = F.col("request_id").isNotNull()
-    archive.replace(logs.where(identified).distinct().union(logs.where(~identified)), partitions=[])
+    archive.replace(logs.where(identified).distinct().union(logs.where(~identified)), partitions=[], based_on=logs)
     after = (
         archive.read(day for (day,) in before.select("dt").collect())
         .groupBy("dt")

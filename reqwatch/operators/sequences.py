@@ -5,25 +5,24 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from reqwatch.functions.clock import MINUTE, shifted, slot, utc_date
+from reqwatch.functions.clock import MINUTE, shifted, utc_date
 from reqwatch.operators.lookups import broadcast_if_small, with_routes
 from reqwatch.sources.scratch import materialize
 
-_BLOCK_SECONDS = 5 * MINUTE
+_PAIR = ["previous_route", "route"]
 
 
 def sequence_surprise(logs: DataFrame, routes: DataFrame, max_gap_seconds: int = 30 * MINUTE) -> DataFrame:
     """Per client and day, the mean and greatest ``-ln P(route | previous route)`` of its steps."""
-    steps = materialize(route_steps(with_routes(logs, routes), max_gap_seconds), "route-steps")
-    pair = ["previous_route", "route"]
+    steps = route_steps(with_routes(logs, routes), max_gap_seconds)
     from_same_route = F.sum("seen").over(Window.partitionBy("previous_route"))
     model = (
-        steps.groupBy(*pair)
+        steps.groupBy(*_PAIR)
         .agg(F.sum("steps").alias("seen"))
-        .select(*pair, F.log(from_same_route / F.col("seen")).alias("surprise"))
+        .select(*_PAIR, F.log(from_same_route / F.col("seen")).alias("surprise"))
     )
     return (
-        steps.join(broadcast_if_small(materialize(model, "route-model")), pair)
+        steps.join(broadcast_if_small(materialize(model, "route-model")), _PAIR)
         .groupBy("client_ip", "request_day")
         .agg(
             F.sum("steps").alias("transition_count"),
@@ -36,30 +35,42 @@ def sequence_surprise(logs: DataFrame, routes: DataFrame, max_gap_seconds: int =
 def route_steps(requests: DataFrame, max_gap_seconds: int) -> DataFrame:
     """How often, per day, each client went from ``previous_route`` to ``route`` without a long pause.
 
-    A client's requests are ordered five minutes at a time. The steps between those blocks are found
-    among their first and last requests alone, so no task sorts a busy client's whole history.
+    Requests are ordered within Spark's own sort ranges, so a busy client is cut into even blocks and most
+    others stay whole. The steps from one block to the next follow from their first and last requests alone.
     """
-    in_block = Window.partitionBy("block", "client_ip").orderBy("event_timestamp", "route")
-    visits = (
-        requests.groupBy("client_ip", "event_timestamp", "route")
-        .agg(F.count("*").alias("copies"))
-        .withColumns({"block": slot("event_timestamp", _BLOCK_SECONDS), "visit": F.struct("event_timestamp", "route")})
-        .withColumns({"previous": F.lag("visit").over(in_block), "is_last": F.lead("route").over(in_block).isNull()})
-    )
-    is_first = F.col("previous").isNull()
-    at_edge = is_first | F.col("is_last")
-    edge_before = F.lag("visit").over(Window.partitionBy("client_ip").orderBy("event_timestamp", "route"))
-    edges = visits.where(at_edge).withColumn("previous", F.coalesce("previous", edge_before))
-    linked = visits.where(~at_edge).union(edges)
 
-    def step(origin: str, times: Column) -> Column:
-        return F.struct(F.col(origin).alias("previous_route"), times.cast("long").alias("steps"))
+    def follows(time: str, previous_time: str) -> Column:
+        return F.col(time) <= shifted(previous_time, max_gap_seconds)
 
-    without_pause = F.col("event_timestamp") <= shifted("previous.event_timestamp", max_gap_seconds)
-    arriving_and_repeating = F.array(step("previous.route", without_pause), step("route", F.col("copies") - 1))
-    return (
-        linked.select("client_ip", "event_timestamp", "route", F.inline(arriving_and_repeating))
-        .where(F.col("steps") > 0)
-        .groupBy("client_ip", utc_date("event_timestamp").alias("request_day"), "previous_route", "route")
-        .agg(F.sum("steps").alias("steps"))
+    order, block = ["event_timestamp", "route"], ["client_ip", "block"]
+    in_block, time = Window.partitionBy(*block).orderBy(*order), F.col("event_timestamp")
+    within_blocks = materialize(
+        # The source split breaks ties, which spreads even the copies of one request.
+        requests.select("client_ip", *order, F.spark_partition_id().alias("split"))
+        .repartitionByRange("client_ip", *order, "split")
+        .withColumn("block", F.spark_partition_id())
+        .withColumns(
+            {
+                "previous_time": F.lag(time).over(in_block),
+                "previous_route": F.lag("route").over(in_block),
+                "next_time": F.lead(time).over(in_block),
+            }
+        )
+        .withColumn("previous_route", F.when(follows("event_timestamp", "previous_time"), F.col("previous_route")))
+        .groupBy(*block, utc_date(time).alias("request_day"), *_PAIR)
+        .agg(
+            F.count("*").alias("steps"),
+            F.max(F.when(F.col("previous_time").isNull(), time)).alias("opens_at"),
+            F.max(F.when(F.col("next_time").isNull(), time)).alias("closes_at"),
+        ),
+        "route-steps",
+    )
+    # A block has one row that opens it and one, possibly the same, that closes it.
+    edges = Window.partitionBy("client_ip").orderBy("block", F.col("opens_at").isNull())
+    between_blocks = (
+        within_blocks.where(F.coalesce("opens_at", "closes_at").isNotNull())
+        .withColumns({"previous_route": F.lag("route").over(edges), "closed_at": F.lag("closes_at").over(edges)})
+        .where(follows("opens_at", "closed_at"))
+        .select("client_ip", "request_day", *_PAIR, F.lit(1).alias("steps"))
     )
+    return within_blocks.dropna(subset="previous_route").select(*between_blocks.columns).union(between_blocks)

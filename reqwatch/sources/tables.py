@@ -31,6 +31,10 @@ from reqwatch.sources.literals import no_rows
 _ESCAPED = re.compile(r"""[\x01-\x1f"#%'*/:=?\[\\\]^{\x7f]""")
 
 
+class ConcurrentWrite(RuntimeError):
+    """A table changed between being read and being rewritten."""
+
+
 @dataclass(frozen=True)
 class Layout:
     """How a table is stored.
@@ -100,13 +104,18 @@ class Table:
         write_id: str | None = None,
         *,
         rebalance: bool = True,
+        based_on: DataFrame | None = None,
     ) -> None:
-        """Replace the whole table, or else ``partitions`` and any others that ``rows`` fall into."""
+        """Replace the whole table, or else ``partitions`` and any others that ``rows`` fall into.
+
+        If ``rows`` are ``based_on`` a read of this table, the write fails rather than replace files added since.
+        """
 
         def replaces(written: list[str]) -> list[str]:
-            if partitions is None:
-                return self._entries()
-            return self._entries({*partitions, *map(_partition_value, written)})
+            entries = self._entries(None if partitions is None else {*partitions, *map(_partition_value, written)})
+            if entries and based_on is not None:
+                self._require_read(entries, based_on)
+            return entries
 
         self._write(self._arranged(rows, rebalance), write_id, replaces)
 
@@ -118,7 +127,8 @@ class Table:
     ) -> None:
         """Replace the table, or some partitions, by what ``change`` makes of their rows."""
         self.recover()
-        self.replace(change(self.read(partitions)), partitions, write_id)
+        stored = self.read(partitions)
+        self.replace(change(stored), partitions, write_id, based_on=stored)
 
     def recover(self) -> None:
         """Finish a write whose job stopped while its files were being moved in."""
@@ -135,6 +145,13 @@ class Table:
         names = {_folder_name(self.layout.partition, value) for value in partitions}
         return sorted(name for name in names if self._files.exists(f"{self.path}/{name}"))
 
+    def _require_read(self, entries: list[str], based_on: DataFrame) -> None:
+        """Rows that were read from none of these files come from elsewhere, and are meant to replace them all."""
+        read = {path.rpartition("/")[2] for path in based_on.inputFiles()}
+        present = {name for entry in entries for name in self._files.names(f"{self.path}/{entry}")}
+        if present & read and present - read:
+            raise ConcurrentWrite(f"another job has added files to {self.path}; nothing was replaced")
+
     def _stage(self, state: str, write_id: str) -> str:
         return f"{self.path}/.writes/{state}-{write_id}"
 

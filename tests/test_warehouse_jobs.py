@@ -12,6 +12,7 @@ from reqwatch.jobs import maintenance
 from reqwatch.jobs.reports import report_totals, save_reports
 from reqwatch.plans.warehouse_sql import MERGED_ALERTS, REPORT_TOTALS
 from reqwatch.sources.inputs import DataFolder
+from reqwatch.sources.tables import ConcurrentWrite
 from reqwatch.sources.warehouse import Warehouse, declared_contents
 from tests.rows import alert, failures, frame, message, request, tuples
 from tests.support import assert_matches_sql, assert_same_rows, data_files, dying_before_move
@@ -97,6 +98,16 @@ def test_compacting_in_place_merges_files_and_a_second_run_removes_nothing(spark
     assert [path.parent.name for path in data_files(tmp_path)] == ["dt=2025-01-10"] + ["dt=2025-01-11"] * 3
 
 
+def test_compaction_refuses_to_replace_requests_that_arrived_while_it_ran(spark, warehouse):
+    delivery = frame(spark, [request(0)], schemas.ARCHIVED_EVENT)
+    warehouse.logs.append(delivery)
+    being_compacted = warehouse.logs.read()
+    Warehouse(spark, warehouse.root).logs.append(delivery)
+    with pytest.raises(ConcurrentWrite):
+        maintenance.compact_logs(being_compacted, warehouse.logs)
+    assert warehouse.logs.read().count() == 2
+
+
 def test_replaying_dead_letters_twice_stores_each_once(warehouse, odd):
     for _ in range(2):
         outcomes = maintenance.replay_dead_letters(odd.dead_letters(), warehouse.logs, warehouse.dead_letters)
