@@ -1,13 +1,16 @@
 """What keeps the jobs cheap on a large archive: pruned scans, checked broadcasts and no hot groups."""
 
 import re
+import subprocess
+import sys
 from datetime import date
 
 import pytest
+from pyspark import cloudpickle
 from pyspark.sql import functions as F
 
 from reqwatch.functions.clock import DAY
-from reqwatch.operators import evidence, forensics, lookups
+from reqwatch.operators import clipping, evidence, forensics, forest, lookups
 from reqwatch.operators.parsing import valid_events
 from reqwatch.operators.windows import window_metrics, window_metrics_between
 from reqwatch.plans import forensics_sql, hunting_sql
@@ -53,6 +56,12 @@ def test_filters_on_parsed_fields_do_not_parse_again(spark, odd_dir):
     assert physical_plan(filtered).count("from_json") == physical_plan(events).count("from_json") == 2
 
 
+def test_code_that_runs_in_tasks_loads_without_the_package(tmp_path):
+    shipped = cloudpickle.dumps([forest._grow_tree, forest._LeafIndex, clipping._clip_histories])
+    executor = "import pickle, sys; pickle.load(sys.stdin.buffer); assert 'reqwatch' not in sys.modules"
+    subprocess.run([sys.executable, "-c", executor], input=shipped, cwd=tmp_path, check=True)
+
+
 def test_few_rows_of_long_text_are_not_small(spark):
     assert lookups.is_small(spark.range(1000).select(F.repeat(F.lit("x"), 100)))
     assert not lookups.is_small(spark.range(1000).select(F.repeat(F.lit("x"), 100_000).alias("path")))

@@ -175,3 +175,5 @@ def test_a_running_detector_learns_the_new_normal_and_keeps_its_windows(spark, i
         assert probe_verdicts() == {(2, "NONE", models.latest_version())}
     finally:
         query.stop()
+    published = parse_alerts(job.alert_topic.read()).where("client_ip = 'probe'")
+    assert tuples(published, "total_requests", "attack_type") == [(1, "ML_ANOMALY")] * 6
