@@ -42,7 +42,7 @@ NODE = schemas.struct_of(
     sample_count=schemas.INT,
 )
 
-# The largest model that is broadcast: some 70 MB once indexed, and five times what the defaults can grow.
+# The largest model that is broadcast: 65 to 90 MB once indexed, and five times what the defaults can grow.
 MAX_NODES = 256_000
 
 # The score of every window when there was too little normal traffic to learn from.
