@@ -27,13 +27,14 @@ def _shared_root(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
-def materialize(rows: DataFrame, purpose: str) -> DataFrame:
+def materialize(rows: DataFrame, purpose: str, **options: str) -> DataFrame:
     """Compute ``rows`` once, into a table that lasts until the application ends.
 
-    Unlike a cache, the table survives lost executors, and it tells the planner its real size.
+    Unlike a cache, the table survives lost executors, and it tells the planner its real size. ``options`` go
+    to the Parquet writer.
     """
     spark = rows.sparkSession
     folder = scratch_folder(spark, purpose)
-    rows.write.parquet(folder)
+    rows.write.options(**options).parquet(folder)
     Files(spark, folder).remove_on_exit(folder)
     return spark.read.schema(rows.schema).parquet(folder)
