@@ -116,11 +116,10 @@ def _lowest_reachable(rows: DataFrame, value: Column, max_distance: int) -> Data
     links = near_links(materialize(pivot_table(distinct), "pivot-table"), max_distance)
     components = connected_components(links).withColumnRenamed("node", "fingerprint")
     linked = materialize(distinct.join(components, "fingerprint"), "linked-fingerprints")
-    lowest = linked.groupBy("component").agg(F.min("own").alias("lowest"))
-    resolved = linked.join(lowest, "component").select("fingerprint", "lowest")
-    return distinct.join(resolved, "fingerprint", "left").select(
-        "fingerprint", "own", F.coalesce("lowest", "own").alias("lowest")
-    )
+    # Spark splits a join on a huge group only if both sides come straight from a shuffle, so each side is stored.
+    lowest = materialize(linked.groupBy("component").agg(F.min("own").alias("lowest")), "group-minima")
+    resolved = distinct.join(linked.join(lowest, "component").select("fingerprint", "lowest"), "fingerprint", "left")
+    return materialize(resolved.withColumn("lowest", F.coalesce("lowest", "own")), "groups")
 
 
 def _vote(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

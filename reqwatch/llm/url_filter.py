@@ -75,7 +75,7 @@ def judge_urls(
     classifier = train_classifier(tokens, materialize(labels, "url-labels"))
 
     weighted = tokens.join(broadcast_if_small(classifier.weights), ["field", "word"])
-    evidence = weighted.groupBy("url_key").agg(F.sum("weight").alias("evidence"))
+    evidence = materialize(weighted.groupBy("url_key").agg(F.sum("weight").alias("evidence")), "url-evidence")
     log_odds = classifier.prior + or_zero(F.col("evidence"))
     return (
         urls.join(evidence, "url_key", "left")
