@@ -11,6 +11,8 @@ _INTEGER, _OCTETS, _OBJECT_ID, _SEQUENCE = 0x02, 0x04, 0x06, 0x30
 # The DER bytes that begin the identifiers of password-based encryption, 1.2.840.113549.1.5 and .1.12.
 _PASSWORD_SCHEMES = (bytes.fromhex("2a864886f70d0105"), bytes.fromhex("2a864886f70d010c"))
 _OPENSSH_MAGIC = b"openssh-key-v1\0"
+# Far beyond any real key: one of 16,384 bits takes 9 kB.
+_KEY_BYTES = 2**16
 
 
 def decode_base64(text: str) -> bytes:
@@ -22,6 +24,11 @@ def decode_base64(text: str) -> bytes:
         return b""
 
 
+def longest_possible_key(head: bytes) -> int:
+    """How many bytes are worth decoding after these first ones; 0 if no key begins like that."""
+    return _KEY_BYTES if head.startswith((_OPENSSH_MAGIC, bytes([_SEQUENCE]))) else 0
+
+
 def private_key(data: bytes) -> tuple[str, int] | None:
     """The kind of the key with which ``data`` begins, and its length, if all its nested lengths add up."""
     try:

@@ -6,7 +6,9 @@ only if they parse as a private key or a signed token. Hashes, images and certif
 
 from __future__ import annotations
 
+import math
 import re
+from bisect import bisect_left
 from collections.abc import Callable, Iterator
 from itertools import accumulate
 
@@ -14,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reqwatch.llm.key_formats import decode_base64, is_signed_token, private_key
+from reqwatch.llm.key_formats import decode_base64, is_signed_token, longest_possible_key, private_key
 from reqwatch.llm.text import or_empty
 
 BASE_KINDS = ("assign", "access", "hex")
@@ -36,6 +38,8 @@ _ENCODED_LINES = re.compile(rf"{_ENCODED}{{40,}}+(?:{_BREAK}{_ENCODED}{{40,}}+)*
 _LINE = re.compile(rf"(?:{_BREAK})?({_ENCODED}+)")
 _TOKEN = re.compile(r"(e(?<![\w-]e)[wy][\w-]{8,}+)\.[\w-]*+\.([\w-]++)", re.ASCII)
 _HEX = re.compile(r"(?:[0-9A-Fa-f]{2})*+")
+_PADDING = re.compile("={0,2}")
+_HEAD_CHARACTERS = 32
 
 _SPANS = pa.list_(pa.struct({"kind": pa.string(), "start": pa.int64(), "end": pa.int64()}))
 
@@ -85,31 +89,50 @@ def _confirmed(text: str) -> Iterator[Span]:
     for token in _TOKEN.finditer(text):
         if is_signed_token(*token.groups()):
             yield "signed_token", *token.span()
-    for block in _ENCODED_LINES.finditer(text):
-        # The letter of an escaped line break, or a prefix that announces hex, is not part of the first line.
-        prefix = 1 if text.endswith("\\n", 0, block.start() + 1) else 2 if block[0].startswith("0x") else 0
-        lines = list(_LINE.finditer(text, block.start() + prefix, block.end()))
-        keys = [*_keys(text, lines, _from_base64, 6), *_keys(text, lines, _from_hex, 4)]
+    for found in _ENCODED_LINES.finditer(text):
+        block = _Block(found)
+        keys = [*block.keys(_from_base64, bits=6), *block.keys(_from_hex, bits=4)]
         yield from keys
         # Configuration files often wrap a whole key file in base64 once more.
-        if not keys and (inner := decode_base64("".join(line[1] for line in lines if len(line[1]) >= 40))):
-            if inner.isascii() and (wrapped := next(_confirmed(inner.decode()), None)):
-                yield f"wrapped_{wrapped[0]}", lines[0].start(1), block.end()
+        if not keys and (wrapped := next(_confirmed(_from_base64(block.characters).decode("latin-1")), None)):
+            yield f"wrapped_{wrapped[0]}", *block.span(0, block.line_end(wrapped[2] * 8 // 6))
+
+
+class _Block:
+    """Consecutive lines of encoded ``characters``, without their line breaks."""
+
+    def __init__(self, found: re.Match):
+        self._text = found.string
+        # The letter of an escaped line break, or a prefix that announces hex, is not part of the first line.
+        prefix = 1 if self._text.endswith("\\n", 0, found.start() + 1) else 2 if found[0].startswith("0x") else 0
+        self._lines = list(_LINE.finditer(self._text, found.start() + prefix, found.end()))
+        self._line_starts = [0, *accumulate(len(line[1]) for line in self._lines)]
+        self.characters = "".join(line[1] for line in self._lines)
+
+    def keys(self, decode: Callable[[str], bytes], bits: int) -> Iterator[Span]:
+        """The keys that begin with a line, in an encoding of so many ``bits`` a character. Each says where it ends."""
+        for start in self._line_starts[:-1]:
+            reach = longest_possible_key(decode(self.characters[start : start + _HEAD_CHARACTERS]))
+            if reach and (key := private_key(decode(self.characters[start : start + math.ceil(reach * 8 / bits)]))):
+                kind, length = key
+                yield kind, *self.span(start, start + math.ceil(length * 8 / bits))
+
+    def line_end(self, place: int) -> int:
+        return self._line_starts[self._line_before(place) + 1]
 
+    def span(self, start: int, stop: int) -> tuple[int, int]:
+        """Where the characters from a line's ``start`` to ``stop`` stand in the text, with their padding."""
+        last = self._line_before(stop)
+        end = min(self._lines[last].start(1) + stop - self._line_starts[last], self._lines[last].end())
+        return self._lines[self._line_before(start + 1)].start(1), _PADDING.match(self._text, end).end()
 
-def _keys(text: str, lines: list[re.Match], decode: Callable[[str], bytes], bits: int) -> Iterator[Span]:
-    """The key with which the ``lines`` begin, in an encoding of so many ``bits`` a character. It says where it ends."""
-    if key := private_key(decode("".join(line[1] for line in lines))):
-        kind, length = key
-        characters = -(-length * 8 // bits)
-        totals = accumulate(len(line[1]) for line in lines)
-        end = next(line.end() - (total - characters) for line, total in zip(lines, totals) if total >= characters)
-        padding = text[end : end + 2]
-        yield kind, lines[0].start(1), end + len(padding) - len(padding.lstrip("="))
+    def _line_before(self, place: int) -> int:
+        return bisect_left(self._line_starts, place, hi=len(self._lines)) - 1
 
 
 def _from_base64(characters: str) -> bytes:
-    return decode_base64(characters + "A" * (-len(characters) % 4))
+    """A single character beyond a group of four holds no byte, and is left out."""
+    return decode_base64(characters[:-1] if len(characters) % 4 == 1 else characters)
 
 
 def _from_hex(characters: str) -> bytes:
