@@ -11,7 +11,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reqwatch.llm.text import let, or_empty
+from reqwatch.llm.text import or_empty
 from reqwatch.operators.lookups import broadcast_if_small
 from reqwatch.operators.running import EVEN_BLOCKS, in_even_blocks, with_preceding
 from reqwatch.sources.scratch import materialize
@@ -85,7 +85,7 @@ def expand_replies(turns: DataFrame, template: Template = Template(), part_turns
         "replies_before",
         "examples",
         F.transform("turns", lambda turn: template.render(turn["role"], turn["text"])).alias("rendered"),
-        F.array_compact(F.transform("turns", lambda turn, place: F.when(turn["is_reply"] == 1, place))).alias("replies"),
+        F.array_compact(F.transform("turns.is_reply", lambda flag, place: F.when(flag == 1, place))).alias("replies"),
     )
     example = F.explode(F.sequence("replies_before", F.col("examples") - 1))
     reply = F.get("replies", (F.col("example") - F.col("replies_before")).cast("int"))
@@ -124,7 +124,7 @@ def _parts(turns: DataFrame, template: Template, part_turns: int) -> DataFrame:
     in_order = F.sort_array(F.collect_list(F.struct(*_TURN_ORDER, "is_reply"))).alias("turns")
 
     # Every reply but a final one ends an example, and so does the conversation.
-    examples = let(F.col("turns.is_reply"), lambda flags: F.size(F.array_remove(flags, 0)) - F.element_at(flags, -1) + 1)
+    examples = F.size(F.array_remove("turns.is_reply", 0)) - F.element_at("turns.is_reply", -1) + 1
     zero = F.lit(0).cast("long")
     whole = rows.join(lookup, "conversation", "anti").groupBy("conversation").agg(in_order)
     whole = whole.withColumns({"part": zero, "replies_before": zero, "examples": examples})

@@ -77,7 +77,7 @@ def pack_documents(docs: DataFrame, tokenizer_path: str | None = None, packing:
 
 
 def assemble_sequences(pieces: DataFrame) -> DataFrame:
-    """What a trainer reads: each ``sequence_id`` with its ``ids``, and the ``doc_ids`` and ``lengths`` of its pieces."""
+    """What a trainer reads: each ``sequence_id`` with its ``ids``, and its pieces' ``doc_ids`` and ``lengths``."""
     in_order = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "length", "ids")))
     return (
         pieces.groupBy("sequence_id")
@@ -92,7 +92,7 @@ def assemble_sequences(pieces: DataFrame) -> DataFrame:
 
 
 def merge_bins(bins: DataFrame, packing: Packing) -> DataFrame:
-    """For each bin ``(sequence_id, fill)``: the ``merged_id`` of the bin that it ends up in, and its ``shift`` there."""
+    """For each bin ``(sequence_id, fill)``: the ``merged_id`` of the bin it ends up in, and its ``shift`` there."""
     groups = max(1, math.ceil(bins.count() / packing.group_items))
     items = bins.withColumn("group", F.pmod(F.xxhash64("sequence_id"), F.lit(groups)))
     rounds = [_merge_round(items, packing)]

@@ -22,7 +22,7 @@ _ODD = 0x9E3779B97F4A7C15
 
 
 def cut_segments(content: np.ndarray, length: int, anchor_bytes: int) -> Iterator[np.ndarray]:
-    """The segments of a text, in arrays with the rows: start, size, hash of the anchor, and its place in the segment."""
+    """The segments of a text, in arrays with the rows: start, size, the anchor's hash, its place in the segment."""
     reach = length - anchor_bytes + 1
     place_mask = np.uint64(2 ** (_SLAB_WINDOWS + length).bit_length() - 1)
     for base in range(0, len(content) - length + 1, _SLAB_WINDOWS):
@@ -76,7 +76,7 @@ def repeated_spans(
     suffixes, owners = suffixes[rows], owners[rows]
     is_repeated = np.zeros(sizes.sum(), bool)
     for lead in range(_SYMBOL_BYTES):
-        # Windows that begin ``lead`` bytes before a suffix are equal if those bytes are and the suffixes share the rest.
+        # Windows that begin ``lead`` bytes before suffixes are equal if those bytes are, and the rest is shared.
         windows = suffixes * _SYMBOL_BYTES - lead
         valid = np.flatnonzero((first_windows[owners] <= windows) & (windows <= last_windows[owners]))
         intervals = np.cumsum(shared_bytes < length - lead)[rows[valid]]

@@ -63,7 +63,7 @@ def remove_repeats(docs: DataFrame, length: int = 200, anchor_segments: int = 20
 
 
 def _find_repeats(texts: DataFrame, search: _Search) -> DataFrame:
-    """Distinct spans ``(text_id, start, end)``, which may overlap, that cover just the repeated windows of ``texts``."""
+    """Distinct spans ``(text_id, start, end)``, which may overlap, covering just the repeated windows of ``texts``."""
     cuts = _stored(texts.mapInArrow(partial(_cut, search), _CUTS), "cuts")
     sightings = F.sum(F.col("copies") + (F.col("anchor_place") == RECURRING).cast("long"))
     shared = cuts.groupBy("anchor").agg(sightings.alias("sightings")).where(F.col("sightings") > 1)
@@ -80,8 +80,8 @@ def _find_repeats(texts: DataFrame, search: _Search) -> DataFrame:
     distinct = occurrences.groupBy("anchor", "anchor_place", "content").agg(F.sum("copies").alias("copies"))
     segments = _stored(distinct.withColumn("text_id", _digest(F.col("content"))), "segments")
     in_segments = _stored(_sort_segments(segments, search), "repeats").toDF("segment_id", "from", "to")
-    start, end = F.col("start") + F.col("from"), F.col("start") + F.col("to")
-    return occurrences.join(in_segments, "segment_id").select("text_id", start.alias("start"), end.alias("end")).distinct()
+    span = (F.col("start") + F.col("from")).alias("start"), (F.col("start") + F.col("to")).alias("end")
+    return occurrences.join(in_segments, "segment_id").select("text_id", *span).distinct()
 
 
 def _sort_segments(segments: DataFrame, search: _Search) -> DataFrame:
@@ -92,7 +92,8 @@ def _sort_segments(segments: DataFrame, search: _Search) -> DataFrame:
     """
     in_crowds = None
     if search.anchor_bytes < search.length:
-        crowded = materialize(segments.groupBy("anchor").count().where(F.col("count") > search.anchor_segments), "crowds")
+        sizes = segments.groupBy("anchor").count()
+        crowded = materialize(sizes.where(F.col("count") > search.anchor_segments), "crowded-anchors")
         if not crowded.isEmpty():
             finer = replace(search, anchor_bytes=search.length - (search.length - search.anchor_bytes) // 8)
             crowds = segments.join(crowded, "anchor", "semi").select("text_id", "content", "copies")

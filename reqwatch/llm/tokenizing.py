@@ -83,13 +83,14 @@ class Encoder:
 
 
 def _is_plain_byte_level(definition: dict) -> bool:
-    splitter = definition["pre_tokenizer"] or {}
+    splitter, added = definition["pre_tokenizer"] or {}, definition["added_tokens"]
     return (
         definition["normalizer"] is None
         and splitter.get("type") == "ByteLevel"
         and splitter.get("use_regex", True)
         and not splitter["add_prefix_space"]
-        and all(not token["rstrip"] and set(token["content"]).isdisjoint(_BREAKS) for token in definition["added_tokens"])
+        and not any(token["rstrip"] or set(token["content"]) & set(_BREAKS) for token in added)
+        and not any(token["content"].isalpha() for token in added)
     )
 
 

@@ -59,7 +59,7 @@ def judge_urls(
     """For each row of ``pages``: ``page_id``, ``host``, ``path``, ``rule``, ``verdict`` and ``block_log_odds``.
 
     The longest fitting rule decides, of equal ones that which blocks; without one the classifier does. It is trained on
-    ``labelled`` (``url``, ``blocked``), or else on the pages and the ``seed_words``. ``word_counts`` guide segmentation.
+    ``labelled`` (``url``, ``blocked``), or else on the pages and ``seed_words``. ``word_counts`` guide segmentation.
 
     A null url, or one without ``://``, has an empty host and path and gets the prior's verdict. Repeated rows are each
     judged, but count once in training. Further columns are ignored, and an empty table gives no rows.

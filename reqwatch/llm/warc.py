@@ -43,7 +43,7 @@ _RECORD = pa.schema(
 def write_archives(
     pages: DataFrame, folder: str, revisit_bytes: int = 100, archive_bytes: int = 2**30, level: int = 4
 ) -> DataFrame:
-    """Write a record for each row of ``pages`` into the new or empty ``folder``; return ``path``, ``records``, ``bytes``.
+    """Write a record per row of ``pages`` into an empty ``folder``; list each file's ``path``, ``records``, ``bytes``.
 
     The payload is the ``html`` in UTF-8, empty if null. Of equal payloads of at least ``revisit_bytes``, that with the
     smallest ``page_id`` (null last, then by url) is stored as a response, and the others revisit it. Repeated rows give

@@ -57,7 +57,8 @@ def test_each_reply_is_trained_once_after_all_turns_before_it(spark, part_turns)
     roles = ["system", "user", "assistant", "assistant", "user", "assistant", "user"]
     rows = conversation(1, roles, "abcdefg") + conversation(2, roles[1:3], "xy") + conversation(3, roles[:4], "pqrs")
     examples = defaultdict(lambda: ["", ""])
-    for conv_id, number, _, _, text, start, end in tuples(expand_replies(frame(spark, rows, TURN), Template(), part_turns)):
+    expanded = expand_replies(frame(spark, rows, TURN), part_turns=part_turns)
+    for conv_id, number, _, _, text, start, end in tuples(expanded):
         assert text.count("</s>") <= part_turns
         examples[conv_id, number][0] += text
         examples[conv_id, number][1] += "" if start is None else text[start:end]
@@ -75,7 +76,8 @@ def test_each_reply_is_trained_once_after_all_turns_before_it(spark, part_turns)
 def test_escaped_text_holds_no_control_string_and_is_restored(spark, template):
     texts = spark.createDataFrame([(hostile(seed),) for seed in range(3000)], "text string")
     escaped = template.escape(F.col("text"))
-    for text, hidden, restored in tuples(texts.select("text", escaped.alias("a"), template.unescape(escaped).alias("b"))):
+    forms = texts.withColumns({"hidden": escaped, "restored": template.unescape(escaped)})
+    for text, hidden, restored in tuples(forms):
         assert restored == text
         assert not [control for control in template.controls if control in hidden]
 

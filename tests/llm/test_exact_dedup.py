@@ -38,5 +38,5 @@ def test_the_split_changes_no_result(spark, support):
 def test_just_the_digests_above_the_support_are_broadcast(spark):
     number = F.col("id")
     digest = F.when(number % 3 == 0, "third").when(number % 60 == 1, "above").when(number % 120 == 2, "below")
-    rows = spark.range(60_000).select(digest.otherwise(number.cast("string")).alias("text_sha256"), number.alias("rank"))
+    rows = spark.range(60_000).select(digest.otherwise(number.cast("string")), number).toDF("text_sha256", "rank")
     assert tuples(heavy_groups(rows, 0.01)) == [("above", 1000, 1), ("third", 20_000, 0)]

@@ -52,9 +52,10 @@ def test_the_transform_equals_sorting_all_suffixes(tmp_path, block_rows):
         ordered = sorted((own[at:], number, at) for number, own in enumerate(strings) for at in range(len(own) + 1))
         suffixes = [suffix for suffix, _, _ in ordered]
         before = [strings[number][at - 1] if at else text.max(initial=0) + 1 for _, number, at in ordered]
+        shared = [len(commonprefix(pair)) for pair in zip([[], *suffixes], suffixes)]
         transform = build_transform(text, bounds, str(tmp_path), block_rows)
         assert transform.symbols.tolist() == before
-        assert transform.common_prefixes.tolist() == [len(commonprefix(pair)) for pair in zip([[], *suffixes], suffixes)]
+        assert transform.common_prefixes.tolist() == shared
         assert transform.suffix_array(bounds).tolist() == [bounds[number] + at for _, number, at in ordered]
     assert not list(tmp_path.iterdir())
 

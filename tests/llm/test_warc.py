@@ -88,6 +88,7 @@ def test_older_records_with_folded_headers_and_base32_digests():
 def test_damage_fails_a_job_unless_it_may_be_skipped(spark, tmp_path):
     (tmp_path / "cut.warc.gz").write_bytes(GOOD + GOOD[:-1])
     archives = warc.find_archives(spark, str(tmp_path))
-    assert [bool(error) for (error,) in tuples(warc.read_archives(archives, skip_damage=True), "error")] == [False, True]
+    errors = tuples(warc.read_archives(archives, skip_damage=True), "error")
+    assert errors == [(None,), ("broken or truncated gzip member",)]
     with pytest.raises(Exception, match=f"at byte {len(GOOD)}"):
         warc.read_archives(archives).collect()
