@@ -22,6 +22,8 @@ _STRICT_JSON = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
     "columnNameOfCorruptRecord": FLAW,
+    # JSON has no such limits, and a message's size bounds the work anyway.
+    **dict.fromkeys(["maxNestingDepth", "maxNumLen", "maxStringLen"], str(2**31 - 1)),
 }
 
 _DATE = r"(?!0000)\d{4}-\d\d-\d\d"

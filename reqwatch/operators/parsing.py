@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField, VariantType
+from pyspark.sql.types import StructField
 
 from reqwatch import schemas
 from reqwatch.functions.payloads import FLAW, decode_json, iso_instant
@@ -16,10 +16,14 @@ MISSING_CLIENT_IP = "MISSING_CLIENT_IP"
 MISSING_ENDPOINT = "MISSING_ENDPOINT"
 BAD_TIMESTAMP = "BAD_TIMESTAMP"
 
-# The numeric fields under a type that every JSON value fits.
-_UNTYPED_NUMBERS = schemas.struct_of(
-    **{field.name: VariantType() for field in schemas.REQUEST if field.dataType != schemas.STRING}
-)
+_NUMBER_FIELDS = [field.name for field in schemas.LOG_PAYLOAD if field.dataType != schemas.STRING]
+_TEXT_FIELDS = [name for name in schemas.LOG_PAYLOAD.names if name not in _NUMBER_FIELDS]
+_ALL_AS_TEXT = schemas.struct_of(**dict.fromkeys(schemas.LOG_PAYLOAD.names, schemas.STRING))
+
+_VALUE_END = r"\s*+[,}]"
+_NUMBER = r"-?(?:0|[1-9]\d*+)(?:\.\d++)?(?:[eE][+-]?\d++)?"
+# The numbers that Spark would spell differently when it reads them as text.
+_RESPELLED_NUMBER = r'"\s*+:\s*+(?:-0|-?\d++[.eE])'
 
 
 def parse_messages(messages: DataFrame) -> DataFrame:
@@ -30,16 +34,18 @@ def parse_messages(messages: DataFrame) -> DataFrame:
 def parse_payloads(rows: DataFrame) -> DataFrame:
     """Add the request that ``raw_payload`` describes, and ``error_reason``: null if it is usable.
 
-    Spark flags broken JSON and a wrongly typed number alike. Only the few flagged payloads are read a
-    second time, with untyped numbers, to tell the two apart.
+    Spark flags broken JSON and a wrongly typed number alike, and respells fractions in text fields. Only the
+    few payloads that this can concern are read a second time, in a form that avoids both.
     """
-    text, typed, untyped = F.col("raw_payload"), F.col("_typed"), F.col("_untyped")
-    well_formed = typed.isNotNull() & untyped[FLAW].isNull()
+    text, typed, careful = F.col("raw_payload"), F.col("_typed"), F.col("_careful")
+    well_formed = typed.isNotNull() & careful[FLAW].isNull()
+    needs_care = typed[FLAW].isNotNull() | text.rlike(_RESPELLED_NUMBER)
 
     def value(field: StructField) -> Column:
-        if field.name not in _UNTYPED_NUMBERS.names:
-            return typed[field.name]
-        return F.when(untyped.isNull(), typed[field.name]).otherwise(_integer(untyped[field.name], field))
+        first, second = typed[field.name], careful[field.name]
+        if field.name in _NUMBER_FIELDS:
+            return F.when(careful.isNull(), first).otherwise(second.try_cast(field.dataType))
+        return F.when(second.rlike(r"\A-?\d"), second).otherwise(first)
 
     request = F.struct(
         *(F.when(well_formed, value(field)).alias(field.name) for field in schemas.REQUEST),
@@ -55,16 +61,28 @@ def parse_payloads(rows: DataFrame) -> DataFrame:
     )
     return (
         rows.withColumn("_typed", decode_json(text, schemas.LOG_PAYLOAD))
-        .withColumn("_untyped", F.when(typed[FLAW].isNotNull(), decode_json(text, _UNTYPED_NUMBERS)))
+        .withColumn("_careful", F.when(needs_care, decode_json(_without_type_flaws(text), _ALL_AS_TEXT)))
         # Filters stop at a generator. Pushed through a plain projection, each would parse the text anew.
         .select(*rows.columns, F.inline(F.array(request)))
         .select(*rows.columns, *schemas.EVENT.names, reason.alias("error_reason"))
     )
 
 
-def _integer(untyped: Column, field: StructField) -> Column:
-    """A JSON integer that fits the field; null for quoted, fractional and oversized numbers."""
-    return F.when(F.schema_of_variant(untyped) == "BIGINT", untyped.try_cast(field.dataType))
+def _without_type_flaws(text: Column) -> Column:
+    """JSON that is well formed just if ``text`` is, and whose fields can be read as text without loss.
+
+    A number field that holds no integer becomes null, and its value an unknown field. A number in a text field is
+    put in quotes.
+    """
+    mistyped = rf"({_member(_NUMBER_FIELDS)})(?!-?\d{{1,19}}+{_VALUE_END})"
+    unquoted = rf"({_member(_TEXT_FIELDS)})({_NUMBER})(?={_VALUE_END})"
+    return F.regexp_replace(F.regexp_replace(text, mistyped, '$1null,"":'), unquoted, '$1"$2"')
+
+
+def _member(names: list[str]) -> str:
+    """A pattern for the start of an object's member with one of ``names``, whose letters may be escaped."""
+    spellings = ("".join(rf"(?:{letter}|\\u(?i:{ord(letter):04x}))" for letter in name) for name in names)
+    return rf'[{{,]\s*+"(?:{"|".join(spellings)})"\s*+:\s*+'
 
 
 def is_valid() -> Column:
@@ -87,7 +105,11 @@ def dead_letters(parsed: DataFrame) -> DataFrame:
     )
 
 
-def parse_alerts(messages: DataFrame) -> DataFrame:
-    """The alerts in messages of the alert topic. A message that names no window and client holds none."""
+def parse_alerts(messages: DataFrame, heartbeats: bool = False) -> DataFrame:
+    """The alerts in messages of the alert topic. A message that names no window and client holds none.
+
+    ``heartbeats`` also lets through the messages with only a ``window_start``, which tell how far the detector is.
+    """
     alert = F.from_json(F.col("payload").cast("string"), schemas.ALERT, {"timeZone": "UTC"})
-    return messages.select(F.inline(F.array(alert))).dropna(subset=schemas.CLIENT_WINDOW.names)
+    required = ["window_start"] if heartbeats else schemas.CLIENT_WINDOW.names
+    return messages.select(F.inline(F.array(alert))).dropna(subset=required)

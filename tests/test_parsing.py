@@ -12,6 +12,7 @@ from tests.rows import at, frame, message, payload, records, request, tuples
 EVENT = request(90.25)
 GOOD = payload(EVENT)
 FIELDS = {name: EVENT[name] for name in schemas.EVENT.names}
+DEEP = "[" * 20_000 + "]" * 20_000
 
 
 def extended(members: str) -> str:
@@ -47,6 +48,19 @@ USABLE = {
         payload(EVENT, client_ip=7, endpoint=False, country=[1]),
         {"client_ip": "7", "endpoint": "false", "country": "[1]"},
     ),
+    "repeated names in a mistyped number": (extended('"status_code":{"a":1,"a":2}'), {"status_code": None}),
+    "a thousand digits": (extended(f'"bytes_sent": {"9" * 1001}'), {"bytes_sent": None}),
+    "deep unknown field": (extended(f'"extra": {DEEP}'), {}),
+    "deep mistyped number": (extended(f'"status_code": {DEEP}'), {"status_code": None}),
+    "escaped name": (extended(r'"status\u005Fcode" : "401"'), {"status_code": None}),
+    "numbers as text keep their spelling": (
+        extended('"request_id": 12345678901234567890.123, "endpoint":1.50 , "country": 1e2, "client_ip": -0'),
+        {"request_id": "12345678901234567890.123", "endpoint": "1.50", "country": "1e2", "client_ip": "-0"},
+    ),
+    "members quoted in a text": (
+        payload(EVENT, user_agent=',"status_code":1.0,', bytes_sent=0.5),
+        {"user_agent": ',"status_code":1.0,', "bytes_sent": None},
+    ),
     "last name counts": (extended('"client_ip": "b", "status_code": 401'), {"client_ip": "b", "status_code": 401}),
     "last name counts when mistyped": (extended('"status_code": "401"'), {"status_code": None}),
     "last name counts when null": (extended('"country": null'), {"country": None}),
