@@ -8,17 +8,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reqwatch import schemas
-from reqwatch.functions.numbers import Z_DECIMALS, deviation, is_outlier, z_score
+from reqwatch.functions.numbers import Z_DECIMALS
 from reqwatch.operators.baselines import row_per_feature
 from reqwatch.session import ship_with_tasks
 from reqwatch.settings import DEFAULTS, BaselineSettings
-from reqwatch.sources.scratch import materialize
 
 ship_with_tasks(__name__)
 
-# The longest history that is clipped as one array: 70 days without a quiet minute, under a megabyte.
-ARRAY_SAMPLES = 100_000
-
 _SERIES = ["client_ip", "feature"]
 _CLIPPED = schemas.struct_of(
     kept_samples=schemas.LONG,
@@ -29,88 +25,50 @@ _CLIPPED = schemas.struct_of(
 )
 
 
-def clipped_baselines(
-    samples: DataFrame, settings: BaselineSettings = DEFAULTS.baseline, array_samples: int = ARRAY_SAMPLES
-) -> DataFrame:
+def clipped_baselines(samples: DataFrame, settings: BaselineSettings = DEFAULTS.baseline) -> DataFrame:
     """Per client and feature, drop all outliers at once, again and again, until none is left.
 
-    That can take dozens of passes, so histories of up to ``array_samples`` make them inside a task.
-    Longer ones stay distributed and take one Spark job per pass. Both ways give the same result.
+    That can take dozens of passes. So Spark reduces each series to a count per distinct value, and the passes
+    run over that histogram inside a task.
     """
-    samples = materialize(samples, "samples")
-    long_lived = samples.groupBy("client_ip").count().where(F.col("count") > array_samples)
-    if long_lived.isEmpty():
-        return _clip_as_arrays(samples, settings.z_limit)
-    return _clip_as_arrays(samples.join(long_lived, "client_ip", "anti"), settings.z_limit).unionByName(
-        _clip_as_tables(samples.join(long_lived, "client_ip", "semi"), settings.z_limit)
-    )
+    z_limit = settings.z_limit
 
-
-def _clip_as_arrays(samples: DataFrame, z_limit: float) -> DataFrame:
-    def clip(histories: pa.Array) -> pa.Array:
-        return _clip_histories(histories, z_limit)
+    def clip(histograms: pa.Array) -> pa.Array:
+        return _clip_histograms(histograms, z_limit)
 
     return (
-        samples.groupBy("client_ip")
-        .agg(*(F.sort_array(F.collect_list(name)).alias(name) for name in schemas.FEATURES))
-        .select("client_ip", row_per_feature(history=F.col))
-        .select(*_SERIES, F.arrow_udf(clip, _CLIPPED)("history").alias("clipped"))
+        samples.select("client_ip", row_per_feature(value=F.col))
+        .groupBy(*_SERIES, "value")
+        .count()
+        .groupBy(*_SERIES)
+        .agg(F.sort_array(F.collect_list(F.struct("value", "count"))).alias("histogram"))
+        .select(*_SERIES, F.arrow_udf(clip, _CLIPPED)("histogram").alias("clipped"))
         .select(*_SERIES, "clipped.*")
     )
 
 
-def _clip_histories(histories: pa.ListArray, z_limit: float) -> pa.StructArray:
-    """Clip a batch of sorted histories side by side; one leaves the loop once it has no outlier."""
-    lengths = histories.value_lengths().to_numpy().astype(np.int64)
-    values = histories.flatten().to_numpy().astype(float)
-    kept, passes = lengths.copy(), np.zeros(len(lengths), np.int32)
-    mean, stddev = np.zeros(len(lengths)), np.zeros(len(lengths))
-    active = np.arange(len(lengths))
+def _clip_histograms(histograms: pa.ListArray, z_limit: float) -> pa.StructArray:
+    """Clip a batch of sorted histograms side by side; one leaves the loop once it has no outlier."""
+    sizes = histograms.value_lengths().to_numpy().astype(np.int64)
+    values, counts = (field.to_numpy() for field in histograms.flatten().flatten())
+    values = values.astype(float)
+    kept, removed, passes = np.zeros((3, len(sizes)), np.int64)
+    mean, stddev = np.zeros((2, len(sizes)))
+    active = np.arange(len(sizes))
     while len(active):
-        sizes = kept[active]
         starts = np.cumsum(sizes) - sizes
-        mean[active] = np.add.reduceat(values, starts) / sizes
+        kept[active] = np.add.reduceat(counts, starts)
+        mean[active] = np.add.reduceat(values * counts, starts) / kept[active]
         offsets = values - np.repeat(mean[active], sizes)
         varies = values[starts] < values[starts + sizes - 1]
-        stddev[active] = varies * np.sqrt(np.add.reduceat(offsets**2, starts) / np.maximum(sizes - 1, 1))
-        scale = np.repeat(np.where(varies, stddev[active], np.inf), sizes)
-        outlier = np.round(np.abs(offsets) / scale, Z_DECIMALS) > z_limit
-        removed = np.add.reduceat(outlier, starts, dtype=np.int64)
-        kept[active] -= removed
-        passes[active] += removed > 0
-        values, active = values[~outlier & np.repeat(removed > 0, sizes)], active[removed > 0]
-    return pa.StructArray.from_arrays([kept, lengths - kept, passes, mean, stddev], _CLIPPED.names)
-
-
-def _clip_as_tables(samples: DataFrame, z_limit: float) -> DataFrame:
-    """Outliers are always the extremes, so a series' state is just the range of values that it keeps."""
-    values = materialize(samples.select("client_ip", row_per_feature(value=F.col)), "histories")
-    value, mean, stddev = F.col("value"), F.col("baseline_mean"), F.col("baseline_stddev")
-    ranges = values.groupBy(*_SERIES).agg(
-        F.count("*").alias("all_samples"),
-        F.lit(0).alias("rounds"),
-        F.min(value).alias("low"),
-        F.max(value).alias("high"),
-    )
-    state = ranges.columns
-
-    def kept_values(series: DataFrame) -> DataFrame:
-        return values.join(series, _SERIES).where(value.between(F.col("low"), F.col("high")))
-
-    while True:
-        described = kept_values(ranges).groupBy(*state).agg(
-            F.count("*").alias("kept_samples"),
-            F.avg(value).alias("baseline_mean"),
-            deviation(value).alias("baseline_stddev"),
-        )
-        stays = ~is_outlier(z_score(value, mean, stddev), z_limit)
-        narrowed = kept_values(described).groupBy(*_SERIES, "all_samples", "rounds").agg(
-            F.min(F.when(stays, value)).alias("low"),
-            F.max(F.when(stays, value)).alias("high"),
-            F.bool_or(~stays).alias("shrank"),
-        )
-        narrowed = materialize(narrowed, "clipped-ranges")
-        if narrowed.where("shrank").isEmpty():
-            removed = F.col("all_samples") - F.col("kept_samples")
-            return described.withColumn("removed_samples", removed).select(*_SERIES, *_CLIPPED.names)
-        ranges = narrowed.withColumn("rounds", F.col("rounds") + F.col("shrank").cast("int")).select(*state)
+        variance = np.add.reduceat(offsets**2 * counts, starts) / np.maximum(kept[active] - 1, 1)
+        stddev[active] = varies * np.sqrt(variance)
+        z = np.abs(offsets) / np.repeat(np.where(varies, stddev[active], np.inf), sizes)
+        outlier = np.floor(z * 10**Z_DECIMALS + 0.5) / 10**Z_DECIMALS > z_limit
+        dropped = np.add.reduceat(outlier, starts, dtype=np.int64)
+        removed[active] += np.add.reduceat(outlier * counts, starts)
+        passes[active] += dropped > 0
+        stays = ~outlier & np.repeat(dropped > 0, sizes)
+        values, counts = values[stays], counts[stays]
+        sizes, active = (sizes - dropped)[dropped > 0], active[dropped > 0]
+    return pa.StructArray.from_arrays([kept, removed, passes.astype(np.int32), mean, stddev], _CLIPPED.names)

@@ -21,9 +21,6 @@ from reqwatch.sources.scratch import materialize
 
 TRAIN, TEST, UNREVIEWED = "train", "test", "unreviewed"
 
-# Every node of the classifier keeps a count per scenario, and the model is sent to every executor.
-MAX_SCENARIOS = 1000
-
 _ROWS_PER_TRAINING_TASK = 50_000
 _STRETCH = ["client_ip", "started_at", "ended_at"]
 
@@ -58,10 +55,13 @@ def peer_groups(baselines: DataFrame, groups: int = 8, seed: int = 42) -> DataFr
     )
 
 
-def classify_scenarios(labels: DataFrame, logs: DataFrame, test_days: int = 2, seed: int = 42) -> DataFrame:
+def classify_scenarios(
+    labels: DataFrame, logs: DataFrame, test_days: int = 2, seed: int = 42, fitted_rows: int = 200_000
+) -> DataFrame:
     """A predicted scenario for every stretch, by a random forest that learns from the older labelled ones.
 
     Labelled stretches of the last ``test_days`` are held out, to show how well the model does on new traffic.
+    Of the others, a repeatable sample of at most ``fitted_rows`` is learned from, which bounds the model's size.
     """
     last_day = labels.select(F.max(utc_date("started_at"))).scalar()
     split = (
@@ -71,10 +71,8 @@ def classify_scenarios(labels: DataFrame, logs: DataFrame, test_days: int = 2, s
     )
     described = _with_evidence(labels.withColumn("data_split", split), logs)
     rows = materialize(described.select("label_id", "scenario", "data_split", "features"), "labelled-evidence")
-    training = rows.where(F.col("data_split") == TRAIN)
-    sizes = dict(training.groupBy("scenario").count().limit(MAX_SCENARIOS + 1).collect())
-    if len(sizes) > MAX_SCENARIOS:
-        raise ValueError(f"the labels name more than {MAX_SCENARIOS} scenarios")
+    training = rows.where(F.col("data_split") == TRAIN).orderBy(F.xxhash64(F.lit(seed), "label_id")).limit(fitted_rows)
+    sizes = dict(training.groupBy("scenario").count().collect())
     if not sizes:
         return rows.drop("features").withColumn("predicted_scenario", F.lit(None).cast("string"))
 

@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from reqwatch import schemas
 from reqwatch.functions.clock import utc_date
 from reqwatch.functions.numbers import or_zero
-from reqwatch.operators.baselines import row_per_feature
 from reqwatch.operators.forensics import attacker_origins
 from reqwatch.operators.lookups import with_routes
 
@@ -68,23 +67,6 @@ def latency_percentiles(logs: DataFrame, routes: DataFrame, accuracy: int = 2000
     )
 
 
-def metric_quantiles(windows: DataFrame, accuracy: int = 20_000) -> DataFrame:
-    """High quantiles of each window metric, within ``1 / accuracy`` of their true rank. Nulls are skipped."""
-    quantiles = {"p95": 0.95, "p99": 0.99, "p999": 0.999}
-
-    def describe(name: str) -> Column:
-        value = F.col(name).cast("long")
-        estimates = F.percentile_approx(value, list(quantiles.values()), accuracy)
-        return F.struct(
-            F.count(value).alias("window_count"),
-            *(estimates[at].alias(quantile) for at, quantile in enumerate(quantiles)),
-            F.max(value).alias("max_value"),
-        ).alias(name)
-
-    described = windows.agg(*map(describe, schemas.FEATURES)).select(row_per_feature(description=F.col))
-    return described.select("feature", "description.*").where(F.col("window_count") > 0)
-
-
 def shrink_counts(counts: DataFrame, group: str, item: str, weight: str, capacity: int) -> DataFrame:
     """At most ``capacity`` items per group, as a mergeable Misra-Gries summary (Agarwal et al., PODS 2012).
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from reqwatch import schemas
-from reqwatch.operators import coverage, detection, profiles, sketches, windows
+from reqwatch.operators import coverage, detection, distributions, profiles, windows
 from reqwatch.settings import DEFAULTS, Settings
 from reqwatch.sources.inputs import DataFolder
 
@@ -44,7 +44,7 @@ def threshold_profile_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def threshold_calibration(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """High quantiles of the window metrics, for setting rule limits from real traffic."""
-    return sketches.metric_quantiles(window_metrics(spark, data_dir, settings))
+    return distributions.metric_quantiles(window_metrics(spark, data_dir, settings))
 
 
 def detection_coverage(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:

@@ -88,3 +88,12 @@ def test_every_odd_stretch_gets_a_scenario_seen_in_training(spark, odd_dir):
     result = anomalies.scenario_classifier(spark, odd_dir)
     assert tuples(result, "label_id") == tuples(DataFolder(spark, odd_dir).labels(), "label_id")
     assert set(tuples(result, "predicted_scenario")) <= set(tuples(result.where("data_split = 'train'"), "scenario"))
+
+
+@pytest.mark.parametrize("fitted_rows", [5, 200_000])
+def test_any_number_of_scenario_names_gives_every_stretch_a_prediction(spark, fitted_rows):
+    spans = [(n, DAY * 9 * (n == 0)) for n in range(1002)]
+    labels = (dict(zip(schemas.LABEL.names, (n, "a", at(start), at(start + n), f"name-{n}"))) for n, start in spans)
+    logs = frame(spark, [], schemas.EVENT)
+    result = classify_scenarios(frame(spark, labels, schemas.LABEL), logs, fitted_rows=fitted_rows)
+    assert result.where("predicted_scenario LIKE 'name-%'").count() == 1002
