@@ -10,6 +10,9 @@ MEBIBYTE = 1_048_576
 # Z-scores are compared at this precision, so that floating-point noise cannot tip a score over its limit.
 Z_DECIMALS = 6
 
+_LONG_RANGE = -(2**63), 2**63 - 1
+_HIGH_UNIT = 2**32
+
 
 def or_zero(value: Column | str) -> Column:
     return F.coalesce(value, F.lit(0))
@@ -26,6 +29,23 @@ def floored_quotient(dividend: Column, divisor: Column) -> Column:
     return truncated_quotient(dividend, divisor) - overshoots.cast("long")
 
 
+def split_sum(value: Column | str) -> tuple[Column, Column]:
+    """Aggregates: the sums of the high and the low 32 bits. They are exact like a wide decimal, and far faster."""
+    return F.sum(F.call_function("div", value, F.lit(_HIGH_UNIT))), F.sum(F.try_mod(value, F.lit(_HIGH_UNIT)))
+
+
+def saturated(high: Column, low: Column) -> Column:
+    """The total of a ``split_sum``, or the nearest ``bigint`` to it."""
+    least, greatest = map(F.lit, _LONG_RANGE)
+    exact = high.cast("decimal(20,0)") * _HIGH_UNIT + low
+    return F.when(high != 0, F.greatest(least, F.least(greatest, exact)).cast("long")).otherwise(low)
+
+
+def saturating_sum(value: Column | str) -> Column:
+    """Aggregate: a sum that stops at the ends of ``bigint`` instead of failing the job."""
+    return saturated(*split_sum(value))
+
+
 def megabytes(size: Column) -> Column:
     """Whole mebibytes in ``size`` bytes."""
     return floored_quotient(size, F.lit(MEBIBYTE))

@@ -138,7 +138,7 @@ def replay_alert_updates(messages: DataFrame, settings: Settings = DEFAULTS, tri
         .repartition("window", "client_ip")
         .groupBy("window", "client_ip", "batch_start")
         .agg(*added_up(SUMS))
-        .withColumns({name: F.try_sum(name).over(so_far) for name in SUMS})
+        .withColumns({name: F.sum(name).over(so_far) for name in SUMS})
         .withColumn("window_start", slot_start(F.col("window"), windowing.slide))
         .select("batch_start", *schemas.WINDOW_KEY, *metrics_from_sums())
     )

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reqwatch.functions.clock import utc_date
-from reqwatch.functions.numbers import or_zero
+from reqwatch.functions.numbers import or_zero, saturating_sum
 from reqwatch.functions.requests import is_failed_login
 from reqwatch.operators.components import connected_components
 from reqwatch.sources.scratch import materialize
@@ -36,7 +36,7 @@ def _traffic_profiles(logs: DataFrame) -> DataFrame:
         F.count("*").alias("uses"),
         F.when(by_endpoint, F.count("*")).alias("requests"),
         F.when(by_endpoint, F.count_if(is_failed_login())).alias("failures"),
-        F.when(by_endpoint, F.try_sum("bytes_sent")).alias("bytes"),
+        F.when(by_endpoint, saturating_sum("bytes_sent")).alias("bytes"),
         F.min("event_timestamp").alias("first_seen"),
         F.max("event_timestamp").alias("last_seen"),
     )
@@ -47,7 +47,7 @@ def _traffic_profiles(logs: DataFrame) -> DataFrame:
     return values.groupBy("client_ip").agg(
         F.sum("requests").alias("request_count"),
         F.sum("failures").alias("failed_logins"),
-        F.try_sum("bytes").alias("total_bytes"),
+        saturating_sum("bytes").alias("total_bytes"),
         F.count("endpoint").alias("endpoint_count"),
         F.min("first_seen").alias("first_seen"),
         F.max("last_seen").alias("last_seen"),

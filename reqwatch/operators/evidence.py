@@ -10,9 +10,10 @@ from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from reqwatch.functions import rules
-from reqwatch.functions.clock import MINUTE, floor_time
-from reqwatch.functions.numbers import or_zero
+from reqwatch.functions.clock import MINUTE, slot
+from reqwatch.functions.numbers import or_zero, saturated
 from reqwatch.operators.incidents import BOUNDS
+from reqwatch.operators.lookups import broadcast_if_small
 from reqwatch.operators.spans import alerted_spans, cut_at_edges, join_within
 from reqwatch.operators.windows import request_sums
 from reqwatch.sources.scratch import materialize
@@ -79,7 +80,7 @@ def incident_evidence(alerts: DataFrame, logs: DataFrame) -> DataFrame:
         F.sum("total_requests").alias("request_count"),
         F.sum("failed_logins").alias("failed_logins"),
         F.sum("error_5xx_count").alias("error_5xx_count"),
-        F.try_sum("total_bytes").alias("total_bytes"),
+        saturated(F.sum("bytes_high"), F.sum("bytes_low")).alias("total_bytes"),
         F.count("*").alias("endpoint_count"),
         most_requested.alias("top_endpoint"),
     )
@@ -90,30 +91,43 @@ def incident_evidence(alerts: DataFrame, logs: DataFrame) -> DataFrame:
 def alert_endings(alerts: DataFrame) -> DataFrame:
     """Per client and ``minute``, the few ``endings`` of its alerts in that minute and the last one before it.
 
-    The latest ending comes first. Of several types that end together, the smallest leads.
+    The latest ending comes first. Of several types that end together, the smallest leads. A row answers for its client
+    ``until`` the minute of the next one.
     """
     ending = F.struct(
         (-F.unix_micros("window_end")).alias("age"),
         F.col("attack_type").alias("last_attack_type"),
         F.col("window_end").alias("last_alert_end"),
     )
-    minutes = alerts.groupBy("client_ip", floor_time("window_end", MINUTE).alias("minute")).agg(
+    minutes = alerts.groupBy("client_ip", slot("window_end", MINUTE).alias("minute")).agg(
         F.sort_array(F.collect_set(ending)).alias("endings")
     )
-    return minutes.withColumn("endings", F.array_append("endings", F.lag(F.get("endings", 0)).over(_client_minutes())))
+    return minutes.withColumns(
+        {
+            "endings": F.array_append("endings", F.lag(F.get("endings", 0)).over(_client_minutes())),
+            "until": F.lead("minute", default=2**63 - 1).over(_client_minutes()),
+        }
+    )
 
 
 def with_last_alert(events: DataFrame, endings: DataFrame) -> DataFrame:
     """The events that follow one of their client's ``alert_endings``, each with the latest such ending.
 
     This as-of join is worked out for client minutes. Each event then looks up its own minute in a plain
-    equi-join, so a flood is never sorted and forms no pairs.
+    equi-join, so a flood is never sorted and forms no pairs. Endings that were superseded before the events
+    began are skipped in the scan, which for live traffic leaves one row per client.
     """
     cell = ["client_ip", "minute"]
-    timed = events.withColumn("minute", floor_time("event_timestamp", MINUTE))
+    timed = events.withColumn("minute", slot("event_timestamp", MINUTE))
     active = timed.select(*cell).distinct()
+    visits = active.groupBy(F.col("client_ip").alias("visitor")).agg(
+        F.min("minute").alias("first_visit"), F.max("minute").alias("last_visit")
+    )
+    (earliest,) = timed.select(F.min("minute")).first()
+    in_force = F.expr("client_ip = visitor AND minute <= last_visit AND until > first_visit")
+    current = endings.where(F.col("until") > earliest).join(broadcast_if_small(visits), in_force, "semi")
     candidates = (
-        active.unionByName(endings.join(active, "client_ip", "semi"), allowMissingColumns=True)
+        active.unionByName(current.drop("until"), allowMissingColumns=True)
         .withColumn("candidates", F.last("endings", ignorenulls=True).over(_client_minutes()))
         .where(F.col("endings").isNull() & F.col("candidates").isNotNull())
     )

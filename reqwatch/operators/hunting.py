@@ -6,11 +6,12 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reqwatch.functions import rules
-from reqwatch.functions.clock import DAY, HOUR, MICROS_PER_SECOND, MINUTE, floor_time, shifted, slot, utc_date
-from reqwatch.functions.numbers import or_zero
+from reqwatch.functions.clock import HOUR, MICROS_PER_SECOND, MINUTE, floor_time, shifted, slot, utc_date
+from reqwatch.functions.numbers import saturated, saturating_sum, split_sum
 from reqwatch.functions.requests import is_failed_login, is_ipv4, is_server_error, is_success, subnet_of
 from reqwatch.operators.detection import normal_among
 from reqwatch.operators.lookups import on_sensitive_routes, with_routes
+from reqwatch.operators.running import EVEN_BLOCKS, in_even_blocks, with_preceding
 from reqwatch.operators.windows import added_up, slice_number, sliding_sums, window_metrics, windows_of_slice
 from reqwatch.settings import DEFAULTS, RuleLimits, Settings
 from reqwatch.sources.scratch import materialize
@@ -79,20 +80,19 @@ def slow_exfiltration(logs: DataFrame, settings: Settings = DEFAULTS) -> DataFra
     """
     limit, client_day = settings.rules.payload_bytes, ["client_ip", "attack_day"]
     whole_day = Window.partitionBy(*client_day)
+    day_bytes = saturated(*(part.over(whole_day) for part in split_sum("bytes")))
     heavy_days = (
         logs.where(F.col("bytes_sent").isNotNull())
         .groupBy("client_ip", utc_date("event_timestamp").alias("attack_day"), slice_number(settings.windowing))
-        .agg(F.count("*").alias("requests"), F.try_sum("bytes_sent").alias("bytes"))
-        .withColumns(
-            {"request_count": F.sum("requests").over(whole_day), "total_bytes": F.try_sum("bytes").over(whole_day)}
-        )
+        .agg(F.count("*").alias("requests"), saturating_sum("bytes_sent").alias("bytes"))
+        .withColumns({"request_count": F.sum("requests").over(whole_day), "total_bytes": day_bytes})
         .where(F.col("total_bytes") > limit)
     )
     day_totals = [*client_day, "request_count", "total_bytes"]
     return (
         heavy_days.select(*day_totals, "bytes", windows_of_slice(settings.windowing))
         .groupBy(*day_totals, "window")
-        .agg(F.try_sum("bytes").alias("bytes"))
+        .agg(saturating_sum("bytes").alias("bytes"))
         .groupBy(*day_totals)
         .agg(F.max("bytes").alias("peak_window_bytes"))
         .where(F.col("peak_window_bytes") <= limit)
@@ -102,36 +102,42 @@ def slow_exfiltration(logs: DataFrame, settings: Settings = DEFAULTS) -> DataFra
 def slow_brute_force(logs: DataFrame, limits: RuleLimits = DEFAULTS.rules) -> DataFrame:
     """Client days whose failed logins pass the limit within some hour, but never within a minute.
 
-    A day on which some clock minute passes the limit is out, so floods are left out before anything is sorted.
+    A failure raises both counts when it happens, and lowers them again an hour and a minute later. The counts are
+    running sums of those changes, taken block by block. A day on which some clock minute passes the limit is left
+    out before anything is sorted.
     """
-    failures = logs.where(is_failed_login())
-    loud_days = (
-        failures.groupBy("client_ip", slot("event_timestamp", DAY).alias("day"), slot("event_timestamp", MINUTE))
-        .count()
-        .where(F.col("count") > limits.failed_logins)
+    time, client_day = F.col("event_timestamp"), ["client_ip", "attack_day"]
+    affected_days = F.array_distinct(F.array(utc_date(time), utc_date(shifted(time, HOUR))))
+    failures = logs.where(is_failed_login()).select("client_ip", time, F.explode(affected_days).alias("attack_day"))
+    on_own_day = (utc_date(time) == F.col("attack_day")).cast("int")
+    candidates = (
+        failures.groupBy(*client_day, slot(time, MINUTE))
+        .agg(F.count("*").alias("affecting"), F.sum(on_own_day).alias("own"))
+        .groupBy(*client_day)
+        .agg(F.sum("affecting").alias("affecting"), F.max("own").alias("loudest_minute"))
+        .where((F.col("affecting") > limits.failed_logins) & F.col("loudest_minute").between(1, limits.failed_logins))
     )
-    in_time = Window.partitionBy("block", "client_ip").orderBy("micros")
 
-    def trailing(seconds: int) -> Column:
-        # Two growing frames cost one pass each, whereas a sliding one is summed anew for every row.
-        up_to_now, too_old = (
-            F.sum("count").over(in_time.rangeBetween(Window.unboundedPreceding, -age * MICROS_PER_SECOND))
-            for age in (0, seconds)
-        )
-        return up_to_now - or_zero(too_old)
+    def change(after: int, own: Column | int, hour: int, minute: int) -> Column:
+        fields = {"instant": shifted(time, after), "own": own, "hour": hour, "minute": minute}
+        return F.struct(*(F.lit(value).alias(name) for name, value in fields.items()))
 
+    steps = F.array(change(0, on_own_day, 1, 1), change(HOUR, 0, -1, 0), change(MINUTE, 0, 0, -1))
+    changes = (
+        failures.join(materialize(candidates, "quiet-days"), client_day, "semi")
+        .select(*client_day, F.inline(steps))
+        .groupBy(*client_day, "instant")
+        .agg(*added_up(["own", "hour", "minute"]))
+    )
+    blocks = in_even_blocks(changes, [*client_day, "instant"])
+    earlier = {"earlier_hour": "hour", "earlier_minute": "minute"}
     return (
-        _in_own_and_next_block(failures.groupBy("client_ip", "event_timestamp").count(), HOUR)
-        .withColumn("day", F.floor(F.col("block") * HOUR / DAY))
-        .join(loud_days, ["client_ip", "day"], "anti")
-        .withColumn("micros", F.unix_micros("event_timestamp"))
-        .withColumns({"in_hour": trailing(HOUR), "in_minute": trailing(MINUTE)})
-        .where(F.col("block") == slot("event_timestamp", HOUR))
-        .groupBy("client_ip", utc_date("event_timestamp").alias("attack_day"))
+        with_preceding(blocks, client_day, ["instant"], EVEN_BLOCKS, sums=earlier)
+        .where(F.col("own") > 0)
+        .groupBy(*client_day)
         .agg(
-            F.sum("count").alias("failed_logins"),
-            F.max("in_hour").alias("peak_hour"),
-            F.max("in_minute").alias("peak_minute"),
+            F.sum("own").alias("failed_logins"),
+            *(F.max(F.col(total) + F.col(span)).alias(f"peak_{span}") for total, span in earlier.items()),
         )
         .where((F.col("peak_hour") > limits.failed_logins) & (F.col("peak_minute") <= limits.failed_logins))
     )
@@ -142,36 +148,40 @@ def login_breakthroughs(
 ) -> DataFrame:
     """Successes that end a run of failed logins by the same client on the same endpoint.
 
-    Nearly all requests are successes, so the failures alone first decide which stretches are worth sorting.
+    Nearly all requests are successes, so the failures alone first decide which stretches are worth sorting. Those
+    are walked backwards in time, block by block, so that each failure learns of the next success.
     """
     target = ["client_ip", "endpoint"]
-    stretch = [*target, "block"]
-    failures = _in_own_and_next_block(logs.where(is_failed_login()), lookback_seconds).groupBy(*stretch).count()
-    suspicious = materialize(failures.where(F.col("count") > limits.failed_logins), "login-runs")
+    own_stretch = slot("event_timestamp", lookback_seconds)
+    stretch = F.col("stretch")
+    suspicious = (
+        logs.where(is_failed_login())
+        .select(*target, F.explode(F.array(own_stretch, own_stretch + 1)).alias("stretch"))
+        .groupBy(*target, stretch)
+        .count()
+        .where(F.col("count") > limits.failed_logins)
+        .select(*target, F.explode(F.array(stretch - 1, stretch)).alias("stretch"))
+    )
+    # Ages run against time, so the greatest age of a success up to an instant's own is that of the next one.
+    age = -F.unix_micros("event_timestamp")
     instants = (
-        _in_own_and_next_block(logs.where(is_failed_login() | is_success()), lookback_seconds)
-        .join(suspicious, stretch, "semi")
-        .groupBy(*stretch, "event_timestamp")
-        .agg(F.count_if(is_failed_login()).alias("failures"), F.bool_or(is_success()).alias("succeeded"))
+        logs.where(is_failed_login() | is_success())
+        .withColumn("stretch", own_stretch)
+        .join(materialize(suspicious, "login-runs"), [*target, "stretch"], "semi")
+        .groupBy(*target, age.alias("age"))
+        .agg(F.count_if(is_failed_login()).alias("failures"), F.max(F.when(is_success(), age)).alias("success"))
     )
-    time, success = F.col("event_timestamp"), F.col("success_time")
-    next_success = F.min(F.when(F.col("succeeded"), time)).over(Window.partitionBy(*stretch).orderBy(time.desc()))
-    leads_up_to_it = (time < success) & (time >= shifted(success, -lookback_seconds))
+    blocks = in_even_blocks(instants, [*target, "age"])
+    waited = F.col("age") - F.col("next_success")
     return (
-        instants.withColumn("success_time", next_success)
-        .where(leads_up_to_it & (F.col("block") == slot(success, lookback_seconds)))
-        .groupBy(*target, "success_time")
-        .agg(F.sum("failures").alias("failed_logins"), F.min(time).alias("first_failure"))
+        with_preceding(blocks, target, ["age"], EVEN_BLOCKS, maxima={"next_success": "success"})
+        .where(F.col("success").isNull() & (waited <= lookback_seconds * MICROS_PER_SECOND))
+        .groupBy(*target, F.timestamp_micros(-F.col("next_success")).alias("success_time"))
+        .agg(F.sum("failures").alias("failed_logins"), F.timestamp_micros(-F.max("age")).alias("first_failure"))
         .where(rules.guesses_passwords(limits))
     )
 
 
-def _in_own_and_next_block(events: DataFrame, seconds: int) -> DataFrame:
-    """Each row twice, so that every ``block`` of time also holds the ``seconds`` before it."""
-    own = slot("event_timestamp", seconds)
-    return events.withColumn("block", F.explode(F.array(own, own + 1)))
-
-
 def distributed_logins(failures: DataFrame, limits: RuleLimits = DEFAULTS.rules) -> DataFrame:
     """Endpoint windows in which more clients than the login limit each fail too rarely to break it.
 

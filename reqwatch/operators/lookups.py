@@ -17,11 +17,12 @@ OTHER_ROUTE = "OTHER"
 
 
 def is_small(rows: DataFrame) -> bool:
-    """Whether a table of numbers and text is safe to broadcast.
+    """Whether a table of numbers, text and bytes is safe to broadcast.
 
     Bytes are measured, not rows, because clients choose how long their paths and addresses are.
     """
-    texts = (or_zero(F.octet_length(field.name)) for field in rows.schema if field.dataType == schemas.STRING)
+    unbounded = (field.name for field in rows.schema if field.dataType in (schemas.STRING, schemas.BINARY))
+    texts = (or_zero(F.octet_length(name)) for name in unbounded)
     row_bytes = sum(texts, F.lit(_BYTES_PER_FIELD * len(rows.columns)).cast("long"))
     (size,) = rows.select(or_zero(F.sum(row_bytes))).first()
     return size <= BROADCAST_BYTES

@@ -13,37 +13,45 @@ from pyspark.sql import functions as F
 
 from reqwatch import schemas
 from reqwatch.functions.clock import MINUTE, floor_time, slot, slot_start
-from reqwatch.functions.numbers import or_zero, truncated_quotient
+from reqwatch.functions.numbers import or_zero, saturated, split_sum, truncated_quotient
 from reqwatch.functions.requests import is_failed_login, is_server_error
 from reqwatch.settings import DEFAULTS, Windowing
 
-SUMS = ["total_requests", "failed_logins", "error_5xx_count", "latency_sum", "latency_count", "total_bytes"]
+SUMS = ["total_requests", "failed_logins", "error_5xx_count", "latency_sum", "latency_count", "bytes_high", "bytes_low"]
 
 # How many consecutive windows of one key are added up in the same task.
 _WINDOWS_PER_BLOCK = 360
 
 
 def request_sums() -> list[Column]:
-    """Aggregates of requests, named ``SUMS``. Sizes beyond 64 bits give null instead of failing a job."""
+    """Aggregates of requests, named ``SUMS``."""
+    bytes_high, bytes_low = split_sum("bytes_sent")
     return [
         F.count("*").alias("total_requests"),
         F.count_if(is_failed_login()).alias("failed_logins"),
         F.count_if(is_server_error()).alias("error_5xx_count"),
         F.sum("response_time_ms").alias("latency_sum"),
         F.count("response_time_ms").alias("latency_count"),
-        F.try_sum("bytes_sent").alias("total_bytes"),
+        bytes_high.alias("bytes_high"),
+        bytes_low.alias("bytes_low"),
     ]
 
 
 def added_up(names: Sequence[str]) -> list[Column]:
     """Aggregates that add up partial sums under their own names."""
-    return [(F.try_sum if name == "total_bytes" else F.sum)(name).alias(name) for name in names]
+    return [F.sum(name).alias(name) for name in names]
 
 
 def metrics_from_sums() -> list[Column]:
-    """The five metrics, from columns named ``SUMS``. The mean latency is truncated toward zero."""
-    mean = truncated_quotient(F.col("latency_sum"), F.col("latency_count")).cast("int")
-    return [mean.alias(name) if name == "avg_response_time" else F.col(name) for name in schemas.FEATURES]
+    """The five metrics, from columns named ``SUMS``.
+
+    The mean latency is truncated toward zero, and a size beyond 64 bits counts as the greatest that fits.
+    """
+    derived = {
+        "avg_response_time": truncated_quotient(F.col("latency_sum"), F.col("latency_count")).cast("int"),
+        "total_bytes": saturated(F.col("bytes_high"), F.col("bytes_low")),
+    }
+    return [derived[name].alias(name) if name in derived else F.col(name) for name in schemas.FEATURES]
 
 
 def features() -> list[Column]:

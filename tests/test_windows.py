@@ -11,6 +11,7 @@ from reqwatch import schemas
 from reqwatch.functions.clock import DAY, HOUR
 from reqwatch.operators.windows import minute_samples, window_metrics, window_metrics_between
 from reqwatch.settings import Windowing
+from reqwatch.streaming.detector import WindowTracker
 from tests.rows import START, at, frame, request, seconds_of, tuples
 from tests.support import assert_same_rows
 
@@ -61,9 +62,12 @@ def test_window_metrics_equal_brute_force(spark, events, windowing):
     assert sum(row[3] for row in result) == windowing.overlap * len(events)
 
 
-def test_sizes_beyond_64_bits_do_not_fail_the_job(spark):
-    logs = frame(spark, [request(bytes_sent=2**63 - 1), request(bytes_sent=1)], schemas.EVENT)
-    assert tuples(window_metrics(logs), "total_requests", "total_bytes") == [(2, None)] * 6
+def test_sizes_add_up_exactly_and_stop_at_the_ends_of_64_bits(spark, inbox):
+    sizes = {"over": [2**62, 2**62, 5], "back": [2**62, 2**62, -7], "under": [-(2**63), -1, None]}
+    events = [request(5 * step, name, bytes_sent=size) for name, own in sizes.items() for step, size in enumerate(own)]
+    for windows in (window_metrics(frame(spark, events, schemas.EVENT)), inbox.runs_of(WindowTracker)(events)):
+        totals = tuples(windows.where(windows.window_start == at(0)), "client_ip", "total_bytes")
+        assert totals == [("back", 2**63 - 7), ("over", 2**63 - 1), ("under", -(2**63))]
 
 
 def test_a_range_of_windows_takes_its_last_requests_from_the_next_day(spark):
