@@ -10,6 +10,7 @@ import reqwatch
 from reqwatch.cli import analysis, streams, upkeep
 from reqwatch.cli.options import UsageError, key_and_value
 from reqwatch.session import build_session
+from reqwatch.streaming.job import LateRowReporter
 
 
 def build_parser() -> ArgumentParser:
@@ -39,7 +40,11 @@ def main(arguments: Sequence[str] | None = None) -> None:
     parser = build_parser()
     options = vars(parser.parse_args(arguments))
     action, spark_settings = options.pop("action"), dict(options.pop("conf"))
+    spark, reporter = build_session(settings=spark_settings), LateRowReporter()
+    spark.streams.addListener(reporter)
     try:
-        action(build_session(settings=spark_settings), **options)
+        action(spark, **options)
     except UsageError as problem:
         parser.error(str(problem))
+    finally:
+        spark.streams.removeListener(reporter)

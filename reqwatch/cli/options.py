@@ -6,12 +6,13 @@ import inspect
 from argparse import ArgumentTypeError, RawDescriptionHelpFormatter
 from collections.abc import Callable
 from dataclasses import dataclass
-from datetime import date
+from datetime import UTC, date, datetime
 from pathlib import Path
 
 from reqwatch.plans.catalog import PLANS
 from reqwatch.settings import DEFAULTS, InvalidSettings, Settings, parse_settings
 from reqwatch.sources.warehouse import DATABASE
+from reqwatch.streaming.guard import MAX_SKEW_SECONDS
 from reqwatch.streaming.job import AVAILABLE_NOW, DEFAULT_TRIGGER
 
 
@@ -33,8 +34,12 @@ def _settings_file(path: str) -> Settings:
         raise ArgumentTypeError(str(problem)) from problem
 
 
+def _date(text: str) -> date:
+    return datetime.now(UTC).date() if text == "today" else date.fromisoformat(text)
+
+
 _TOPIC = "kafka://host:port/topic, or a folder"
-_DATE = {"type": date.fromisoformat, "metavar": "YYYY-MM-DD"}
+_DATE = {"type": _date, "metavar": "YYYY-MM-DD|today"}
 
 _POSITIONAL = {
     "name": {"choices": PLANS, "metavar": "NAME", "help": "one of the queries listed below"},
@@ -57,6 +62,15 @@ _OPTIONS = {
     "first_day": {**_DATE, "help": "first date of the range (default: the earliest)"},
     "last_day": {**_DATE, "help": "last date of the range (default: the latest)"},
     "day": {**_DATE, "help": "the date of a one-day report (default: the latest)"},
+    "first_kept": {**_DATE, "required": True, "help": "the first date that stays in the archive"},
+    "heartbeats": {"action": "store_true", "help": "tell the alert topic at every trigger how far the detector is"},
+    "salts": {"type": int, "help": "how many tasks share one client's minute (default: by the number of cores)"},
+    "max_skew": {
+        "type": int,
+        "default": MAX_SKEW_SECONDS,
+        "metavar": "SECONDS",
+        "help": "how far an event's time may lie after its arrival (default: %(default)s)",
+    },
     "output": {"required": True, "help": "the folder to write"},
     "save": {"metavar": "FOLDER", "help": "write the whole result to this new Parquet folder instead of printing"},
     "rows": {"type": int, "default": 50, "help": "how many rows to print (default: %(default)s)"},

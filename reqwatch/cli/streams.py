@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from reqwatch.cli.options import Command, UsageError
-from reqwatch.jobs.models import ForestStore, load_baselines
+from reqwatch.jobs.models import BaselineStore, ForestStore
 from reqwatch.operators.parsing import parse_alerts, valid_events
 from reqwatch.settings import Settings
 from reqwatch.sources.topics import Topic, open_topic
@@ -15,22 +15,45 @@ from reqwatch.streaming.archiving import AlertArchiver, DeadLetterCollector, Log
 from reqwatch.streaming.correlation import DistributedLoginDetector, IncidentTracker
 from reqwatch.streaming.counters import DashboardCounters, HeavyHitters
 from reqwatch.streaming.detector import AlertDetector, TopicDetector, WindowTracker, console_alerts
+from reqwatch.streaming.feeds import DashboardFeeds
+from reqwatch.streaming.guard import GuardedDetector
 from reqwatch.streaming.job import await_all
 from reqwatch.streaming.requests import KnownAttackerTagger, RequestDeduplicator
-from reqwatch.streaming.scoring import BaselineScorer, HybridDetector, SelfTrainingDetector
+from reqwatch.streaming.scoring import BaselineScorer, CombinedDetector, HybridDetector, SelfTrainingDetector
 
 
 def alerts(
-    spark: SparkSession, source: str, folder: str, alert_topic: str | None, trigger: str, settings: Settings
+    spark: SparkSession,
+    source: str,
+    folder: str,
+    alert_topic: str | None,
+    heartbeats: bool,
+    trigger: str,
+    settings: Settings,
 ) -> None:
     """Publish new and changed alerts at each trigger, and keep a table of those that hold."""
-    job = AlertDetector(spark, folder, settings, alert_topic=_topic(spark, alert_topic))
+    job = AlertDetector(spark, folder, settings, alert_topic=_topic(spark, alert_topic), heartbeats=heartbeats)
     job.run(_messages(spark, source), trigger=trigger)
 
 
-def console(spark: SparkSession, source: str, folder: str, rows: int, trigger: str, settings: Settings) -> None:
-    """Print new and changed alerts at each trigger."""
-    await_all([console_alerts(_messages(spark, source), settings, rows).start(folder, trigger)])
+def guarded_alerts(
+    spark: SparkSession,
+    source: str,
+    folder: str,
+    alert_topic: str | None,
+    heartbeats: bool,
+    max_skew: int,
+    trigger: str,
+    settings: Settings,
+) -> None:
+    """Alert likewise, but quarantine future-dated and too-late events, so that none blinds the detector."""
+    options = {"alert_topic": _topic(spark, alert_topic), "heartbeats": heartbeats, "max_skew_seconds": max_skew}
+    GuardedDetector(spark, folder, settings, **options).run(_messages(spark, source), trigger=trigger)
+
+
+def console(spark: SparkSession, source: str, folder: str, trigger: str, settings: Settings) -> None:
+    """Print all new and changed alerts at each trigger."""
+    await_all([console_alerts(_messages(spark, source), settings).start(folder, trigger)])
 
 
 def topics(
@@ -80,6 +103,11 @@ def counters(spark: SparkSession, source: str, folder: str, trigger: str, settin
     DashboardCounters(spark, folder, settings).run(_messages(spark, source), trigger=trigger)
 
 
+def feeds(spark: SparkSession, source: str, folder: str, trigger: str, settings: Settings) -> None:
+    """Keep the dashboard's feeds of newest requests, newest alerts and request rate."""
+    DashboardFeeds(spark, folder, settings).run(_messages(spark, source), trigger=trigger)
+
+
 def heavy_hitters(spark: SparkSession, source: str, folder: str, trigger: str) -> None:
     """Track the addresses that dominate each hour."""
     HeavyHitters(spark, folder).run(_messages(spark, source), trigger=trigger)
@@ -108,9 +136,7 @@ def known_attackers(spark: SparkSession, source: str, folder: str, warehouse: st
 
 def z_scores(spark: SparkSession, source: str, folder: str, baselines: str, trigger: str, settings: Settings) -> None:
     """Score each client minute against the client's saved baseline."""
-    stored = load_baselines(spark, baselines)
-    if stored.isEmpty():
-        raise UsageError(f"{baselines} holds no baselines; run learn-baselines first")
+    stored = _saved_baselines(spark, baselines).load()
     BaselineScorer(spark, folder, settings, baselines=stored).run(_messages(spark, source), trigger=trigger)
 
 
@@ -124,13 +150,27 @@ def hybrid(
     settings: Settings,
 ) -> None:
     """Judge every client window by the rules and the latest saved forest."""
-    store = ForestStore(spark, models)
-    if not store.latest_version():
-        raise UsageError(f"{models} holds no forest; run train-forest first")
+    store = _saved_forests(spark, models)
     job = HybridDetector(spark, folder, settings, models=store, alert_topic=_topic(spark, alert_topic))
     job.run(_messages(spark, source), trigger=trigger)
 
 
+def combined(
+    spark: SparkSession,
+    source: str,
+    folder: str,
+    models: str,
+    baselines: str,
+    alert_topic: str | None,
+    trigger: str,
+    settings: Settings,
+) -> None:
+    """Judge every client window by the rules, the latest saved forest and the client's saved baseline."""
+    learned = {"models": _saved_forests(spark, models), "baselines": _saved_baselines(spark, baselines)}
+    job = CombinedDetector(spark, folder, settings, alert_topic=_topic(spark, alert_topic), **learned)
+    job.run(_messages(spark, source), trigger=trigger)
+
+
 def self_training(
     spark: SparkSession,
     source: str,
@@ -159,11 +199,35 @@ def latest_alerts(spark: SparkSession, alert_source: str, folder: str, trigger:
 
 
 def evidence(
-    spark: SparkSession, source: str, alert_source: str, folder: str, trigger: str, settings: Settings
+    spark: SparkSession,
+    source: str,
+    alert_source: str,
+    folder: str,
+    salts: int | None,
+    trigger: str,
+    settings: Settings,
 ) -> None:
-    """Total the endpoints that each severe alert on the alert topic touched."""
-    job = EvidenceMatcher(spark, folder, settings)
-    job.run(parse_alerts(_messages(spark, alert_source)), valid_events(_messages(spark, source)), trigger=trigger)
+    """Total the endpoints that each severe alert on the alert topic touched.
+
+    Requests are kept until the alert topic has moved past them, so run its detector with --heartbeats.
+    """
+    feed = parse_alerts(_messages(spark, alert_source), heartbeats=True)
+    job = EvidenceMatcher(spark, folder, settings, salts=salts)
+    job.run(feed, valid_events(_messages(spark, source)), trigger=trigger)
+
+
+def _saved_forests(spark: SparkSession, path: str) -> ForestStore:
+    store = ForestStore(spark, path)
+    if not store.latest_version():
+        raise UsageError(f"{path} holds no forest; run train-forest first")
+    return store
+
+
+def _saved_baselines(spark: SparkSession, path: str) -> BaselineStore:
+    store = BaselineStore(spark, path)
+    if not store.latest_version():
+        raise UsageError(f"{path} holds no baselines; run learn-baselines first")
+    return store
 
 
 def _messages(spark: SparkSession, address: str) -> DataFrame:
@@ -176,6 +240,7 @@ def _topic(spark: SparkSession, address: str | None) -> Topic | None:
 
 COMMANDS = [
     Command(alerts),
+    Command(guarded_alerts),
     Command(console),
     Command(topics),
     Command(to_warehouse),
@@ -184,6 +249,7 @@ COMMANDS = [
     Command(dead_letters),
     Command(windows),
     Command(counters),
+    Command(feeds),
     Command(heavy_hitters),
     Command(incidents),
     Command(botnet_logins),
@@ -191,6 +257,7 @@ COMMANDS = [
     Command(known_attackers),
     Command(z_scores),
     Command(hybrid),
+    Command(combined),
     Command(self_training),
     Command(forward_alerts),
     Command(latest_alerts),

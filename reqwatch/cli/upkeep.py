@@ -9,8 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from reqwatch.cli.options import Command, UsageError
 from reqwatch.functions.payloads import request_envelope
-from reqwatch.jobs import maintenance
-from reqwatch.jobs.models import ForestStore, store_baselines
+from reqwatch.jobs import maintenance, retention
+from reqwatch.jobs.models import BaselineStore, ForestStore
 from reqwatch.operators.windows import window_metrics
 from reqwatch.settings import Settings
 from reqwatch.sources.inputs import DataFolder
@@ -66,6 +66,11 @@ def compact(spark: SparkSession, warehouse: str, first_day: date | None, last_da
     maintenance.compact_logs(_logs_between(tables, first_day, last_day), tables.logs).orderBy("dt").show(rows)
 
 
+def expire(spark: SparkSession, warehouse: str, first_kept: date) -> None:
+    """Replace the archive's old dates by hourly summaries per client."""
+    retention.expire_logs(Warehouse(spark, warehouse), first_kept)
+
+
 def replay_dead_letters(spark: SparkSession, warehouse: str, output: str) -> None:
     """Validate the dead letters again, and write the recovered and the rest to a warehouse of their own."""
     source, target = Warehouse(spark, warehouse), Warehouse(spark, output)
@@ -98,8 +103,8 @@ def train_forest(
 def learn_baselines(
     spark: SparkSession, warehouse: str, baselines: str, first_day: date | None, last_day: date | None
 ) -> None:
-    """Replace the saved client baselines by those of a range of archived dates."""
-    store_baselines(_logs_between(Warehouse(spark, warehouse), first_day, last_day), baselines)
+    """Save the client baselines of a range of archived dates as the next version."""
+    BaselineStore(spark, baselines).learn(_logs_between(Warehouse(spark, warehouse), first_day, last_day))
 
 
 def _archived_dates(tables: Warehouse, first_day: date | None, last_day: date | None) -> list[str]:
@@ -120,6 +125,7 @@ COMMANDS = [
     Command(merge_alerts),
     Command(merge_logs),
     Command(compact),
+    Command(expire),
     Command(replay_dead_letters),
     Command(publish),
     Command(train_forest),

@@ -19,6 +19,7 @@ ENDPOINT_ABUSE = "ENDPOINT_ABUSE"
 ERROR_SPIKE = "HTTP_5XX_SPIKE"
 EXFILTRATION = "PAYLOAD_EXFILTRATION"
 MODEL_ANOMALY = "ML_ANOMALY"
+BASELINE_ANOMALY = "ZSCORE_ANOMALY"
 NO_ATTACK = "NONE"
 SEVERITIES = CRITICAL, HIGH, MEDIUM, LOW = ("CRITICAL", "HIGH", "MEDIUM", "LOW")
 

@@ -2,15 +2,17 @@
 
 from __future__ import annotations
 
+import math
+from collections.abc import Mapping, Sequence
 from datetime import UTC, date, datetime, time, timedelta
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reqwatch import schemas
 from reqwatch.functions.clock import day_label
-from reqwatch.functions.numbers import or_zero
+from reqwatch.functions.numbers import or_zero, saturating_sum
 from reqwatch.operators.detection import alerts_among, detect_alerts
 from reqwatch.operators.history import merge_alerts
 from reqwatch.operators.parsing import is_valid, parse_payloads, valid_events
@@ -23,6 +25,10 @@ from reqwatch.sources.warehouse import dated_alerts, dated_events, with_message_
 
 RECOVERED = "RECOVERED"
 
+# Sizes of the frequent-items sketch that looks for retry storms.
+_STORMS_PER_DATE = 100
+_TRACKED_REQUESTS = 1000
+
 
 def backfill_alerts(
     logs: DataFrame,
@@ -96,25 +102,56 @@ def merge_replayed_logs(messages: DataFrame, archive: Table) -> DataFrame:
     )
 
 
-def compact_logs(logs: DataFrame, archive: Table) -> DataFrame:
-    """Rewrite the dates of ``logs`` in ``archive`` as few large files, without the copies left by retries.
+def compact_logs(logs: DataFrame, archive: Table, file_rows: int = 2_000_000) -> DataFrame:
+    """Rewrite the dates of ``logs`` in ``archive`` as files of about ``file_rows``, without the copies left by retries.
 
     Rows without a request id all stay, since equal ones may be different requests. ``logs`` may be read
     from ``archive`` itself. Returns the row counts before and after, by date.
     """
-    before = materialize(logs.groupBy("dt").agg(F.count("*").alias("rows_before")), "archive-dates")
-    identified = F.col("request_id").isNotNull()
-    archive.replace(logs.where(identified).distinct().union(logs.where(~identified)), partitions=[], based_on=logs)
+    frequent = F.call_function("approx_top_k", _request_hash(), F.lit(_STORMS_PER_DATE), F.lit(_TRACKED_REQUESTS))
+    storms = F.filter(frequent, lambda request: request["count"] > file_rows)["item"]
+    before = materialize(logs.groupBy("dt").agg(F.count("*").alias("rows_before"), storms.alias("storms")), "dates")
+    dates = before.collect()
+    files = {day.dt: math.ceil(day.rows_before / file_rows) for day in dates}
+    compacted = in_compact_files(logs, files, [request for day in dates for request in day.storms])
+    archive.replace(compacted, partitions=[], rebalance=False, based_on=logs)
     after = (
-        archive.read(day for (day,) in before.select("dt").collect())
+        archive.read(files)
         .groupBy("dt")
         .agg(
             F.count("*").alias("rows_after"),
             F.count_distinct("client_ip").alias("client_count"),
-            F.try_sum("bytes_sent").alias("total_bytes"),
+            saturating_sum("bytes_sent").alias("total_bytes"),
         )
     )
-    return before.join(after, "dt")
+    return before.drop("storms").join(after, "dt")
+
+
+def in_compact_files(logs: DataFrame, files: Mapping[str, int], storms: Sequence[int] = ()) -> DataFrame:
+    """Deal each date to so many ``files`` in one shuffle, drop the retries there, and sort each file by time.
+
+    Copies of a request have to meet in one file. ``storms`` are the hashes of those with too many copies for that,
+    which are combined beforehand.
+    """
+    identified = F.col("request_id").isNotNull()
+    if storms:
+        in_storm = identified & _request_hash().isin(*storms)
+        logs = logs.where(~in_storm).union(logs.where(in_storm).distinct())
+    files_of_date = F.map_from_arrays(F.lit(list(files)), F.lit(list(files.values()))).cast("map<string, int>")
+    # Equal rows without an id need not meet, so their source split spreads them.
+    spread = F.xxhash64(_request_hash(), F.when(~identified, F.spark_partition_id()))
+    return (
+        logs.withColumn("file", F.pmod(spread, files_of_date[F.col("dt")]))
+        .repartition("dt", "file")
+        .withColumn("place", F.when(~identified, F.monotonically_increasing_id()))
+        .distinct()
+        .sortWithinPartitions("dt", "event_timestamp")
+        .drop("file", "place")
+    )
+
+
+def _request_hash() -> Column:
+    return F.xxhash64("request_id", "event_timestamp")
 
 
 def replay_dead_letters(dead_letters: DataFrame, recovered: Table, rejected: Table) -> DataFrame:

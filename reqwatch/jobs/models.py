@@ -4,49 +4,64 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from reqwatch import schemas
 from reqwatch.operators.baselines import BASELINE, client_baselines
-from reqwatch.operators.forest import NODE, train_forest
+from reqwatch.operators.forest import NODE, require_broadcastable, train_forest
 from reqwatch.operators.sketches import CLIENT_SUMMARY, client_summaries
 from reqwatch.operators.windows import minute_samples
+from reqwatch.session import cached
 from reqwatch.settings import DEFAULTS, Settings
 from reqwatch.sources.tables import Layout, Table
 
-BASELINES = Layout(BASELINE)
 CLIENT_SUMMARIES = Layout(CLIENT_SUMMARY, partition="dt")
-_FORESTS = Layout(schemas.struct_of(NODE, version=schemas.LONG), partition="version")
 
 
-class ForestStore:
-    """Numbered versions of the isolation forest. Version 0 stands for having none, and has no nodes."""
+class _VersionStore:
+    """Numbered versions of a model. A new one leaves the others in place for the jobs that are using them.
 
-    def __init__(self, spark: SparkSession, path: str):
-        self._table = Table(spark, path, _FORESTS)
+    Version 0 stands for having none, and has no rows.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, schema: StructType):
+        self._table = Table(spark, path, Layout(schemas.struct_of(schema, version=schemas.LONG), partition="version"))
 
     def latest_version(self) -> int:
         return max(map(int, self._table.partitions()), default=0)
 
     def load(self, version: int | None = None) -> DataFrame:
-        """The nodes of one version, by default the latest."""
+        """The rows of one version, by default the latest."""
         return self._table.read([str(self.latest_version() if version is None else version)]).drop("version")
 
-    def train(self, windows: DataFrame, settings: Settings = DEFAULTS, version: int | None = None) -> DataFrame:
-        """Grow a forest on ``windows``, save it as ``version`` or else the next one, and return its nodes."""
+    def _save(self, rows: DataFrame, version: int | None = None) -> DataFrame:
         self._table.recover()
         version = version or self.latest_version() + 1
-        self._table.replace(train_forest(windows, settings).withColumn("version", F.lit(version)), [str(version)])
+        self._table.replace(rows.withColumn("version", F.lit(version)), [str(version)])
         return self.load(version)
 
 
-def store_baselines(logs: DataFrame, path: str) -> DataFrame:
-    """Replace the baselines at ``path`` by those of ``logs``, and return them as stored."""
-    Table(logs.sparkSession, path, BASELINES).replace(client_baselines(minute_samples(logs)))
-    return load_baselines(logs.sparkSession, path)
+class ForestStore(_VersionStore):
+    def __init__(self, spark: SparkSession, path: str):
+        super().__init__(spark, path, NODE)
 
+    def train(self, windows: DataFrame, settings: Settings = DEFAULTS, version: int | None = None) -> DataFrame:
+        """Grow a forest on ``windows``, save it as ``version`` or else the next one, and return its nodes.
+
+        A forest that scoring jobs could not load is refused instead.
+        """
+        with cached(train_forest(windows, settings)) as nodes:
+            require_broadcastable(nodes.count())
+            return self._save(nodes, version)
+
+
+class BaselineStore(_VersionStore):
+    def __init__(self, spark: SparkSession, path: str):
+        super().__init__(spark, path, BASELINE)
 
-def load_baselines(spark: SparkSession, path: str) -> DataFrame:
-    return Table(spark, path, BASELINES).read()
+    def learn(self, logs: DataFrame) -> DataFrame:
+        """Save the client baselines of ``logs`` as the next version, and return them as stored."""
+        return self._save(client_baselines(minute_samples(logs)))
 
 
 def store_client_summaries(logs: DataFrame, routes: DataFrame, path: str) -> DataFrame:

@@ -11,7 +11,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reqwatch import schemas
-from reqwatch.functions.numbers import deviation, is_outlier, min_max_scaled, z_score
+from reqwatch.functions.numbers import deviation, is_outlier, min_max_scaled, or_zero, z_score
+from reqwatch.functions.rules import BASELINE_ANOMALY, NO_ATTACK
+from reqwatch.operators.lookups import broadcast_if_small
 from reqwatch.operators.windows import features
 from reqwatch.schemas import FEATURE_STEMS, FEATURES, WINDOW_KEY
 from reqwatch.settings import DEFAULTS, BaselineSettings
@@ -69,14 +71,29 @@ def score_samples(
     samples: DataFrame, baselines: DataFrame, settings: BaselineSettings = DEFAULTS.baseline
 ) -> DataFrame:
     """Z-scores against stored ``client_baselines``, in the shape of ``SCORED_SAMPLE``; 0 for strangers."""
+    return _with_z_scores(samples, baselines, settings).select(*SCORED_SAMPLE.names)
+
+
+def with_baseline_verdicts(
+    verdicts: DataFrame, baselines: DataFrame, settings: BaselineSettings = DEFAULTS.baseline
+) -> DataFrame:
+    """Add ``max_abs_z`` and ``is_outlier``. An outlier becomes a finding only where there was none."""
+    only_outlier = (F.col("attack_type") == NO_ATTACK) & F.col("is_outlier")
+    scored = _with_z_scores(verdicts, baselines, settings).select(*verdicts.columns, "max_abs_z", "is_outlier")
+    return scored.withColumn("attack_type", F.when(only_outlier, BASELINE_ANOMALY).otherwise(F.col("attack_type")))
+
+
+def _with_z_scores(metrics: DataFrame, baselines: DataFrame, settings: BaselineSettings) -> DataFrame:
+    """A micro-batch knows few of all clients, so the other baselines are dropped in the scan, before any shuffle."""
     scores = {
-        f"{stem}_z": z_score(F.col(name), mean_of(name), stddev_of(name)) for name, stem in FEATURE_STEMS.items()
+        f"{stem}_z": z_score(or_zero(name), mean_of(name), stddev_of(name)) for name, stem in FEATURE_STEMS.items()
     }
+    needed = baselines.join(broadcast_if_small(metrics.select("client_ip").distinct()), "client_ip", "semi")
     return (
-        samples.join(baselines, "client_ip", "left")
+        metrics.join(needed, "client_ip", "left")
         .withColumns({"has_baseline": F.col("sample_count").isNotNull(), **scores})
-        .withColumn("is_outlier", is_outlier(F.greatest(*map(F.abs, scores)), settings.z_limit))
-        .select(*SCORED_SAMPLE.names)
+        .withColumn("max_abs_z", F.greatest(*map(F.abs, scores)))
+        .withColumn("is_outlier", is_outlier(F.col("max_abs_z"), settings.z_limit))
     )
 
 

@@ -9,6 +9,13 @@ from reqwatch.functions import rules
 from reqwatch.functions.clock import MINUTE, clock_label, slot, slot_start
 from reqwatch.functions.numbers import floored_quotient, megabytes, or_zero
 
+# The lengths of the feeds.
+RATE_POINTS = 12
+RECENT_LOGS = 30
+RECENT_ALERTS = 15
+
+LOG_FEED_COLUMNS = ["event_timestamp", "client_ip", "endpoint", "status_code", "response_time_ms"]
+
 
 def severity_counters() -> list[Column]:
     """Aggregates: the alerts of each level, named ``critical_alerts`` and so on."""
@@ -31,11 +38,28 @@ def traffic_totals(logs: DataFrame, alerts: DataFrame) -> DataFrame:
     return counters.select(logs.select(F.count("*")).scalar().alias("events_streamed"), "*")
 
 
-def request_rate_series(logs: DataFrame, points: int = 12) -> DataFrame:
+def newest_stretch(rows: DataFrame, probe: DataFrame, time: str, count: int = 1, seconds: int = 0) -> DataFrame:
+    """A part of ``rows`` that is certain to hold the ``count`` newest, and the ``seconds`` before those.
+
+    ``probe`` may be any part of the rows; the newest date folder is a good one. The whole has at least as many rows
+    from any instant on as the probe has, so the probe gives a bound, by which the scan skips older files.
+    """
+    newest = probe.orderBy(F.desc(time)).limit(count).select(F.unix_seconds(time)).collect()
+    if len(newest) < count:
+        return rows
+    return rows.where(F.col(time) >= F.timestamp_seconds(F.lit(newest[-1][0] - seconds)))
+
+
+def request_rate_series(logs: DataFrame, points: int = RATE_POINTS) -> DataFrame:
     """Requests in each of the last ``points`` minutes up to the newest request, quiet minutes included."""
+    return rate_series(logs.select("event_timestamp", F.lit(1).alias("request_count")), points)
+
+
+def rate_series(counts: DataFrame, points: int = RATE_POINTS) -> DataFrame:
+    """``request_rate_series`` of rows that each stand for ``request_count`` requests at ``event_timestamp``."""
     newest_minutes = (
-        logs.groupBy(slot("event_timestamp", MINUTE).alias("minute"))
-        .count()
+        counts.groupBy(slot("event_timestamp", MINUTE).alias("minute"))
+        .agg(F.sum("request_count").alias("count"))
         .orderBy(F.desc("minute"))
         .limit(points)
         .agg(
@@ -55,11 +79,11 @@ def request_rate_series(logs: DataFrame, points: int = 12) -> DataFrame:
     )
 
 
-def recent_logs(logs: DataFrame, count: int = 30) -> DataFrame:
-    return _feed(logs.select("event_timestamp", "client_ip", "endpoint", "status_code", "response_time_ms"), count)
+def recent_logs(logs: DataFrame, count: int = RECENT_LOGS) -> DataFrame:
+    return newest_first(logs.select(*LOG_FEED_COLUMNS), count)
 
 
-def recent_alerts(alerts: DataFrame, count: int = 15) -> DataFrame:
+def recent_alerts(alerts: DataFrame, count: int = RECENT_ALERTS) -> DataFrame:
     """The newest alerts, each with the one figure that explains its type as ``headline_value``."""
     headlines = {
         rules.FLOOD: F.col("total_requests"),
@@ -70,10 +94,10 @@ def recent_alerts(alerts: DataFrame, count: int = 15) -> DataFrame:
     }
     headline = F.coalesce(*(F.when(F.col("attack_type") == kind, value) for kind, value in headlines.items()))
     entries = alerts.select("window_start", "client_ip", "attack_type", "severity", headline.alias("headline_value"))
-    return _feed(entries, count)
+    return newest_first(entries, count)
 
 
-def _feed(entries: DataFrame, count: int) -> DataFrame:
+def newest_first(entries: DataFrame, count: int) -> DataFrame:
     """The ``count`` newest entries by the first column, numbered; the other columns break ties."""
     time, *ties = entries.columns
     order = [F.desc(time), *ties]

@@ -94,9 +94,9 @@ def geo_threat_matrix(alerts: DataFrame, logs: DataFrame) -> DataFrame:
 
 
 def critical_alerts(alerts: DataFrame, day: date | None = None) -> DataFrame:
-    """The critical alerts in one date folder; in the latest one if no ``day`` is given."""
-    folder = F.lit(day.isoformat()) if day else alerts.select(F.max("dt")).scalar()
-    return alerts.where((F.col("dt") == folder) & (F.col("severity") == rules.CRITICAL))
+    """The critical alerts, of one date folder if a ``day`` is given."""
+    critical = alerts.where(F.col("severity") == rules.CRITICAL)
+    return critical.where(F.col("dt") == day.isoformat()) if day else critical
 
 
 def attacker_summary(alerts: DataFrame) -> DataFrame:

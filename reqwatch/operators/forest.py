@@ -179,11 +179,15 @@ def _leaf_indexes(nodes: pd.DataFrame) -> list[_LeafIndex]:
     return [_LeafIndex.of(part) for _, part in leaves.groupby(leaves["word"] // _WORDS_PER_INDEX)]
 
 
+def require_broadcastable(nodes: int) -> None:
+    if nodes > MAX_NODES:
+        raise ValueError(f"a forest of more than {MAX_NODES} nodes is too large to broadcast")
+
+
 def forest_score(nodes: DataFrame) -> Column:
     """A column that scores window metrics with the forest ``nodes``, from near 0 (usual) to 1 (isolated)."""
     model = nodes.select(*NODE.names).limit(MAX_NODES + 1).toArrow().to_pandas()
-    if len(model) > MAX_NODES:
-        raise ValueError(f"a forest of more than {MAX_NODES} nodes is too large to broadcast")
+    require_broadcastable(len(model))
     if model.empty or model["sample_count"].max() < 2:
         return F.lit(UNINFORMED_SCORE)
     usual_total = expected_depth(model.loc[model["node_id"] == 0, "sample_count"].to_numpy()).sum()

@@ -6,8 +6,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 
 from reqwatch import schemas
 from reqwatch.jobs.models import ForestStore
-from reqwatch.operators import baselines, clipping, forest, learning
-from reqwatch.operators.windows import minute_samples
+from reqwatch.operators import baselines, clipping, distributions, forest, learning, windows
+from reqwatch.operators.detection import normal_among
+from reqwatch.operators.parsing import valid_events
 from reqwatch.plans.detection import window_metrics
 from reqwatch.settings import DEFAULTS, Settings
 from reqwatch.sources.inputs import DataFolder
@@ -55,6 +56,13 @@ def hybrid_classification(spark: SparkSession, data_dir: str, settings: Settings
     return forest.with_verdicts(*_windows_and_score(spark, data_dir, settings), settings).drop(*schemas.FEATURES)
 
 
+def feature_drift_report(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Hour by hour, how far the topic's normal traffic has moved from the archive's, to tell when to retrain."""
+    recent = windows.window_metrics(valid_events(DataFolder(spark, data_dir).messages()), settings.windowing)
+    training = window_metrics(spark, data_dir, settings)
+    return distributions.feature_drift(normal_among(training, settings.rules), normal_among(recent, settings.rules))
+
+
 def client_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Peer groups of clients with similar traffic, and how far each client lies from its peers."""
     return learning.peer_groups(baselines.client_baselines(_samples(spark, data_dir)))
@@ -67,10 +75,10 @@ def scenario_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _samples(spark: SparkSession, data_dir: str) -> DataFrame:
-    return minute_samples(DataFolder(spark, data_dir).logs())
+    return windows.minute_samples(DataFolder(spark, data_dir).logs())
 
 
 def _windows_and_score(spark: SparkSession, data_dir: str, settings: Settings) -> tuple[DataFrame, Column]:
     """The windows are stored, so that training and scoring share one pass over the archive."""
-    windows = materialize(window_metrics(spark, data_dir, settings), "windows")
-    return windows, forest.forest_score(forest.train_forest(windows, settings))
+    stored = materialize(window_metrics(spark, data_dir, settings), "windows")
+    return stored, forest.forest_score(forest.train_forest(stored, settings))

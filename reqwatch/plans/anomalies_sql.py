@@ -1,6 +1,7 @@
 """The results of ``plans.anomalies`` in plain DuckDB SQL, for a connection set to UTC."""
 
-from reqwatch.plans.detection_sql import METRIC_COLUMNS, WINDOW_METRICS
+from reqwatch.plans.detection_sql import METRIC_COLUMNS, WINDOW_METRICS, attack_type, in_windows
+from reqwatch.plans.messages_sql import VALID_EVENTS
 from reqwatch.schemas import FEATURE_STEMS, FEATURES
 
 
@@ -67,3 +68,33 @@ def _scaled(name: str) -> str:
 
 
 NORMALIZED_FEATURES = f"SELECT window_start, client_ip, {', '.join(map(_scaled, FEATURES))} FROM ({WINDOW_METRICS})"
+
+
+def _normal_features(events: str) -> str:
+    """A subquery with one row per feature of each window of ``events`` that breaks no rule."""
+    values = ", ".join(f"coalesce({name}, 0)" for name in FEATURES)
+    return f"""(
+        SELECT date_trunc('hour', window_start) AS hour_start, unnest({FEATURES}) AS feature, unnest([{values}]) AS v
+        FROM (SELECT window_start, client_ip, {METRIC_COLUMNS} FROM {in_windows(events)} GROUP BY ALL)
+        WHERE {attack_type()} = 'NONE'
+    )"""
+
+
+FEATURE_DRIFT = f"""
+WITH recent AS (
+    SELECT hour_start, feature, v, count(*) AS r, 0 AS t FROM {_normal_features(f"({VALID_EVENTS})")} GROUP BY ALL
+), training AS (
+    SELECT feature, v, 0 AS r, count(*) AS t FROM {_normal_features("raw_api_logs")} GROUP BY ALL
+), pooled AS (
+    FROM recent UNION ALL BY NAME FROM training JOIN (SELECT DISTINCT hour_start, feature FROM recent) USING (feature)
+), compared AS (
+    SELECT *, sum(r) OVER up_to / sum(r) OVER whole - sum(t) OVER up_to / nullif(sum(t) OVER whole, 0) AS gap
+    FROM pooled
+    WINDOW whole AS (PARTITION BY hour_start, feature), up_to AS (PARTITION BY hour_start, feature ORDER BY v)
+)
+SELECT hour_start, feature, sum(t)::BIGINT AS training_count, sum(r)::BIGINT AS recent_count,
+    sum(v::DOUBLE * t) / nullif(sum(t), 0) AS training_mean, sum(v::DOUBLE * r) / sum(r) AS recent_mean,
+    max(abs(gap)) AS drift
+FROM compared
+GROUP BY ALL
+"""

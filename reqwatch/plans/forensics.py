@@ -6,8 +6,10 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
+from reqwatch.functions.clock import MINUTE
 from reqwatch.operators import dashboard, forensics, sketches
 from reqwatch.sources.inputs import DataFolder
+from reqwatch.sources.warehouse import ALERT_TABLE, LOG_TABLE
 
 
 def top_attackers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -60,7 +62,8 @@ def approx_geo_attackers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def critical_alerts_today(spark: SparkSession, data_dir: str, day: date | None = None) -> DataFrame:
     """The critical alerts of one day, by default the latest one stored."""
-    return forensics.critical_alerts(DataFolder(spark, data_dir).alerts(), day)
+    data = DataFolder(spark, data_dir)
+    return forensics.critical_alerts(data.alerts() if day else data.last_date(ALERT_TABLE), day)
 
 
 def attacker_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -86,14 +89,20 @@ def traffic_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def request_rate_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """The last twelve points of the request-rate chart."""
-    return dashboard.request_rate_series(DataFolder(spark, data_dir).logs())
+    data, charted = DataFolder(spark, data_dir), dashboard.RATE_POINTS * MINUTE
+    logs = dashboard.newest_stretch(data.logs(), data.last_date(LOG_TABLE), "event_timestamp", seconds=charted)
+    return dashboard.request_rate_series(logs)
 
 
 def recent_logs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The thirty newest requests."""
-    return dashboard.recent_logs(DataFolder(spark, data_dir).logs())
+    data = DataFolder(spark, data_dir)
+    logs = dashboard.newest_stretch(data.logs(), data.last_date(LOG_TABLE), "event_timestamp", dashboard.RECENT_LOGS)
+    return dashboard.recent_logs(logs)
 
 
 def recent_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fifteen newest alerts, each with the figure that explains it."""
-    return dashboard.recent_alerts(DataFolder(spark, data_dir).alerts())
+    data, count = DataFolder(spark, data_dir), dashboard.RECENT_ALERTS
+    alerts = dashboard.newest_stretch(data.alerts(), data.last_date(ALERT_TABLE), "window_start", count)
+    return dashboard.recent_alerts(alerts)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from reqwatch.functions.clock import DAY
-from reqwatch.jobs.models import ForestStore, store_baselines
+from reqwatch.jobs.models import BaselineStore, ForestStore
 from reqwatch.operators.windows import window_metrics
 from reqwatch.settings import DEFAULTS, Settings
 from reqwatch.sources.inputs import DataFolder
@@ -17,7 +17,7 @@ from reqwatch.streaming.counters import DashboardCounters, HeavyHitters
 from reqwatch.streaming.detector import AlertDetector, TopicDetector
 from reqwatch.streaming.job import StreamJob
 from reqwatch.streaming.requests import KnownAttackerTagger, RequestDeduplicator
-from reqwatch.streaming.scoring import BaselineScorer, HybridDetector
+from reqwatch.streaming.scoring import BaselineScorer, CombinedDetector, HybridDetector
 
 
 def threat_alert_stream(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
@@ -82,17 +82,22 @@ def known_attacker_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def baseline_zscore_stream(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Each streamed client minute, scored against that client's baseline from the archive."""
-    baselines = store_baselines(DataFolder(spark, data_dir).logs(), scratch_folder(spark, "baselines"))
+    baselines = _learned_baselines(spark, data_dir).load()
     return _drain_messages(BaselineScorer, spark, data_dir, settings=settings, baselines=baselines)
 
 
 def hybrid_alert_stream(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Streamed client windows, judged by the rules and a forest trained beforehand on the archive."""
-    models = ForestStore(spark, scratch_folder(spark, "forests"))
-    models.train(window_metrics(DataFolder(spark, data_dir).logs(), settings.windowing), settings)
+    models = _trained_forest(spark, data_dir, settings)
     return _drain_messages(HybridDetector, spark, data_dir, settings=settings, models=models)
 
 
+def combined_verdict_stream(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Streamed client windows with one verdict from the rules, the forest and the client's own baseline."""
+    learned = {"models": _trained_forest(spark, data_dir, settings), "baselines": _learned_baselines(spark, data_dir)}
+    return _drain_messages(CombinedDetector, spark, data_dir, settings=settings, **learned)
+
+
 def publish_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Streamed alerts as JSON messages keyed by client, read back from a folder topic."""
     return _fresh(AlertPublisher, spark).drain(DataFolder(spark, data_dir).alert_stream())
@@ -109,6 +114,18 @@ def alert_evidence_stream(spark: SparkSession, data_dir: str, settings: Settings
     return _fresh(EvidenceMatcher, spark, settings=settings).drain(data.alert_stream(), data.log_stream())
 
 
+def _trained_forest(spark: SparkSession, data_dir: str, settings: Settings) -> ForestStore:
+    models = ForestStore(spark, scratch_folder(spark, "forests"))
+    models.train(window_metrics(DataFolder(spark, data_dir).logs(), settings.windowing), settings)
+    return models
+
+
+def _learned_baselines(spark: SparkSession, data_dir: str) -> BaselineStore:
+    baselines = BaselineStore(spark, scratch_folder(spark, "baselines"))
+    baselines.learn(DataFolder(spark, data_dir).logs())
+    return baselines
+
+
 def _fresh(job: type[StreamJob], spark: SparkSession, **inputs: object) -> StreamJob:
     return job(spark, scratch_folder(spark, job.__name__), period=DAY, **inputs)
 

@@ -5,7 +5,7 @@ from reqwatch.plans.detection_sql import METRIC_COLUMNS, classified, in_windows
 from reqwatch.plans.forensics_sql import counters
 from reqwatch.plans.investigation_sql import TOP_SEVERITY, with_incident_start
 from reqwatch.plans.messages_sql import EVENT_COLUMNS, PARSED_MESSAGES, VALID_EVENTS
-from reqwatch.schemas import FEATURE_STEMS
+from reqwatch.schemas import FEATURE_STEMS, FEATURES
 
 _EVENTS = f"({VALID_EVENTS})"
 
@@ -96,3 +96,15 @@ JOIN raw_api_logs USING (client_ip)
 WHERE event_timestamp >= window_start AND event_timestamp < window_end
 GROUP BY ALL
 """
+
+GREATEST_WINDOW_ZSCORES = f"""
+SELECT window_start, client_ip,
+    coalesce(max(abs(feature_value - baseline_mean) / nullif(baseline_stddev, 0)), 0) AS max_abs_z,
+    round(max_abs_z, 6) > 3 AS is_outlier
+FROM (
+    SELECT window_start, client_ip, unnest({FEATURES}) AS feature,
+        unnest([{", ".join(f"coalesce({name}, 0)" for name in FEATURES)}]) AS feature_value
+    FROM ({STREAMED_WINDOW_METRICS})
+) LEFT JOIN ({CLIENT_BASELINES}) USING (client_ip, feature)
+GROUP BY window_start, client_ip
+"""

@@ -2,23 +2,28 @@
 
 from __future__ import annotations
 
-import uuid
+import hashlib
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from reqwatch.jobs import maintenance, reports
+from reqwatch.jobs import maintenance, reports, retention
 from reqwatch.operators import history
 from reqwatch.settings import DEFAULTS, Settings
+from reqwatch.sources.files import Files
 from reqwatch.sources.inputs import DataFolder
 from reqwatch.sources.scratch import scratch_folder
 from reqwatch.sources.warehouse import DATABASE, Warehouse, declared_contents
 
 
 def warehouse_setup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load and declare the three tables, then count every date by table name."""
-    data, warehouse = DataFolder(spark, data_dir), _working_warehouse(spark)
-    database = f"{DATABASE}_{uuid.uuid4().hex[:12]}"
+    """Load and declare the three tables, then count every date by table name.
+
+    A data folder always gets the same working copy and database, so a second run finds them and reloads them.
+    """
+    data = DataFolder(spark, data_dir)
+    warehouse = Warehouse(spark, scratch_folder(spark, "warehouse", key=Files(spark, data.path).qualified(data.path)))
+    database = f"{DATABASE}_{hashlib.sha256(warehouse.root.encode()).hexdigest()[:12]}"
     warehouse.load(data.logs(), data.alerts(), data.dead_letters())
     warehouse.declare(database)
     return declared_contents(spark, database)
@@ -63,6 +68,14 @@ def compact_raw_logs(spark: SparkSession, data_dir: str) -> DataFrame:
     return maintenance.compact_logs(DataFolder(spark, data_dir).logs(), _working_warehouse(spark).logs)
 
 
+def expire_raw_logs(spark: SparkSession, data_dir: str, day: date = date(2025, 3, 30)) -> DataFrame:
+    """The hourly traffic history after the archive's dates before a day have given way to summaries."""
+    warehouse = _working_warehouse(spark)
+    warehouse.load(logs=DataFolder(spark, data_dir).logs())
+    retention.expire_logs(warehouse, day)
+    return retention.traffic_history(warehouse)
+
+
 def replay_dead_letters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Recover the stored dead letters that pass today's validation, and give the rest a precise reason."""
     target = _working_warehouse(spark)

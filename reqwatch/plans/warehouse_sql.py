@@ -1,7 +1,7 @@
 """The results of ``plans.warehouse`` in plain DuckDB SQL, for a connection set to UTC."""
 
 from reqwatch.plans import forensics_sql
-from reqwatch.plans.detection_sql import ALERT_WINDOWS
+from reqwatch.plans.detection_sql import ALERT_WINDOWS, METRIC_COLUMNS
 from reqwatch.plans.messages_sql import EVENT_COLUMNS, VALID_EVENTS, parsed
 
 WAREHOUSE_CONTENTS = """
@@ -105,3 +105,10 @@ SELECT *, CASE
 END AS finding
 FROM stored FULL JOIN recomputed USING (window_start, client_ip)
 """
+
+HOURLY_TRAFFIC_HISTORY = f"""
+SELECT dt, date_trunc('hour', event_timestamp) AS hour_start, client_ip,
+    if(dt < '2025-03-30', 'summary', 'archive') AS held_in, {METRIC_COLUMNS}
+FROM raw_api_logs
+GROUP BY ALL
+"""

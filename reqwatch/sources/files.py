@@ -33,6 +33,13 @@ class Files:
         names = (status.getPath().getName() for status in self._system.listStatus(self._path(folder)))
         return sorted(name for name in names if not name.startswith(("_", ".")))
 
+    def read_text(self, path: str) -> str:
+        stream = self._system.open(self._path(path))
+        try:
+            return stream.readAllBytes().decode()
+        finally:
+            stream.close()
+
     def make_folder(self, folder: str) -> None:
         if not self._system.mkdirs(self._path(folder)):
             raise OSError(f"cannot create {folder}")
@@ -46,9 +53,9 @@ class Files:
 
     def move_or_merge(self, source: str, target: str) -> None:
         """``move``, except that a folder which exists already receives the entries of ``source``."""
-        if self.exists(target):
+        if self.exists(target) and not self.is_file(target):
             for name in self.names(source):
-                self.move(f"{source}/{name}", f"{target}/{name}")
+                self.move_or_merge(f"{source}/{name}", f"{target}/{name}")
         else:
             self.move(source, target)
 

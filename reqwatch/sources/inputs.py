@@ -5,6 +5,7 @@ from __future__ import annotations
 import re
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from reqwatch import schemas
@@ -53,6 +54,13 @@ class DataFolder:
         """Named settings documents."""
         return self._read("threshold_profiles", schemas.PROFILE)
 
+    def last_date(self, table: str) -> DataFrame:
+        """The rows in the greatest date folder of the logs or the alerts. A warehouse lists no other folder's files."""
+        if stored := self._in_warehouse(table):
+            return stored.read(stored.partitions()[-1:])
+        rows = self._read(table, LAYOUTS[table].schema)
+        return rows.where(F.col("dt") == rows.select(F.max("dt")).scalar())
+
     def messages(self) -> DataFrame:
         """The retained messages of the raw-log topic."""
         return self._spread(self._read("log_messages", schemas.MESSAGE))

@@ -11,9 +11,10 @@ from reqwatch.session import is_local
 from reqwatch.sources.files import Files
 
 
-def scratch_folder(spark: SparkSession, purpose: str) -> str:
-    """The path of a new working folder that every executor can reach."""
-    return f"{_shared_root(spark).rstrip('/')}/reqwatch/{purpose}-{uuid.uuid4().hex}"
+def scratch_folder(spark: SparkSession, purpose: str, key: str | None = None) -> str:
+    """The path of a working folder that every executor can reach: a new one, or always the same for a ``key``."""
+    name = uuid.uuid4() if key is None else uuid.uuid5(uuid.NAMESPACE_URL, key)
+    return f"{_shared_root(spark).rstrip('/')}/reqwatch/{purpose}-{name.hex}"
 
 
 def _shared_root(spark: SparkSession) -> str:

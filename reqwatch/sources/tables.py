@@ -40,7 +40,7 @@ class Layout:
     """How a table is stored.
 
     Rows are rebalanced into files of even size, many of them for a busy partition. ``keeps_order``
-    writes them the way they arrive instead.
+    writes them the way they arrive instead. A partition may be divided further by the column ``subfolder``.
     """
 
     schema: StructType
@@ -48,10 +48,11 @@ class Layout:
     partition: str | None = None
     options: Mapping[str, str] = field(default_factory=dict)
     keeps_order: bool = False
+    subfolder: str | None = None
 
     @property
     def partition_columns(self) -> list[str]:
-        return [self.partition] if self.partition else []
+        return [name for name in (self.partition, self.subfolder) if name]
 
 
 class Table:
@@ -74,6 +75,9 @@ class Table:
         """The stored values of the partition column, in order."""
         return [_partition_value(name) for name in self._entries()]
 
+    def folder(self, partition: str) -> str:
+        return f"{self.path}/{_folder_name(self.layout.partition, partition)}"
+
     def read(self, partitions: Iterable[str] | None = None) -> DataFrame:
         """All rows, or those of some partitions; other partitions' files are not even listed."""
         entries = self._entries(partitions)
@@ -137,6 +141,11 @@ class Table:
             if state == "ready":
                 self._move_in(write_id)
 
+    def has_stored(self, write_id: str) -> bool:
+        """Whether the last write had this id, once any write that was cut short is finished."""
+        self.recover()
+        return self._files.exists(self._stage("done", write_id))
+
     def _entries(self, partitions: Iterable[str] | None = None) -> list[str]:
         """Names directly below the table: partition folders, or data files if it has no partitions."""
         if partitions is None:
@@ -156,9 +165,8 @@ class Table:
         return f"{self.path}/.writes/{state}-{write_id}"
 
     def _write(self, rows: DataFrame, write_id: str | None, replaces: Callable[[list[str]], list[str]]) -> None:
-        self.recover()
         write_id = write_id or uuid.uuid4().hex
-        if self._files.exists(self._stage("done", write_id)):
+        if self.has_stored(write_id):
             return
         draft = self._stage("draft", uuid.uuid4().hex)
         rows.write.save(draft, self.layout.format, partitionBy=self.layout.partition_columns, **self.layout.options)

@@ -20,7 +20,12 @@ ALERT_TOPIC = "threat-alerts"
 DEAD_LETTER_TOPIC = "dead-letter-events"
 TOPIC_PARTITIONS = 3
 
-_MESSAGES = Layout(schemas.MESSAGE, partition="topic_partition", keeps_order=True)
+# Folder names come last among the columns, in the order in which they nest.
+_STORED_MESSAGE = schemas.struct_of(schemas.MESSAGE[:-1], first_id=schemas.LONG, topic_partition=schemas.INT)
+_MESSAGES = Layout(_STORED_MESSAGE, partition="first_id", subfolder="topic_partition", keeps_order=True)
+
+# Room for a broker's partition number in the low digits of a message id.
+_BROKER_PARTITIONS = 100_000
 
 
 class Topic(Protocol):
@@ -46,23 +51,28 @@ def open_topic(spark: SparkSession, address: str) -> Topic:
 
 
 class FolderTopic:
-    """Parquet messages in one folder per partition, ordered by ``arrived_at``, then ``message_id``."""
+    """Parquet messages, ordered within each partition by their unique ``message_id``.
+
+    Each delivery is a folder, named after its first id, that holds its partitions and appears in one rename. A
+    stream therefore never sees one partition run ahead of the others.
+    """
 
     def __init__(self, spark: SparkSession, path: str, partitions: int = TOPIC_PARTITIONS):
         self._table = Table(spark, path, _MESSAGES)
         self._partitions = partitions
 
     def read(self) -> DataFrame:
-        return self._table.read()
+        return self._table.read().drop("first_id")
 
     def stream(self) -> DataFrame:
-        return self._table.stream()
+        return self._table.stream().drop("first_id")
 
     def publish(self, rows: DataFrame, envelope: Envelope, write_id: str | None = None) -> None:
         """Many tasks write each partition, one stretch of time each, so a busy key delays nothing.
 
         The source split breaks ties, which spreads even a storm of copies of one row.
         """
+        first_id = F.lit(self._next_id()).cast("long")
         placement = F.when(envelope.key.isNull(), F.hash(*rows.columns)).otherwise(F.hash(envelope.key))
         order = [F.col("topic_partition"), envelope.time, F.col("split")]
         messages = (
@@ -71,7 +81,8 @@ class FolderTopic:
             .repartitionByRange(*order)
             .sortWithinPartitions(*order)
             .select(
-                F.monotonically_increasing_id().alias("message_id"),
+                (first_id + F.monotonically_increasing_id()).alias("message_id"),
+                first_id.alias("first_id"),
                 F.current_timestamp().alias("arrived_at"),
                 envelope.key.cast("binary").alias("message_key"),
                 envelope.payload.cast("binary").alias("payload"),
@@ -80,6 +91,13 @@ class FolderTopic:
         )
         self._table.append(messages, write_id)
 
+    def _next_id(self) -> int:
+        self._table.recover()
+        deliveries = self._table.partitions()
+        if not deliveries:
+            return 0
+        return self._table.read([max(deliveries, key=int)]).select(F.max("message_id") + 1).first()[0]
+
 
 @dataclass(frozen=True)
 class KafkaTopic:
@@ -124,9 +142,9 @@ class KafkaTopic:
 
 
 def from_kafka_records(records: DataFrame) -> DataFrame:
-    """Kafka's columns in the shape of ``schemas.MESSAGE``. Offsets number messages per partition."""
+    """Kafka's columns in the shape of ``schemas.MESSAGE``. A message id is the offset, then the partition."""
     return records.select(
-        F.col("offset").alias("message_id"),
+        (F.col("offset") * _BROKER_PARTITIONS + F.col("partition")).alias("message_id"),
         F.col("timestamp").alias("arrived_at"),
         F.col("key").alias("message_key"),
         F.col("value").alias("payload"),

@@ -3,24 +3,29 @@
 from __future__ import annotations
 
 from dataclasses import dataclass, replace
+from datetime import datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reqwatch import schemas
-from reqwatch.functions.clock import MINUTE, floor_time, shifted, slot, slot_start
+from reqwatch.functions.clock import MINUTE, shifted, slot
+from reqwatch.functions.numbers import saturating_sum
 from reqwatch.functions.payloads import JSON_TIME_OPTIONS
 from reqwatch.functions.requests import is_failed_login
 from reqwatch.functions.rules import is_severe
 from reqwatch.operators.history import fullest_versions
-from reqwatch.operators.spans import proper_windows
 from reqwatch.operators.windows import added_up, expiry_time, with_lateness
+from reqwatch.settings import Windowing
 from reqwatch.sources.topics import as_text
 from reqwatch.streaming.job import AlertingJob, Flow, StreamJob
 
 _EVIDENCE_KEY = schemas.struct_of(schemas.CLIENT_WINDOW, endpoint=schemas.STRING)
 _EVIDENCE_SUMS = schemas.struct_of(request_count=schemas.LONG, failed_logins=schemas.LONG, total_bytes=schemas.LONG)
 
+# The minutes in the evidence join's key wrap around after so many, which bounds the copies of an alert of any length.
+_CELLS = 1024
+
 
 class AlertPublisher(AlertingJob):
     """Forwards alerts to a topic as JSON messages keyed by client address."""
@@ -60,61 +65,81 @@ class LatestAlerts(StreamJob):
 class EvidenceMatcher(StreamJob):
     """Joins the alert stream with the request stream, to total the endpoints that severe alerts touched.
 
-    The join key is client, minute and one of ``salts``. The minute lets Spark release both sides' state
-    whatever a window's length; the salt spreads the requests of a flooding client over several tasks.
-    Neither stream can outrun the other: state is released as the slower of the two moves on.
+    The join key is client, minute and one of ``salts``, which spread the requests of a flooding client over several
+    tasks. By default there is one for every eight cores, and the first start fixes their number.
+
+    Neither stream can outrun the other: state is released as the slower of the two moves on. Every row of the alert
+    stream moves it, also a mild alert or a heartbeat that has only a ``window_start``.
     """
 
-    salts: int = 4
+    salts: int | None = None
 
     def __post_init__(self) -> None:
         self._evidence = self._live_table("evidence", schemas.struct_of(_EVIDENCE_KEY, _EVIDENCE_SUMS))
 
     def flows(self, alerts: DataFrame, requests: DataFrame) -> list[Flow]:
-        # Times are cut to the minute, which must not eat into the allowance.
-        windowing = replace(self.settings.windowing, lateness=self.settings.windowing.lateness + MINUTE)
-        alert_minutes = (
-            with_lateness(_alert_minutes(alerts), "minute", windowing)
-            .dropDuplicates()
-            .withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(self.salts - 1))))
-        )
-        request_minutes = with_lateness(_request_minutes(requests, self.salts), "minute", windowing)
-        time = F.col("event_timestamp")
+        salts = self._fixed("salts", self.salts or max(4, self.spark.sparkContext.defaultParallelism // 8))
+        # An alert is timed by its window's start, which must not eat into the allowance.
+        windowing = self.settings.windowing
+        windowing = replace(windowing, lateness=windowing.lateness + windowing.length)
         matches = (
-            request_minutes.join(alert_minutes, ["client_ip", "minute", "salt"])
-            .where((time >= F.col("window_start")) & (time < F.col("window_end")))
-            .select(*_EVIDENCE_KEY.names, F.lit(1).alias("request_count"), "failed_logins", "total_bytes")
+            _request_cells(requests, windowing, salts)
+            .join(_alert_cells(alerts, windowing, salts), ["client_ip", "cell", "salt"])
+            .where(F.col("time").between(F.col("opens"), F.col("closes")))
         )
-        return [Flow("matches", matches, self._store)]
+        return [Flow("matches", matches, self._store, condense=_new_evidence)]
 
-    def _store(self, matches: DataFrame, write_id: str) -> None:
-        def totals(stored: DataFrame) -> DataFrame:
-            return stored.unionByName(matches).groupBy(*_EVIDENCE_KEY.names).agg(*added_up(_EVIDENCE_SUMS.names))
-
-        self._evidence.update(self._evidence.periods_of(matches), totals, write_id)
+    def _store(self, evidence: DataFrame, write_id: str) -> None:
+        periods = self._evidence.periods_of(evidence)
+        self._evidence.update(periods, lambda stored: _totals(stored.unionByName(evidence)), write_id)
 
     def result(self) -> DataFrame:
         return self._evidence.read()
 
 
-def _alert_minutes(alerts: DataFrame) -> DataFrame:
-    """The window of each severe alert, once for every ``minute`` that it touches."""
-    minutes = F.sequence(slot("window_start", MINUTE), slot(shifted("window_end", micros=-1), MINUTE))
+def _new_evidence(matches: DataFrame, watermark: datetime | None) -> DataFrame:
+    time = F.col("event_timestamp")
+    return _totals(matches.where((time >= F.col("window_start")) & (time < F.col("window_end"))))
+
+
+def _totals(evidence: DataFrame) -> DataFrame:
+    sums = [*added_up(["request_count", "failed_logins"]), saturating_sum("total_bytes").alias("total_bytes")]
+    return evidence.groupBy(*_EVIDENCE_KEY.names).agg(*sums)
+
+
+def _alert_cells(alerts: DataFrame, windowing: Windowing, salts: int) -> DataFrame:
+    """Each severe window once for every cell that it touches and every salt.
+
+    From the join's condition on ``opens``, Spark works out when a request can go. It lets a window go by the first
+    column that is tied to the watermark, which is ``closes``.
+    """
+    timed = with_lateness(alerts.withColumn("opens", expiry_time("window_start")), "opens", windowing)
+    tie = timed.schema["opens"].metadata
+    wanted = is_severe() & (F.col("window_start") < F.col("window_end"))
+    first, last = slot("window_start", MINUTE), slot(shifted("window_end", micros=-1), MINUTE)
     return (
-        proper_windows(alerts.where(is_severe()))
-        .select(*schemas.CLIENT_WINDOW.names, F.explode(minutes).alias("minute"))
-        .withColumn("minute", expiry_time(slot_start(F.col("minute"), MINUTE)))
+        # A filter would be pushed below the watermark, but a generator stays above it.
+        timed.select(F.inline(F.when(wanted, F.array(F.struct(*schemas.CLIENT_WINDOW.names)))))
+        .select(expiry_time("window_end").alias("closes", metadata=tie), "*")
+        .dropDuplicates()
+        .select("*", expiry_time("window_start").alias("opens", metadata=tie))
+        .withColumn("minute", F.explode(F.sequence(first, F.least(last, first + (_CELLS - 1)))))
+        .withColumn("cell", F.pmod("minute", F.lit(_CELLS)))
+        .withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
     )
 
 
-def _request_minutes(requests: DataFrame, salts: int) -> DataFrame:
+def _request_cells(requests: DataFrame, windowing: Windowing, salts: int) -> DataFrame:
     """The source split salts even the copies of one request, and is the same when a task is run again."""
-    return requests.withColumn("split", F.spark_partition_id()).select(
+    cells = requests.withColumn("split", F.spark_partition_id()).select(
         "client_ip",
-        expiry_time(floor_time("event_timestamp", MINUTE)).alias("minute"),
+        F.pmod(slot("event_timestamp", MINUTE), F.lit(_CELLS)).alias("cell"),
         F.pmod(F.hash("request_id", "event_timestamp", "split"), F.lit(salts)).alias("salt"),
+        expiry_time("event_timestamp").alias("time"),
         "event_timestamp",
         "endpoint",
+        F.lit(1).alias("request_count"),
         F.when(is_failed_login(), 1).otherwise(0).alias("failed_logins"),
         F.col("bytes_sent").alias("total_bytes"),
     )
+    return with_lateness(cells, "time", windowing)

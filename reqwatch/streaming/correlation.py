@@ -57,7 +57,7 @@ class IncidentTracker(StreamJob):
         self._incidents = self._live_table("incidents", _INCIDENT, time="incident_end")
 
     def flows(self, messages: DataFrame) -> list[Flow]:
-        return [suspect_windows(messages, self.settings, self._store)]
+        return [suspect_windows(valid_events(messages), self.settings, self._store)]
 
     def _store(self, windows: DataFrame, write_id: str) -> None:
         periods = self._alerts.upsert(windows, write_id, alerts_among(windows, self.settings.rules))

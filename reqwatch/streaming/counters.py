@@ -16,13 +16,13 @@ from reqwatch.operators.dashboard import counter_name, severity_counters
 from reqwatch.operators.detection import alerts_among
 from reqwatch.operators.parsing import valid_events
 from reqwatch.operators.sketches import shrink_counts
-from reqwatch.sources.tables import Layout, Table
 from reqwatch.streaming.detector import suspect_windows
 from reqwatch.streaming.job import Flow, StreamJob
+from reqwatch.streaming.live_table import Snapshot
 
 _ALERT_COUNTERS = ["alerts_triggered", *map(counter_name, SEVERITIES)]
-_EVENT_COUNT = Layout(schemas.struct_of(events_streamed=schemas.LONG))
-_ALERT_COUNTS = Layout(schemas.struct_of(period=schemas.STRING, **dict.fromkeys(_ALERT_COUNTERS, schemas.LONG)))
+_EVENT_COUNT = schemas.struct_of(events_streamed=schemas.LONG)
+_ALERT_COUNTS = schemas.struct_of(counted=schemas.STRING, **dict.fromkeys(_ALERT_COUNTERS, schemas.LONG))
 
 # The row without a client holds the hour's exact total.
 _HOUR_SUMMARY = schemas.struct_of(hour_start=schemas.TIMESTAMP, client_ip=schemas.STRING, requests=schemas.LONG)
@@ -38,25 +38,29 @@ class DashboardCounters(StreamJob):
 
     def __post_init__(self) -> None:
         self._alerts = self._live_table("alerts", schemas.ALERT)
-        self._event_count = Table(self.spark, f"{self.folder}/event-count", _EVENT_COUNT)
-        self._alert_counts = Table(self.spark, f"{self.folder}/alert-counts", _ALERT_COUNTS)
+        self._event_count = Snapshot(self.spark, f"{self.folder}/event-count", _EVENT_COUNT)
+        self._alert_counts = Snapshot(self.spark, f"{self.folder}/alert-counts", _ALERT_COUNTS)
 
     def flows(self, messages: DataFrame) -> list[Flow]:
         # Counted apart from the windows, because events that come too late for those are events too.
-        events = valid_events(messages).agg(F.count("*").alias("events_streamed"))
+        events = valid_events(messages)
         return [
-            Flow("events", events, lambda count, write_id: self._event_count.replace(count), mode="complete"),
-            suspect_windows(messages, self.settings, self._count_alerts),
+            Flow("events", events.agg(F.count("*").alias("events_streamed")), self._count_events, mode="complete"),
+            suspect_windows(events, self.settings, self._count_alerts),
         ]
 
+    def _count_events(self, count: DataFrame, write_id: str) -> None:
+        self._event_count.update(lambda outdated: count, write_id)
+
     def _count_alerts(self, windows: DataFrame, write_id: str) -> None:
         periods = self._alerts.upsert(windows, write_id, alerts_among(windows, self.settings.rules))
         recounted = (
             self._alerts.read(periods)
-            .groupBy(self._alerts.period.alias("period"))
+            .groupBy(self._alerts.period.alias("counted"))
             .agg(F.count("*").alias("alerts_triggered"), *severity_counters())
         )
-        self._alert_counts.update(lambda stored: stored.where(~F.col("period").isin(periods)).unionByName(recounted))
+        untouched = ~F.col("counted").isin(periods)
+        self._alert_counts.update(lambda stored: stored.where(untouched).unionByName(recounted), write_id)
 
     def result(self) -> DataFrame:
         counts = self._event_count.read().unionByName(self._alert_counts.read(), allowMissingColumns=True)

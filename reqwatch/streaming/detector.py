@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from reqwatch import schemas
 from reqwatch.functions.clock import MINUTE
-from reqwatch.functions.payloads import dead_letter_envelope
+from reqwatch.functions.payloads import JSON_TIME_OPTIONS, dead_letter_envelope
 from reqwatch.functions.rules import breaks_a_rule
 from reqwatch.operators.detection import alerts_among, detect_alerts
 from reqwatch.operators.parsing import dead_letters, parse_messages, valid_events
@@ -20,12 +20,12 @@ from reqwatch.sources.topics import ALERT_TOPIC, DEAD_LETTER_TOPIC, FolderTopic,
 from reqwatch.streaming.job import AlertingJob, Flow, Store, StreamJob
 
 
-def changed_windows(messages: DataFrame, settings: Settings, store: Store) -> Flow:
+def changed_windows(events: DataFrame, settings: Settings, store: Store) -> Flow:
     """A flow that hands ``store`` the totals so far of every client window that a trigger added to."""
-    return Flow("windows", window_metrics(valid_events(messages), settings.windowing), store, mode="update")
+    return Flow("windows", window_metrics(events, settings.windowing), store, mode="update")
 
 
-def suspect_windows(messages: DataFrame, settings: Settings, store: Store) -> Flow:
+def suspect_windows(events: DataFrame, settings: Settings, store: Store, suspect_all: bool = False) -> Flow:
     """The few of ``changed_windows`` that break a rule, or that may have broken one at an earlier trigger.
 
     Counts only grow. An alert lapses only if a mean or share falls, which needs a busy window to matter,
@@ -33,11 +33,11 @@ def suspect_windows(messages: DataFrame, settings: Settings, store: Store) -> Fl
     """
     limits = settings.rules
     most_bytes = F.sum(F.greatest("bytes_sent", F.lit(0.0))).alias("most_bytes")
-    totals = streaming_sums(valid_events(messages), ["client_ip"], [*request_sums(), most_bytes], settings.windowing)
+    totals = streaming_sums(events, ["client_ip"], [*request_sums(), most_bytes], settings.windowing)
     busy = F.col("total_requests") > min(limits.abuse_requests, limits.error_requests)
     suspects = (
         totals.select(*schemas.CLIENT_WINDOW.names, *metrics_from_sums(), "most_bytes")
-        .where(breaks_a_rule(limits) | busy | (F.col("most_bytes") > limits.payload_bytes))
+        .where(F.lit(suspect_all) | breaks_a_rule(limits) | busy | (F.col("most_bytes") > limits.payload_bytes))
         .drop("most_bytes")
     )
     return Flow("suspect-windows", suspects, store, mode="update")
@@ -53,29 +53,40 @@ class WindowTracker(StreamJob):
         self._windows = self._live_table("windows", schemas.WINDOW_METRICS)
 
     def flows(self, messages: DataFrame) -> list[Flow]:
-        return [changed_windows(messages, self.settings, self._windows.upsert)]
+        return [changed_windows(valid_events(messages), self.settings, self._windows.upsert)]
 
     def result(self) -> DataFrame:
         return self._windows.read()
 
 
-@dataclass
+@dataclass(kw_only=True)
 class AlertDetector(AlertingJob):
     """Publishes new and changed alerts at each trigger, and keeps a table of those that currently hold.
 
     Mean latency and error rate can fall as a window fills. An alert that stops holding leaves the table.
+
+    With ``heartbeats``, every trigger also publishes a message with nothing but its newest ``window_start``. Consumers
+    that wait for alerts, such as the evidence matcher, then know that none is coming.
     """
 
+    heartbeats: bool = False
+
     def __post_init__(self) -> None:
         super().__post_init__()
         self._alerts = self._live_table("alerts", schemas.ALERT)
 
     def flows(self, messages: DataFrame) -> list[Flow]:
-        return [suspect_windows(messages, self.settings, self._store)]
+        return [self._windows(valid_events(messages))]
+
+    def _windows(self, events: DataFrame) -> Flow:
+        return suspect_windows(events, self.settings, self._store, suspect_all=self.heartbeats)
 
     def _store(self, windows: DataFrame, write_id: str) -> None:
-        alerts = alerts_among(windows, self.settings.rules)
-        self._publish(alerts, write_id, partial(self._alerts.upsert, windows, write_id, alerts))
+        sent = alerts = alerts_among(windows, self.settings.rules)
+        if self.heartbeats:
+            heartbeat = windows.agg(F.max("window_start").alias("window_start"))
+            sent = alerts.unionByName(heartbeat, allowMissingColumns=True)
+        self._publish(sent, write_id, partial(self._alerts.upsert, windows, write_id, alerts))
 
     def result(self) -> DataFrame:
         return self._alerts.read()
@@ -107,13 +118,15 @@ class TopicDetector(AlertingJob):
         return as_text(alerts.union(letters)).select("topic", "topic_partition", "message_key", "payload")
 
 
-def console_alerts(messages: DataFrame, settings: Settings = DEFAULTS, rows: int = 1000) -> Flow:
-    """A flow that prints each trigger's new and changed alerts at full width, the newest ``rows`` of them.
+def console_alerts(messages: DataFrame, settings: Settings = DEFAULTS) -> Flow:
+    """A flow that prints all of each trigger's new and changed alerts, at full width and separated by tabs.
 
-    Spark's console sink would first gather the whole batch in one process.
+    They are fetched a partition at a time, whereas Spark's console sink gathers the whole batch in one process.
     """
 
     def show(alerts: DataFrame, write_id: str) -> None:
-        alerts.orderBy(F.desc("window_start"), "client_ip").show(rows, truncate=False)
+        print(*alerts.columns, sep="\t")
+        for (line,) in alerts.select(F.to_csv(F.struct("*"), {"sep": "\t", **JSON_TIME_OPTIONS})).toLocalIterator():
+            print(line)
 
     return Flow("console", detect_alerts(valid_events(messages), settings), show, mode="update")

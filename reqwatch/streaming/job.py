@@ -2,22 +2,28 @@
 
 from __future__ import annotations
 
+import json
+import logging
 import threading
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from datetime import UTC, datetime
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import StreamingQuery, StreamingQueryListener
 from pyspark.sql.types import StructType
 
 from reqwatch.functions.clock import HOUR
 from reqwatch.functions.payloads import alert_envelope
 from reqwatch.session import cached, is_local, run_together, session_settings
 from reqwatch.settings import DEFAULTS, Settings
+from reqwatch.sources.files import Files
 from reqwatch.sources.topics import ALERT_TOPIC, FolderTopic, Topic
-from reqwatch.streaming.live_table import LiveTable
+from reqwatch.streaming.live_table import LiveTable, UpdateLog
+
+log = logging.getLogger(__name__)
 
 DEFAULT_TRIGGER = "10 seconds"
 # In place of an interval: take what has arrived as one backlog, then stop.
@@ -61,6 +67,9 @@ class Flow:
     ``emits_on_close`` marks rows that appear only once the watermark has passed their window. A run that
     ends by itself takes one more batch to let them out. Other flows save that batch and release their old
     state as part of the next run's first.
+
+    ``condense`` shrinks a batch before it is cached, and is told the watermark that the batch is judged by.
+    ``on_close`` follows ``store`` whenever the watermark has moved, with the old one, the new one and the write id.
     """
 
     name: str
@@ -69,26 +78,60 @@ class Flow:
     mode: str = "append"
     single_pass: bool = False
     emits_on_close: bool = False
+    condense: Callable[[DataFrame, datetime | None], DataFrame] | None = None
+    on_close: Callable[[datetime | None, datetime, str], object] | None = None
 
     def start(self, folder: str, trigger: str) -> StreamingQuery:
         spark, ends = self.rows.sparkSession, trigger == AVAILABLE_NOW
         pace = {"availableNow": True} if ends else {"processingTime": trigger}
-        writer = self.rows.writeStream.outputMode(self.mode).foreachBatch(self._store_batch).trigger(**pace)
+        checkpoint = f"{folder}/checkpoints/{self.name}"
+        writer = self.rows.writeStream.outputMode(self.mode).foreachBatch(partial(self._process, checkpoint))
         idle_batches = {"spark.sql.streaming.noDataMicroBatches.enabled": str(self.emits_on_close or not ends)}
         with _STARTING, session_settings(spark, _state_settings(spark) | idle_batches):
-            return writer.start(checkpointLocation=f"{folder}/checkpoints/{self.name}")
+            return writer.trigger(**pace).start(checkpointLocation=checkpoint)
 
-    def _store_batch(self, batch: DataFrame, batch_id: int) -> None:
+    def _process(self, checkpoint: str, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         write_id = f"{spark.sparkContext.getLocalProperty('sql.streaming.queryId')}-{batch_id}"
+        watermark = partial(_watermark, spark, checkpoint)
         # Spark turns adaptive execution off for stateful queries, but what follows is plain batch work.
         with session_settings(spark, {"spark.sql.adaptive.enabled": "true"}):
-            if self.single_pass:
+            self._store_batch(self.condense(batch, watermark(batch_id)) if self.condense else batch, write_id)
+            if self.on_close and (before := watermark(batch_id - 1)) != (now := watermark(batch_id)):
+                self.on_close(before, now, write_id)
+
+    def _store_batch(self, batch: DataFrame, write_id: str) -> None:
+        if self.single_pass:
+            self.store(batch, write_id)
+            return
+        with cached(batch):
+            if batch.count():
                 self.store(batch, write_id)
-                return
-            with cached(batch):
-                if batch.count():
-                    self.store(batch, write_id)
+
+
+def _watermark(spark: SparkSession, checkpoint: str, batch_id: int) -> datetime | None:
+    """The watermark of a batch. Spark logs it before the batch runs, so a replay finds the same one."""
+    if batch_id <= 0:
+        return None
+    _, metadata, *_ = Files(spark, checkpoint).read_text(f"{checkpoint}/offsets/{batch_id}").splitlines()
+    milliseconds = json.loads(metadata)["batchWatermarkMs"]
+    return datetime.fromtimestamp(milliseconds / 1000, UTC) if milliseconds else None
+
+
+class LateRowReporter(StreamingQueryListener):
+    """Logs a warning for every batch in which the watermark turned rows away."""
+
+    def onQueryProgress(self, event) -> None:
+        progress = event.progress
+        if dropped := sum(operator.numRowsDroppedByWatermark for operator in progress.stateOperators):
+            watermark = progress.eventTime.get("watermark")
+            log.warning("batch %d dropped %d rows behind the watermark %s", progress.batchId, dropped, watermark)
+
+    def onQueryStarted(self, event) -> None:
+        log.info("stream %s started", event.id)
+
+    def onQueryTerminated(self, event) -> None:
+        log.info("stream %s ended", event.id)
 
 
 @dataclass
@@ -135,6 +178,17 @@ class StreamJob(ABC):
     def _live_table(self, name: str, schema: StructType, time: str = "window_start") -> LiveTable:
         return LiveTable(self.spark, f"{self.folder}/{name}", schema, self.period, time)
 
+    def _update_log(self, name: str, schema: StructType) -> UpdateLog:
+        open_seconds = self.settings.windowing.lateness + self.settings.windowing.length
+        return UpdateLog(self.spark, f"{self.folder}/{name}", schema, self.period, open_seconds)
+
+    def _fixed(self, name: str, number: int) -> int:
+        """``number`` at the job's first start, and at every later start the same again."""
+        files, folder = Files(self.spark, self.folder), f"{self.folder}/fixed/{name}"
+        if not files.names(folder):
+            files.make_folder(f"{folder}/{number}")
+        return int(files.names(folder)[0])
+
 
 @dataclass(kw_only=True)
 class AlertingJob(StreamJob):

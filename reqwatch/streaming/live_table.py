@@ -1,27 +1,111 @@
-"""Tables that a stream keeps up to date."""
+"""Tables that a stream keeps up to date while others read them.
+
+Rows lie in ``period=<label>/version=<number>`` folders, and a reader takes each period's highest version. A trigger
+never changes what a reader may have planned to read: it adds a new version, and removes the old one only after a grace
+time. Versions that an earlier run left behind are not removed.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+import json
+import time
+from collections import deque
+from collections.abc import Callable, Iterable, Mapping, Sequence
+from datetime import UTC, datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from reqwatch import schemas
-from reqwatch.functions.clock import day_label, period_label
+from reqwatch.functions.clock import MINUTE, period_label, shifted
 from reqwatch.operators.history import fullest_versions
+from reqwatch.sources.files import Files
+from reqwatch.sources.literals import no_rows, one_row
 from reqwatch.sources.tables import Layout, Table
 
+# How long a read may take, from being planned to its end.
+GRACE_SECONDS = 15 * MINUTE
+
+# Up to so many periods are looked up by name; for more, listing them all is cheaper.
+_LOOKED_UP_PERIODS = 1000
+
+
+class _VersionedPeriods:
+    def __init__(self, spark: SparkSession, path: str, schema: StructType, period: Column):
+        self.period = period
+        self._spark, self._schema, self._files = spark, schema, Files(spark, path)
+        # A marker row gives a period its new version even if no real row is left in it.
+        self._stored = schemas.struct_of(schema, is_marker=schemas.BOOLEAN)
+        columns = schemas.struct_of(self._stored, period=schemas.STRING, version=schemas.LONG)
+        self._table = Table(spark, path, Layout(columns, partition="period", subfolder="version"))
+        self._own: set[str] = set()
+        self._superseded: deque[tuple[float, str]] = deque()
+
+    def _versions(self, periods: Iterable[str] | None = None) -> dict[str, int]:
+        """The current version of those ``periods`` that are stored, by default of all."""
+        names = {
+            period: self._files.names(self._table.folder(period))
+            for period in (self._table.partitions() if periods is None else periods)
+        }
+        return {period: max(int(name.partition("=")[2]) for name in found) for period, found in names.items() if found}
+
+    def _folders(self, versions: Mapping[str, int]) -> list[str]:
+        return [f"{self._table.folder(period)}/version={version}" for period, version in versions.items()]
+
+    def _read(self, versions: Mapping[str, int]) -> DataFrame:
+        if not versions:
+            return no_rows(self._spark, self._schema)
+        stored = self._spark.read.schema(self._stored).parquet(*self._folders(versions))
+        return stored.where(F.col("is_marker").isNull()).drop("is_marker")
+
+    def _write(self, rows: DataFrame, current: Mapping[str, int], targets: Mapping[str, int], write_id: str) -> None:
+        """Add ``rows`` to the ``targets`` version of their periods, or to the first one of a period not named there."""
+        superseded = {period: version for period, version in current.items() if targets[period] != version}
+        rows = rows.withColumns({"period": self.period, "is_marker": F.lit(None).cast("boolean")})
+        if superseded:
+            markers = one_row(self._spark).select(F.explode(F.lit(list(superseded))).alias("period"))
+            rows = rows.unionByName(markers.withColumn("is_marker", F.lit(True)), allowMissingColumns=True)
+        versions = F.from_json(F.lit(json.dumps(targets)), "map<string, long>")
+        self._table.append(rows.withColumn("version", F.coalesce(versions[F.col("period")], F.lit(1))), write_id)
+        self._own |= {*self._folders(targets)} - {*self._folders(current)}
+
+        now = time.monotonic()
+        self._superseded.extend((now, folder) for folder in self._folders(superseded) if folder in self._own)
+        while self._superseded and self._superseded[0][0] + GRACE_SECONDS <= now:
+            _, folder = self._superseded.popleft()
+            self._files.remove(folder)
+            self._own.remove(folder)
+
+    def _update(self, periods: Sequence[str], change: Callable[[DataFrame], DataFrame], write_id: str) -> None:
+        if not self._table.has_stored(write_id):
+            current = self._versions(periods)
+            targets = {period: current.get(period, 0) + 1 for period in periods}
+            self._write(change(self._read(current)), current, targets, write_id)
+
+
+class Snapshot(_VersionedPeriods):
+    """A small table that each trigger rewrites as a whole."""
+
+    def __init__(self, spark: SparkSession, path: str, schema: StructType):
+        super().__init__(spark, path, schema, F.lit("all"))
+
+    def read(self) -> DataFrame:
+        return self._read(self._versions(["all"]))
+
+    def update(self, change: Callable[[DataFrame], DataFrame], write_id: str) -> None:
+        """Replace the rows by what ``change`` makes of them, once per ``write_id``."""
+        self._update(["all"], change, write_id)
 
-class LiveTable:
+
+class LiveTable(_VersionedPeriods):
     """Rows in one folder per ``period`` seconds of their ``time`` column.
 
     A trigger rewrites only the periods that it touches, so its cost does not grow with the table's history.
     """
 
     def __init__(self, spark: SparkSession, path: str, schema: StructType, period: int, time: str = "window_start"):
-        self._table = Table(spark, path, Layout(schemas.struct_of(schema, period=schemas.STRING), partition="period"))
-        self.period = period_label(time, period)
+        super().__init__(spark, path, schema, period_label(time, period))
 
     def periods(self) -> list[str]:
         """All stored periods, in time order, for a writer that is about to ``update`` some."""
@@ -32,13 +116,14 @@ class LiveTable:
         return sorted(period for (period,) in rows.select(self.period).distinct().collect())
 
     def read(self, periods: list[str] | None = None) -> DataFrame:
-        return self._table.read(periods).drop("period")
+        return self._read(self._versions(periods))
 
     def update(self, periods: list[str], change: Callable[[DataFrame], DataFrame], write_id: str) -> None:
-        """Replace the rows of ``periods`` by what ``change`` makes of them, once per ``write_id``."""
-        self._table.update(
-            lambda stored: change(stored.drop("period")).withColumn("period", self.period), periods, write_id
-        )
+        """Replace the rows of ``periods`` by what ``change`` makes of them, once per ``write_id``.
+
+        Its rows may also fall into periods that are not stored yet, but into no others.
+        """
+        self._update(periods, change, write_id)
 
     def upsert(
         self,
@@ -61,19 +146,47 @@ def _without(stored: DataFrame, changed: DataFrame, key: Sequence[str]) -> DataF
     return stored.join(changed, [stored[name].eqNullSafe(changed[name]) for name in key], "anti")
 
 
-class UpdateLog:
-    """Every version of every client window, for outputs too bulky to rewrite at each trigger.
+class UpdateLog(_VersionedPeriods):
+    """Client windows that are too bulky to rewrite at each trigger.
 
-    A trigger only appends, and readers pick each window's latest version by its ``total_requests``.
+    While a period is open, triggers append to its version 0, and readers pick each window's latest row by its
+    ``total_requests``. It closes once a window starts ``open_seconds`` after its end, and is then rewritten with just
+    the final rows. So the number of files follows the number of periods, not of triggers.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: StructType):
-        self._table = Table(spark, path, Layout(schemas.struct_of(schema, dt=schemas.STRING), partition="dt"))
+    def __init__(self, spark: SparkSession, path: str, schema: StructType, period: int, open_seconds: int):
+        super().__init__(spark, path, schema, period_label("window_start", period))
+        self._seconds = period
+        self._first_open = period_label(shifted(F.max("window_start"), -open_seconds), period)
+        self._open: set[str] | None = None
 
     def append(self, windows: DataFrame, write_id: str) -> None:
-        self._table.append(windows.withColumn("dt", day_label("window_start")), write_id, rebalance=False)
-
-    def latest(self, first_day: str = "") -> DataFrame:
-        """One row per window and client, from the date folder ``first_day`` on."""
-        versions = self._table.read()
-        return fullest_versions(versions.where(versions["dt"] >= first_day).drop("dt"))
+        if self._table.has_stored(write_id):
+            return
+        if self._open is None:
+            self._open = {period for period, version in self._versions().items() if version == 0}
+        touched = dict(windows.groupBy(self.period).agg(self._first_open).collect())
+        periods, first_open = self._open | touched.keys(), max(touched.values(), default="")
+        current = self._versions(periods)
+        closed = {period for period in periods if period < first_open or current.get(period)}
+        superseded = {period: version for period, version in current.items() if period in closed}
+        if superseded:
+            rewritten = self.period.isin(*superseded)
+            final = fullest_versions(self._read(superseded).unionByName(windows.where(rewritten)))
+            windows = final.unionByName(windows.where(~rewritten))
+        targets = {period: current.get(period, 0) + (period in closed) for period in periods}
+        self._write(windows, current, targets, write_id)
+        self._open = periods - closed
+
+    def latest(self, start: datetime | None = None, end: datetime | None = None) -> DataFrame:
+        """One row per window and client; given both bounds, at least those that start within them."""
+        versions = self._versions(self._periods_between(start, end) if start and end else None)
+        final = self._read({period: version for period, version in versions.items() if version > 0})
+        changing = self._read({period: version for period, version in versions.items() if version == 0})
+        return final.union(fullest_versions(changing))
+
+    def _periods_between(self, start: datetime, end: datetime) -> list[str] | None:
+        numbers = range(int(start.timestamp() // self._seconds), int(end.timestamp() // self._seconds) + 1)
+        if len(numbers) > _LOOKED_UP_PERIODS:
+            return None
+        return [f"{datetime.fromtimestamp(number * self._seconds, UTC):%Y-%m-%d-%H%M%S}" for number in numbers]

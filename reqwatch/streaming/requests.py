@@ -3,20 +3,21 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
-from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reqwatch import schemas
+from reqwatch.functions.clock import MINUTE, period_label
+from reqwatch.functions.payloads import encode_json
 from reqwatch.operators.evidence import alert_endings, with_last_alert
+from reqwatch.operators.lookups import broadcast_if_small
 from reqwatch.operators.parsing import valid_events
-from reqwatch.operators.windows import expiry_time, with_lateness
 from reqwatch.sources.scratch import materialize
 from reqwatch.sources.tables import Layout, Table
-from reqwatch.sources.warehouse import LOGS, dated_events
 from reqwatch.streaming.job import Flow, StreamJob
 
+_CLEANED = Layout(schemas.struct_of(schemas.EVENT, digest=schemas.BINARY, period=schemas.STRING), partition="period")
 _REQUEST = schemas.struct_of(
     message_id=schemas.LONG, client_ip=schemas.STRING, endpoint=schemas.STRING, event_timestamp=schemas.TIMESTAMP
 )
@@ -27,33 +28,32 @@ _TAGGED = Layout(schemas.struct_of(_REQUEST, last_alert_end=schemas.TIMESTAMP, l
 class RequestDeduplicator(StreamJob):
     """Writes each request once, as soon as it is seen, however often a retrying producer delivers it.
 
-    Requests are duplicates if they have an id and agree in every field. A request is remembered for the
-    lateness allowance, and anything older than that is dropped.
+    Requests are duplicates if they have an id and agree in every field, their time included. So the output itself
+    is the job's memory: a trigger looks its requests up among the digests written for their own periods. There is no
+    state to outgrow, and a request is neither lost nor repeated however late it comes.
     """
 
+    period: int = MINUTE
+
     def __post_init__(self) -> None:
-        self._events = Table(self.spark, f"{self.folder}/events", LOGS)
+        self._events = Table(self.spark, f"{self.folder}/events", _CLEANED)
 
     def flows(self, messages: DataFrame) -> list[Flow]:
-        """Unlike ``dropDuplicates``, an aggregation combines a retry storm's copies before the shuffle.
-
-        In a stream, ``current_timestamp`` is the micro-batch's own time and the same on a replay. The
-        earliest one of a request therefore tells whether this batch is the first to see it.
-        """
-        delivery = F.when(F.col("request_id").isNull(), F.struct("topic_partition", "arrived_at", "message_id"))
-        first_seen = (
-            valid_events(messages)
-            .withColumns({"expiry": expiry_time("event_timestamp"), "batch_time": F.current_timestamp()})
-            .transform(with_lateness, "expiry", self.settings.windowing)
-            .groupBy("expiry", *schemas.EVENT.names, delivery)
-            .agg(F.min("batch_time").alias("first_batch_time"))
-            .where(F.col("first_batch_time") == F.current_timestamp())
-        )
-        store = partial(self._events.append, rebalance=False)
-        return [Flow("requests", dated_events(first_seen), store, mode="update")]
+        digest = F.when(F.col("request_id").isNotNull(), F.unhex(F.sha2(encode_json(*schemas.EVENT.names), 256)))
+        period = period_label("event_timestamp", self.period)
+        requests = valid_events(messages).select(*schemas.EVENT.names, digest.alias("digest"), period.alias("period"))
+        return [Flow("requests", requests, self._store)]
+
+    def _store(self, requests: DataFrame, write_id: str) -> None:
+        if self._events.has_stored(write_id):
+            return
+        identified, anonymous = requests.where(F.col("digest").isNotNull()), requests.where(F.col("digest").isNull())
+        written = self._events.read(period for (period,) in identified.select("period").distinct().collect())
+        known = written.select("digest").join(broadcast_if_small(identified.select("digest")), "digest", "semi")
+        self._events.append(identified.distinct().join(known, "digest", "anti").unionByName(anonymous), write_id)
 
     def result(self) -> DataFrame:
-        return self._events.read().drop("dt")
+        return self._events.read().select(*schemas.EVENT.names)
 
 
 @dataclass(kw_only=True)
@@ -69,7 +69,7 @@ class KnownAttackerTagger(StreamJob):
         self._tagged = Table(self.spark, f"{self.folder}/tagged", _TAGGED)
 
     def flows(self, messages: DataFrame) -> list[Flow]:
-        endings = materialize(alert_endings(self.alerts), "alert-endings")
+        endings = materialize(alert_endings(self.alerts).orderBy("until", "client_ip"), "alert-endings")
 
         def store(requests: DataFrame, write_id: str) -> None:
             self._tagged.append(with_last_alert(requests, endings), write_id, rebalance=False)

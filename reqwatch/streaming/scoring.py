@@ -2,27 +2,28 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-from datetime import UTC, datetime
+from concurrent.futures import Future, ThreadPoolExecutor
+from dataclasses import dataclass, replace
+from datetime import UTC, datetime, timedelta
 from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reqwatch import schemas
-from reqwatch.functions.clock import HOUR
+from reqwatch.functions.clock import HOUR, MINUTE
 from reqwatch.functions.rules import NO_ATTACK
-from reqwatch.jobs.models import ForestStore
-from reqwatch.operators.baselines import SCORED_SAMPLE, score_samples
+from reqwatch.jobs.models import BaselineStore, ForestStore
+from reqwatch.operators.baselines import SCORED_SAMPLE, score_samples, with_baseline_verdicts
 from reqwatch.operators.detection import normal_among
 from reqwatch.operators.forest import NODE, forest_score, with_verdicts
 from reqwatch.operators.parsing import valid_events
 from reqwatch.operators.windows import minute_samples, window_metrics
 from reqwatch.session import cached
 from reqwatch.sources.tables import Layout, Table
+from reqwatch.sources.warehouse import ALERT_TABLE, ALERTS, dated_alerts
 from reqwatch.streaming.detector import changed_windows
-from reqwatch.streaming.job import AlertingJob, Flow, StreamJob
-from reqwatch.streaming.live_table import UpdateLog
+from reqwatch.streaming.job import DEFAULT_TRIGGER, AlertingJob, Flow, StreamJob
 
 VERDICT = schemas.struct_of(
     schemas.WINDOW_METRICS,
@@ -32,6 +33,15 @@ VERDICT = schemas.struct_of(
     anomaly_score=schemas.DOUBLE,
 )
 VERSIONED_VERDICT = schemas.struct_of(VERDICT, model_version=schemas.LONG)
+COMBINED_VERDICT = schemas.struct_of(
+    schemas.WINDOW_METRICS,
+    rule_type=schemas.STRING,
+    anomaly_score=schemas.DOUBLE,
+    max_abs_z=schemas.DOUBLE,
+    is_outlier=schemas.BOOLEAN,
+    attack_type=schemas.STRING,
+    severity=schemas.STRING,
+)
 
 
 @dataclass(kw_only=True)
@@ -43,10 +53,11 @@ class HybridDetector(AlertingJob):
     """
 
     models: ForestStore
+    period: int = MINUTE
 
     def __post_init__(self) -> None:
         super().__post_init__()
-        self._verdicts = UpdateLog(self.spark, f"{self.folder}/verdicts", VERDICT)
+        self._verdicts = self._update_log("verdicts", VERDICT)
 
     def flows(self, messages: DataFrame) -> list[Flow]:
         model = Table(self.spark, f"{self.folder}/model", Layout(NODE))
@@ -62,6 +73,38 @@ class HybridDetector(AlertingJob):
         return self._verdicts.latest()
 
 
+@dataclass(kw_only=True)
+class CombinedDetector(HybridDetector):
+    """A ``HybridDetector`` that also alerts on windows far from their client's own baseline.
+
+    It keeps to the version of ``baselines`` that was the latest at its first start. Besides being published as they
+    change, findings are stored once in ``closed_alerts`` when their window closes.
+    """
+
+    baselines: BaselineStore
+
+    def __post_init__(self) -> None:
+        super().__post_init__()
+        self._verdicts = self._update_log("verdicts", COMBINED_VERDICT)
+        self.closed_alerts = Table(self.spark, f"{self.folder}/{ALERT_TABLE}", ALERTS)
+
+    def flows(self, messages: DataFrame) -> list[Flow]:
+        baselines = self.baselines.load(self._fixed("baselines", self.baselines.latest_version()))
+
+        def store(verdicts: DataFrame, write_id: str) -> None:
+            with cached(with_baseline_verdicts(verdicts, baselines, self.settings.baseline)) as combined:
+                self._store(combined, write_id)
+
+        (hybrid,) = super().flows(messages)
+        return [replace(hybrid, store=store, emits_on_close=True, on_close=self._archive)]
+
+    def _archive(self, after: datetime | None, until: datetime, write_id: str) -> None:
+        first_start = after and after - timedelta(seconds=self.settings.windowing.length)
+        closed = _findings(self._verdicts.latest(first_start, until)).where(F.col("window_end") <= until)
+        newly_closed = closed.where(F.col("window_end") > after) if after else closed
+        self.closed_alerts.append(dated_alerts(newly_closed), write_id)
+
+
 @dataclass(kw_only=True)
 class SelfTrainingDetector(AlertingJob):
     """A hybrid detector that follows drifting traffic by retraining its forest while it runs.
@@ -69,18 +112,32 @@ class SelfTrainingDetector(AlertingJob):
     Scoring happens after the stateful aggregation, so each trigger can take the latest of ``models`` and
     window state never depends on it. Whenever event time completes ``refresh_seconds``, the job trains on
     the normal windows that closed in that time. The new version's number is the epoch second they end at.
+    Training runs beside the triggers, which go on with the forest before it.
     """
 
     models: ForestStore
     refresh_seconds: int = 6 * HOUR
+    period: int = MINUTE
 
     def __post_init__(self) -> None:
         super().__post_init__()
-        self._verdicts = UpdateLog(self.spark, f"{self.folder}/verdicts", VERSIONED_VERDICT)
+        self._verdicts = self._update_log("verdicts", VERSIONED_VERDICT)
         self._loaded: dict[int, Column] = {}
+        self._trainer = ThreadPoolExecutor(1)
+        self._training: Future | None = None
+        self._tried_until = 0
 
     def flows(self, messages: DataFrame) -> list[Flow]:
-        return [changed_windows(messages, self.settings, self._store)]
+        return [changed_windows(valid_events(messages), self.settings, self._store)]
+
+    def run(self, *sources: DataFrame, trigger: str = DEFAULT_TRIGGER) -> None:
+        super().run(*sources, trigger=trigger)
+        self.await_training()
+
+    def await_training(self) -> None:
+        """Wait for the training that was last begun, and raise its error if it failed."""
+        if self._training:
+            self._training.result()
 
     def _store(self, windows: DataFrame, write_id: str) -> None:
         version = self.models.latest_version()
@@ -92,13 +149,15 @@ class SelfTrainingDetector(AlertingJob):
 
         (newest,) = windows.select(F.unix_seconds(F.max("window_start"))).first()
         closed_until = (newest - self.settings.windowing.lateness) // self.refresh_seconds * self.refresh_seconds
-        if closed_until > version:
-            self._retrain(closed_until)
+        if self._training is None or self._training.done():
+            self.await_training()
+            if closed_until > max(version, self._tried_until):
+                self._training, self._tried_until = self._trainer.submit(self._retrain, closed_until), closed_until
 
     def _retrain(self, until: int) -> None:
         """Too little normal traffic to fill a tree's sample leaves the current forest in place."""
         start, end = (datetime.fromtimestamp(second, UTC) for second in (until - self.refresh_seconds, until))
-        recent = self._verdicts.latest(start.date().isoformat()).select(*schemas.WINDOW_METRICS.names)
+        recent = self._verdicts.latest(start, end).select(*schemas.WINDOW_METRICS.names)
         closed = recent.where((F.col("window_start") >= start) & (F.col("window_end") <= end))
         with cached(normal_among(closed, self.settings.rules)) as normal:
             if normal.count() >= self.settings.forest.sample_size:
@@ -117,9 +176,10 @@ class BaselineScorer(StreamJob):
     """Scores each client minute against stored ``baselines``, which the stream never changes."""
 
     baselines: DataFrame
+    period: int = MINUTE
 
     def __post_init__(self) -> None:
-        self._scores = UpdateLog(self.spark, f"{self.folder}/scores", SCORED_SAMPLE)
+        self._scores = self._update_log("scores", SCORED_SAMPLE)
 
     def flows(self, messages: DataFrame) -> list[Flow]:
         samples = minute_samples(valid_events(messages), self.settings.windowing.lateness)

@@ -2,13 +2,14 @@
 
 import json
 import shlex
+from datetime import UTC, datetime
 
 import pytest
 
 from reqwatch import schemas
 from reqwatch.cli import main, streams
 from reqwatch.functions.clock import DAY, HOUR
-from reqwatch.jobs.models import ForestStore, load_baselines
+from reqwatch.jobs.models import BaselineStore, ForestStore
 from reqwatch.operators.parsing import parse_alerts
 from reqwatch.sources.topics import FolderTopic
 from reqwatch.sources.warehouse import Warehouse
@@ -41,7 +42,7 @@ def site(spark, tmp_path_factory):
 
 def test_models_and_baselines_are_learned_from_the_chosen_dates(spark, site):
     assert ForestStore(spark, f"{site}/models").latest_version() == 1
-    baselines = load_baselines(spark, f"{site}/baselines")
+    baselines = BaselineStore(spark, f"{site}/baselines").load()
     assert tuples(baselines, "client_ip", "sample_count") == [("a", 1), (LONG_ADDRESS, 1)]
 
 
@@ -60,7 +61,7 @@ def test_jobs_feed_each_other_through_topics(spark, site, tmp_path):
 
 def test_the_console_shows_alerts_at_full_width(site, tmp_path, capsys):
     reqwatch(f"stream console --source {site}/requests --folder {tmp_path} --trigger available-now")
-    assert capsys.readouterr().out.count(f"|{LONG_ADDRESS}|11 ") == 6
+    assert capsys.readouterr().out.count(f"\t{LONG_ADDRESS}\t11\t") == 6
 
 
 @pytest.mark.parametrize("job", [command.action for command in streams.COMMANDS if command.action != streams.console])
@@ -91,6 +92,15 @@ def test_upkeep_commands(spark, site, tmp_path, capsys):
     assert tuples(Warehouse(spark, f"{tmp_path}/replayed").logs.read(), "event_timestamp") == [(7,)]
     reqwatch(f"declare --warehouse {tmp_path} --database upkeep")
     assert "|threat_alerts|2025-01-01|1 " in capsys.readouterr().out
+    reqwatch(f"expire --warehouse {tmp_path} --first-kept 2025-01-11")
+    assert tables.logs.partitions() == ["2025-01-11"]
+
+
+def test_today_is_the_current_date_and_not_the_latest_stored(spark, tmp_path):
+    days = {"old": "2025-01-10", "current": datetime.now(UTC).date().isoformat(), "misdated": "9999-01-01"}
+    write_tables(tmp_path, threat_alerts=[alert(0, client, dt=day) for client, day in days.items()])
+    reqwatch(f"query critical_alerts_today --data {tmp_path} --day today --save {tmp_path}/result")
+    assert tuples(spark.read.parquet(f"{tmp_path}/result"), "client_ip") == [("current",)]
 
 
 def test_queries_read_a_warehouse_and_take_settings(spark, site, tmp_path):

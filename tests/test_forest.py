@@ -148,10 +148,14 @@ def test_too_little_normal_traffic_gives_no_opinion(spark, normal, nodes, cutoff
     assert set(tuples(report, "mean_score", "contamination_cutoff", "above_cutoff")) == {(0.5, cutoff, 0)}
 
 
-def test_an_oversized_model_is_not_broadcast(model, monkeypatch):
+def test_an_oversized_model_is_neither_broadcast_nor_saved(spark, model, windows, tmp_path, monkeypatch):
     monkeypatch.setattr(forest, "MAX_NODES", 100)
     with pytest.raises(ValueError, match="too large"):
         forest.forest_score(model)
+    store = ForestStore(spark, str(tmp_path))
+    with pytest.raises(ValueError, match="too large"):
+        store.train(windows)
+    assert store.latest_version() == 0
 
 
 def test_saved_versions_stay_apart(spark, windows, tmp_path):

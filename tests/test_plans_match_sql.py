@@ -55,6 +55,7 @@ SQL = {
     anomalies.clipped_baselines: anomalies_sql.CLIPPED_BASELINES,
     anomalies.zscore_outliers: anomalies_sql.ZSCORE_OUTLIERS,
     anomalies.normalized_features: anomalies_sql.NORMALIZED_FEATURES,
+    anomalies.feature_drift_report: anomalies_sql.FEATURE_DRIFT,
     forensics.top_attackers: forensics_sql.TOP_ATTACKERS,
     forensics.attacker_ranking: forensics_sql.ATTACKER_RANKING,
     forensics.brute_force_history: forensics_sql.BRUTE_FORCE_HISTORY,
@@ -93,6 +94,7 @@ SQL = {
     warehouse.merge_recomputed_alerts: warehouse_sql.MERGED_ALERTS,
     warehouse.merge_replayed_logs: warehouse_sql.REPLAY_MERGE_COUNTS,
     warehouse.compact_raw_logs: warehouse_sql.COMPACTION_COUNTS,
+    warehouse.expire_raw_logs: warehouse_sql.HOURLY_TRAFFIC_HISTORY,
     warehouse.replay_dead_letters: warehouse_sql.DEAD_LETTER_OUTCOMES,
     warehouse.reconcile_alerts: warehouse_sql.RECONCILED_ALERTS,
 }

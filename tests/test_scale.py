@@ -5,20 +5,26 @@ import subprocess
 import sys
 from datetime import date
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark import cloudpickle
 from pyspark.sql import functions as F
 
+from reqwatch import schemas
 from reqwatch.functions.clock import DAY
-from reqwatch.operators import clipping, evidence, forensics, forest, lookups
+from reqwatch.jobs.maintenance import in_compact_files
+from reqwatch.jobs.models import BaselineStore
+from reqwatch.operators import clipping, evidence, forensics, forest, hunting, lookups
+from reqwatch.operators.baselines import score_samples
 from reqwatch.operators.parsing import valid_events
-from reqwatch.operators.windows import window_metrics, window_metrics_between
+from reqwatch.operators.running import in_even_blocks
+from reqwatch.operators.windows import minute_samples, window_metrics, window_metrics_between
 from reqwatch.plans import forensics_sql, hunting_sql
 from reqwatch.plans.catalog import PLANS
 from reqwatch.session import session_settings
 from reqwatch.sources.inputs import DataFolder
 from reqwatch.sources.warehouse import Warehouse
-from tests.rows import at, tuples
+from tests.rows import at, frame, request, tuples
 from tests.support import assert_matches_sql, physical_plan
 
 
@@ -50,6 +56,49 @@ def test_one_days_critical_alerts_are_filtered_in_the_scan(warehouse):
     assert "EqualTo(severity,CRITICAL)" in scan_detail(critical, "PushedFilters")
 
 
+@pytest.mark.parametrize("name", ["request_rate_series", "recent_logs", "recent_alerts"])
+def test_feeds_push_a_time_bound_into_the_scan(spark, sample_dir, tmp_path, name):
+    data, tables = DataFolder(spark, sample_dir), Warehouse(spark, str(tmp_path))
+    tables.load(data.logs(), data.alerts())
+    feed = PLANS[name](spark, tables.root)
+    assert "GreaterThanOrEqual(" in scan_detail(feed, "PushedFilters")
+    assert_matches_sql(feed, getattr(forensics_sql, name.upper()), sample_dir)
+
+
+def test_archived_times_have_statistics_to_skip_files_by(warehouse):
+    columns = pq.read_metadata(warehouse.logs.read().inputFiles()[0]).row_group(0)
+    assert columns.column(schemas.EVENT.names.index("event_timestamp")).statistics.has_min_max
+
+
+def test_compaction_shuffles_once(warehouse):
+    plan = physical_plan(in_compact_files(warehouse.logs.read(), {"2025-01-10": 3}))
+    assert len(re.findall(r"^\(\d+\) Exchange", plan, re.MULTILINE)) == 1
+
+
+def test_only_the_baselines_of_a_batchs_clients_are_shuffled(spark, warehouse, tmp_path):
+    baselines = BaselineStore(spark, str(tmp_path)).learn(warehouse.logs.read())
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        plan = physical_plan(score_samples(minute_samples(frame(spark, [request()], schemas.EVENT)), baselines))
+    assert re.search(r"BroadcastHashJoin LeftSemi.*\n(.*(Filter|Project).*\n)*.*Scan parquet", plan)
+
+
+@pytest.mark.parametrize("hunt, found", [(hunting.login_breakthroughs, 100_001), (hunting.slow_brute_force, 1)])
+def test_a_flood_at_distinct_instants_is_sorted_by_many_tasks(spark, monkeypatch, hunt, found):
+    def recording(rows, order):
+        cuts.append(in_even_blocks(rows, order))
+        return cuts[-1]
+
+    cuts, fields = [], request(status_code=401)
+    flood = spark.range(100_000).select(*(F.lit(fields[name]).alias(name) for name in schemas.REQUEST.names), "id")
+    flood = flood.withColumn("id", F.timestamp_micros(F.unix_micros(F.lit(at(-300))) + 1000 * F.col("id")))
+    logs = frame(spark, [request(5, status_code=401), request(6)], schemas.EVENT).union(flood)
+    monkeypatch.setattr(hunting, "in_even_blocks", recording)
+    with session_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        assert tuples(hunt(logs), "failed_logins") == [(found,)]
+    sizes = [rows for (rows,) in tuples(cuts[0].groupBy("sort_range").count(), "count")]
+    assert max(sizes) < sum(sizes) / 4
+
+
 def test_filters_on_parsed_fields_do_not_parse_again(spark, odd_dir):
     events = valid_events(DataFolder(spark, odd_dir).messages())
     filtered = events.where("status_code = 401 AND country = 'XA'")
@@ -57,7 +106,7 @@ def test_filters_on_parsed_fields_do_not_parse_again(spark, odd_dir):
 
 
 def test_code_that_runs_in_tasks_loads_without_the_package(tmp_path):
-    shipped = cloudpickle.dumps([forest._grow_tree, forest._LeafIndex, clipping._clip_histories])
+    shipped = cloudpickle.dumps([forest._grow_tree, forest._LeafIndex, clipping._clip_histograms])
     executor = "import pickle, sys; pickle.load(sys.stdin.buffer); assert 'reqwatch' not in sys.modules"
     subprocess.run([sys.executable, "-c", executor], input=shipped, cwd=tmp_path, check=True)
 

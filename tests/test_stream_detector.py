@@ -75,7 +75,7 @@ def test_alerts_change_and_lapse_as_their_windows_fill(inbox, topic):
     assert topic.read().count() == 5 * 6
 
 
-@pytest.mark.parametrize("fatal_target", ["/alerts/period=", "/topic/topic_partition="])
+@pytest.mark.parametrize("fatal_target", ["/alerts/period=", "/topic/first_id="])
 def test_a_trigger_that_dies_is_stored_and_published_once_after_the_restart(inbox, topic, fatal_target):
     run = inbox.runs_of(AlertDetector, alert_topic=topic)
     with dying_before_move(lambda target: fatal_target in target):
@@ -133,6 +133,6 @@ def test_the_loader_fails_as_a_whole_and_resumes_every_output(spark, inbox, topi
 def test_counters_follow_changed_and_lapsed_alerts_and_count_late_events(inbox):
     run = inbox.runs_of(DashboardCounters)
     assert tuples(run([*failures(11), *burst(11, 0, "b", status_code=500), "noise"])) == [(22, 12, 0, 6, 6, 0)]
-    with dying_before_move(lambda target: "/alert-counts/part-" in target):
+    with dying_before_move(lambda target: "/alert-counts/period=" in target):
         run([*burst(90), *burst(44, 0, "b"), request(-HOUR)])
     assert tuples(run()) == [(157, 6, 6, 0, 0, 0)]

@@ -6,11 +6,11 @@ import pytest
 
 from reqwatch import schemas
 from reqwatch.functions.clock import DAY, HOUR
-from reqwatch.jobs.models import ForestStore, store_baselines
+from reqwatch.jobs.models import BaselineStore, ForestStore
 from reqwatch.operators.forest import forest_score, with_verdicts
 from reqwatch.operators.parsing import parse_alerts, valid_events
 from reqwatch.operators.windows import window_metrics
-from reqwatch.plans import streams_sql
+from reqwatch.plans import streams, streams_sql
 from reqwatch.settings import ForestSettings, Settings, Windowing
 from reqwatch.sources.inputs import DataFolder
 from reqwatch.sources.topics import FolderTopic
@@ -18,7 +18,7 @@ from reqwatch.streaming.alert_feeds import EvidenceMatcher, LatestAlerts
 from reqwatch.streaming.correlation import DistributedLoginDetector, IncidentTracker
 from reqwatch.streaming.counters import HeavyHitters
 from reqwatch.streaming.requests import KnownAttackerTagger, RequestDeduplicator
-from reqwatch.streaming.scoring import BaselineScorer, HybridDetector, SelfTrainingDetector
+from reqwatch.streaming.scoring import BaselineScorer, CombinedDetector, HybridDetector, SelfTrainingDetector
 from tests.inbox import Inbox, await_batches
 from tests.rows import alert, burst, failures, frame, records, request, tuples
 from tests.support import assert_matches_sql, assert_same_rows, dying_before_move
@@ -67,13 +67,14 @@ def test_a_botnet_finding_is_withdrawn_when_a_member_turns_loud(inbox):
 
 def test_duplicates_are_remembered_across_a_restart_and_a_replayed_batch(inbox):
     first, later = request(0, request_id="first", country=None), request(1, request_id="later")
-    anonymous = request(0, request_id=None)
+    anonymous, old = request(-HOUR, request_id=None), request(-DAY, request_id="old")
+    late = [request(-HOUR, request_id="late"), request(-600, request_id="on the edge")]
     run = inbox.runs_of(RequestDeduplicator)
-    run([first, first, anonymous])
+    run([first, first, anonymous, old])
     with dying_before_move(lambda target: "/.writes/ready" in target):
-        run([first, first | {"country": "XB"}, anonymous, later, request(-HOUR, request_id="too late")])
-    expected = [(None, "XA"), (None, "XA"), ("first", None), ("first", "XB"), ("later", "XA")]
-    assert tuples(run(), "request_id", "country") == expected
+        run([first, first | {"country": "XB"}, anonymous, later, old, *late])
+    once = [("first", None), ("first", "XB"), *((name, "XA") for name in ("late", "later", "old", "on the edge"))]
+    assert tuples(run(), "request_id", "country") == [(None, "XA"), (None, "XA"), *once]
 
 
 def test_known_attackers_are_tagged_however_late(spark, inbox):
@@ -122,11 +123,13 @@ def test_evidence_does_not_depend_on_which_stream_delivers_first(spark, tmp_path
     assert tuples(result) == [(30, 90, "a", "/login", 3, 3, 3000)]
 
 
-def test_a_minute_is_scored_on_its_total_over_both_runs(spark, inbox, tmp_path):
+def test_a_minute_is_scored_on_its_total_over_both_runs_while_baselines_are_learned_anew(spark, inbox, tmp_path):
     history = frame(spark, burst(1, -180) + burst(2, -120) + burst(3, -60), schemas.EVENT)
-    run = inbox.runs_of(BaselineScorer, baselines=store_baselines(history, str(tmp_path / "baselines")))
+    store = BaselineStore(spark, str(tmp_path / "baselines"))
+    run = inbox.runs_of(BaselineScorer, baselines=store.learn(history))
     columns = ["client_ip", "has_baseline", "requests_z", "is_outlier"]
     assert tuples(run(burst(5)), *columns) == [("a", True, 3.0, False)]
+    store.learn(history.limit(1))
     assert tuples(run(burst(1) + burst(99, 0, "new")), *columns) == [("a", True, 4.0, True), ("new", False, 0, False)]
 
 
@@ -158,6 +161,36 @@ def test_the_hybrid_detector_equals_batch_scoring_and_resumes_with_its_first_mod
     assert_same_rows(parse_alerts(topic.read()), findings)
 
 
+def test_a_client_that_only_its_own_baseline_exposes_is_alerted_and_archived_once(spark, inbox, tmp_path):
+    def archived():
+        closed = CombinedDetector(spark, str(tmp_path / "job"), **learned).closed_alerts.read()
+        return tuples(closed, "window_end", "total_requests", "attack_type")
+
+    baselines = BaselineStore(spark, str(tmp_path / "baselines"))
+    baselines.learn(frame(spark, burst(1, -180) + burst(2, -120) + burst(3, -60), schemas.EVENT))
+    learned = {"models": ForestStore(spark, str(tmp_path / "no-models")), "baselines": baselines}
+    topic = FolderTopic(spark, str(tmp_path / "topic"))
+    run = inbox.runs_of(CombinedDetector, alert_topic=topic, **learned)
+    run([*burst(6, 5), *burst(6, 5, "stranger"), request(630, "clock")])
+    assert tuples(parse_alerts(topic.read()), "client_ip", "attack_type") == [("a", "ZSCORE_ANOMALY")] * 6
+    assert archived() == [(end, 6, "ZSCORE_ANOMALY") for end in (10, 20, 30)]
+
+    baselines.learn(frame(spark, [request(0)], schemas.EVENT))
+    with dying_before_move(lambda target: "/threat_alerts/dt=" in target):
+        run([request(5), request(HOUR, "clock")])
+    run()
+    assert archived() == [(end, 6 + (end > 30), "ZSCORE_ANOMALY") for end in range(10, 70, 10)]
+
+
+def test_baselines_only_add_to_the_verdicts_of_rules_and_forest(spark, odd_dir):
+    combined = streams.combined_verdict_stream(spark, odd_dir)
+    scores = combined.select(*schemas.WINDOW_KEY, "max_abs_z", "is_outlier")
+    assert_matches_sql(scores, streams_sql.GREATEST_WINDOW_ZSCORES, odd_dir)
+    assert combined.where("is_outlier AND attack_type = 'NONE' OR NOT is_outlier AND attack_type LIKE 'Z%'").isEmpty()
+    hybrid = streams.hybrid_alert_stream(spark, odd_dir)
+    assert_same_rows(combined.replace("ZSCORE_ANOMALY", "NONE", "attack_type").select(*hybrid.columns), hybrid)
+
+
 def test_a_running_detector_learns_the_new_normal_and_keeps_its_windows(spark, inbox, models, tmp_path):
     job = SelfTrainingDetector(spark, str(tmp_path / "job"), models=models, refresh_seconds=HOUR)
     probe = request(1.5 * HOUR, "probe", response_time_ms=500)
@@ -170,6 +203,7 @@ def test_a_running_detector_learns_the_new_normal_and_keeps_its_windows(spark, i
     try:
         await_batches(query, 1)
         assert probe_verdicts() == {(1, "ML_ANOMALY", 1)}
+        job.await_training()
         inbox.send([probe])
         await_batches(query, 2)
         assert probe_verdicts() == {(2, "NONE", models.latest_version())}

@@ -112,3 +112,8 @@ def test_requests_survive_the_brokers_record_format(spark):
     consumed = from_kafka_records(received)
     assert consumed.dtypes == frame(spark, [], schemas.MESSAGE).dtypes
     assert_same_rows(valid_events(consumed).select(*events.columns), events.dropna(subset="client_ip"))
+
+
+def test_equal_offsets_of_different_partitions_give_different_ids(spark):
+    received = spark.range(6).selectExpr("id div 3 AS offset", "id % 3 AS partition", "0 timestamp", "0 key", "0 value")
+    assert len(set(tuples(from_kafka_records(received), "message_id"))) == 6

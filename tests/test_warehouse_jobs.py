@@ -1,6 +1,7 @@
 """Warehouse upkeep: what a second run does, what stays untouched, and what a failure leaves behind."""
 
 from datetime import date
+from unittest.mock import Mock
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -8,8 +9,9 @@ import pytest
 
 from reqwatch import schemas
 from reqwatch.functions.clock import DAY
-from reqwatch.jobs import maintenance
+from reqwatch.jobs import maintenance, retention
 from reqwatch.jobs.reports import report_totals, save_reports
+from reqwatch.plans.warehouse import warehouse_setup
 from reqwatch.plans.warehouse_sql import MERGED_ALERTS, REPORT_TOTALS
 from reqwatch.sources.inputs import DataFolder
 from reqwatch.sources.tables import ConcurrentWrite
@@ -40,6 +42,13 @@ def test_declared_tables_return_every_row_unchanged_after_two_runs(spark, wareho
         assert {path.match(f"dt=*/*{ending}") for path in data_files(tmp_path / table)} == {True}
 
 
+def test_setting_up_one_data_folder_twice_makes_one_database(spark, odd_dir):
+    first = tuples(warehouse_setup(spark, odd_dir))
+    databases = spark.catalog.listDatabases()
+    assert tuples(warehouse_setup(spark, f"{odd_dir}/")) == first
+    assert spark.catalog.listDatabases() == databases
+
+
 @pytest.mark.parametrize("tasks, files", [(2, 6), (8, 3)])
 def test_loading_gathers_dates_only_if_they_are_scattered(spark, warehouse, tmp_path, tasks, files):
     logs = frame(spark, (request(number % 3 * DAY) for number in range(300)), schemas.ARCHIVED_EVENT)
@@ -98,6 +107,35 @@ def test_compacting_in_place_merges_files_and_a_second_run_removes_nothing(spark
     assert [path.parent.name for path in data_files(tmp_path)] == ["dt=2025-01-10"] + ["dt=2025-01-11"] * 3
 
 
+def test_a_retry_storm_is_combined_before_it_is_shuffled(spark, warehouse, monkeypatch):
+    rows = [request(0)] * 500 + [request(0, request_id=None)] * 300 + [request(DAY)]
+    monkeypatch.setattr(maintenance, "in_compact_files", arrange := Mock(wraps=maintenance.in_compact_files))
+    counts = maintenance.compact_logs(frame(spark, rows, schemas.ARCHIVED_EVENT), warehouse.logs, file_rows=400)
+    assert tuples(counts, "rows_before", "rows_after") == [(1, 1), (800, 301)]
+    assert len(arrange.call_args.args[2]) == 1
+
+
+@pytest.mark.parametrize("fatal_target", ["hourly_traffic/dt=2025-01-11", "raw_api_logs/.writes/ready", "/.replaced/"])
+def test_an_expiry_that_dies_midway_loses_no_request_and_counts_none_twice(spark, warehouse, tmp_path, fatal_target):
+    def history():
+        return tuples(retention.traffic_history(warehouse), "dt", "held_in", "total_requests", "avg_response_time")
+
+    def deliver(latency):
+        requests = (request(day * DAY, response_time_ms=latency) for day in range(3))
+        warehouse.logs.append(frame(spark, requests, schemas.ARCHIVED_EVENT))
+
+    deliver(latency=10)
+    with dying_before_move(lambda target: fatal_target in target):
+        retention.expire_logs(warehouse, date(2025, 1, 12))
+    assert [row[2:] for row in history()] == [(1, 10)] * 3
+    deliver(latency=21)
+    kept_files = data_files(tmp_path / "raw_api_logs/dt=2025-01-12")
+    for day in (11, 12, 12):
+        retention.expire_logs(Warehouse(spark, warehouse.root), date(2025, 1, day))
+    assert history() == [(f"2025-01-{day}", "summary" if day < 12 else "archive", 2, 15) for day in (10, 11, 12)]
+    assert data_files(tmp_path / "raw_api_logs") == kept_files
+
+
 def test_compaction_refuses_to_replace_requests_that_arrived_while_it_ran(spark, warehouse):
     delivery = frame(spark, [request(0)], schemas.ARCHIVED_EVENT)
     warehouse.logs.append(delivery)
