@@ -12,7 +12,7 @@ from reqwatch.operators import history
 from reqwatch.settings import DEFAULTS, Settings
 from reqwatch.sources.files import Files
 from reqwatch.sources.inputs import DataFolder
-from reqwatch.sources.scratch import scratch_folder
+from reqwatch.sources.scratch import lasting_folder, scratch_folder
 from reqwatch.sources.warehouse import DATABASE, Warehouse, declared_contents
 
 
@@ -22,7 +22,7 @@ def warehouse_setup(spark: SparkSession, data_dir: str) -> DataFrame:
     A data folder always gets the same working copy and database, so a second run finds them and reloads them.
     """
     data = DataFolder(spark, data_dir)
-    warehouse = Warehouse(spark, scratch_folder(spark, "warehouse", key=Files(spark, data.path).qualified(data.path)))
+    warehouse = Warehouse(spark, lasting_folder(spark, "warehouse", Files(spark, data.path).qualified(data.path)))
     database = f"{DATABASE}_{hashlib.sha256(warehouse.root.encode()).hexdigest()[:12]}"
     warehouse.load(data.logs(), data.alerts(), data.dead_letters())
     warehouse.declare(database)

@@ -10,11 +10,21 @@ from pyspark.sql import DataFrame, SparkSession
 from reqwatch.session import is_local
 from reqwatch.sources.files import Files
 
+_RUN = f"run-{uuid.uuid4().hex}"
 
-def scratch_folder(spark: SparkSession, purpose: str, key: str | None = None) -> str:
-    """The path of a working folder that every executor can reach: a new one, or always the same for a ``key``."""
-    name = uuid.uuid4() if key is None else uuid.uuid5(uuid.NAMESPACE_URL, key)
-    return f"{_shared_root(spark).rstrip('/')}/reqwatch/{purpose}-{name.hex}"
+
+def scratch_folder(spark: SparkSession, purpose: str) -> str:
+    """The path of a new working folder that every executor can reach. It is removed when the application ends."""
+    run_folder = f"{_shared_root(spark).rstrip('/')}/reqwatch/{_RUN}"
+    files = Files(spark, run_folder)
+    files.make_folder(run_folder)
+    files.remove_on_exit(run_folder)
+    return f"{run_folder}/{purpose}-{uuid.uuid4().hex}"
+
+
+def lasting_folder(spark: SparkSession, purpose: str, key: str) -> str:
+    """The path of a shared working folder that is the same for a ``key`` in every run, and is never removed."""
+    return f"{_shared_root(spark).rstrip('/')}/reqwatch/{purpose}-{uuid.uuid5(uuid.NAMESPACE_URL, key).hex}"
 
 
 def _shared_root(spark: SparkSession) -> str:
@@ -37,5 +47,4 @@ def materialize(rows: DataFrame, purpose: str, **options: str) -> DataFrame:
     spark = rows.sparkSession
     folder = scratch_folder(spark, purpose)
     rows.write.options(**options).parquet(folder)
-    Files(spark, folder).remove_on_exit(folder)
     return spark.read.schema(rows.schema).parquet(folder)
