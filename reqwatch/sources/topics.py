@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from reqwatch import schemas
 from reqwatch.functions.payloads import Envelope
+from reqwatch.sources.files import Files
 from reqwatch.sources.tables import Layout, Table
 
 # The topics of a standard deployment, and how many partitions each has.
@@ -59,7 +60,9 @@ class FolderTopic:
 
     def __init__(self, spark: SparkSession, path: str, partitions: int = TOPIC_PARTITIONS):
         self._table = Table(spark, path, _MESSAGES)
+        self._files = Files(spark, path)
         self._partitions = partitions
+        self._first_id: int | None = None
 
     def read(self) -> DataFrame:
         return self._table.read().drop("first_id")
@@ -92,11 +95,13 @@ class FolderTopic:
         self._table.append(messages, write_id)
 
     def _next_id(self) -> int:
+        """Deliveries are listed only once. After that, the last id of each leads to the next."""
         self._table.recover()
-        deliveries = self._table.partitions()
-        if not deliveries:
-            return 0
-        return self._table.read([max(deliveries, key=int)]).select(F.max("message_id") + 1).first()[0]
+        if self._first_id is None:
+            self._first_id = max(map(int, self._table.partitions()), default=0)
+        while self._files.exists(self._table.folder(str(self._first_id))):
+            (self._first_id,) = self._table.read([str(self._first_id)]).select(F.max("message_id") + 1).first()
+        return self._first_id
 
 
 @dataclass(frozen=True)
