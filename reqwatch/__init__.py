@@ -1,3 +1,3 @@
 """Threat detection and forensics for API gateway logs, on Spark."""
 
-__version__ = "0.1.0"
+__version__ = "0.2.0"
