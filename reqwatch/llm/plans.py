@@ -25,7 +25,6 @@ from reqwatch.llm.simhash import group_near_copies
 from reqwatch.llm.substring_dedup import remove_repeats
 from reqwatch.llm.text import or_empty
 from reqwatch.llm.url_filter import Rule, judge_urls, page_word_counts
-from reqwatch.sources.files import Files
 from reqwatch.sources.scratch import materialize, scratch_folder
 
 URL_RULES = (
@@ -134,9 +133,7 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Archive the pages in a working folder, and list the records as they are read back from there."""
-    folder = scratch_folder(spark, "warc")
-    archives = warc.write_archives(read_table(spark, data_dir, "pages"), folder)
-    Files(spark, folder).remove_on_exit(folder)
+    archives = warc.write_archives(read_table(spark, data_dir, "pages"), scratch_folder(spark, "warc"))
     is_response = warc.header("WARC-Type") == "response"
     stated_length = warc.header("Payload-Length").cast("long")
     return warc.read_archives(archives).select(

@@ -10,6 +10,7 @@ import pytest
 
 from reqwatch.llm import plans, warc
 from reqwatch.llm.warc_format import encode_record, read_records
+from reqwatch.sources.scratch import materialize
 from tests.llm.corpus import PAGE, in_order, prose, sample_rows, with_clashes
 from tests.rows import frame, records, tuples
 
@@ -54,6 +55,16 @@ def test_archives_restore_the_pages_and_each_record_is_a_member(spark, tmp_path)
         warc.write_archives(pages, str(folder))
 
 
+def test_tasks_that_run_twice_leave_each_record_once(spark, tmp_path, monkeypatch):
+    def after_a_lost_attempt(rows, purpose):
+        rows.collect()
+        return materialize(rows, purpose)
+
+    monkeypatch.setattr(warc, "materialize", after_a_lost_attempt)
+    warc.write_archives(frame(spark, ODD_PAGES, PAGE), str(tmp_path))
+    assert warc.read_archives(warc.find_archives(spark, str(tmp_path))).count() == len(ODD_PAGES)
+
+
 GOOD = encode_record({"WARC-Type": "resource"}, Random(0).randbytes(100_000), 6)
 SMALL = gzip.decompress(encode_record({"WARC-Type": "resource"}, b"hello", 6))
 
