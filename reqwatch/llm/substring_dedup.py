@@ -50,23 +50,21 @@ def remove_repeats(docs: DataFrame, length: int = 200, anchor_segments: int = 20
     if length < 8:
         raise ValueError("repeats must be at least 8 bytes long")
     work_folder = scratch_folder(docs.sparkSession, "suffix-sorting")
-    files = Files(docs.sparkSession, work_folder)
-    files.make_folder(work_folder)
-    files.remove_on_exit(work_folder)
-
+    search = _Search(length, length // 3, anchor_segments, Files(docs.sparkSession, work_folder).qualified(work_folder))
     text_id = _digest(F.concat_ws(":", "doc_id", F.xxhash64("text"))).alias("text_id")
     texts = docs.select(F.col("doc_id").cast("long"), text_id, or_empty("text").cast("binary").alias("content"))
-    search = _Search(length, length // 3, anchor_segments, files.qualified(work_folder))
     found = _find_repeats(texts.select("text_id", "content", F.lit(1).cast("long").alias("copies")), search)
     spans = found.groupBy("text_id").agg(F.collect_list(F.struct("start", "end")).alias("spans"))
-    return texts.join(spans, "text_id", "left").mapInArrow(_cut_out, _RESULT)
+    return texts.join(_stored(spans, "spans"), "text_id", "left").mapInArrow(_cut_out, _RESULT)
 
 
 def _find_repeats(texts: DataFrame, search: _Search) -> DataFrame:
     """Distinct spans ``(text_id, start, end)``, which may overlap, covering just the repeated windows of ``texts``."""
     cuts = _stored(texts.mapInArrow(partial(_cut, search), _CUTS), "cuts")
     sightings = F.sum(F.col("copies") + (F.col("anchor_place") == RECURRING).cast("long"))
-    shared = cuts.groupBy("anchor").agg(sightings.alias("sightings")).where(F.col("sightings") > 1)
+    counted = cuts.groupBy("anchor").agg(sightings.alias("sightings"))
+    # Spark splits a join on a hot key only if both sides come straight from a shuffle, so this side is stored.
+    shared = _stored(counted.where(F.col("sightings") > 1).select("anchor"), "shared-anchors")
     cuts_of_text = F.collect_set(F.struct("start", "size", "anchor", "anchor_place")).alias("cuts")
     candidates = _stored(cuts.join(shared, "anchor", "semi").groupBy("text_id").agg(cuts_of_text), "candidates")
 
