@@ -11,22 +11,24 @@ import corpus_pipeline
 from reqwatch.llm import packing, plans, secret_scan, segmentation, simhash, substring_dedup, warc
 from reqwatch.sources.scratch import materialize
 from tests.llm import test_exact_dedup, test_packing, test_simhash
-from tests.llm.corpus import documents, in_order, odd_documents
-from tests.rows import records, tuples
+from tests.llm.corpus import DOCUMENT, documents, in_order, numbered, odd_documents, prose, sample_rows
+from tests.rows import records, tuples, write_parquet
 
 
 def ids(rows):
     return sorted(row["doc_id"] for row in rows)
 
 
-def test_each_stages_decisions_take_effect(spark, sample_dir):
-    docs, outputs = plans.read_table(spark, sample_dir, "documents"), []
+def test_each_stages_decisions_take_effect(spark, sample_dir, tmp_path):
+    near_copies = numbered([prose("essay", 2000), prose("essay", 2000) + " Indeed."], first=-2)
+    write_parquet(tmp_path / "documents.parquet", sample_rows(sample_dir) + near_copies, DOCUMENT)
+    docs, outputs = plans.read_table(spark, tmp_path, "documents"), []
     for name, stage in corpus_pipeline.STAGES:
-        docs = materialize(stage(spark, docs, sample_dir), name)
+        docs = materialize(stage(spark, docs, str(tmp_path)), name)
         outputs.append(records(docs))
     accepted, distinct, dissimilar, mixed, _ = outputs
 
-    assert ids(accepted) == ids(records(plans.quality_verdicts(spark, sample_dir).where("kept")))
+    assert ids(accepted) == ids(records(plans.quality_verdicts(spark, tmp_path).where("kept")))
     assert ids(distinct) == sorted({row[1] for row in test_exact_dedup.grouped(accepted)})
     assert ids(dissimilar) == sorted({row[2] for row in test_simhash.grouped(distinct)})
     assert len(accepted) > len(distinct) > len(dissimilar) > len(set(ids(mixed)))
