@@ -48,14 +48,15 @@ def drop_near_copies(
     docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_distance: int = MAX_DISTANCE
 ) -> DataFrame:
     """One row of each group, that with the smallest id, with all its columns, whatever these are called."""
-    rank = F.struct(F.col("doc_id").isNull().alias("has_no_id"), document_key().alias("key")).alias("rank")
+    key = document_key().alias("key")
+    rank = F.struct(F.col("doc_id").isNull().alias("has_no_id"), "doc_id", key).alias("rank")
     rows = materialize(fingerprints(docs, rank, shingle_words), "fingerprints")
     winners = _lowest_reachable(rows, F.col("rank"), max_distance).where(F.col("own") == F.col("lowest"))
     return (
-        docs.select(F.struct("*").alias("document"), rank)
-        .withColumn("repeat", F.row_number().over(Window.partitionBy("rank").orderBy("rank")))
+        docs.select(F.struct("*").alias("document"), key)
+        .withColumn("repeat", F.row_number().over(Window.partitionBy("key").orderBy("key")))
         .where(F.col("repeat") == 1)
-        .join(winners.select(F.col("lowest").alias("rank")), "rank", "semi")
+        .join(winners.select("lowest.key"), "key")
         .select("document.*")
     )
 

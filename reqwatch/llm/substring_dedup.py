@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from reqwatch.llm.repeats import RECURRING, cut_segments, repeated_spans
 from reqwatch.llm.tasks import flat_bytes, whole_groups
-from reqwatch.llm.text import or_empty
+from reqwatch.llm.text import document_key, or_empty
 from reqwatch.sources.files import Files
 from reqwatch.sources.scratch import materialize, scratch_folder
 
@@ -51,7 +51,7 @@ def remove_repeats(docs: DataFrame, length: int = 200, anchor_segments: int = 20
         raise ValueError("repeats must be at least 8 bytes long")
     work_folder = scratch_folder(docs.sparkSession, "suffix-sorting")
     search = _Search(length, length // 3, anchor_segments, Files(docs.sparkSession, work_folder).qualified(work_folder))
-    text_id = _digest(F.concat_ws(":", "doc_id", F.xxhash64("text"))).alias("text_id")
+    text_id = _digest(document_key()).alias("text_id")
     texts = docs.select(F.col("doc_id").cast("long"), text_id, or_empty("text").cast("binary").alias("content"))
     found = _find_repeats(texts.select("text_id", "content", F.lit(1).cast("long").alias("copies")), search)
     spans = found.groupBy("text_id").agg(F.collect_list(F.struct("start", "end")).alias("spans"))

@@ -49,4 +49,4 @@ def map_shingles(bound_words: Column, width: int, convert: Callable[[Column, Col
 
 def document_key() -> Column:
     """Tells documents apart even where ``doc_id`` is null or used twice. Repeated rows share a key."""
-    return F.struct("doc_id", F.xxhash64("text").alias("text_hash"))
+    return F.concat_ws(":", "doc_id", F.xxhash64("text"))

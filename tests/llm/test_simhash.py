@@ -1,5 +1,6 @@
 """Fingerprints and their groups against a comparison of all pairs."""
 
+import re
 from random import Random
 
 import numpy as np
@@ -10,6 +11,7 @@ from reqwatch.llm import plans, simhash
 from reqwatch.session import session_settings
 from tests.llm.corpus import documents, in_order, odd_documents, words_of
 from tests.rows import tuples
+from tests.support import physical_plan
 
 
 def fingerprint(text):
@@ -47,8 +49,11 @@ def test_groups_equal_comparing_all_pairs(spark, corpus):
     assert tuples(plans.near_copies(spark, folder)) == grouped(rows)
 
 
-def test_one_row_of_each_group_stays(spark):
-    kept = simhash.drop_near_copies(documents(spark, odd_documents()))
+def test_one_row_of_each_group_stays_and_texts_are_shuffled_once(spark):
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        kept = simhash.drop_near_copies(documents(spark, odd_documents()).checkpoint())
+        shuffled = re.findall(r"^\(\d+\) Exchange\nInput .*", physical_plan(kept), re.MULTILINE)
+    assert sum("document#" in columns or "text#" in columns for columns in shuffled) == 1
     lowest_ids, id_of_two_texts = {row[2:] for row in grouped(odd_documents())}, (90,)
     assert tuples(kept, "doc_id") == in_order([*lowest_ids, id_of_two_texts])
 
