@@ -7,6 +7,7 @@ the last reply end one more example, without a mask, so that the last example is
 from __future__ import annotations
 
 from dataclasses import dataclass
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -16,6 +17,8 @@ from reqwatch.operators.lookups import broadcast_if_small
 from reqwatch.operators.running import EVEN_BLOCKS, in_even_blocks, with_preceding
 from reqwatch.sources.scratch import materialize
 
+PART_TURNS = 512
+
 _TURN_ORDER = ["has_no_turn", "turn", "role", "text"]
 
 
@@ -68,7 +71,14 @@ class Template:
         return "({})".format("|".join(rf"\Q{mark[0]}\E(?={backslashes}\Q{mark[1:]}\E)" for mark in self.controls))
 
 
-def expand_replies(turns: DataFrame, template: Template = Template(), part_turns: int = 512) -> DataFrame:
+class ByLength(NamedTuple):
+    """Rows of the conversations that fit into one part, partitioned by ``conv_id``, and of those that were cut."""
+
+    whole: DataFrame
+    cut: DataFrame
+
+
+def expand_replies(turns: DataFrame, template: Template = Template(), part_turns: int = PART_TURNS) -> DataFrame:
     """The examples: ``conv_id``, ``example``, ``is_last``, ``part``, ``text``, ``loss_start`` and ``loss_end``.
 
     The mask counts code points of ``text`` and ends before ``loss_end``. An example is one row, unless it has more
@@ -79,8 +89,23 @@ def expand_replies(turns: DataFrame, template: Template = Template(), part_turns
     or text is empty, and the rows without ``conv_id`` form one conversation. Further columns are ignored, and an empty
     table gives no rows.
     """
-    parts = _parts(turns, template, part_turns).select(
-        "conversation.conv_id",
+    whole, cut = expand_by_length(turns, template, part_turns)
+    return whole.unionByName(cut)
+
+
+def expand_by_length(turns: DataFrame, template: Template = Template(), part_turns: int = PART_TURNS) -> ByLength:
+    """The rows of ``expand_replies`` in two tables. Grouping the ``whole`` ones by ``conv_id`` takes no shuffle."""
+    return ByLength(*(_examples(parts, template) for parts in _parts(turns, template, part_turns)))
+
+
+def trained_text(template: Template = Template()) -> Column:
+    """The unescaped text under the mask of a row of ``expand_replies``; null without a mask."""
+    return template.unescape(F.substr("text", F.col("loss_start") + 1, F.col("loss_end") - F.col("loss_start")))
+
+
+def _examples(parts: DataFrame, template: Template) -> DataFrame:
+    parts = parts.select(
+        "conv_id",
         "part",
         "replies_before",
         "examples",
@@ -103,14 +128,10 @@ def expand_replies(turns: DataFrame, template: Template = Template(), part_turns
     )
 
 
-def trained_text(template: Template = Template()) -> Column:
-    """The unescaped text under the mask of a row of ``expand_replies``; null without a mask."""
-    return template.unescape(F.substr("text", F.col("loss_start") + 1, F.col("loss_end") - F.col("loss_start")))
-
-
-def _parts(turns: DataFrame, template: Template, part_turns: int) -> DataFrame:
+def _parts(turns: DataFrame, template: Template, part_turns: int) -> ByLength:
     """Each ``part`` of a conversation: its ``turns``, the ``replies_before`` them, and the number of ``examples``."""
     rows = turns.select(
+        "conv_id",
         F.struct("conv_id").alias("conversation"),
         F.col("turn").isNull().alias("has_no_turn"),
         "turn",
@@ -126,10 +147,10 @@ def _parts(turns: DataFrame, template: Template, part_turns: int) -> DataFrame:
     # Every reply but a final one ends an example, and so does the conversation.
     examples = F.size(F.array_remove("turns.is_reply", 0)) - F.element_at("turns.is_reply", -1) + 1
     zero = F.lit(0).cast("long")
-    whole = rows.join(lookup, "conversation", "anti").groupBy("conversation").agg(in_order)
+    whole = rows.join(lookup, "conversation", "anti").groupBy("conv_id").agg(in_order)
     whole = whole.withColumns({"part": zero, "replies_before": zero, "examples": examples})
     if long.isEmpty():
-        return whole
+        return ByLength(whole, whole.where(F.lit(False)))
 
     blocks = in_even_blocks(rows.join(lookup, "conversation", "semi"), ["conversation", *_TURN_ORDER])
     sums = {"place": "one", "replies_before": "is_reply"}
@@ -139,5 +160,5 @@ def _parts(turns: DataFrame, template: Template, part_turns: int) -> DataFrame:
     )
     cut = materialize(cut, "conversation-parts")
     totals = cut.groupBy("conversation").agg((F.max("before_last") + 1).alias("examples"))
-    spread = cut.join(broadcast_if_small(totals), "conversation").drop("before_last")
-    return whole.unionByName(spread)
+    spread = cut.join(broadcast_if_small(totals), "conversation")
+    return ByLength(whole, spread.withColumn("conv_id", F.col("conversation.conv_id")).select(whole.columns))

@@ -148,25 +148,43 @@ def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
 def audit_chat_examples(turns: DataFrame, template: chat.Template = chat.Template()) -> DataFrame:
     """Format conversations, then read each one's turns and trained text back from its examples, as counts and digests.
 
-    A digest has to see its text in order, so a conversation's parts stream through one task, a row at a time.
+    Conversations of one part are read back where they were formatted. A digest has to see its text in order, so the
+    parts of a longer one are reduced to a row each, and those stream through one task.
     """
-    read_turns = template.parse(F.when(F.col("is_last"), F.col("text")).otherwise(""))
+    whole, cut = (_read_back(examples, template) for examples in chat.expand_by_length(turns, template))
+    in_order = cut.repartition("conv_id").sortWithinPartitions("conv_id", "part")
+    return whole.select(
+        F.col("conv_id").cast("long"),
+        "n_turns",
+        F.sha2("transcript", 256).alias("turns_sha256"),
+        F.length("trained").cast("long").alias("loss_chars"),
+        F.sha2("trained", 256).alias("loss_sha256"),
+        "formatted_chars",
+    ).unionByName(in_order.mapInArrow(_digest_conversations, from_arrow_schema(_CHAT_AUDIT)))
+
+
+def _read_back(examples: DataFrame, template: chat.Template) -> DataFrame:
+    """For each part of a conversation: its turns as the last example has them, and all that lies under its masks."""
     lines = F.transform("turns", lambda turn: F.concat(turn["role"], F.lit("\n"), turn["text"], F.lit("\n")))
+    replies = F.sort_array(F.collect_list(F.when(F.col("trained").isNotNull(), F.struct("example", "trained"))))
     return (
-        chat.expand_replies(turns, template)
-        .withColumn("turns", read_turns)
+        examples.withColumn("turns", template.parse(F.when(F.col("is_last"), F.col("text")).otherwise("")))
         .select(
             "conv_id",
-            "example",
             "part",
+            "example",
             F.size("turns").alias("n_turns"),
             F.length("text").alias("formatted_chars"),
             F.array_join(lines, "").cast("binary").alias("transcript"),
-            or_empty(chat.trained_text(template)).alias("trained"),
+            chat.trained_text(template).alias("trained"),
+        )
+        .groupBy("conv_id", "part")
+        .agg(
+            F.sum("n_turns").alias("n_turns"),
+            F.sum("formatted_chars").alias("formatted_chars"),
+            F.max("transcript").alias("transcript"),
+            F.array_join(replies["trained"], "").alias("trained"),
         )
-        .repartition("conv_id")
-        .sortWithinPartitions("conv_id", "example", "part")
-        .mapInArrow(_digest_conversations, from_arrow_schema(_CHAT_AUDIT))
     )
 
 

@@ -1,5 +1,6 @@
 """Chat examples against plain Python, and exact round trips. All conversations are made up."""
 
+import re
 from collections import defaultdict
 from hashlib import sha256
 from random import Random
@@ -11,6 +12,7 @@ from reqwatch.llm.chat import Template, expand_replies
 from reqwatch.llm.plans import audit_chat_examples
 from tests.llm.corpus import TURN, in_order, prose, sample_rows, with_clashes
 from tests.rows import frame, tuples
+from tests.support import physical_plan
 
 FRAGMENTS = ["</s>", "<s>", "[INST]", "[/INST]", "<\\/s>", "[\\\\INST]", *"<[\\$\n😀", "/s>", "INST]", "ok"]
 
@@ -52,6 +54,11 @@ def test_turns_and_replies_are_read_back_exactly(spark, sample_dir, data):
     assert tuples(audit, *audit.columns[:5]) == in_order(audited(*item) for item in by_conversation(rows).items())
 
 
+def test_conversations_of_one_part_are_formatted_and_read_back_with_one_shuffle(spark):
+    plan = physical_plan(audit_chat_examples(frame(spark, ODD_TURNS, TURN)))
+    assert len(re.findall(r"^\(\d+\) Exchange", plan, re.MULTILINE)) == 1
+
+
 @pytest.mark.parametrize("part_turns", [512, 2])
 def test_each_reply_is_trained_once_after_all_turns_before_it(spark, part_turns):
     roles = ["system", "user", "assistant", "assistant", "user", "assistant", "user"]
