@@ -2,6 +2,8 @@
 
 The base kinds are plain patterns. Beyond them, runs of base64 or hex are decoded, across line breaks, and reported
 only if they parse as a private key or a signed token. Hashes, images and certificates look alike but do not parse.
+
+Spark's own regular expressions search the texts. Only the candidates that they find go to Python, to be parsed.
 """
 
 from __future__ import annotations
@@ -10,26 +12,24 @@ import math
 import re
 from bisect import bisect_left
 from collections.abc import Callable, Iterator
-from itertools import accumulate
+from itertools import accumulate, chain
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reqwatch.llm.key_formats import decode_base64, is_signed_token, longest_possible_key, private_key
-from reqwatch.llm.text import or_empty
+from reqwatch.llm.text import located_matches
 
 BASE_KINDS = ("assign", "access", "hex")
 
 # A kind, and the code points at which its span starts and before which it ends.
 Span = tuple[str, int, int]
 
-_ASSIGNMENT = re.compile(
-    r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", re.ASCII | re.IGNORECASE
-)
+_ASSIGNMENT = r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
 _SHORTEST_ASSIGNED = 12
-_ACCESS_KEY = re.compile(r"AKIA[A-Z0-9]{14,}")
-_LOWER_HEX = re.compile(r"[0-9a-f]{16,}")
+_ACCESS_KEY = "AKIA[A-Z0-9]{14,}"
+_LOWER_HEX = "[0-9a-f]{16,}"
 
 # Keys are wrapped over lines, which in JSON or source code end in an escaped line break.
 _BREAK = r"(?:\r?\n|(?:\\r)?\\n)[ \t]*+"
@@ -51,50 +51,85 @@ def scan_secrets(docs: DataFrame) -> DataFrame:
     has none. Repeated rows and null ids are scanned like any other, further columns are ignored, and an empty table
     gives no rows. Nothing is shuffled.
     """
-
-    def scan(texts: pa.Array) -> pa.Array:
-        return pa.array([find_secrets(text.as_py()) for text in texts], _SPANS)
-
-    spans = F.arrow_udf(scan, "array<struct<kind: string, start: long, end: long>>")(or_empty("text"))
-    return docs.select("doc_id", spans.alias("spans"))
+    return _with_spans(docs, F.col("doc_id"))
 
 
 def redact_secrets(docs: DataFrame, mask: str = "[SECRET]") -> DataFrame:
     """``docs`` with each run of overlapping secrets in ``text`` replaced by ``mask``. A null text stays null."""
 
-    def masked(text: str) -> str:
+    def masked(text: str | None, spans: list[dict]) -> str | None:
         parts, done = [], 0
-        for _, start, end in find_secrets(text):
-            parts += [text[done:start], mask] if start >= done else []
-            done = max(done, end)
-        return "".join([*parts, text[done:]])
+        for span in spans:
+            parts += [text[done : span["start"]], mask] if span["start"] >= done else []
+            done = max(done, span["end"])
+        return text and "".join([*parts, text[done:]])
+
+    def redact(texts: pa.Array, spans: pa.Array) -> pa.Array:
+        return pa.array(map(masked, texts.to_pylist(), spans.to_pylist()), pa.string())
+
+    text = F.col("document.text")
+    redacted = F.arrow_udf(redact, "string")(F.when(F.size("spans") > 0, text), "spans")
+    return (
+        _with_spans(docs, F.struct("*").alias("document"))
+        .withColumn("document", F.col("document").withField("text", F.coalesce(redacted, text)))
+        .select("document.*")
+    )
+
+
+def _with_spans(docs: DataFrame, carried: Column) -> DataFrame:
+    def is_long_enough(assignment: Column) -> Column:
+        return F.length(F.regexp_extract(assignment["text"], _ASSIGNMENT, 2)) >= _SHORTEST_ASSIGNED
+
+    base = F.concat(
+        _as_spans("assign", F.filter(located_matches("text", _ASSIGNMENT), is_long_enough)),
+        _as_spans("access", located_matches("text", _ACCESS_KEY)),
+        _as_spans("hex", located_matches("text", _LOWER_HEX)),
+    )
+    found = {
+        "base": base,
+        "tokens": located_matches("text", _TOKEN.pattern),
+        # A backslash before a block shows that its first letter belongs to an escaped line break.
+        "blocks": located_matches("text", rf"\\?{_ENCODED_LINES.pattern}"),
+    }
+    # Behind a generator the texts are gone, so Spark does not queue them while it waits for Python.
+    searched = docs.select(carried, F.inline(F.array(F.struct(*found.values()))).alias(*found))
+    spans = F.concat("base", _confirmed("tokens", _signed_tokens), _confirmed("blocks", _keys))
+    by_start = F.array_sort(spans, lambda left, right: F.signum(left["start"] - right["start"]).cast("int"))
+    return searched.withColumn("spans", by_start).drop(*found)
+
+
+def _as_spans(kind: str, matches: Column) -> Column:
+    def span(match: Column) -> Column:
+        return F.struct(F.lit(kind).alias("kind"), match["start"].alias("start"), match["end"].alias("end"))
+
+    return F.transform(matches, span)
+
+
+def _confirmed(candidates: str, parse: Callable[[str], Iterator[Span]]) -> Column:
+    """The spans that ``parse`` finds within a column of ``located_matches``."""
+
+    def confirm(rows: pa.Array) -> pa.Array:
+        def in_document(match: dict) -> Iterator[Span]:
+            return ((kind, match["start"] + start, match["start"] + end) for kind, start, end in parse(match["text"]))
 
-    def redact(texts: pa.Array) -> pa.Array:
-        return pa.array([text and masked(text) for text in texts.to_pylist()], pa.string())
+        return pa.array([[span for match in row for span in in_document(match)] for row in rows.to_pylist()], _SPANS)
 
-    return docs.withColumn("text", F.arrow_udf(redact, "string")("text"))
+    return F.arrow_udf(confirm, "array<struct<kind: string, start: long, end: long>>")(candidates)
 
 
-def find_secrets(text: str) -> list[Span]:
-    spans = [
-        *(("assign", *found.span()) for found in _ASSIGNMENT.finditer(text) if len(found[2]) >= _SHORTEST_ASSIGNED),
-        *(("access", *found.span()) for found in _ACCESS_KEY.finditer(text)),
-        *(("hex", *found.span()) for found in _LOWER_HEX.finditer(text)),
-        *_confirmed(text),
-    ]
-    return sorted(spans, key=lambda span: span[1])
+def _signed_tokens(text: str) -> Iterator[Span]:
+    return (("signed_token", *token.span()) for token in _TOKEN.finditer(text) if is_signed_token(*token.groups()))
 
 
-def _confirmed(text: str) -> Iterator[Span]:
-    for token in _TOKEN.finditer(text):
-        if is_signed_token(*token.groups()):
-            yield "signed_token", *token.span()
+def _keys(text: str) -> Iterator[Span]:
     for found in _ENCODED_LINES.finditer(text):
         block = _Block(found)
-        keys = [*block.keys(_from_base64, bits=6), *block.keys(_from_hex, bits=4)]
-        yield from keys
+        if keys := [*block.keys(_from_base64, bits=6), *block.keys(_from_hex, bits=4)]:
+            yield from keys
+            continue
         # Configuration files often wrap a whole key file in base64 once more.
-        if not keys and (wrapped := next(_confirmed(_from_base64(block.characters).decode("latin-1")), None)):
+        inner = _from_base64(block.characters).decode("latin-1")
+        if wrapped := next(chain(_signed_tokens(inner), _keys(inner)), None):
             yield f"wrapped_{wrapped[0]}", *block.span(0, block.line_end(wrapped[2] * 8 // 6))
 
 

@@ -47,6 +47,33 @@ def map_shingles(bound_words: Column, width: int, convert: Callable[[Column, Col
     return F.transform(F.slice(bound_words, width, F.size(bound_words)), converted)
 
 
+def located_matches(text: Column | str, pattern: str) -> Column:
+    """The leftmost non-overlapping matches of a ``pattern`` that is never empty: ``start``, ``end`` and ``text``.
+
+    Places count code points. They follow from the lengths of the matches and of the gaps between them.
+    """
+
+    def locate(found: Column) -> Column:
+        def located(match: Column, end: Column) -> Column:
+            return F.struct((end - F.length(match)).alias("start"), end.alias("end"), match.alias("text"))
+
+        gaps = F.slice(F.split(F.when(F.size(found) > 0, or_empty(text)).otherwise(""), pattern), 1, F.size(found))
+        strides = F.zip_with(gaps, found, lambda gap, match: F.length(gap).cast("long") + F.length(match))
+        return F.zip_with(found, _running_sums(strides), located)
+
+    return let(F.regexp_extract_all(or_empty(text), F.lit(pattern), 0), locate)
+
+
 def document_key() -> Column:
     """Tells documents apart even where ``doc_id`` is null or used twice. Repeated rows share a key."""
     return F.concat_ws(":", "doc_id", F.xxhash64("text"))
+
+
+def _running_sums(values: Column) -> Column:
+    """Sums over stretches of doubling length take O(n log n); appending one sum after another would take O(n²)."""
+
+    def widened(sums: Column, reach: Column) -> Column:
+        added = F.transform(sums, lambda total, at: total + F.coalesce(F.get(sums, at - reach), F.lit(0)))
+        return F.when(reach < F.size(sums), added).otherwise(sums)
+
+    return F.aggregate(F.lit([2**power for power in range(31)]), values, widened)
