@@ -6,7 +6,8 @@ chance. A number of the lowest ranks that is fixed beforehand is taken. Samples
 so that a fixed number of documents is also very nearly a fixed number of words.
 
 Sizes are counted in words. A null source is a source of its own. A null or empty text has size 0 and gets no copy.
-Draws follow from the seed, the id and the text, so reruns agree and repeated rows share their fate.
+Draws follow from the seed, the id and the text, so reruns agree. Repeated rows share a rank; where that is the last
+rank of a sample, only as many of them are taken as the sample has room for.
 """
 
 from __future__ import annotations
@@ -99,8 +100,21 @@ def _with_rank(sized: DataFrame, strata: DataFrame, recipe: Recipe) -> DataFrame
 
 
 def _with_copies(sized: DataFrame, plan: DataFrame, recipe: Recipe) -> DataFrame:
-    copies = F.col("certain") + F.when(F.col("rank") <= F.col("cutoff"), 1).otherwise(0)
-    return _with_rank(sized, plan, recipe).withColumn("copies", F.when(F.col("size") > 0, copies).otherwise(0))
+    ranked = _with_rank(sized, plan, recipe).withColumn("is_sampled", F.col("rank") <= F.col("cutoff"))
+    if not plan.where(F.col("surplus") > 0).isEmpty():
+        is_tied = F.coalesce((F.col("surplus") > 0) & (F.col("rank") == F.col("cutoff")), F.lit(False))
+        ranked = ranked.where(~is_tied).unionByName(_without_surplus(ranked.where(is_tied)))
+    copies = F.col("certain") + F.when(F.col("is_sampled"), 1).otherwise(0)
+    return ranked.withColumn("copies", F.when(F.col("size") > 0, copies).otherwise(0))
+
+
+def _without_surplus(tied: DataFrame) -> DataFrame:
+    """Take the ``surplus`` of the rows at each cutoff out of the sample. They may be many, so blocks number them."""
+    order = {"content": F.xxhash64(F.struct("*").cast("string")), "arrival": F.monotonically_increasing_id()}
+    stored = materialize(tied.withColumns({**order, "one": F.lit(1)}), "ties")
+    blocks = in_even_blocks(stored, [*_STRATUM, *order])
+    placed = with_preceding(blocks, _STRATUM, list(order), EVEN_BLOCKS, sums={"place": "one"})
+    return placed.withColumn("is_sampled", F.col("place") >= F.col("surplus")).select(tied.columns)
 
 
 def _plan(sized: DataFrame, recipe: Recipe) -> DataFrame:
@@ -167,7 +181,7 @@ def _with_sample_sizes(strata: pd.DataFrame) -> pd.DataFrame:
 
 
 def _cutoffs(ranked: DataFrame) -> DataFrame:
-    """The ``sample_size``-th lowest rank of each stratum.
+    """Each stratum's ``cutoff``, its ``sample_size``-th lowest rank, and the ``surplus`` of rows that tie with it.
 
     A histogram finds the bin that holds it, and only that bin is sorted. Of a stratum of n documents, a task sees
     about the square root of n rows.
@@ -186,8 +200,7 @@ def _cutoffs(ranked: DataFrame) -> DataFrame:
         binned.join(broadcast_if_small(materialize(last_bins, "last-bins")), [*_STRATUM, "bin"])
         .groupBy(*_STRATUM, "missing", "rank")
         .count()
-        .withColumn("reached", F.sum("count").over(stratum.orderBy("rank")))
-        .where(F.col("reached") >= F.col("missing"))
-        .groupBy(*_STRATUM)
-        .agg(F.min("rank").alias("cutoff"))
+        .withColumn("surplus", F.sum("count").over(stratum.orderBy("rank")) - F.col("missing"))
+        .where(F.col("surplus").between(0, F.col("count") - 1))
+        .select(*_STRATUM, F.col("rank").alias("cutoff"), "surplus")
     )

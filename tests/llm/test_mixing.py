@@ -64,6 +64,16 @@ def test_samples_have_their_fixed_size_and_unequal_chances(spark):
     assert 10 * short_sampled + 500 * long_sampled == 0.25 * 2000 * 510
 
 
+def test_repeated_rows_do_not_push_a_source_off_its_target(spark):
+    repeated = [{"doc_id": 1, "text": "w w", "source": "a", "lang": lang} for lang in ("de", "en", None)] * 2000
+    rows, recipe = repeated + numbered(["w w"] * 400, 10, source=None), Recipe({"a": 15, None: 1}, total_share=1.25)
+    allocated = allocate_copies(documents(spark, rows), recipe).groupBy("source_size", "copies").count()
+    assert tuples(allocated) == [(800, 1, 300), (800, 2, 100), (12_000, 1, 4500), (12_000, 2, 1500)]
+    mixed, again = (mix_sources(documents(spark, rows).repartition(tasks), recipe) for tasks in (2, 5))
+    assert tuples(mixed.groupBy("source").count()) == [(None, 500), ("a", 7500)]
+    assert tuples(mixed, "doc_id", "lang") == tuples(again, "doc_id", "lang")
+
+
 def test_weights_may_be_given_by_name(spark):
     rows = [row for at, name in enumerate(["a", None, "c"]) for row in numbered(["w w"] * 40, 100 * at, source=name)]
     mixed = mix_sources(documents(spark, rows), Recipe({"a": 0.1, None: 0.5}, total_share=1.0, max_copies=3))
