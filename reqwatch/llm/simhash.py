@@ -28,6 +28,9 @@ from reqwatch.sources.scratch import materialize
 SHINGLE_WORDS = 3
 MAX_DISTANCE = 3
 
+# Voting takes a byte for each bit, so the hashes of a long text are counted in portions.
+_HASHES_AT_ONCE = 2**14
+
 
 def group_near_copies(
     docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_distance: int = MAX_DISTANCE
@@ -129,11 +132,15 @@ def _vote(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         majorities = np.zeros((len(batch), 64), bool)
         hashes, bounds = batch["fingerprint"].values.to_numpy(), batch["fingerprint"].offsets.to_pylist()
         for row, (start, end) in enumerate(zip(bounds, bounds[1:])):
-            votes = np.unpackbits(hashes[start:end].view(np.uint8)).reshape(-1, 64).sum(axis=0, dtype=np.uint32)
-            majorities[row] = votes > (end - start) // 2
+            portions = (hashes[at : min(at + _HASHES_AT_ONCE, end)] for at in range(start, end, _HASHES_AT_ONCE))
+            majorities[row] = sum(map(_count_bits, portions)) > (end - start) // 2
         yield batch.set_column(1, "fingerprint", pa.array(np.packbits(majorities).view(np.int64)))
 
 
+def _count_bits(hashes: np.ndarray) -> np.ndarray:
+    return np.unpackbits(hashes.view(np.uint8)).reshape(-1, 64).sum(axis=0, dtype=np.uint32)
+
+
 def _bit_sets(bits: Column, count: int) -> Column:
     """The set ``bits`` dealt in turn to ``count`` masks."""
     single_bits = F.lit([1 << place for place in range(63)] + [-(2**63)])
