@@ -52,7 +52,8 @@ def test_an_empty_corpus_gives_no_sequences(spark, tmp_path):
 
 def test_code_that_runs_in_tasks_loads_without_the_package(tmp_path):
     shipped = [
-        *(packing._pieces, packing.Encoder, secret_scan.find_secrets, segmentation.best_split, simhash._search_cells),
+        *(packing._pieces, packing.Encoder, secret_scan._keys, secret_scan._signed_tokens),
+        *(segmentation.best_split, simhash._search_cells, simhash._vote),
         *(substring_dedup._sort_collections, warc._read_partition, warc._write_partition, plans._digest_conversations),
     ]
     executor = "import pickle, sys; pickle.load(sys.stdin.buffer); assert 'reqwatch' not in sys.modules"
