@@ -30,12 +30,14 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
 
 def _merge_targets(edges: DataFrame, step: int) -> DataFrame:
+    """Stored, because Spark splits a join on a hub only if both sides come straight from a shuffle."""
     ends = (F.struct(F.xxhash64(F.lit(step), end).alias("draw"), F.col(end).alias("end")) for end in "ab")
-    return (
+    targets = (
         edges.select(F.explode(F.array("a", "b")).alias("node"), F.least(*ends).alias("candidate"))
         .groupBy("node")
         .agg(F.min("candidate")["end"].alias("component"))
     )
+    return materialize(targets, "merge-targets")
 
 
 def _contracted(edges: DataFrame, targets: DataFrame) -> DataFrame:

@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringType, StructType
 
-from reqwatch import schemas
 from reqwatch.functions.numbers import MEBIBYTE, or_zero
 from reqwatch.functions.requests import request_path
 
@@ -17,13 +17,11 @@ OTHER_ROUTE = "OTHER"
 
 
 def is_small(rows: DataFrame) -> bool:
-    """Whether a table of numbers, text and bytes is safe to broadcast.
+    """Whether a table of numbers, text and bytes, nested or not, is safe to broadcast.
 
     Bytes are measured, not rows, because clients choose how long their paths and addresses are.
     """
-    unbounded = (field.name for field in rows.schema if field.dataType in (schemas.STRING, schemas.BINARY))
-    texts = (or_zero(F.octet_length(name)) for name in unbounded)
-    row_bytes = sum(texts, F.lit(_BYTES_PER_FIELD * len(rows.columns)).cast("long"))
+    row_bytes = sum(_bytes_of(F.col(field.name), field.dataType) for field in rows.schema)
     (size,) = rows.select(or_zero(F.sum(row_bytes))).first()
     return size <= BROADCAST_BYTES
 
@@ -58,3 +56,18 @@ def calls_of(attackers: DataFrame, logs: DataFrame, facet: str) -> DataFrame:
     if is_small(attackers):
         return logs.select("client_ip", facet, F.lit(1).alias("calls")).join(F.broadcast(attackers), "client_ip")
     return logs.groupBy("client_ip", facet).agg(F.count("*").alias("calls")).join(attackers, "client_ip")
+
+
+def _bytes_of(value: Column, kind: DataType) -> Column:
+    slot = F.lit(_BYTES_PER_FIELD).cast("long")
+    match kind:
+        case StringType() | BinaryType():
+            return slot + or_zero(F.octet_length(value))
+        case StructType():
+            return sum((_bytes_of(value[field.name], field.dataType) for field in kind), slot)
+        case ArrayType():
+            return or_zero(F.aggregate(value, slot, lambda total, item: total + _bytes_of(item, kind.elementType)))
+        case MapType():
+            entry = StructType().add("key", kind.keyType).add("value", kind.valueType)
+            return _bytes_of(F.map_entries(value), ArrayType(entry))
+    return slot

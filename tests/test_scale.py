@@ -14,7 +14,7 @@ from reqwatch import schemas
 from reqwatch.functions.clock import DAY
 from reqwatch.jobs.maintenance import in_compact_files
 from reqwatch.jobs.models import BaselineStore
-from reqwatch.operators import clipping, evidence, forensics, forest, hunting, lookups
+from reqwatch.operators import clipping, components, evidence, forensics, forest, hunting, lookups
 from reqwatch.operators.baselines import score_samples
 from reqwatch.operators.parsing import valid_events
 from reqwatch.operators.running import in_even_blocks
@@ -23,6 +23,7 @@ from reqwatch.plans import forensics_sql, hunting_sql
 from reqwatch.plans.catalog import PLANS
 from reqwatch.session import session_settings
 from reqwatch.sources.inputs import DataFolder
+from reqwatch.sources.scratch import materialize
 from reqwatch.sources.warehouse import Warehouse
 from tests.rows import at, frame, request, tuples
 from tests.support import assert_matches_sql, physical_plan
@@ -99,6 +100,21 @@ def test_a_flood_at_distinct_instants_is_sorted_by_many_tasks(spark, monkeypatch
     assert max(sizes) < sum(sizes) / 4
 
 
+@pytest.mark.parametrize("hub, leaf", ["ab", "ba"])
+def test_the_edges_of_a_hub_are_contracted_by_many_tasks(spark, hub, leaf):
+    star = materialize(spark.range(1, 100_000, numPartitions=8).selectExpr(f"0L AS {hub}", f"id AS {leaf}"), "star")
+    as_if_large = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "64k",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64k",
+    }
+    with session_settings(spark, as_if_large):
+        contracted = components._contracted(star, components._merge_targets(star, step=0))
+        contracted.collect()
+        assert "skew=true" in physical_plan(contracted)
+
+
 def test_filters_on_parsed_fields_do_not_parse_again(spark, odd_dir):
     events = valid_events(DataFolder(spark, odd_dir).messages())
     filtered = events.where("status_code = 401 AND country = 'XA'")
@@ -116,6 +132,15 @@ def test_few_rows_of_long_text_are_not_small(spark):
     assert not lookups.is_small(spark.range(1000).select(F.repeat(F.lit("x"), 100_000).alias("path")))
 
 
+@pytest.mark.parametrize("nested", ["struct(text)", "array(text)", "map(id, text)", "array_repeat(id, length(text))"])
+def test_nested_values_are_measured_before_a_broadcast(spark, nested):
+    def rows(length):
+        return spark.range(1000).withColumn("text", F.repeat(F.lit("x"), length)).selectExpr(f"{nested} AS value")
+
+    assert lookups.is_small(rows(100))
+    assert not lookups.is_small(rows(40_000))
+
+
 @pytest.mark.parametrize(
     "name, sql",
     [
