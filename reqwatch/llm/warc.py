@@ -112,8 +112,10 @@ def restore_pages(records: DataFrame) -> DataFrame:
         "records",
     )
     responses, revisits = rows.where(~F.col("is_revisit")), rows.where("is_revisit").drop("html")
-    revisited = responses.join(revisits.select("digest").distinct(), "digest", "semi")
-    filled = revisits.join(revisited.select("digest", "html").dropDuplicates(["digest"]), "digest", "left")
+    revisited = responses.join(materialize(revisits.select("digest").distinct(), "revisited"), "digest", "semi")
+    # Spark splits a join on a much revisited payload only if both sides come straight from a shuffle.
+    payloads = materialize(revisited.select("digest", "html").dropDuplicates(["digest"]), "revisited-payloads")
+    filled = revisits.join(payloads, "digest", "left")
     return responses.unionByName(filled).select("page_id", "url", "html")
 
 
