@@ -6,6 +6,10 @@ nulls, repeated rows and empty input have the results that their operators state
 
 from __future__ import annotations
 
+import logging
+from argparse import ArgumentParser
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from reqwatch.llm.exact_dedup import drop_exact_copies
@@ -14,6 +18,8 @@ from reqwatch.llm.packing import pack_documents
 from reqwatch.llm.plans import read_table, with_checksums
 from reqwatch.llm.quality import drop_rejected
 from reqwatch.llm.simhash import drop_near_copies
+from reqwatch.llm.stages import run_resumably
+from reqwatch.session import build_session
 from reqwatch.sources.scratch import materialize
 
 
@@ -57,3 +63,18 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for name, stage in STAGES:
         docs = materialize(stage(spark, docs, sf_dir), name)
     return docs
+
+
+def main(arguments: Sequence[str] | None = None) -> None:
+    """Pack a corpus, keeping a table for each stage. Started again, it goes on after the last finished stage."""
+    parser = ArgumentParser(description=main.__doc__)
+    parser.add_argument("--data", required=True, help="the folder that holds documents.parquet")
+    parser.add_argument("--output", required=True, help="a new folder, or that of the run to go on with")
+    options = parser.parse_args(arguments)
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
+    logging.getLogger("reqwatch").setLevel(logging.INFO)
+    run_resumably(build_session(), STAGES, options.data, options.output)
+
+
+if __name__ == "__main__":
+    main()

@@ -9,7 +9,6 @@ from pyspark import cloudpickle
 
 import corpus_pipeline
 from reqwatch.llm import packing, plans, secret_scan, segmentation, simhash, substring_dedup, warc
-from reqwatch.sources.scratch import materialize
 from tests.llm import test_exact_dedup, test_packing, test_simhash
 from tests.llm.corpus import DOCUMENT, documents, in_order, numbered, odd_documents, prose, sample_rows
 from tests.rows import records, tuples, write_parquet
@@ -22,11 +21,9 @@ def ids(rows):
 def test_each_stages_decisions_take_effect(spark, sample_dir, tmp_path):
     near_copies = numbered([prose("essay", 2000), prose("essay", 2000) + " Indeed."], first=-2)
     write_parquet(tmp_path / "documents.parquet", sample_rows(sample_dir) + near_copies, DOCUMENT)
-    docs, outputs = plans.read_table(spark, tmp_path, "documents"), []
-    for name, stage in corpus_pipeline.STAGES:
-        docs = materialize(stage(spark, docs, str(tmp_path)), name)
-        outputs.append(records(docs))
-    accepted, distinct, dissimilar, mixed, _ = outputs
+    corpus_pipeline.main(["--data", str(tmp_path), "--output", f"{tmp_path}/output"])
+    *kept, docs = (spark.read.parquet(f"{tmp_path}/output/{name}") for name, _ in corpus_pipeline.STAGES)
+    accepted, distinct, dissimilar, mixed = map(records, kept)
 
     assert ids(accepted) == ids(records(plans.quality_verdicts(spark, tmp_path).where("kept")))
     assert ids(distinct) == sorted({row[1] for row in test_exact_dedup.grouped(accepted)})
