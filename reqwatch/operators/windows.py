@@ -8,7 +8,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from datetime import UTC, datetime, timedelta
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reqwatch import schemas
@@ -77,20 +77,15 @@ def sliding_sums(
     ``F.window`` would copy every request six times and shuffle the copies. Here requests are first
     reduced to one row per slice, which is what shrinks a flood, and only slices are shuffled: by key and
     block of windows, so that no group exceeds a few hundred rows, however busy its key. The sixfold
-    expansion happens after the last shuffle.
+    expansion comes last, when the sums are complete, so a task holds its slices but never its windows.
     """
     slices = events.groupBy(*keys, slice_number(windowing)).agg(*sums)
     names = slices.columns[len(keys) + 1 :]
     first, last = F.col("slice") - (windowing.overlap - 1), F.col("slice")
     blocks = F.sequence(F.floor(first / _WINDOWS_PER_BLOCK), F.floor(last / _WINDOWS_PER_BLOCK))
-    block_start = F.col("block") * _WINDOWS_PER_BLOCK
-    windows = F.sequence(F.greatest(first, block_start), F.least(last, block_start + (_WINDOWS_PER_BLOCK - 1)))
     return (
-        slices.withColumn("block", F.explode(blocks))
-        .repartition(*keys, "block")
-        .withColumn("window", F.explode(windows))
-        .groupBy(*keys, "block", "window")
-        .agg(*added_up(names))
+        _window_runs(slices.withColumn("block", F.explode(blocks)), keys, names, windowing.overlap)
+        .withColumn("window", F.explode(F.sequence("first_window", "last_window")))
         .select(
             slot_start(F.col("window"), windowing.slide).alias("window_start"),
             slot_start(F.col("window") + windowing.overlap, windowing.slide).alias("window_end"),
@@ -100,6 +95,34 @@ def sliding_sums(
     )
 
 
+def _window_runs(slices: DataFrame, keys: Sequence[str], names: Sequence[str], overlap: int) -> DataFrame:
+    """The sums of each run of a block's windows, ``first_window`` to ``last_window``, that hold the same slices.
+
+    A run begins where a slice enters the window or has just left it, so each slice opens two at most. It lasts
+    until its oldest slice leaves or the next one enters.
+    """
+    in_order = Window.partitionBy(*keys, "block").orderBy("slice")
+    block_start = F.col("block") * _WINDOWS_PER_BLOCK
+    block_end = block_start + (_WINDOWS_PER_BLOCK - 1)
+
+    def run_from(offset: int) -> Column:
+        held, coming = (in_order.rangeBetween(start, start + overlap - 1) for start in (offset, offset + overlap))
+        last = F.least(F.min("slice").over(held), F.min("slice").over(coming) - overlap, block_end)
+        return F.struct(
+            # Null for windows without slices. Where one slice enters as another leaves, the run is the newcomer's.
+            (F.max("slice").over(held) < F.col("slice") + overlap).alias("is_own"),
+            F.greatest(F.col("slice") + offset, block_start).alias("first_window"),
+            last.alias("last_window"),
+            *(F.sum(name).over(held).alias(name) for name in names),
+        )
+
+    return (
+        slices.select(*keys, F.array(run_from(1 - overlap), run_from(1)).alias("runs"))
+        .select(*keys, F.inline("runs"))
+        .where(F.col("is_own") & (F.col("first_window") <= F.col("last_window")))
+    )
+
+
 def streaming_sums(
     events: DataFrame, keys: Sequence[str], sums: Sequence[Column], windowing: Windowing
 ) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from pathlib import Path
@@ -13,6 +14,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import DataFrame
 
+from reqwatch.operators import windows
 from reqwatch.sources.files import Files
 
 
@@ -35,6 +37,33 @@ def physical_plan(result: DataFrame) -> str:
     return result.sparkSession._jvm.PythonSQLUtils.explainString(result._jdf.queryExecution(), "formatted")
 
 
+def held_bytes(result: DataFrame) -> int:
+    """Compute ``result``, and add up the peak memory of its sorts and hash tables. Adaptive execution must be off."""
+
+    def below(node) -> int:
+        peak, children = node.metrics().get("peakMemory"), node.children()
+        own = peak.get().value() if peak.isDefined() else 0
+        return own + sum(below(children.apply(child)) for child in range(children.size()))
+
+    execution = result._jdf.queryExecution()
+    execution.toRdd().count()
+    return below(execution.executedPlan())
+
+
+def assert_groups_slices_only(job: Callable[[], object]) -> None:
+    """``job`` takes sliding sums, and their hash tables have an entry per slice but none per window."""
+
+    def recording(*arguments) -> DataFrame:
+        steps.append(sliding_sums(*arguments))
+        return steps[-1]
+
+    steps, sliding_sums = [], windows.sliding_sums
+    with mock.patch.object(windows, "sliding_sums", recording):
+        job()
+    keys = " ".join(line for step in steps for line in re.findall(r"^Keys .*", physical_plan(step), re.MULTILINE))
+    assert "client_ip#" in keys and "window#" not in keys, keys
+
+
 def assert_matches_sql(result: DataFrame, sql: str, data_dir: str) -> None:
     assert_same_tables(result.toArrow(), run_sql(sql, data_dir))
 

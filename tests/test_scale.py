@@ -22,11 +22,18 @@ from reqwatch.operators.windows import minute_samples, window_metrics, window_me
 from reqwatch.plans import forensics_sql, hunting_sql
 from reqwatch.plans.catalog import PLANS
 from reqwatch.session import session_settings
+from reqwatch.settings import Windowing
 from reqwatch.sources.inputs import DataFolder
 from reqwatch.sources.scratch import materialize
 from reqwatch.sources.warehouse import Warehouse
 from tests.rows import at, frame, request, tuples
-from tests.support import assert_matches_sql, physical_plan
+from tests.support import assert_groups_slices_only, assert_matches_sql, held_bytes, physical_plan
+
+ONE_TASK = {"spark.sql.adaptive.enabled": "false", "spark.sql.shuffle.partitions": "1"}
+
+WINDOWED_JOBS = [
+    "subnet_attacks",
+]
 
 
 @pytest.fixture(scope="module")
@@ -45,6 +52,19 @@ def test_window_metrics_read_five_columns(warehouse):
     assert columns == ["client_ip", "status_code", "response_time_ms", "bytes_sent", "event_timestamp"]
 
 
+def test_memory_does_not_grow_with_the_number_of_windows_per_request(spark):
+    fields = {name: F.lit(value) for name, value in request().items()} | {"client_ip": F.col("id").cast("string")}
+    crowd = spark.range(30_000, numPartitions=1).withColumns(fields)
+    with session_settings(spark, ONE_TASK):
+        one, sixty = (held_bytes(window_metrics(crowd, Windowing(60, slide))) for slide in (60, 1))
+    assert sixty < 1.25 * one
+
+
+@pytest.mark.parametrize("name", WINDOWED_JOBS)
+def test_jobs_keep_no_hash_table_of_client_windows(spark, empty_dir, name):
+    assert_groups_slices_only(lambda: PLANS[name](spark, empty_dir))
+
+
 def test_a_range_of_windows_prunes_date_folders_and_filters_in_the_scan(warehouse):
     one_day = window_metrics_between(warehouse.logs.read(), at(0), at(DAY))
     assert re.findall(r"[<>]= [\d-]+", scan_detail(one_day, "PartitionFilters")) == [">= 2025-01-10", "<= 2025-01-11"]

@@ -70,6 +70,16 @@ def test_sizes_add_up_exactly_and_stop_at_the_ends_of_64_bits(spark, inbox):
         assert totals == [("back", 2**63 - 7), ("over", 2**63 - 1), ("under", -(2**63))]
 
 
+def test_every_pattern_of_busy_and_idle_slices_gives_each_window_once(spark):
+    events = [
+        request(HOUR + 10 * (place - 4), f"client-{pattern}", bytes_sent=None if place % 3 else 2**place)
+        for pattern in range(2**9)
+        for place in range(9)
+        if pattern >> place & 1
+    ]
+    assert tuples(window_metrics(frame(spark, events, schemas.EVENT))) == brute_force(events, Windowing())
+
+
 def test_a_range_of_windows_takes_its_last_requests_from_the_next_day(spark):
     events = [request(midnight + step) for midnight in (0, DAY) for step in range(-70, 70, 7)]
     logs = frame(spark, events, schemas.ARCHIVED_EVENT)
