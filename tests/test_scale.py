@@ -34,6 +34,7 @@ ONE_TASK = {"spark.sql.adaptive.enabled": "false", "spark.sql.shuffle.partitions
 WINDOWED_JOBS = [
     "subnet_attacks",
     "alert_windows",
+    "backfill_alerts",
 ]
 
 
