@@ -35,6 +35,7 @@ WINDOWED_JOBS = [
     "subnet_attacks",
     "alert_windows",
     "backfill_alerts",
+    "classify_windows",
 ]
 
 
