@@ -36,6 +36,7 @@ WINDOWED_JOBS = [
     "alert_windows",
     "backfill_alerts",
     "classify_windows",
+    "forest_rule_agreement",
 ]
 
 
