@@ -37,6 +37,7 @@ WINDOWED_JOBS = [
     "backfill_alerts",
     "classify_windows",
     "forest_rule_agreement",
+    "forest_scores",
 ]
 
 
