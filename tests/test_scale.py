@@ -38,6 +38,7 @@ WINDOWED_JOBS = [
     "classify_windows",
     "forest_rule_agreement",
     "forest_scores",
+    "forest_train",
 ]
 
 
