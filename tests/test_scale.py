@@ -39,6 +39,7 @@ WINDOWED_JOBS = [
     "forest_rule_agreement",
     "forest_scores",
     "forest_train",
+    "hybrid_classification",
 ]
 
 
