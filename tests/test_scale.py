@@ -40,6 +40,7 @@ WINDOWED_JOBS = [
     "forest_scores",
     "forest_train",
     "hybrid_classification",
+    "merge_recomputed_alerts",
 ]
 
 
