@@ -42,6 +42,7 @@ WINDOWED_JOBS = [
     "hybrid_classification",
     "merge_recomputed_alerts",
     "normalized_features",
+    "reconcile_alerts",
 ]
 
 
