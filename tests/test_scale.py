@@ -43,6 +43,7 @@ WINDOWED_JOBS = [
     "merge_recomputed_alerts",
     "normalized_features",
     "reconcile_alerts",
+    "window_metrics",
 ]
 
 
