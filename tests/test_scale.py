@@ -44,6 +44,7 @@ WINDOWED_JOBS = [
     "normalized_features",
     "reconcile_alerts",
     "window_metrics",
+    "feature_drift_report",
 ]
 
 
