@@ -45,6 +45,7 @@ WINDOWED_JOBS = [
     "reconcile_alerts",
     "window_metrics",
     "feature_drift_report",
+    "rule_overlap",
 ]
 
 
