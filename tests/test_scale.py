@@ -46,6 +46,7 @@ WINDOWED_JOBS = [
     "window_metrics",
     "feature_drift_report",
     "rule_overlap",
+    "threshold_calibration",
 ]
 
 
