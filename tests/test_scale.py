@@ -47,6 +47,7 @@ WINDOWED_JOBS = [
     "feature_drift_report",
     "rule_overlap",
     "threshold_calibration",
+    "threshold_profile_alerts",
 ]
 
 
