@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from datetime import UTC, date, datetime, time, timedelta
 from functools import partial
+from itertools import accumulate
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reqwatch import schemas
@@ -131,22 +132,29 @@ def in_compact_files(logs: DataFrame, files: Mapping[str, int], storms: Sequence
     """Deal each date to so many ``files`` in one shuffle, drop the retries there, and sort each file by time.
 
     Copies of a request have to meet in one file. ``storms`` are the hashes of those with too many copies for that,
-    which are combined beforehand.
+    which are combined beforehand. A task gets one file, however large the archive, and holds it once: the sort by
+    time also brings the copies together.
     """
+
+    def of_date(numbers: Iterable[int]) -> Column:
+        return F.map_from_arrays(F.lit(list(files)), F.lit(list(numbers))).cast("map<string, int>")[F.col("dt")]
+
     identified = F.col("request_id").isNotNull()
     if storms:
         in_storm = identified & _request_hash().isin(*storms)
         logs = logs.where(~in_storm).union(logs.where(in_storm).distinct())
-    files_of_date = F.map_from_arrays(F.lit(list(files)), F.lit(list(files.values()))).cast("map<string, int>")
     # Equal rows without an id need not meet, so their source split spreads them.
     spread = F.xxhash64(_request_hash(), F.when(~identified, F.spark_partition_id()))
+    file = of_date(accumulate(files.values())) - 1 - F.pmod(spread, of_date(files.values()))
+    order = ["dt", "event_timestamp"]
+    copies = Window.partitionBy(*order, *(name for name in logs.columns if name not in order), "file").orderBy("file")
     return (
-        logs.withColumn("file", F.pmod(spread, files_of_date[F.col("dt")]))
-        .repartition("dt", "file")
-        .withColumn("place", F.when(~identified, F.monotonically_increasing_id()))
-        .distinct()
-        .sortWithinPartitions("dt", "event_timestamp")
-        .drop("file", "place")
+        logs.withColumn("file", file.cast("int"))
+        .repartitionById(max(1, sum(files.values())), "file")
+        .withColumn("copy", F.row_number().over(copies))
+        .where(~identified | (F.col("copy") == 1))
+        .sortWithinPartitions(*order)
+        .drop("file", "copy")
     )
 
 

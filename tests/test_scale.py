@@ -111,6 +111,16 @@ def test_compaction_shuffles_once(warehouse):
     assert len(re.findall(r"^\(\d+\) Exchange", plan, re.MULTILINE)) == 1
 
 
+def test_compaction_gives_each_file_its_own_task_and_holds_it_once(spark):
+    requests = [request(day * DAY + 7 * step % 200) for day in range(3) for step in range(200)]
+    files = {"2025-01-10": 4, "2025-01-11": 1, "2025-01-12": 5}
+    compacted = in_compact_files(frame(spark, 2 * requests, schemas.ARCHIVED_EVENT), files)
+    assert re.findall(r"^\(\d+\) (Sort|\w*Aggregate)\b", physical_plan(compacted), re.MULTILINE) == ["Sort"]
+    placed = compacted.select(F.spark_partition_id().alias("task"), "dt", "event_timestamp").collect()
+    assert placed == sorted(placed) and len(placed) == len(requests)
+    assert {(row.task, row.dt) for row in placed} == set(enumerate(day for day in files for _ in range(files[day])))
+
+
 def test_only_the_baselines_of_a_batchs_clients_are_shuffled(spark, warehouse, tmp_path):
     baselines = BaselineStore(spark, str(tmp_path)).learn(warehouse.logs.read())
     with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
