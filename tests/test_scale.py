@@ -48,6 +48,7 @@ WINDOWED_JOBS = [
     "rule_overlap",
     "threshold_calibration",
     "threshold_profile_alerts",
+    "combined_verdict_stream",
 ]
 
 
