@@ -49,6 +49,7 @@ WINDOWED_JOBS = [
     "threshold_calibration",
     "threshold_profile_alerts",
     "combined_verdict_stream",
+    "hybrid_alert_stream",
 ]
 
 
