@@ -65,6 +65,10 @@ class DataFolder:
         """The retained messages of the raw-log topic."""
         return self._spread(self._read("log_messages", schemas.MESSAGE))
 
+    def message_count(self) -> int:
+        """How many messages are retained. No payload is read."""
+        return self._read("log_messages", schemas.MESSAGE).count()
+
     def message_stream(self) -> DataFrame:
         return self._spread(self._stream("log_messages", schemas.MESSAGE))
 

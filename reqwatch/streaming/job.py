@@ -4,10 +4,11 @@ from __future__ import annotations
 
 import json
 import logging
+import math
 import threading
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from datetime import UTC, datetime
 from functools import partial
 
@@ -40,6 +41,13 @@ _STATE_SETTINGS = {
     "spark.sql.streaming.statefulOperator.allowMultiple": "false",
 }
 
+# A task holds each window that a batch touches in its state store three times over, in some 600 bytes together.
+_WINDOWS_PER_STORE = 1_500_000
+
+_PARTITIONS = "spark.sql.shuffle.partitions"
+_WRITE_BUFFER = "spark.sql.streaming.stateStore.rocksdb.writeBufferSizeMB"
+_USUAL_BUFFER_MB, _SMALLEST_BUFFER_MB = 64, 8
+
 # A query copies its session's settings as it starts, so two threads must not start theirs at once.
 _STARTING = threading.Lock()
 
@@ -47,13 +55,18 @@ _STARTING = threading.Lock()
 Store = Callable[[DataFrame, str], object]
 
 
-def _state_settings(spark: SparkSession) -> dict[str, str]:
-    """What a query starts with, wherever its session has made no choice of its own."""
-    wanted = dict(_STATE_SETTINGS)
-    if is_local(spark):
+def _state_settings(spark: SparkSession, least_stores: int) -> dict[str, str]:
+    """What a query starts with. Its session's own choices hold, but it gets at least ``least_stores`` partitions."""
+    usual = int(spark.conf.get(_PARTITIONS))
+    if is_local(spark) and spark.conf.get(_PARTITIONS, None) is None:
         # A stream cannot adapt this number, and Spark's default would open 200 state stores on one machine.
-        wanted["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
-    return {key: value for key, value in wanted.items() if spark.conf.get(key, None) is None}
+        usual = spark.sparkContext.defaultParallelism
+    wanted = dict(_STATE_SETTINGS)
+    if least_stores > usual:
+        # A store keeps its write buffer between batches, so more stores get smaller ones.
+        wanted[_WRITE_BUFFER] = str(max(_SMALLEST_BUFFER_MB, _USUAL_BUFFER_MB * usual // least_stores))
+    unchosen = {key: value for key, value in wanted.items() if spark.conf.get(key, None) is None}
+    return unchosen | {_PARTITIONS: str(max(usual, least_stores))}
 
 
 @dataclass(frozen=True)
@@ -81,13 +94,13 @@ class Flow:
     condense: Callable[[DataFrame, datetime | None], DataFrame] | None = None
     on_close: Callable[[datetime | None, datetime, str], object] | None = None
 
-    def start(self, folder: str, trigger: str) -> StreamingQuery:
+    def start(self, folder: str, trigger: str, least_stores: int = 1) -> StreamingQuery:
         spark, ends = self.rows.sparkSession, trigger == AVAILABLE_NOW
         pace = {"availableNow": True} if ends else {"processingTime": trigger}
         checkpoint = f"{folder}/checkpoints/{self.name}"
         writer = self.rows.writeStream.outputMode(self.mode).foreachBatch(partial(self._process, checkpoint))
         idle_batches = {"spark.sql.streaming.noDataMicroBatches.enabled": str(self.emits_on_close or not ends)}
-        with _STARTING, session_settings(spark, _state_settings(spark) | idle_batches):
+        with _STARTING, session_settings(spark, _state_settings(spark, least_stores) | idle_batches):
             return writer.trigger(**pace).start(checkpointLocation=checkpoint)
 
     def _process(self, checkpoint: str, batch: DataFrame, batch_id: int) -> None:
@@ -140,12 +153,16 @@ class StreamJob(ABC):
 
     Tables that are rewritten in place are cut into stretches of ``period`` seconds: short ones suit frequent
     triggers, long ones a large backlog. The period must stay the same for the life of the folder.
+
+    ``backlog`` is the most messages that one trigger is expected to bring. The job opens enough state stores for a
+    task's share of their windows to stay small. Spark keeps the number of stores that the first start chose.
     """
 
     spark: SparkSession
     folder: str
     settings: Settings = DEFAULTS
     period: int = HOUR
+    backlog: int = field(default=0, kw_only=True)
 
     @abstractmethod
     def flows(self, *sources: DataFrame) -> list[Flow]:
@@ -158,9 +175,10 @@ class StreamJob(ABC):
     def start(self, *sources: DataFrame, trigger: str = DEFAULT_TRIGGER) -> list[StreamingQuery]:
         """Start all flows or none. ``trigger`` is an interval such as ``"10 seconds"``, or ``AVAILABLE_NOW``."""
         started = []
+        least_stores = math.ceil(self.backlog * self.settings.windowing.overlap / _WINDOWS_PER_STORE)
         try:
             for flow in self.flows(*sources):
-                started.append(flow.start(self.folder, trigger))
+                started.append(flow.start(self.folder, trigger, least_stores))
         except BaseException:
             stop_all(started)
             raise

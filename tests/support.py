@@ -13,9 +13,11 @@ import numpy as np
 import pyarrow as pa
 import pytest
 from pyspark.sql import DataFrame
+from pyspark.sql.streaming import StreamingQuery
 
 from reqwatch.operators import windows
 from reqwatch.sources.files import Files
+from reqwatch.streaming.job import Flow
 
 
 def connect(data_dir: str) -> duckdb.DuckDBPyConnection:
@@ -64,6 +66,23 @@ def assert_groups_slices_only(job: Callable[[], object]) -> None:
     assert "client_ip#" in keys and "window#" not in keys, keys
 
 
+def with_small_stores(windows_per_store: int, job: Callable[[], DataFrame]) -> tuple[DataFrame, set[int]]:
+    """The result of ``job`` if a state store takes so few windows, and how many stores its batches ran with."""
+
+    def recording(*arguments) -> StreamingQuery:
+        queries.append(start(*arguments))
+        return queries[-1]
+
+    queries, start = [], Flow.start
+    with (
+        mock.patch.object(Flow, "start", recording),
+        mock.patch("reqwatch.streaming.job._WINDOWS_PER_STORE", windows_per_store, create=True),
+    ):
+        result = job()
+    batches = [batch for query in queries for batch in query.recentProgress]
+    return result, {state.numShufflePartitions for batch in batches for state in batch.stateOperators}
+
+
 def assert_matches_sql(result: DataFrame, sql: str, data_dir: str) -> None:
     assert_same_tables(result.toArrow(), run_sql(sql, data_dir))
 

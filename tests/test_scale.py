@@ -26,8 +26,10 @@ from reqwatch.settings import Windowing
 from reqwatch.sources.inputs import DataFolder
 from reqwatch.sources.scratch import materialize
 from reqwatch.sources.warehouse import Warehouse
+from reqwatch.streaming.detector import WindowTracker
+from reqwatch.streaming.job import _WRITE_BUFFER, _state_settings
 from tests.rows import at, frame, request, tuples
-from tests.support import assert_groups_slices_only, assert_matches_sql, held_bytes, physical_plan
+from tests.support import assert_groups_slices_only, assert_matches_sql, held_bytes, physical_plan, with_small_stores
 
 ONE_TASK = {"spark.sql.adaptive.enabled": "false", "spark.sql.shuffle.partitions": "1"}
 
@@ -82,6 +84,22 @@ def test_jobs_keep_no_hash_table_of_client_windows(spark, empty_dir, name):
     assert_groups_slices_only(lambda: PLANS[name](spark, empty_dir))
 
 
+def test_a_job_resumes_with_the_state_stores_that_its_first_backlog_needed(spark, inbox):
+    for backlog in (50, 0):
+        run = inbox.runs_of(WindowTracker, backlog=backlog)
+        inbox.send(request(0, f"client-{n}") for n in range(50))
+        windows, stores = with_small_stores(30, run)
+        assert stores == {10}
+    assert tuples(windows, "total_requests") == 300 * [(2,)]
+    assert spark.conf.get("spark.sql.shuffle.partitions") == "8"
+
+
+def test_more_state_stores_get_smaller_write_buffers_unless_the_session_chose_a_size(spark):
+    assert [_state_settings(spark, stores).get(_WRITE_BUFFER) for stores in (8, 16, 1000)] == [None, "32", "8"]
+    with session_settings(spark, {_WRITE_BUFFER: "100"}):
+        assert _WRITE_BUFFER not in _state_settings(spark, 16)
+
+
 def test_a_range_of_windows_prunes_date_folders_and_filters_in_the_scan(warehouse):
     one_day = window_metrics_between(warehouse.logs.read(), at(0), at(DAY))
     assert re.findall(r"[<>]= [\d-]+", scan_detail(one_day, "PartitionFilters")) == [">= 2025-01-10", "<= 2025-01-11"]
