@@ -131,4 +131,5 @@ def _fresh(job: type[StreamJob], spark: SparkSession, **inputs: object) -> Strea
 
 
 def _drain_messages(job: type[StreamJob], spark: SparkSession, data_dir: str, **inputs: object) -> DataFrame:
-    return _fresh(job, spark, **inputs).drain(DataFolder(spark, data_dir).message_stream())
+    data = DataFolder(spark, data_dir)
+    return _fresh(job, spark, backlog=data.message_count(), **inputs).drain(data.message_stream())

@@ -28,7 +28,8 @@ from reqwatch.sources.scratch import materialize
 from reqwatch.sources.warehouse import Warehouse
 from reqwatch.streaming.detector import WindowTracker
 from reqwatch.streaming.job import _WRITE_BUFFER, _state_settings
-from tests.rows import at, frame, request, tuples
+from tests.odd_data import write_tables
+from tests.rows import at, frame, message, request, tuples
 from tests.support import assert_groups_slices_only, assert_matches_sql, held_bytes, physical_plan, with_small_stores
 
 ONE_TASK = {"spark.sql.adaptive.enabled": "false", "spark.sql.shuffle.partitions": "1"}
@@ -84,6 +85,14 @@ def test_jobs_keep_no_hash_table_of_client_windows(spark, empty_dir, name):
     assert_groups_slices_only(lambda: PLANS[name](spark, empty_dir))
 
 
+@pytest.mark.parametrize("name", ["combined_verdict_stream"])
+def test_jobs_open_state_stores_for_their_backlog(spark, tmp_path, name):
+    data_dir = write_tables(tmp_path, log_messages=[message(request(0, f"client-{n}")) for n in range(50)])
+    verdicts, stores = with_small_stores(30, lambda: PLANS[name](spark, data_dir))
+    assert stores == {10}
+    assert tuples(verdicts, "total_requests") == 300 * [(1,)]
+
+
 def test_a_job_resumes_with_the_state_stores_that_its_first_backlog_needed(spark, inbox):
     for backlog in (50, 0):
         run = inbox.runs_of(WindowTracker, backlog=backlog)
