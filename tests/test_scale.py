@@ -85,7 +85,7 @@ def test_jobs_keep_no_hash_table_of_client_windows(spark, empty_dir, name):
     assert_groups_slices_only(lambda: PLANS[name](spark, empty_dir))
 
 
-@pytest.mark.parametrize("name", ["combined_verdict_stream"])
+@pytest.mark.parametrize("name", ["combined_verdict_stream", "hybrid_alert_stream"])
 def test_jobs_open_state_stores_for_their_backlog(spark, tmp_path, name):
     data_dir = write_tables(tmp_path, log_messages=[message(request(0, f"client-{n}")) for n in range(50)])
     verdicts, stores = with_small_stores(30, lambda: PLANS[name](spark, data_dir))
