@@ -7,6 +7,7 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from reqwatch import schemas
 from reqwatch.functions.clock import MINUTE, shifted, slot
@@ -16,9 +17,10 @@ from reqwatch.functions.requests import is_failed_login
 from reqwatch.functions.rules import is_severe
 from reqwatch.operators.history import fullest_versions
 from reqwatch.operators.windows import added_up, expiry_time, with_lateness
+from reqwatch.session import session_settings
 from reqwatch.settings import Windowing
 from reqwatch.sources.topics import as_text
-from reqwatch.streaming.job import AlertingJob, Flow, StreamJob
+from reqwatch.streaming.job import DEFAULT_TRIGGER, AlertingJob, Flow, StreamJob
 
 _EVIDENCE_KEY = schemas.struct_of(schemas.CLIENT_WINDOW, endpoint=schemas.STRING)
 _EVIDENCE_SUMS = schemas.struct_of(request_count=schemas.LONG, failed_logins=schemas.LONG, total_bytes=schemas.LONG)
@@ -26,6 +28,8 @@ _EVIDENCE_SUMS = schemas.struct_of(request_count=schemas.LONG, failed_logins=sch
 # The minutes in the evidence join's key wrap around after so many, which bounds the copies of an alert of any length.
 _CELLS = 1024
 
+_PREALLOCATE = "spark.sql.streaming.stateStore.rocksdb.allowFAllocate"
+
 
 class AlertPublisher(AlertingJob):
     """Forwards alerts to a topic as JSON messages keyed by client address."""
@@ -77,6 +81,11 @@ class EvidenceMatcher(StreamJob):
     def __post_init__(self) -> None:
         self._evidence = self._live_table("evidence", schemas.struct_of(_EVIDENCE_KEY, _EVIDENCE_SUMS))
 
+    def start(self, *sources: DataFrame, trigger: str = DEFAULT_TRIGGER) -> list[StreamingQuery]:
+        # Each partition has five state stores, and RocksDB would reserve 4 MB of disk for every one, even if empty.
+        with session_settings(self.spark, {_PREALLOCATE: self.spark.conf.get(_PREALLOCATE, "false")}):
+            return super().start(*sources, trigger=trigger)
+
     def flows(self, alerts: DataFrame, requests: DataFrame) -> list[Flow]:
         salts = self._fixed("salts", self.salts or max(4, self.spark.sparkContext.defaultParallelism // 8))
         # An alert is timed by its window's start, which must not eat into the allowance.
