@@ -212,7 +212,7 @@ def evidence(
     Requests are kept until the alert topic has moved past them, so run its detector with --heartbeats.
     """
     feed = parse_alerts(_messages(spark, alert_source), heartbeats=True)
-    job = EvidenceMatcher(spark, folder, settings, salts=salts)
+    job = EvidenceMatcher(spark, folder, settings, salts=salts, settles_backlog=False)
     job.run(feed, valid_events(_messages(spark, source)), trigger=trigger)
 
 

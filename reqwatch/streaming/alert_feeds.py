@@ -5,7 +5,7 @@ from __future__ import annotations
 from dataclasses import dataclass, replace
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -16,11 +16,13 @@ from reqwatch.functions.payloads import JSON_TIME_OPTIONS
 from reqwatch.functions.requests import is_failed_login
 from reqwatch.functions.rules import is_severe
 from reqwatch.operators.history import fullest_versions
+from reqwatch.operators.spans import join_within
 from reqwatch.operators.windows import added_up, expiry_time, with_lateness
-from reqwatch.session import session_settings
+from reqwatch.session import cached, session_settings
 from reqwatch.settings import Windowing
+from reqwatch.sources.files import Files
 from reqwatch.sources.topics import as_text
-from reqwatch.streaming.job import DEFAULT_TRIGGER, AlertingJob, Flow, StreamJob
+from reqwatch.streaming.job import AVAILABLE_NOW, DEFAULT_TRIGGER, AlertingJob, Flow, StreamJob, await_all
 
 _EVIDENCE_KEY = schemas.struct_of(schemas.CLIENT_WINDOW, endpoint=schemas.STRING)
 _EVIDENCE_SUMS = schemas.struct_of(request_count=schemas.LONG, failed_logins=schemas.LONG, total_bytes=schemas.LONG)
@@ -29,6 +31,8 @@ _EVIDENCE_SUMS = schemas.struct_of(request_count=schemas.LONG, failed_logins=sch
 _CELLS = 1024
 
 _PREALLOCATE = "spark.sql.streaming.stateStore.rocksdb.allowFAllocate"
+_HASH_JOIN_BYTES = "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold"
+_PARTITION_BYTES = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
 
 
 class AlertPublisher(AlertingJob):
@@ -74,30 +78,73 @@ class EvidenceMatcher(StreamJob):
 
     Neither stream can outrun the other: state is released as the slower of the two moves on. Every row of the alert
     stream moves it, also a mild alert or a heartbeat that has only a ``window_start``.
+
+    Most windows of a starting backlog are closed by that backlog itself, so nothing that arrives later can add to them.
+    A new job settles those with a batch join, and only the open end of the backlog goes into the far costlier state.
+    This reads the backlog up to three times, so turn ``settles_backlog`` off for requests that are costly to decode.
     """
 
     salts: int | None = None
+    settles_backlog: bool = True
 
     def __post_init__(self) -> None:
         self._evidence = self._live_table("evidence", schemas.struct_of(_EVIDENCE_KEY, _EVIDENCE_SUMS))
+        self._files = Files(self.spark, self.folder)
+        # An alert is timed by its window's start, which must not eat into the allowance.
+        windowing = self.settings.windowing
+        self._windowing = replace(windowing, lateness=windowing.lateness + windowing.length)
 
     def start(self, *sources: DataFrame, trigger: str = DEFAULT_TRIGGER) -> list[StreamingQuery]:
+        """The first start returns only once the closed windows of the backlog are stored."""
+        if self.settles_backlog and trigger != AVAILABLE_NOW and not self._is_past_backlog():
+            # The backlog gets a run of its own, so that its filters do not hide later rows from the count of late ones.
+            self.run(*sources, trigger=AVAILABLE_NOW)
+        elif self.settles_backlog and self._is_new():
+            backlog = Flow("backlog", _side_by_side(*sources), self._settle, single_pass=True)
+            await_all([backlog.start(self.folder, AVAILABLE_NOW)])
         # Each partition has five state stores, and RocksDB would reserve 4 MB of disk for every one, even if empty.
         with session_settings(self.spark, {_PREALLOCATE: self.spark.conf.get(_PREALLOCATE, "false")}):
             return super().start(*sources, trigger=trigger)
 
     def flows(self, alerts: DataFrame, requests: DataFrame) -> list[Flow]:
         salts = self._fixed("salts", self.salts or max(4, self.spark.sparkContext.defaultParallelism // 8))
-        # An alert is timed by its window's start, which must not eat into the allowance.
-        windowing = self.settings.windowing
-        windowing = replace(windowing, lateness=windowing.lateness + windowing.length)
+        wanted = _needs_evidence()
+        if not self._is_past_backlog() and (settled_until := self._fixed("settled-until", 0)):
+            wanted &= F.col("window_end") > _instant(settled_until)
+            requests = requests.where(F.col("event_timestamp") >= _instant(self._fixed("open-from", 0)))
         matches = (
-            _request_cells(requests, windowing, salts)
-            .join(_alert_cells(alerts, windowing, salts), ["client_ip", "cell", "salt"])
+            _request_cells(requests, self._windowing, salts)
+            .join(_alert_cells(alerts, wanted, self._windowing, salts), ["client_ip", "cell", "salt"])
             .where(F.col("time").between(F.col("opens"), F.col("closes")))
         )
         return [Flow("matches", matches, self._store, condense=_new_evidence)]
 
+    def _is_new(self) -> bool:
+        """Whether this folder has seen neither a settled backlog nor a start of the stream join."""
+        return not any(self._files.names(f"{self.folder}/fixed/{name}") for name in ("settled-until", "salts"))
+
+    def _is_past_backlog(self) -> bool:
+        """Whether the stream join has finished a batch. From then on its watermark keeps settled windows out."""
+        return bool(self._files.names(f"{self.folder}/checkpoints/matches/commits"))
+
+    def _settle(self, backlog: DataFrame, write_id: str) -> None:
+        """Store the evidence of the windows that end by the watermark which the first batch leaves behind."""
+        if not self._is_new():
+            return
+        # If it finds each partition's windows small enough, Spark hashes them and need not sort the requests.
+        hashing = {_HASH_JOIN_BYTES: self.spark.conf.get(_PARTITION_BYTES)}
+        with session_settings(backlog.sparkSession, hashing), cached(_windows_and_clocks(backlog)) as windows:
+            clocks = windows.select(F.max("alert_clock"), F.max("request_clock")).first()
+            watermark = max(0, min(seconds or 0 for seconds in clocks) - self._windowing.lateness)
+            if watermark:
+                is_closed = F.col("window_end") <= _instant(watermark)
+                # Any window that the watermark cuts through may still be alerted.
+                open_from = F.least(F.min("window_start"), _instant(watermark - self._windowing.length))
+                self._fixed("open-from", windows.where(~is_closed).select(F.unix_seconds(open_from)).first()[0])
+                requests = backlog.where(F.col("event_timestamp") < _instant(watermark))
+                self._evidence.update([], lambda none: _whole_evidence(windows.where(is_closed), requests), write_id)
+        self._fixed("settled-until", watermark)
+
     def _store(self, evidence: DataFrame, write_id: str) -> None:
         periods = self._evidence.periods_of(evidence)
         self._evidence.update(periods, lambda stored: _totals(stored.unionByName(evidence)), write_id)
@@ -106,6 +153,44 @@ class EvidenceMatcher(StreamJob):
         return self._evidence.read()
 
 
+def _instant(seconds: int) -> Column:
+    return F.timestamp_seconds(F.lit(seconds))
+
+
+def _needs_evidence() -> Column:
+    return is_severe() & (F.col("window_start") < F.col("window_end"))
+
+
+def _single_request() -> list[Column]:
+    """What one request adds to the evidence."""
+    return [
+        F.lit(1).alias("request_count"),
+        F.when(is_failed_login(), 1).otherwise(0).alias("failed_logins"),
+        F.col("bytes_sent").alias("total_bytes"),
+    ]
+
+
+def _side_by_side(alerts: DataFrame, requests: DataFrame) -> DataFrame:
+    """Both streams as one. As in their join, a request without a client does not tell the time."""
+    alerts = alerts.select(*schemas.CLIENT_WINDOW.names, "severity")
+    requests = requests.select("client_ip", "event_timestamp", "endpoint", "status_code", "bytes_sent")
+    return alerts.unionByName(requests.dropna(subset="client_ip"), allowMissingColumns=True)
+
+
+def _windows_and_clocks(backlog: DataFrame) -> DataFrame:
+    """A row for each window that needs evidence and one for all the rest, with their newest second in each stream."""
+    window = (F.when(_needs_evidence(), F.col(name)).alias(name) for name in schemas.CLIENT_WINDOW.names)
+    return backlog.groupBy(*window).agg(
+        F.unix_seconds(F.max("window_start")).alias("alert_clock"),
+        F.unix_seconds(F.max("event_timestamp")).alias("request_clock"),
+    )
+
+
+def _whole_evidence(windows: DataFrame, requests: DataFrame) -> DataFrame:
+    requests = requests.select("client_ip", "event_timestamp", "endpoint", *_single_request())
+    return _totals(join_within(requests, "event_timestamp", windows, "window_start", "window_end"))
+
+
 def _new_evidence(matches: DataFrame, watermark: datetime | None) -> DataFrame:
     time = F.col("event_timestamp")
     return _totals(matches.where((time >= F.col("window_start")) & (time < F.col("window_end"))))
@@ -116,15 +201,14 @@ def _totals(evidence: DataFrame) -> DataFrame:
     return evidence.groupBy(*_EVIDENCE_KEY.names).agg(*sums)
 
 
-def _alert_cells(alerts: DataFrame, windowing: Windowing, salts: int) -> DataFrame:
-    """Each severe window once for every cell that it touches and every salt.
+def _alert_cells(alerts: DataFrame, wanted: Column, windowing: Windowing, salts: int) -> DataFrame:
+    """Each ``wanted`` window once for every cell that it touches and every salt.
 
     From the join's condition on ``opens``, Spark works out when a request can go. It lets a window go by the first
     column that is tied to the watermark, which is ``closes``.
     """
     timed = with_lateness(alerts.withColumn("opens", expiry_time("window_start")), "opens", windowing)
     tie = timed.schema["opens"].metadata
-    wanted = is_severe() & (F.col("window_start") < F.col("window_end"))
     first, last = slot("window_start", MINUTE), slot(shifted("window_end", micros=-1), MINUTE)
     return (
         # A filter would be pushed below the watermark, but a generator stays above it.
@@ -147,8 +231,6 @@ def _request_cells(requests: DataFrame, windowing: Windowing, salts: int) -> Dat
         expiry_time("event_timestamp").alias("time"),
         "event_timestamp",
         "endpoint",
-        F.lit(1).alias("request_count"),
-        F.when(is_failed_login(), 1).otherwise(0).alias("failed_logins"),
-        F.col("bytes_sent").alias("total_bytes"),
+        *_single_request(),
     )
     return with_lateness(cells, "time", windowing)

@@ -5,10 +5,13 @@ from unittest import mock
 import pytest
 
 from reqwatch import schemas
+from reqwatch.functions.clock import DAY, HOUR
 from reqwatch.session import session_settings
 from reqwatch.streaming.alert_feeds import EvidenceMatcher
-from tests.inbox import Inbox
-from tests.rows import alert, request
+from reqwatch.streaming.job import AVAILABLE_NOW, await_all
+from tests.inbox import Inbox, await_batches
+from tests.rows import START, alert, burst, failures, request, tuples
+from tests.support import dying_before_move
 
 PREALLOCATE = "spark.sql.streaming.stateStore.rocksdb.allowFAllocate"
 
@@ -28,6 +31,10 @@ def job(spark, tmp_path):
     return EvidenceMatcher(spark, str(tmp_path / "job"))
 
 
+def state_of(query, name):
+    return [state for batch in query.recentProgress for state in batch.stateOperators if name in state.operatorName]
+
+
 @pytest.mark.parametrize("chosen, expected", [({}, "false"), ({PREALLOCATE: "true"}, "true")])
 def test_state_stores_reserve_no_disk_unless_the_session_asks_for_it(spark, alerts, requests, job, chosen, expected):
     alerts.put([alert(0)])
@@ -37,3 +44,71 @@ def test_state_stores_reserve_no_disk_unless_the_session_asks_for_it(spark, aler
     batch, _ = store.call_args.args
     assert batch.sparkSession.conf.get(PREALLOCATE, None) == expected
     assert spark.conf.get(PREALLOCATE, None) is None
+
+
+@pytest.mark.parametrize("options, held", [({}, 3 + 1), ({"settles_backlog": False}, 103 + 2)])
+def test_only_the_open_end_of_a_settled_backlog_goes_into_state(spark, alerts, requests, tmp_path, options, held):
+    alerts.put([alert(0), alert(HOUR)])
+    requests.put([*failures(50, 1), *burst(50, 1, "bystander"), *burst(3, HOUR)])
+    job = EvidenceMatcher(spark, str(tmp_path / "job"), salts=1, **options)
+    (query,) = job.start(alerts.stream(), requests.stream(), trigger=AVAILABLE_NOW)
+    await_all([query])
+    assert tuples(job.result(), "window_start", "request_count", "failed_logins") == [(0, 50, 50), (HOUR, 3, 0)]
+    assert [state.numRowsUpdated for state in state_of(query, "Join")] == [held]
+
+
+def test_windows_around_the_first_watermark_count_once_and_take_later_arrivals(alerts, requests, job):
+    # The clocks leave the watermark at 100.
+    first = [alert(40), alert(41), alert(-HOUR, length=2 * HOUR)]
+    alerts.put([*first, alert(760, "clock")])
+    requests.put([*map(request, (-HOUR, 40, 41, 99.5, 100)), request(41, "b"), request(HOUR, "clock")])
+    job.drain(alerts.stream(), requests.stream())
+    alerts.put([*first, alert(40, "b"), alert(41, "b")])
+    requests.put([request(99), request(100.5)])
+    found = tuples(job.drain(alerts.stream(), requests.stream()), "client_ip", "window_start", "request_count")
+    assert found == [("a", -HOUR, 6), ("a", 40, 3), ("a", 41, 4), ("b", 41, 1)]
+
+
+def test_an_alert_that_comes_after_the_backlog_finds_the_requests_before_the_watermark(alerts, requests, job):
+    alerts.put([alert(DAY, "clock")])
+    requests.put([request(41), request(760, "clock"), request(DAY, None)])
+    assert job.drain(alerts.stream(), requests.stream()).isEmpty()
+    alerts.put([alert(41)])
+    assert tuples(job.drain(alerts.stream(), requests.stream()), "window_start", "request_count") == [(41, 1)]
+
+
+def test_closed_windows_with_nulls_repeats_and_odd_bounds(alerts, requests, job):
+    before_epoch, most = -START.timestamp() - 30, 2**63 - 1
+    unusable = [alert(0, None), alert(0, length=0), alert(30, length=-60), alert(0, window_end=None)]
+    severe = [alert(0), alert(0, severity="HIGH"), alert(before_epoch), alert(DAY)]
+    alerts.put([*severe, alert(1, severity=None), *unusable])
+    twice = [request(1, bytes_sent=most), request(2, endpoint=None, status_code=None, bytes_sent=None)] * 2
+    unmatched = [request(1, None), request(1, event_timestamp=None), request(60), request(DAY, "clock")]
+    requests.put([*twice, request(before_epoch), *unmatched])
+    assert tuples(job.drain(alerts.stream(), requests.stream())) == [
+        (before_epoch, before_epoch + 60, "a", "/list", 1, 0, 1000),
+        (0, 60, "a", None, 2, 0, None),
+        (0, 60, "a", "/list", 2, 0, most),
+    ]
+
+
+def test_a_backlog_that_is_replayed_counts_once(spark, alerts, requests, job):
+    alerts.put([alert(0), alert(HOUR)])
+    requests.put([request(0), request(HOUR)])
+    with dying_before_move(lambda target: "/.writes/done" in target):
+        job.drain(alerts.stream(), requests.stream())
+    resumed = EvidenceMatcher(spark, job.folder).drain(alerts.stream(), requests.stream())
+    assert tuples(resumed, "window_start", "request_count") == [(0, 1), (HOUR, 1)]
+
+
+def test_a_running_job_counts_requests_for_settled_windows_as_late(alerts, requests, job):
+    alerts.put([alert(0), alert(HOUR)])
+    requests.put([request(0), request(HOUR)])
+    (query,) = job.start(alerts.stream(), requests.stream(), trigger="1 second")
+    try:
+        requests.put([request(1), request(HOUR + 1)])
+        await_batches(query, 1)
+    finally:
+        query.stop()
+    assert sum(state.numRowsDroppedByWatermark for state in state_of(query, "Join")) == 1
+    assert tuples(job.result(), "window_start", "request_count") == [(0, 1), (HOUR, 2)]
