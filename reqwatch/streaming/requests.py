Clean the backlog of dedup_requests_stream in a single pass

Symptom: dedup_requests_stream cached its whole parsed backlog and went over it again and again.
Evidence: On 800,000 messages it made 5 cache scans and 6 exchanges: a count, two passes to prepare a lookup in a table that was still empty, and one each for requests with and without an id.
Fix: The first batch goes through one aggregation without a cache, and gets its digests after that shuffle. Later batches keep their lookup and lose only the count.
Effect, together with 4 more commits on this code: at 1 GB of input CPU 544 -> 439 s, shuffle 1.75 -> 1.43 GB, spill 0.00 -> 0.00 GB, read 3.96 -> 0.57 GB, longest task 27 -> 17 s, peak JVM execution memory of a task 235 -> 201 MB; at 6 GB of input CPU 2631 -> 1487 s, shuffle 10.53 -> 8.59 GB, spill 0.00 -> 0.00 GB, read 23.78 -> 3.53 GB, longest task 106 -> 31 s, peak JVM execution memory of a task 503 -> 436 MB; with hot keys, at 1 GB of input CPU 617 -> 477 s, shuffle 1.75 -> 1.43 GB, spill 0.00 -> 0.00 GB, read 3.96 -> 0.57 GB, longest task 31 -> 19 s, peak JVM execution memory of a task 235 -> 201 MB.

@@ -13,6 +13,8 @@ from reqwatch.functions.payloads import encode_json
 from reqwatch.operators.evidence import alert_endings, with_last_alert
 from reqwatch.operators.lookups import broadcast_if_small
 from reqwatch.operators.parsing import valid_events
+from reqwatch.session import cached
+from reqwatch.sources.files import Files
 from reqwatch.sources.scratch import materialize
 from reqwatch.sources.tables import Layout, Table
 from reqwatch.streaming.job import Flow, StreamJob
@@ -39,23 +41,44 @@ class RequestDeduplicator(StreamJob):
         self._events = Table(self.spark, f"{self.folder}/events", _CLEANED)
 
     def flows(self, messages: DataFrame) -> list[Flow]:
-        digest = F.when(F.col("request_id").isNotNull(), F.unhex(F.sha2(encode_json(*schemas.EVENT.names), 256)))
-        period = period_label("event_timestamp", self.period)
-        requests = valid_events(messages).select(*schemas.EVENT.names, digest.alias("digest"), period.alias("period"))
-        return [Flow("requests", requests, self._store)]
+        requests = valid_events(messages).select("message_id", *schemas.EVENT.names)
+        return [Flow("requests", requests, self._store, single_pass=True)]
 
     def _store(self, requests: DataFrame, write_id: str) -> None:
         if self._events.has_stored(write_id):
             return
+        if Files(self.spark, self.folder).exists(self._events.path):
+            with cached(self._labelled(requests)) as labelled:
+                self._events.append(self._unwritten(labelled), write_id)
+        else:
+            # The starting backlog has nothing to be looked up in, so it is read once and needs no cache.
+            self._events.append(self._labelled(_without_duplicates(requests)), write_id)
+
+    def _labelled(self, requests: DataFrame) -> DataFrame:
+        digest = F.when(F.col("request_id").isNotNull(), F.unhex(F.sha2(encode_json(*schemas.EVENT.names), 256)))
+        period = period_label("event_timestamp", self.period)
+        return requests.select(*schemas.EVENT.names, digest.alias("digest"), period.alias("period"))
+
+    def _unwritten(self, requests: DataFrame) -> DataFrame:
         identified, anonymous = requests.where(F.col("digest").isNotNull()), requests.where(F.col("digest").isNull())
         written = self._events.read(period for (period,) in identified.select("period").distinct().collect())
         known = written.select("digest").join(broadcast_if_small(identified.select("digest")), "digest", "semi")
-        self._events.append(identified.distinct().join(known, "digest", "anti").unionByName(anonymous), write_id)
+        return identified.distinct().join(known, "digest", "anti").unionByName(anonymous)
 
     def result(self) -> DataFrame:
         return self._events.read().select(*schemas.EVENT.names)
 
 
+def _without_duplicates(requests: DataFrame) -> DataFrame:
+    """One of each set of duplicates and every request without an id, in a single pass over ``requests``."""
+    is_anonymous = F.col("request_id").isNull()
+    # Grouped by message too, a flood of equal anonymous requests stays spread over all tasks.
+    message = F.when(is_anonymous, F.col("message_id")).alias("message_id")
+    groups = requests.groupBy(*schemas.EVENT.names, message).count()
+    copies = F.when(is_anonymous, F.col("count")).otherwise(1)
+    return groups.withColumn("copy", F.explode(F.sequence(F.lit(1), copies))).select(*schemas.EVENT.names)
+
+
 @dataclass(kw_only=True)
 class KnownAttackerTagger(StreamJob):
     """Writes the requests of addresses that had an alert before, each with the most recent such alert.
