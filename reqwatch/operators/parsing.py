Parse punctual messages once in mistimed_events_stream

Symptom: mistimed_events_stream parsed all 800,000 messages a second time to quarantine 2,327 of them.
Evidence: In two runs, the tasks of that second pass took 20.2 and 16.2 CPU seconds, beside 21.0 and 19.4 for the detector's own parse.
Fix: The quarantine side decodes only each message's time, and parses in full just those that are mistimed or whose time is unreadable.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 1054 -> 1106 s, shuffle 0.52 -> 0.52 GB, spill 0.00 -> 0.00 GB, read 3.13 -> 3.01 GB, longest task 10 -> 13 s, peak JVM execution memory of a task 185 -> 185 MB; at 6 GB of input CPU 8146 -> 3614 s, shuffle 3.88 -> 3.12 GB, spill 0.00 -> 0.00 GB, read 19.55 -> 18.02 GB, longest task 163 -> 28 s, peak JVM execution memory of a task 570 -> 570 MB; with hot keys, at 1 GB of input CPU 1305 -> 1098 s, shuffle 0.52 -> 0.52 GB, spill 0.00 -> 0.00 GB, read 3.13 -> 3.01 GB, longest task 11 -> 12 s, peak JVM execution memory of a task 185 -> 185 MB.

@@ -19,6 +19,7 @@ BAD_TIMESTAMP = "BAD_TIMESTAMP"
 _NUMBER_FIELDS = [field.name for field in schemas.LOG_PAYLOAD if field.dataType != schemas.STRING]
 _TEXT_FIELDS = [name for name in schemas.LOG_PAYLOAD.names if name not in _NUMBER_FIELDS]
 _ALL_AS_TEXT = schemas.struct_of(**dict.fromkeys(schemas.LOG_PAYLOAD.names, schemas.STRING))
+_TIME_ALONE = schemas.struct_of(timestamp=schemas.STRING)
 
 _VALUE_END = r"\s*+[,}]"
 _NUMBER = r"-?(?:0|[1-9]\d*+)(?:\.\d++)?(?:[eE][+-]?\d++)?"
@@ -85,6 +86,15 @@ def _member(names: list[str]) -> str:
     return rf'[{{,]\s*+"(?:{"|".join(spellings)})"\s*+:\s*+'
 
 
+def with_event_time(messages: DataFrame) -> DataFrame:
+    """Add the ``event_timestamp`` that a message has if it is usable. Its other fields are skipped, not checked."""
+    return (
+        messages.withColumn("_stamp", decode_json(F.col("payload").cast("string"), _TIME_ALONE)["timestamp"])
+        # A generator, as in ``parse_payloads``, so that filters on the time do not decode the text anew.
+        .select(*messages.columns, F.explode(F.array(iso_instant(F.col("_stamp")))).alias("event_timestamp"))
+    )
+
+
 def is_valid() -> Column:
     return F.col("error_reason").isNull()
 

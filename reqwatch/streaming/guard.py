@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from reqwatch import schemas
 from reqwatch.functions.clock import shifted, slot
-from reqwatch.operators.parsing import is_valid, parse_messages
+from reqwatch.operators.parsing import is_valid, parse_messages, with_event_time
 from reqwatch.sources.tables import Layout, Table
 from reqwatch.streaming.detector import AlertDetector
 from reqwatch.streaming.job import Flow
@@ -46,19 +46,23 @@ class GuardedDetector(AlertDetector):
     def flows(self, messages: DataFrame) -> list[Flow]:
         events = parse_messages(messages).where(is_valid())
         windows = self._windows(events.where(~self._is_future())).rows.select(F.struct("*").alias("totals"))
-        both = windows.unionByName(events.select(*_MESSAGE.names), allowMissingColumns=True)
+        timed = with_event_time(messages.select("message_id", "arrived_at", "payload"))
+        both = windows.unionByName(timed, allowMissingColumns=True)
         return [Flow("guarded-windows", both, self._store_both, mode="update", condense=self._without_punctual)]
 
     def _is_future(self) -> Column:
         return F.col("event_timestamp") > shifted("arrived_at", self.max_skew_seconds)
 
     def _without_punctual(self, batch: DataFrame, watermark: datetime | None) -> DataFrame:
+        """A message's time is enough to find it punctual, so only the few others are parsed in full."""
         slide, overlap = self.settings.windowing.slide, self.settings.windowing.overlap
         slides_behind = slot(F.lit(watermark), slide) - slot("event_timestamp", slide) if watermark else F.lit(0)
         lost = F.when(self._is_future() | (slides_behind > overlap), overlap).otherwise(slides_behind)
         reason = F.when(self._is_future(), FUTURE).otherwise(LATE)
-        judged = batch.withColumns({"reason": reason, "lost_windows": lost.cast("int")})
-        return judged.where(F.col("totals").isNotNull() | (F.col("lost_windows") > 0))
+        doubtful = batch.where(F.col("event_timestamp").isNull() | (lost > 0)).drop("event_timestamp")
+        judged = parse_messages(doubtful).withColumns({"reason": reason, "lost_windows": lost.cast("int")})
+        is_mistimed = is_valid() & (F.col("lost_windows") > 0)
+        return judged.where(F.col("totals").isNotNull() | is_mistimed).select("totals", *MISTIMED.names)
 
     def _store_both(self, batch: DataFrame, write_id: str) -> None:
         mistimed = batch.where(F.col("totals").isNull())
