Size up each batch of mistimed_events_stream in one pass

Symptom: mistimed_events_stream ran three Spark actions per batch just to learn what there was to write.
Evidence: A count and two emptiness probes made 12 of the 31 cache scans over four deliveries, among 88 stages and 773 tasks.
Fix: The guarded detector counts windows and mistimed messages in one aggregation, which also computes the batch and saves its state.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 1054 -> 1106 s, shuffle 0.52 -> 0.52 GB, spill 0.00 -> 0.00 GB, read 3.13 -> 3.01 GB, longest task 10 -> 13 s, peak JVM execution memory of a task 185 -> 185 MB; at 6 GB of input CPU 8146 -> 3614 s, shuffle 3.88 -> 3.12 GB, spill 0.00 -> 0.00 GB, read 19.55 -> 18.02 GB, longest task 163 -> 28 s, peak JVM execution memory of a task 570 -> 570 MB; with hot keys, at 1 GB of input CPU 1305 -> 1098 s, shuffle 0.52 -> 0.52 GB, spill 0.00 -> 0.00 GB, read 3.13 -> 3.01 GB, longest task 11 -> 12 s, peak JVM execution memory of a task 185 -> 185 MB.

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from reqwatch import schemas
 from reqwatch.functions.clock import shifted, slot
 from reqwatch.operators.parsing import is_valid, parse_messages, with_event_time
+from reqwatch.session import cached
 from reqwatch.sources.tables import Layout, Table
 from reqwatch.streaming.detector import AlertDetector
 from reqwatch.streaming.job import Flow
@@ -48,7 +49,8 @@ class GuardedDetector(AlertDetector):
         windows = self._windows(events.where(~self._is_future())).rows.select(F.struct("*").alias("totals"))
         timed = with_event_time(messages.select("message_id", "arrived_at", "payload"))
         both = windows.unionByName(timed, allowMissingColumns=True)
-        return [Flow("guarded-windows", both, self._store_both, mode="update", condense=self._without_punctual)]
+        condense = self._without_punctual
+        return [Flow("guarded-windows", both, self._store_both, mode="update", single_pass=True, condense=condense)]
 
     def _is_future(self) -> Column:
         return F.col("event_timestamp") > shifted("arrived_at", self.max_skew_seconds)
@@ -65,9 +67,11 @@ class GuardedDetector(AlertDetector):
         return judged.where(F.col("totals").isNotNull() | is_mistimed).select("totals", *MISTIMED.names)
 
     def _store_both(self, batch: DataFrame, write_id: str) -> None:
-        mistimed = batch.where(F.col("totals").isNull())
-        windows = batch.where(F.col("totals").isNotNull()).select("totals.*")
-        if not windows.isEmpty():
-            self._store(windows, write_id)
-        if not mistimed.isEmpty():
-            self.quarantine.append(mistimed, write_id)
+        is_window = F.col("totals").isNotNull()
+        with cached(batch):
+            # This computes the batch in full, which saves its state, and tells what there is to write.
+            windows, mistimed = batch.select(F.count_if(is_window), F.count_if(~is_window)).first()
+            if windows:
+                self._store(batch.where(is_window).select("totals.*"), write_id)
+            if mistimed:
+                self.quarantine.append(batch.where(~is_window), write_id)

@@ -75,7 +75,8 @@ class Flow:
 
     ``store`` also gets a write id that is the same when a batch is replayed after a failure. The batch is
     computed in full and cached beforehand, so that its state is saved whatever ``store`` then reads;
-    ``single_pass`` skips that for a stateless flow whose batch is cheap to read or read only once.
+    ``single_pass`` skips that for a stateless flow whose batch is cheap to read or read only once, and for a
+    ``store`` that sees to it itself.
 
     ``emits_on_close`` marks rows that appear only once the watermark has passed their window. A run that
     ends by itself takes one more batch to let them out. Other flows save that batch and release their old

@@ -1,5 +1,6 @@
 """What the guarded detector quarantines, and at what cost. The corrupted payloads are made up for these tests."""
 
+from contextlib import ExitStack
 from unittest import mock
 
 import pytest
@@ -8,7 +9,7 @@ from reqwatch.functions.clock import DAY, HOUR
 from reqwatch.operators.parsing import is_valid, parse_messages
 from reqwatch.streaming import guard
 from reqwatch.streaming.guard import GuardedDetector
-from tests.rows import at, message, payload, request, tuples
+from tests.rows import at, failures, message, payload, request, tuples
 from tests.support import assert_same_rows
 from tests.test_parsing import PAYLOADS
 
@@ -27,6 +28,26 @@ def test_punctual_messages_are_parsed_in_full_only_for_the_detector(inbox, job):
     assert parse.call_args.args[0].count() == 1
 
 
+def test_one_pass_over_a_batch_tells_what_there_is_to_write(inbox, job):
+    inbox.put([*map(message, failures(11)), message(request(DAY), arrived_at=at(0))])
+    frame = type(inbox.stream())
+    with ExitStack() as stack:
+        writes = [stack.enter_context(mock.patch.object(*of)) for of in ((job, "_store"), (job.quarantine, "append"))]
+        passes = [
+            stack.enter_context(mock.patch.object(frame, action, autospec=True, side_effect=getattr(frame, action)))
+            for action in ("collect", "count", "isEmpty")
+        ]
+        job.drain(inbox.stream())
+    assert [write.call_count for write in writes] == [1, 1]
+    assert sum(action.call_count for action in passes) == 1
+
+
+def test_a_batch_with_nothing_to_write_still_saves_its_windows(inbox):
+    run = inbox.runs_of(GuardedDetector)
+    assert run(failures(6)).isEmpty()
+    assert tuples(run(failures(5)), "attack_type", "failed_logins") == [("BRUTE_FORCE", 11)] * 6
+
+
 def test_odd_payloads_are_quarantined_just_if_they_are_usable(inbox, job):
     inbox.put(message(text, arrived_at=at(-DAY)) for text in PAYLOADS.values())
     job.drain(inbox.stream())
